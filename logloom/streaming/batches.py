@@ -138,6 +138,9 @@ class _OpenBatch:
     message: str = ""
     line_count: int = 0
 
+    def as_trace(self, source: str) -> pd.DataFrame:
+        return pd.DataFrame([{"source": source, **vars(self)}])
+
 
 @dataclass(frozen=True)
 class _Timer:
@@ -152,7 +155,7 @@ class _Timer:
         now = state.getCurrentProcessingTimeMs()
         batch = _OpenBatch(*state.get) if state.exists else None
         if batch and now >= batch.opened_ms + self.length_ms:
-            yield pd.DataFrame([(*key, *astuple(batch))])
+            yield batch.as_trace(*key)
             batch = None
 
         for lines in self._in_order(chunks):
@@ -163,7 +166,7 @@ class _Timer:
                 batch.message += "\n".join(taken) + "\n"
                 batch.line_count += len(taken)
                 if batch.line_count >= self.max_lines:
-                    yield pd.DataFrame([(*key, *astuple(batch))])
+                    yield batch.as_trace(*key)
                     batch = None
 
         if batch:
