@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.status import is_failure, request_counts
 from logloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, slot_number
-from logloom.storage import materialize_with_totals
+from logloom.storage import materialize, materialize_with_totals
 
 MIN_OUTAGE_FAILURES = 2
 
@@ -27,7 +27,7 @@ def failure_episodes(requests: DataFrame, slot_seconds: int = 10 * MINUTE) -> Da
     """Each host's runs of adjacent slots that are outages, with the clients that they hit."""
     victim = F.when(is_failure("response_code"), F.col("client_ip")).alias("victim")
     slot = slot_number("start_time", slot_seconds).alias("slot")
-    victims = requests.groupBy("host", slot, victim).agg(*request_counts())
+    victims = materialize(requests.groupBy("host", slot, victim).agg(*request_counts()), "victims")
     sums = F.sum("requests").alias("requests"), F.sum("failures").alias("failures")
 
     # Along a run of adjacent slots, the slot's number and its rank rise in step.
@@ -125,7 +125,7 @@ def with_nearby_traces(failed: DataFrame, traces: DataFrame, seconds: int = 5) -
     """
     reach, slot_length = seconds * MICROS_PER_SECOND, 20 * max(seconds, 1) * MICROS_PER_SECOND
     time = F.col("time")
-    failed = failed.withColumn("time", F.unix_micros("logged_time"))
+    failed = materialize(failed.withColumn("time", F.unix_micros("logged_time")), "failed")
     probes = failed.select("hostname", "time", F.floor(time / slot_length).alias("slot")).distinct()
 
     # A line goes to each slot that it can be near to, if anything failed there.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +23,13 @@ def java_pattern(pattern: Column) -> Column:
     return F.concat(F.lit("(?d)"), F.regexp_replace(classes, _PYTHON_STYLE_GROUP, "("))
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the pattern matches anywhere. A choice of plain words needs no regex engine."""
+    if re.fullmatch(r"[\w |]+", pattern):
+        return reduce(operator.or_, map(text.contains, pattern.split("|")))
+    return F.regexp_like(text, java_pattern(F.lit(pattern)))
+
+
 def is_valid_pattern(pattern: Column) -> Column:
     """Whether the pattern compiles. A bad one gives false instead of failing the job."""
     compile_call = F.lit("java.util.regex.Pattern"), F.lit("compile"), java_pattern(pattern)

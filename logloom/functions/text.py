@@ -29,11 +29,6 @@ def utf8_text(data: Column | str) -> Column:
     return F.make_valid_utf8(as_column(data).cast("string"))
 
 
-def byte_slice(text: Column, skip: Column, count: Column | None = None) -> Column:
-    """``count`` bytes, or all, after the first ``skip``. Unlike ``substr``, it walks no characters."""
-    return F.substr(text.cast("binary"), skip + 1, count).cast("string")
-
-
 def line_bytes(line: Column | str) -> Column:
     """The bytes that a line takes in its log file, its LF included."""
     return F.octet_length(line).cast("long") + 1

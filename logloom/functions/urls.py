@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.text import as_column, byte_slice
+from logloom.functions.text import as_column
 
 _SCHEME, _AUTHORITY, _PATH, _QUERY, _FRAGMENT = range(5)
 
@@ -40,13 +40,14 @@ def split_url(text: Column | str) -> Column:
     is no number, or a colon in the first segment of a relative path.
     """
     text = as_column(text)
-    # A usable URL holds no LF, so one match can hand over all five parts. No match changes nothing.
+    # A usable URL holds no LF, so one match can hand over all five parts.
     joined = F.regexp_replace(text, _USABLE_URL, "$1\n$2\n$3\n$4\n$5")
-    any_url = F.split(F.when(joined != text, joined), "\n")
+    any_url = F.split(F.when(text.rlike(_USABLE_URL), joined), "\n")
 
-    # Most targets are just a path and perhaps a query, which is three times quicker to split.
+    # Most targets are just a path and perhaps a query, which is much quicker to split.
     nothing, path = F.lit(""), F.substring_index(text, "?", 1)
-    plain = F.array(nothing, nothing, path, byte_slice(text, F.octet_length(path)), nothing)
+    query = F.substr(text.cast("binary"), F.octet_length(path) + 1).cast("string")
+    plain = F.array(nothing, nothing, path, query, nothing)
     return F.when(text.rlike(_PLAIN_TARGET), plain).otherwise(any_url)
 
 

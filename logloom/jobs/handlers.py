@@ -13,6 +13,7 @@ from logloom.operators.requests import parse_requests
 from logloom.operators.templates import Template, as_template
 from logloom.operators.traces import (
     DEFAULT_SEVERITY,
+    UNTIMED,
     LineFilter,
     route_by_severity,
     severity_level,
@@ -91,7 +92,7 @@ class TraceHandler(LineHandler):
         wanted = lines.where(self.line_filter.keeps())
         rows = to_traces(wanted, self.severity, self.batch_seconds)
         if self.joins_lines:
-            untimed = wanted.where("ts IS NULL").withColumn("reason", F.lit("untimed"))
+            untimed = wanted.where("ts IS NULL").withColumn("reason", F.lit(UNTIMED))
             rows = rows.unionByName(untimed, allowMissingColumns=True)
         return rows.withColumnRenamed("trace_time", "event_time")
 

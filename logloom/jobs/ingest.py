@@ -13,7 +13,6 @@ from logloom.jobs.handlers import AccessHandler, LineHandler, TraceHandler
 from logloom.operators import fleet, settings
 from logloom.operators.context import Context, with_context
 from logloom.operators.templates import EXAMPLE
-from logloom.sinks.forward import Forwarder
 from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import new_load_id
 from logloom.sources.files import read_log_files
@@ -42,12 +41,11 @@ def write_load(
     load_id: str,
     *,
     keep_raw: bool = True,
-    forwarder: Forwarder | None = None,
 ) -> None:
     """The work of one load or micro-batch, for a handler that has been set up."""
     if keep_raw:
-        lines = _through_raw_copy(lines, handler, output, load_id)
-    output.write(to_telemetry(lines, handler, context), load_id, forwarder)
+        lines = output.copy_raw(lines, handler.kind, load_id)
+    output.write(to_telemetry(lines, handler, context), load_id)
 
 
 def ingest(
@@ -58,16 +56,13 @@ def ingest(
     *,
     load_id: str | None = None,
     keep_raw: bool = True,
-    forwarder: Forwarder | None = None,
 ) -> None:
     """Copy the lines, run the handler over them, and write its records and its rejects.
 
     :param keep_raw: copy every line before it is parsed or filtered; if that fails, the job stops
-    :param forwarder: also deliver the written records to an outside destination
     """
     handler.setup(output.spark)
-    load_id = load_id or new_load_id()
-    write_load(lines, handler, context, output, load_id, keep_raw=keep_raw, forwarder=forwarder)
+    write_load(lines, handler, context, output, load_id or new_load_id(), keep_raw=keep_raw)
 
 
 def ingest_folder(
@@ -78,12 +73,11 @@ def ingest_folder(
     output: Output,
     *,
     load_id: str | None = None,
-    forwarder: Forwarder | None = None,
 ) -> None:
     """:func:`ingest` for the text files of a folder whose names match the glob ``pattern``."""
     handler.setup(output.spark)
     lines = read_log_files(output.spark, folder, pattern)
-    write_load(lines, handler, context, output, load_id or new_load_id(), forwarder=forwarder)
+    write_load(lines, handler, context, output, load_id or new_load_id())
 
 
 def ingest_web_servers(
@@ -102,7 +96,7 @@ def ingest_web_servers(
         (error_lines, TraceHandler(batch_seconds=ERROR_LOG_BATCH_SECONDS)),
     ]
     requests, traces = (
-        to_telemetry(_through_raw_copy(lines, handler, output, load_id), handler, context, sources)
+        to_telemetry(output.copy_raw(lines, handler.kind, load_id), handler, context, sources)
         for lines, handler in logs
     )
     output.write(requests.unionByName(traces, allowMissingColumns=True), load_id)
@@ -113,9 +107,8 @@ def ingest_fleet_requests(
 ) -> None:
     """Load many access logs, each by its own row in ``sources``. A bad source stops no other."""
     parsed = fleet.with_custom_properties(fleet.parse_fleet_requests(lines, sources))
-    set_aside = fleet.set_aside_lines(lines, sources, settings.ACCESS)
-    rows = parsed.withColumnRenamed("start_time", "event_time")
-    _write_fleet_load(rows, set_aside, REQUEST, output, load_id)
+    rows = parsed.withColumnRenamed("start_time", "event_time").withColumn("kind", F.lit(REQUEST))
+    output.write(rows, load_id or new_load_id())
 
 
 def ingest_fleet_traces(
@@ -123,20 +116,4 @@ def ingest_fleet_traces(
 ) -> None:
     """Load many free-text logs, each by its own row in ``sources``. A bad source stops no other."""
     traces = fleet.fleet_traces(lines, sources).withColumnRenamed("trace_time", "event_time")
-    set_aside = fleet.set_aside_lines(lines, sources, settings.TRACE)
-    _write_fleet_load(traces, set_aside, TRACE, output, load_id)
-
-
-def _through_raw_copy(
-    lines: DataFrame, handler: LineHandler, output: Output, load_id: str
-) -> DataFrame:
-    """Going on from the copy reads the input once, and parses exactly what was archived."""
-    raw = output.raw(handler.kind)
-    return raw.read_load(raw.append(lines, load_id))
-
-
-def _write_fleet_load(
-    rows: DataFrame, set_aside: DataFrame, kind: str, output: Output, load_id: str | None
-) -> None:
-    rows = rows.unionByName(set_aside, allowMissingColumns=True).withColumn("kind", F.lit(kind))
-    output.write(rows, load_id or new_load_id())
+    output.write(traces.withColumn("kind", F.lit(TRACE)), load_id or new_load_id())

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.times import day_label
 from logloom.jobs.handlers import AccessHandler
 from logloom.operators.context import Context, with_context
 from logloom.operators.rows import each_line_once
@@ -42,6 +41,6 @@ def replay_rejects(
 
     for replay in sorted(set(output.replays.loads()) - set(output.telemetry.loads())):
         recovered = output.replays.read_load(replay).where(F.col("outcome") != DEAD)
-        filed = recovered.withColumns({"kind": F.lit(REQUEST), "day": day_label("event_time")})
-        output.telemetry.append(filed.drop("first_reason", "outcome"), replay)
+        requests = recovered.drop("first_reason", "outcome").withColumn("kind", F.lit(REQUEST))
+        output.write(requests, replay)
     return output.replays.read_load(load_id)

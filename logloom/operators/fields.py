@@ -5,21 +5,21 @@ literal that overlaps no escape; later occurrences are never tried. A leading li
 for in the same way. A final variable takes the rest of the line, and text after a final literal is
 ignored. A line that lacks a literal doesn't match.
 
-The cut is a chain of plain substring searches, which runs in generated code, takes linear time on
-any line, and is about three times as fast as one regular expression for the whole template.
+The cut is a chain of plain substring searches, which runs in generated code, never backtracks,
+and takes its literals as data, so that each row may bring its own template.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Collection
+from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.text import byte_slice, trim_eol
-from logloom.operators.rows import compute_once
+from logloom.functions.text import trim_eol
+from logloom.operators.rows import Step, columns_of, compute_once
 from logloom.operators.templates import COMBINED, SERVER, Dialect, Template, as_template
 
 # Two bytes that UTF-8 never uses, so that no literal can match them: one hides the escapes from the
@@ -27,11 +27,18 @@ from logloom.operators.templates import COMBINED, SERVER, Dialect, Template, as_
 _HIDDEN, _END = b"\xff", b"\xfe"
 
 # Each search mentions the one before it twice, so only a few are nested in one projection.
-_SEARCHES_PER_STEP = 4
+_SEARCHES_PER_STEP = 2
+
+# As many fields as fit in one generated method that the JVM will still compile.
+_FIELDS_PER_STAGE = 12
 
 _VALUES = "_values"
 
 
+def _unchanged(value: Column) -> Column:
+    return value
+
+
 class Fields(ABC):
     """Column expressions for the fields of a line. They read the array that :meth:`cut` adds."""
 
@@ -48,8 +55,14 @@ class Fields(ABC):
         """A variable's value: null if the line's template lacks it or the line doesn't match."""
 
     @abstractmethod
-    def as_map(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> Column:
-        """The variables of the line's template, as a map from name to value."""
+    def as_map(
+        self,
+        convert: Callable[[Column], Column] = _unchanged,
+        *,
+        only: Collection[str] | None = None,
+        without: Collection[str] = (),
+    ) -> Column:
+        """The variables of the line's template as a map, less those that ``convert`` makes null."""
 
     @abstractmethod
     def _literal(self, place: int) -> Column:
@@ -57,10 +70,7 @@ class Fields(ABC):
 
     def cut(self, lines: DataFrame) -> DataFrame:
         """Add the array of decoded values to rows that have a ``line``."""
-        rows = lines
-        for step in self._steps:
-            rows = rows.select("*", *step)
-        return compute_once(rows, lines.columns, [self._values])
+        return reduce(compute_once, self._stages, lines)
 
     def matching(self, lines: DataFrame) -> DataFrame:
         """Like :meth:`cut`, without the lines that don't match."""
@@ -72,39 +82,36 @@ class Fields(ABC):
         return F.isnotnull(_VALUES)
 
     @cached_property
-    def _steps(self) -> list[list[Column]]:
-        line = trim_eol("line")
-        searched = F.concat(F.coalesce("_escaped.masked", line), _raw_bytes(_END * 2))
+    def _stages(self) -> list[list[Step]]:
+        line, ends = trim_eol("line"), _raw_bytes(_END * 2)
+        text, rest = (
+            F.concat(F.coalesce(f"_escaped.{name}", line, F.lit("")), ends).cast("binary")
+            for name in ("decoded", "masked")
+        )
         steps = [
-            [_decode_and_mask(line, self._dialect).alias("_escaped")],
-            [F.coalesce("_escaped.decoded", line).alias("_text"), searched.alias("_rest_0")],
-        ]
-
-        # A search leaves what follows its literal. That includes an end mark unless it failed.
-        literals = self._literals
-        for first in range(0, len(literals), _SEARCHES_PER_STEP):
-            rest, step = F.col(f"_rest_{first}"), []
-            for place, literal in enumerate(literals[first : first + _SEARCHES_PER_STEP], first):
-                before = F.call_function("substring_index", rest, literal, F.lit(1))
-                rest = byte_slice(rest, F.octet_length(before) + F.octet_length(literal))
-                step.append(rest.alias(f"_rest_{place + 1}"))
-            steps.append(step)
-        return steps
-
-    @cached_property
-    def _literals(self) -> list[Column]:
-        return [self._literal(place) for place in range(self._field_count + 1)]
-
-    @cached_property
-    def _values(self) -> Column:
-        """The fields, placed by how much text each search has left."""
-        literals = self._literals
-        whole, *left = (F.octet_length(f"_rest_{place}") for place in range(len(literals) + 1))
-        values = [
-            byte_slice(F.col("_text"), whole - at_start, at_start - at_end - F.octet_length(literal))
-            for at_start, at_end, literal in zip(left, left[1:], literals[1:])
+            {"_escaped": _decode_and_mask(line, self._dialect)},
+            {"_text": text, "_rest_0": _after(rest, self._literal(0))},
         ]
-        return F.when(left[-1] > 0, F.array(*values).cast("array<string>")).alias(_VALUES)
+        stages, arrays, values = [], [], []
+        for place in range(1, self._field_count + 1):
+            if (place - 1) % _SEARCHES_PER_STEP == 0:
+                rest = F.col(f"_rest_{place - 1}")
+                steps.append({})
+            literal = self._literal(place)
+            steps[-1][f"_rest_{place}"] = rest = _after(rest, literal)
+            values.append(_between(f"_rest_{place - 1}", f"_rest_{place}", literal))
+
+            if place % _FIELDS_PER_STAGE == 0 and place < self._field_count:
+                arrays.append(f"_values_{place}")
+                carried = [f"_rest_{place}"] if stages else [f"_rest_{place}", "_text"]
+                result = {arrays[-1]: F.array(*values), **{name: F.col(name) for name in carried}}
+                stages.append([*steps, result])
+                steps, values = [], []
+
+        found = F.array(*values).cast("array<string>")
+        found = F.concat(*arrays, found) if arrays else found
+        has_end_mark = F.length(f"_rest_{self._field_count}") > 0
+        return [*stages, [*steps, {_VALUES: F.when(has_end_mark & F.isnotnull("line"), found)}]]
 
 
 class TemplateFields(Fields):
@@ -122,14 +129,26 @@ class TemplateFields(Fields):
             return F.lit(None).cast("string")
         return F.get(_VALUES, self._template.places[name])
 
-    def as_map(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> Column:
-        names = [
-            name
+    def as_map(
+        self,
+        convert: Callable[[Column], Column] = _unchanged,
+        *,
+        only: Collection[str] | None = None,
+        without: Collection[str] = (),
+    ) -> Column:
+        values = {
+            name: convert(self[name])
             for name in self._template.places
             if name not in without and (only is None or name in only)
+        }
+        # Joining one-entry maps stays in generated code, which filtering a map would not.
+        no_values = F.array_repeat(convert(F.lit("")), 0)
+        empty = F.map_from_arrays(F.array().cast("array<string>"), no_values)
+        entries = [
+            F.when(value.isNull(), empty).otherwise(F.create_map(F.lit(name), value))
+            for name, value in values.items()
         ]
-        entries = [column for name in names for column in (F.lit(name), self[name])]
-        return F.create_map(*entries).cast("map<string, string>")
+        return F.map_concat(*entries) if entries else empty
 
     def _literal(self, place: int) -> Column:
         literal = self._template.literals[place]
@@ -149,13 +168,20 @@ class PerRowFields(Fields):
     def __getitem__(self, name: str) -> Column:
         return F.get(_VALUES, F.array_position("variables", name).cast("int") - 1)
 
-    def as_map(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> Column:
-        def wanted(entry: Column) -> Column:
-            name = entry["variables"]
+    def as_map(
+        self,
+        convert: Callable[[Column], Column] = _unchanged,
+        *,
+        only: Collection[str] | None = None,
+        without: Collection[str] = (),
+    ) -> Column:
+        def entry(name: Column, place: Column) -> Column:
             listed = name.isNotNull() if only is None else name.isin(*sorted(only))
-            return listed & ~name.isin(*sorted(without))
+            pair = F.struct(name.alias("name"), convert(F.get(_VALUES, place)).alias("value"))
+            return F.when(listed & ~name.isin(*sorted(without)), pair)
 
-        return F.map_from_entries(F.filter(F.arrays_zip("variables", _VALUES), wanted))
+        entries = F.transform("variables", entry)
+        return F.map_from_entries(F.filter(entries, lambda pair: pair["value"].isNotNull()))
 
     def _literal(self, place: int) -> Column:
         return F.coalesce(F.get("literals", place), F.lit(""))
@@ -167,7 +193,7 @@ def with_layout(settings: DataFrame) -> DataFrame:
     A null or empty format stands for COMBINED. Of a variable that comes twice, the earlier name is
     null.
     """
-    template = F.when(F.col("log_format") != "", F.col("log_format")).otherwise(COMBINED)
+    template = _log_format()
     names = F.regexp_extract_all(template, F.lit(SERVER.variable), 1)
 
     def or_end(literal: Column, place: Column) -> Column:
@@ -190,10 +216,10 @@ def fields_of(template: Template | str | None) -> Fields:
     return TemplateFields(as_template(template))
 
 
-@lru_cache(maxsize=64)
-def per_row_fields(field_count: int) -> Fields:
-    """The fields of templates that come with the rows, kept like those of :func:`fields_of`."""
-    return PerRowFields(field_count, SERVER)
+def per_row_fields(settings: DataFrame) -> Fields:
+    """The fields of lines that are joined to any rows of ``with_layout(settings)``."""
+    field_counts = F.regexp_count(_log_format(), F.lit(SERVER.variable))
+    return _per_row_fields(settings.select(F.max(field_counts)).first()[0] or 0)
 
 
 def extract_fields(
@@ -211,19 +237,41 @@ def extract_fields(
     fields = fields_of(template)
     values = [fields[name].alias(prefix + name) for name in as_template(template).places]
     if keep_unmatched:
-        return fields.cut(lines).select(*lines.columns, fields.matched.alias("matched"), *values)
-    return fields.matching(lines).select(*lines.columns, *values)
+        return fields.cut(lines).select(*columns_of(lines), fields.matched.alias("matched"), *values)
+    return fields.matching(lines).select(*columns_of(lines), *values)
 
 
 def extract_field_map(lines: DataFrame, template: Template | str | None = None) -> DataFrame:
     """Add the map ``fields``, from variable name to value, to the lines that match."""
     fields = fields_of(template)
-    return fields.matching(lines).select(*lines.columns, fields.as_map().alias("fields"))
+    return fields.matching(lines).select(*columns_of(lines), fields.as_map().alias("fields"))
 
 
 def matching_lines(lines: DataFrame, template: Template | str | None = None) -> DataFrame:
     """The lines that match the template, unchanged."""
-    return fields_of(template).matching(lines).select(*lines.columns)
+    return fields_of(template).matching(lines).select(*columns_of(lines))
+
+
+@lru_cache(maxsize=64)
+def _per_row_fields(field_count: int) -> Fields:
+    return PerRowFields(field_count, SERVER)
+
+
+def _log_format() -> Column:
+    return F.when(F.col("log_format") != "", F.col("log_format")).otherwise(COMBINED)
+
+
+def _after(rest: Column, literal: Column) -> Column:
+    """The bytes that follow the literal. If it isn't found there are none, not even an end mark."""
+    before = F.call_function("substring_index", rest.cast("string"), literal, F.lit(1))
+    return F.substr(rest, F.octet_length(before) + (F.octet_length(literal) + 1))
+
+
+def _between(rest_at_start: str, rest_at_end: str, literal: Column) -> Column:
+    """A field of the decoded text, placed by how many bytes two searches have left."""
+    from_end = F.length(rest_at_start)
+    length = from_end - F.length(rest_at_end) - F.octet_length(literal)
+    return F.substr("_text", -from_end, length).cast("string")
 
 
 def _raw_bytes(data: bytes) -> Column:

@@ -16,20 +16,19 @@ from logloom.operators.batching import batch_lines
 from logloom.operators.context import CONTEXT_COLUMNS, custom_property_map, merge_properties
 from logloom.operators.fields import Fields, per_row_fields, with_layout
 from logloom.operators.requests import REQUEST_COLUMNS, parse_requests
-from logloom.operators.settings import (
-    ACCESS,
-    TRACE,
-    check_sources,
-    has_adjacent_variables,
-    runnable_sources,
-)
-from logloom.operators.traces import single_lines
+from logloom.operators.rows import columns_of
+from logloom.operators.settings import ACCESS, TRACE, check_sources, has_adjacent_variables
+from logloom.operators.traces import UNTIMED, single_lines
+from logloom.storage import materialize
+
+_RUNS = "runs"
 
 
 def fleet_field_maps(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the map ``fields`` to each line that matches its source's template."""
-    joined, fields = _with_templates(lines, _sources_with_template(sources))
-    return fields.matching(joined).select(*lines.columns, fields.as_map().alias("fields"))
+    fields = per_row_fields(sources)
+    matching = fields.matching(_with_templates(lines, sources))
+    return matching.select(*columns_of(lines), fields.as_map().alias("fields"))
 
 
 def parse_by_source_template(
@@ -43,25 +42,33 @@ def parse_by_source_template(
 
     Lines of sources that are unlisted, of another kind, or have an invalid template give no rows.
     """
-    joined, fields = _with_templates(lines, _sources_with_template(sources))
-    parsed = parse_requests(joined, fields, lenient=lenient, columns=columns)
-    return parsed.select(*lines.columns, *columns, "reason")
+    parsed = parse_requests(
+        _with_templates(lines, sources), per_row_fields(sources), lenient=lenient, columns=columns
+    )
+    return parsed.select(*columns_of(lines), *columns, "reason")
 
 
 def parse_fleet_requests(
     lines: DataFrame, sources: DataFrame, columns: tuple[str, ...] = REQUEST_COLUMNS
 ) -> DataFrame:
-    """``parse_requests`` with the template, options and context of each runnable access source.
+    """``parse_requests`` with the template, options and context of each line's source.
 
-    ``properties`` are the line's own; the source's are in the map ``custom``.
+    ``properties`` are the line's own; the source's are in the map ``custom``. A line whose source
+    can't run has the reason ``unlisted_source``, or ``source_`` and the source's problem.
     """
-    settings = _with_custom_map(runnable_sources(sources, ACCESS))
     carried = (*CONTEXT_COLUMNS, "custom")
-    joined, fields = _with_templates(lines, settings, "no_reject", "no_query", *carried)
+    settings = with_layout(_settings_for(sources, ACCESS)).select(
+        "source", "verdict", "literals", "variables", "no_reject", "no_query", *carried
+    )
     parsed = parse_requests(
-        joined, fields, lenient=F.col("no_reject"), drop_query=F.col("no_query"), columns=columns
+        lines.join(settings, "source", "left"),
+        per_row_fields(sources),
+        lenient=F.col("no_reject"),
+        drop_query=F.col("no_query"),
+        columns=columns,
     )
-    return parsed.select(*lines.columns, *columns, "reason", *carried)
+    reason = F.coalesce(_source_fault(), "reason").alias("reason")
+    return parsed.select(*columns_of(lines), *columns, reason, *carried)
 
 
 def with_custom_properties(requests: DataFrame) -> DataFrame:
@@ -71,48 +78,53 @@ def with_custom_properties(requests: DataFrame) -> DataFrame:
 
 
 def fleet_traces(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """Traces by the filters, batch length, severity and context of each runnable trace source."""
-    settings = _with_custom_map(runnable_sources(sources, TRACE))
+    """Traces by the filters, batch length, severity and context of each line's source.
+
+    Rows with a ``reason`` are lines that were set aside: because their source can't run, as in
+    :func:`parse_fleet_requests`, or because they should be batched but have no time.
+    """
+    settings = _settings_for(sources, TRACE)
     rules = settings.select(
         "source",
+        "verdict",
         "batch_seconds",
-        F.transform("include_patterns", java_pattern).alias("include"),
-        F.transform("exclude_patterns", java_pattern).alias("exclude"),
+        *(
+            F.when(_source_runs(), F.transform(f"{side}_patterns", java_pattern)).alias(side)
+            for side in ("include", "exclude")
+        ),
     )
-    included = (F.size("include") == 0) | _any_matches("include")
-    kept = lines.join(rules, "source").where(included & ~_any_matches("exclude"))
-    batched = batch_lines(kept.where("batch_seconds > 0"), F.col("batch_seconds"))
-    traces = single_lines(kept.where("batch_seconds <= 0")).unionByName(batched)
+    joined = lines.join(rules, "source", "left")
+    wanted = ((F.size("include") == 0) | _any_matches("include")) & ~_any_matches("exclude")
+    is_batched = _source_runs() & (F.col("batch_seconds") > 0)
+    goes_to_batch = is_batched & F.isnotnull("ts")
+
+    batches = batch_lines(joined.where(goes_to_batch & wanted), F.col("batch_seconds"))
+    others = joined.withColumn("reason", F.coalesce(_source_fault(), F.when(is_batched, UNTIMED)))
+    others = others.where(~goes_to_batch & (~_source_runs() | wanted))
+    rows = single_lines(others, "ts", "line", "reason").unionByName(batches, allowMissingColumns=True)
     labels = settings.selectExpr("source", "severity", *CONTEXT_COLUMNS, "custom AS properties")
-    return traces.join(labels, "source")
+    return rows.join(labels, "source", "left")
 
 
-def set_aside_lines(lines: DataFrame, sources: DataFrame, kind: str) -> DataFrame:
-    """The lines whose source cannot run as ``kind``, with the cause as their ``reason``.
+def _with_templates(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    usable = sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
+    return lines.join(with_layout(usable).select("source", "literals", "variables"), "source")
 
-    That is ``unlisted_source``, or ``source_`` and the source's problem.
-    """
-    problem = F.coalesce("problem", F.when(F.col("kind") != kind, "kind"))
-    verdicts = check_sources(sources).select("source", "kind", problem.alias("problem"))
-    reason = F.expr("if(kind IS NULL, 'unlisted_source', 'source_' || problem) AS reason")
-    judged = lines.join(verdicts, "source", "left").select(*lines.columns, reason)
-    return judged.where("reason IS NOT NULL")
 
-
-def _sources_with_template(sources: DataFrame) -> DataFrame:
-    return sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
+def _settings_for(sources: DataFrame, kind: str) -> DataFrame:
+    """All sources, with the ``verdict`` on running them as ``kind`` and their ``custom`` map."""
+    problem = F.coalesce("problem", F.when(F.col("kind") != kind, "kind"))
+    verdict = F.coalesce(F.concat(F.lit("source_"), problem), F.lit(_RUNS))
+    custom = custom_property_map(F.col("custom_properties"))
+    return materialize(check_sources(sources).withColumns({"verdict": verdict, "custom": custom}))
 
 
-def _with_templates(
-    lines: DataFrame, settings: DataFrame, *carried: str
-) -> tuple[DataFrame, Fields]:
-    layouts = with_layout(settings).select("source", "literals", "variables", *carried)
-    most_fields = layouts.select(F.max(F.size("variables"))).first()[0] or 0
-    return lines.join(layouts, "source"), per_row_fields(most_fields)
+def _source_runs() -> Column:
+    return F.col("verdict").eqNullSafe(_RUNS)
 
 
-def _with_custom_map(settings: DataFrame) -> DataFrame:
-    return settings.withColumn("custom", custom_property_map(F.col("custom_properties")))
+def _source_fault() -> Column:
+    return F.when(~_source_runs(), F.coalesce("verdict", F.lit("unlisted_source")))
 
 
 def _any_matches(patterns: str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from logloom.storage import materialize
+
 # The column that numbers the blocks. It must never fall as the order rises.
 BLOCK = "block"
 
@@ -32,7 +34,8 @@ def with_even_blocks(rows: DataFrame, order: str, blocks: int | None = None) ->
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = _BLOCKS_PER_PARTITION * partitions
     shares = [place / blocks for place in range(1, blocks)]
-    borders = sorted(set(rows.approxQuantile(order, shares, 0.25 / blocks))) or [0.0]
+    estimates = rows.approxQuantile(order, shares, 0.25 / blocks) if shares else []
+    borders = sorted(set(estimates)) or [0.0]
     bucketizer = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=order, outputCol=BLOCK)
     return bucketizer.transform(rows).withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
@@ -50,6 +53,7 @@ def with_running_sums(
 
     ``rows`` need a :data:`BLOCK`, and within a group one row per ``order``.
     """
+    rows = materialize(rows)
     blocks = rows.groupBy(*by, BLOCK).agg(*(F.sum(value).alias(value) for value in values))
     group = Window.partitionBy(*by)
     offsets = blocks.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from logloom.functions import times, urls
 from logloom.functions.numbers import to_double
 from logloom.functions.text import NO_VALUE, given
 from logloom.operators.fields import Fields, fields_of
-from logloom.operators.rows import compute_once
+from logloom.operators.rows import Step, columns_of, compute_once
 from logloom.operators.templates import Template
 
 # Variables that feed a request's own columns, and so are never properties.
@@ -83,12 +83,12 @@ def parse_requests(
         ``url_no_query``, ``logged_time`` and ``time_variable``.
     """
     fields = template if isinstance(template, Fields) else fields_of(template)
-    rows = fields.cut(lines)
     checks_fields = lenient is not True
+    rows = fields.cut(lines)
     if checks_fields or _URL_COLUMNS.intersection(columns):
-        rows = _with_url_parts(rows, fields)
+        rows = reduce(compute_once, _url_stages(fields), rows)
     if checks_fields or _TIME_COLUMNS.intersection(columns):
-        rows = _with_times(rows, fields)
+        rows = compute_once(rows, _time_stage(fields))
 
     reason = F.when(~fields.matched, "no_match")
     if checks_fields:
@@ -98,7 +98,7 @@ def parse_requests(
         url = F.when(F.lit(drop_query), known["url_no_query"]).otherwise(known["url"])
         known = {**known, "url": url}
     added = [known[name].alias(name) for name in columns]
-    return rows.select(*lines.columns, *added, reason.alias("reason"))
+    return rows.select(*columns_of(lines), *added, reason.alias("reason"))
 
 
 def to_requests(
@@ -135,45 +135,36 @@ def flatten_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_url_parts(rows: DataFrame, fields: Fields) -> DataFrame:
-    tokens, candidates, merged = _url_steps(fields)
-    return compute_once(rows.select("*", tokens).select("*", *candidates), rows.columns, merged)
-
-
-def _with_times(rows: DataFrame, fields: Fields) -> DataFrame:
-    return compute_once(rows, rows.columns, _time_step(fields))
-
-
 # In the expressions below, a variable that the line's template lacks is null, which a logged value
 # never is. For a single template Spark folds those cases away.
 
 
 @lru_cache(maxsize=64)
-def _url_steps(fields: Fields) -> tuple[Column, list[Column], list[Column]]:
+def _url_stages(fields: Fields) -> list[list[Step]]:
     """Split the request line, then each URL candidate, then merge the candidates."""
-    tokens = F.col("_tokens")
+    tokens = F.split(fields["request"], " ", 4)
     is_request_line = F.array_size(tokens) == 3
-    target = F.when(is_request_line, tokens[1])
-    candidates = {f"_split_{name}": fields[name] for name in URL_VARIABLES if name in fields}
-    candidates["_split_target"] = target
-    url = urls.merge_urls([F.col(name) for name in candidates], fields["scheme"], fields["host"])
+    texts = {f"_{name}": fields[name] for name in URL_VARIABLES if name in fields}
+    texts["_target"] = F.when(is_request_line, tokens[1])
     method = F.coalesce(fields["request_method"], F.when(is_request_line, tokens[0]))
-    return (
-        F.split(fields["request"], " ", 4).alias("_tokens"),
-        [urls.split_url(text).alias(name) for name, text in candidates.items()],
-        [url.alias("_url"), method.alias("_method"), target.alias("_target")],
-    )
+    kept = {name: F.col(name) for name in ("_method", "_target")}
+    candidates = {f"{name}_parts": urls.split_url(name) for name in texts}
+    merged = {"_url": urls.merge_urls([*map(F.col, candidates)], fields["scheme"], fields["host"])}
+    if len(candidates) == 1:
+        return [[{**texts, "_method": method}, candidates, merged | kept]]
+    return [[{**texts, "_method": method}, candidates | kept], [merged]]
 
 
 @lru_cache(maxsize=64)
-def _time_step(fields: Fields) -> list[Column]:
-    seconds = fields["request_time"]
-    duration = F.when(seconds.isNull(), 0).otherwise(times.parse_duration(seconds))
-    logged = [
-        (parse(fields[name]) if name in fields else F.lit(None).cast("timestamp")).alias(f"_{name}")
+def _time_stage(fields: Fields) -> list[Step]:
+    texts = {f"_{name}_text": fields[name] for name in (*TIME_VARIABLES, "request_time")}
+    logged = {
+        f"_{name}": parse(f"_{name}_text") if name in fields else F.lit(None).cast("timestamp")
         for name, parse in TIME_VARIABLES.items()
-    ]
-    return [duration.alias("_duration_us"), *logged]
+    }
+    seconds = F.col("_request_time_text")
+    duration = F.when(seconds.isNull(), 0).otherwise(times.parse_duration(seconds))
+    return [texts, {"_duration_us": duration, **logged}]
 
 
 @lru_cache(maxsize=64)
@@ -197,9 +188,9 @@ def _request_columns(fields: Fields) -> dict[str, Column]:
         "auth_user": given(fields["remote_user"]),
         "client_ip": F.coalesce(fields["remote_addr"], fields["http_x_forwarded_for"]),
         "body_bytes_sent": to_double(fields["body_bytes_sent"]),
-        "http_referer": F.nullif(fields["http_referer"], F.lit(NO_VALUE)),
-        "http_user_agent": F.nullif(fields["http_user_agent"], F.lit(NO_VALUE)),
-        "measurements": _measurements(fields),
+        "http_referer": _unless_missing(fields["http_referer"]),
+        "http_user_agent": _unless_missing(fields["http_user_agent"]),
+        "measurements": fields.as_map(to_double, only=MEASUREMENT_VARIABLES),
         "properties": _properties(fields),
     }
 
@@ -231,17 +222,17 @@ def _start_time() -> Column:
     return F.timestamp_micros(F.unix_micros(_logged_time()) - duration + fraction)
 
 
-def _measurements(fields: Fields) -> Column:
-    texts = fields.as_map(only=MEASUREMENT_VARIABLES)
-    numbers = F.transform_values(texts, lambda _, text: to_double(text))
-    return F.map_filter(numbers, lambda _, number: number.isNotNull())
-
-
 def _properties(fields: Fields) -> Column:
     """Every value that has no other place, including measurements that are no single number."""
 
-    def is_property(name: Column, value: Column) -> Column:
-        measured = name.isin(*sorted(MEASUREMENT_VARIABLES)) & to_double(value).isNotNull()
-        return (value != NO_VALUE) & ~measured
+    def unmeasured(value: Column) -> Column:
+        return F.when(to_double(value).isNull(), _unless_missing(value))
+
+    return F.map_concat(
+        fields.as_map(_unless_missing, without=COLUMN_VARIABLES | MEASUREMENT_VARIABLES),
+        fields.as_map(unmeasured, only=MEASUREMENT_VARIABLES),
+    )
+
 
-    return F.map_filter(fields.as_map(without=COLUMN_VARIABLES), is_property)
+def _unless_missing(value: Column) -> Column:
+    return F.when(value != NO_VALUE, value)

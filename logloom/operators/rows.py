@@ -8,23 +8,33 @@ from pyspark.sql import Column, DataFrame
 
 LINE_KEY = ("source", "seq")
 
+# One projection: the columns that it adds, by name.
+Step = dict[str, Column]
 
-def compute_once(rows: DataFrame, passed: Sequence[str], computed: Sequence[Column]) -> DataFrame:
-    """Select the ``passed`` columns and the ``computed`` ones, which nothing later computes again.
+
+def compute_once(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Run projections that build on each other, and add the last one's columns for good.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which for
     parsed columns means parsing again for every mention. It doesn't do so through a generator, so
-    the computed columns pass through one that yields a single row. Filters on the passed columns
-    still reach the scan.
+    the new columns pass through one that yields a single row. Filters on the other columns still
+    reach the scan.
 
     The generator takes in the whole row, because generated code then starts a new method here. A
     whole parser in one method is too large for the JVM to compile, and runs at half the speed.
     """
-    kept = [_quoted(name) for name in passed]
-    selected = rows.select(*kept, *computed)
-    added = [_quoted(name) for name in selected.columns[len(kept) :]]
-    whole_row = f"struct(struct({', '.join(kept)}) AS _passed, {', '.join(added)})"
-    return selected.selectExpr(*kept, f"inline(array({whole_row}))").drop("_passed")
+    passed = columns_of(rows)
+    *earlier, last = steps
+    for step in earlier:
+        rows = rows.withColumns(step)
+    rows = rows.select(*passed, *(column.alias(name) for name, column in last.items()))
+    whole_row = f"struct(struct({', '.join(passed)}) AS _passed, {', '.join(map(_quoted, last))})"
+    return rows.selectExpr(*passed, f"inline(array({whole_row}))").drop("_passed")
+
+
+def columns_of(rows: DataFrame) -> list[str]:
+    """The column names, quoted so that selecting them works whatever characters they hold."""
+    return [_quoted(name) for name in rows.columns]
 
 
 def each_line_once(rows: DataFrame, *columns: Column | str) -> DataFrame:

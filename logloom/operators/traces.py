@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.patterns import is_valid_pattern, java_pattern
+from logloom.functions.patterns import is_valid_pattern, matches
 from logloom.functions.text import trim_eol
 from logloom.operators.batching import batch_lines
 
@@ -28,6 +28,9 @@ SEVERITIES = {
 }
 DEFAULT_SEVERITY = "Information"
 
+# Why a wanted line is set aside if it should be batched but has no time.
+UNTIMED = "untimed"
+
 
 @dataclass(frozen=True)
 class LineFilter:
@@ -58,7 +61,7 @@ class LineFilter:
         text = trim_eol(line)
 
         def any_matches(patterns: Sequence[str]) -> Column:
-            tests = (F.regexp_like(text, java_pattern(F.lit(pattern))) for pattern in patterns)
+            tests = (matches(text, pattern) for pattern in patterns)
             return reduce(operator.or_, tests, F.lit(False))
 
         included = any_matches(self.include) if self.include else F.lit(True)
@@ -93,14 +96,15 @@ def to_traces(
     return traces.withColumn("severity", F.lit(level))
 
 
-def single_lines(lines: DataFrame) -> DataFrame:
-    """Each line as a message of its own, without its line ending."""
+def single_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """Each line as a message of its own, without its line ending, and the ``carried`` columns."""
     return lines.select(
         "source",
         "seq",
         F.col("ts").alias("trace_time"),
         trim_eol("line").alias("message"),
         F.lit(1).cast("long").alias("line_count"),
+        *carried,
     )
 
 

@@ -69,7 +69,7 @@ def destination_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each role sends to each destination under the current settings."""
     lines, sources = read_table(spark, data_dir, "trace_lines"), read_table(spark, data_dir, "log_sources")
     requests = _fleet_requests(spark, data_dir, "url")
-    return telemetry.destination_volume(requests, fleet.fleet_traces(lines, sources))
+    return telemetry.destination_volume(requests, accepted(fleet.fleet_traces(lines, sources)))
 
 
 def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from logloom.operators.multiline import join_multiline_entries
 from logloom.operators.rows import LINE_KEY
 from logloom.operators.traces import LineFilter, filter_lines, to_traces
 from logloom.plans.inputs import SITE, scratch_output
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_lines, read_table
 
 PROBLEMS = ("ERROR|FATAL", "(?i)timeout", r"\[(error|crit)\]")
 NOISE = ("health", " DEBUG ")
@@ -70,8 +70,8 @@ def batched_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load traces with severities of their own, by five filters over the same log."""
-    output = scratch_output(spark)
-    ingest(_lines(spark, data_dir), SeverityRouter(SEVERITY_ROUTES), SITE, output, keep_raw=False)
+    lines, output = read_lines(spark, data_dir, "trace_lines"), scratch_output(spark)
+    ingest(lines, SeverityRouter(SEVERITY_ROUTES), SITE, output, keep_raw=False)
     return output.traces().select(*LINE_KEY, "severity", "trace_time", "message")
 
 
@@ -100,17 +100,17 @@ def multiline_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with numbers and ids masked, with counts and first and last sightings."""
-    return messages.message_patterns(_lines(spark, data_dir))
+    return messages.message_patterns(read_lines(spark, data_dir, "trace_lines"))
 
 
 def pattern_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are new on a day, or far more frequent than before."""
-    return messages.pattern_spikes(_lines(spark, data_dir))
+    return messages.pattern_spikes(read_lines(spark, data_dir, "trace_lines"))
 
 
 def mined_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's learned template, and the words that fill its variables, parted by spaces."""
-    return mine_templates(_lines(spark, data_dir)).selectExpr(
+    return mine_templates(read_lines(spark, data_dir, "trace_lines")).selectExpr(
         *LINE_KEY, "template_id", "template", "array_join(parameters, ' ') AS parameters"
     )
 

@@ -17,3 +17,14 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
         builder = builder.master(master)
     settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
     return builder.config(map=settings).getOrCreate()
+
+
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, so that the caller's stay as they are."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    for name, value in conf.items():
+        session.conf.set(name, value)
+    return session

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
 from logloom.operators.rows import LINE_KEY
+from logloom.sinks.archive import archive_as_text
 from logloom.sinks.forward import Forwarder
 from logloom.sinks.tables import Table, append_to_each
 from logloom.sources.tables import LINE_SCHEMA
@@ -36,13 +37,25 @@ class Output:
     ``raw`` holds every line as it was read. ``telemetry`` holds the records and ``rejects`` the
     lines that gave none because of a fault, both by ``kind`` and ``day``. ``replays`` says what
     became of rejected lines that were tried again.
+
+    :param forwarder: also deliver the written records to an outside destination, at least once
+    :param text_archive: also append the raw lines to a plain-text archive there, at least once
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        forwarder: Forwarder | None = None,
+        text_archive: str | None = None,
+    ) -> None:
         if not path:
             raise ValueError("an output folder is required")
         self.spark = spark
         self.path = str(path)
+        self.forwarder = forwarder
+        self.text_archive = text_archive
         self.telemetry = self._by_kind("telemetry", RECORD_SCHEMA, REQUEST_SCHEMA, TRACE_SCHEMA)
         self.rejects = self._by_kind("rejects", LINE_SCHEMA, "reason string")
         self.replays = Table(spark, f"{path}/replays", _REPLAY_SCHEMA)
@@ -51,8 +64,16 @@ class Output:
         """The raw copy of the lines behind one kind of record."""
         return Table(self.spark, f"{self.path}/raw/{kind}", LINE_SCHEMA)
 
-    def write(self, rows: DataFrame, load_id: str, forwarder: Forwarder | None = None) -> None:
-        """Write records and rejects in one pass, and then forward the written records.
+    def copy_raw(self, lines: DataFrame, kind: str, load_id: str) -> DataFrame:
+        """Copy the lines and return the copy. Going on from there reads the input only once."""
+        raw = self.raw(kind)
+        copy = raw.read_load(raw.append(lines, load_id))
+        if self.text_archive and not self.telemetry.has_load(load_id):
+            archive_as_text(copy.withColumn("log", F.lit(kind)), self.text_archive)
+        return copy
+
+    def write(self, rows: DataFrame, load_id: str) -> None:
+        """Write records and rejects in one pass.
 
         Every row has a ``kind``. Rows with a ``reason`` are rejected lines, filed by the day they
         were read; all others are records, filed by the day of their ``event_time``.
@@ -67,10 +88,10 @@ class Output:
             }
         )
         append_to_each(routed, {"telemetry": self.telemetry, "rejects": self.rejects}, load_id)
-        if forwarder is not None:
+        if self.forwarder is not None:
             schema = rows.drop("ts", "line", "reason").schema
             written = Table(self.spark, self.telemetry.folder.path, schema.toDDL())
-            forwarder.forward(written.read_load(load_id).select(*schema.names))
+            self.forwarder.forward(written.read_load(load_id).select(*schema.names))
 
     def reject(self, lines: DataFrame, kind: str, load_id: str | None = None) -> None:
         """Quarantine lines that have a ``reason``, for jobs that only check and write no records."""

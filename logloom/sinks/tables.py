@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from logloom.storage import Folder
 
+_SNAPSHOT = "-snapshot"
+
 
 def new_load_id() -> str:
     """A unique id that sorts after those made before it."""
@@ -57,8 +59,9 @@ class Table:
 
     def _scan(self, *folders: Folder) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, load string")
-        paths = [folder.path for folder in folders if folder.exists()]
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet()
+        if not self.folder.exists():
+            return reader.parquet()
+        return reader.option("basePath", self.folder.path).parquet(*(f.path for f in folders))
 
     def _load_folder(self, load_id: str) -> Folder:
         return self.folder / f"load={load_id}"
@@ -148,7 +151,26 @@ class KeyedTable(Table):
         :param where: a filter for the scan, which lets Spark skip old files. If it holds for one
             version of a key, it must hold for all later ones.
         """
-        versions = self._scan(self.folder)
+        return self._current(self._live_loads(), where)
+
+    def compact(self) -> None:
+        """Write the current rows as one load, from which reading then starts. A stream may run on."""
+        loads = self._live_loads()
+        if len(loads) > 1:
+            self.append(self._current(loads), loads[-1] + _SNAPSHOT)
+
+    def superseded(self) -> list[str]:
+        """The folders from before the last :meth:`compact`, which new readers no longer need."""
+        dead = sorted(set(self.loads()) - set(self._live_loads()))
+        return [self._load_folder(load).path for load in dead]
+
+    def _live_loads(self) -> list[str]:
+        loads = self.loads()
+        first = max((load for load in loads if load.endswith(_SNAPSHOT)), default="")
+        return [load for load in loads if load >= first]
+
+    def _current(self, loads: list[str], where: Column | None = None) -> DataFrame:
+        versions = self._scan(*map(self._load_folder, loads))
         if where is not None:
             versions = versions.where(where)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))

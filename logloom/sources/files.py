@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import utf8_text
+from logloom.session import session_with
 
 WHOLE_FILE_BYTES = 16 << 20
 
 # Spark's default is to overlook files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_log_files(
     spark: SparkSession, folder: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -53,7 +56,10 @@ def stream_log_files(
     """
     if not folder:
         raise ValueError("an input folder is required")
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    # Spark looks up the files of a micro-batch with one task each, unless it is given a limit.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    session = session_with(spark, {_LISTING_TASKS: listing_tasks})
+    reader = session.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -15,7 +15,6 @@ from logloom.functions.times import seconds_before
 from logloom.jobs.handlers import TraceHandler
 from logloom.operators.context import Context, with_context
 from logloom.operators.traces import to_traces
-from logloom.sinks.forward import Forwarder
 from logloom.sinks.output import TRACE, TRACE_SCHEMA, Output
 from logloom.sinks.tables import KeyedTable, Table
 from logloom.sources.tables import LINE_SCHEMA
@@ -74,7 +73,6 @@ def start_wall_clock_batches(
     output: Output,
     *,
     max_lines: int = MAX_LINES_PER_TIMER,
-    forwarder: Forwarder | None = None,
 ) -> StreamingQuery:
     """Batch lines that carry no time: a source's first line starts a timer, whose end emits a trace.
 
@@ -102,11 +100,7 @@ def start_wall_clock_batches(
             "severity": F.lit(handler.severity),
         }
     ).drop("opened_ms")
-    return start_loads(
-        with_context(traces, context),
-        lambda rows, load_id: output.write(rows, load_id, forwarder),
-        ingest_checkpoint(output, TRACE),
-    )
+    return start_loads(with_context(traces, context), output.write, ingest_checkpoint(output, TRACE))
 
 
 def stop_after_timers(query: StreamingQuery, timeout_seconds: float = float("inf")) -> bool:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.jobs.handlers import LineHandler
 from logloom.jobs.ingest import write_load
 from logloom.operators.context import Context
-from logloom.sinks.forward import Forwarder
 from logloom.sinks.output import Output
 from logloom.sinks.tables import Table
 from logloom.sources.files import stream_log_files
@@ -24,20 +23,19 @@ def start_ingest(
     context: Context,
     output: Output,
     *,
-    forwarder: Forwarder | None = None,
     until_drained: bool = False,
 ) -> StreamingQuery:
     """Feed the raw copy, the telemetry and the rejects from one pass over a stream of lines.
 
-    Each line reaches the tables exactly once, across restarts; a forwarder gets it at least once.
-    The raw copy comes first, and the stream fails if it can't be written.
+    Each line reaches the tables exactly once, across restarts. The raw copy comes first, and the
+    stream fails if it can't be written.
     """
     if handler.joins_lines:
         raise ValueError("lines can't be joined one micro-batch at a time; see streaming.batches")
     handler.setup(output.spark)
     return start_loads(
         lines,
-        lambda rows, load_id: write_load(rows, handler, context, output, load_id, forwarder=forwarder),
+        lambda rows, load_id: write_load(rows, handler, context, output, load_id),
         ingest_checkpoint(output, handler.kind),
         until_drained=until_drained,
     )

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,12 @@ def lines_of(spark: SparkSession, texts: Iterable[str], source: str = "web/acces
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
+def access_line(second: float = 0, target: str = "/", status: int = 200, client: str = "c") -> str:
+    """A made-up line in the default format."""
+    time = f"{at(second):%d/%b/%Y:%H:%M:%S %z}"
+    return f'{client} - - [{time}] "GET {target} HTTP/1.1" {status} 5 "-" "agent"'
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with instants in UTC and maps as dicts."""
     columns = [column.to_pylist(maps_as_pydicts="strict") for column in frame.toArrow().columns]
@@ -46,6 +53,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted)
 
 
+def files_below(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
     groups = defaultdict(list)
     for row in rows:
