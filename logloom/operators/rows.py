@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 LINE_KEY = ("source", "seq")
 
@@ -37,6 +37,11 @@ def columns_of(rows: DataFrame) -> list[str]:
     return [_quoted(name) for name in rows.columns]
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the limit lets Spark see as such and plan away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def each_line_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Undo repeated delivery, keeping the line's key and the given columns.
 

@@ -27,7 +27,7 @@ from logloom.operators.settings import check_sources
 from logloom.operators.templates import COMBINED, EXAMPLE, RECOMMENDED
 from logloom.plans.inputs import SITE, scratch_output, web_requests
 from logloom.sinks.archive import archive_as_text, archive_totals, read_text_archive
-from logloom.sinks.forward import FolderSender, Forwarder
+from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import DailyTable
 from logloom.sources.tables import SCHEMAS, read_lines, read_table
@@ -152,7 +152,7 @@ def forwarded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         record_id string, destination_key string, start_time timestamp, url string,
         duration_us bigint, response_code string, properties struct<http_user_agent: string>
     """
-    records = sender.delivered(spark, schema).select("*", "properties.*").drop("properties")
+    records = read_delivered(spark, sender.folder, schema).select("*", "properties.*").drop("properties")
     values = [name for name in records.columns if name != "batch_records"]
     return records.groupBy(*values).agg(F.max("batch_records").alias("batch_records"))
 

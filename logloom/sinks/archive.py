@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
+from logloom.operators.rows import no_rows
+from logloom.storage import Folder
 
 
 def archive_as_text(lines: DataFrame, path: str) -> None:
@@ -20,8 +22,10 @@ def archive_as_text(lines: DataFrame, path: str) -> None:
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive's rows of ``line``, ``log`` and ``day``, split at LF only."""
-    reader = spark.read.schema("line string, log string, day string")
-    return reader.text(path, lineSep="\n")
+    schema = "line string, log string, day string"
+    if not Folder(spark, path).names("log="):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(path, lineSep="\n")
 
 
 def archive_totals(archived: DataFrame) -> DataFrame:

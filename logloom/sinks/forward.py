@@ -15,6 +15,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators.rows import no_rows
+from logloom.storage import Folder
+
 # Delivers one batch of JSON records, and raises if it can't.
 Sender = Callable[[list[str]], None]
 
@@ -95,11 +98,14 @@ class FolderSender:
             draft.write(_json_lines(batch))
         file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
-    def delivered(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The stored records, each with the size of its batch as ``batch_records``."""
-        records = spark.read.schema(schema).options(**_JSON_OPTIONS).json(self.folder)
-        size = F.regexp_extract("_metadata.file_name", r"-(\d+)\.json$", 1).cast("long")
-        return records.withColumn("batch_records", size)
+
+def read_delivered(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The records that a :class:`FolderSender` stored, with their batch's size as ``batch_records``."""
+    if not Folder(spark, folder).exists():
+        return no_rows(spark, f"{schema}, batch_records bigint")
+    records = spark.read.schema(schema).options(**_JSON_OPTIONS).json(folder)
+    size = F.regexp_extract("_metadata.file_name", r"-(\d+)\.json$", 1).cast("long")
+    return records.withColumn("batch_records", size)
 
 
 def _json_lines(batch: list[str]) -> bytes:

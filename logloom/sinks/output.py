@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
-from logloom.operators.rows import LINE_KEY
+from logloom.operators.rows import LINE_KEY, no_rows
 from logloom.sinks.archive import archive_as_text
 from logloom.sinks.forward import Forwarder
 from logloom.sinks.tables import Table, append_to_each
@@ -78,7 +78,7 @@ class Output:
         Every row has a ``kind``. Rows with a ``reason`` are rejected lines, filed by the day they
         were read; all others are records, filed by the day of their ``event_time``.
         """
-        blank = self.spark.read.schema(f"{LINE_SCHEMA}, reason string").parquet().limit(0)
+        blank = no_rows(self.spark, f"{LINE_SCHEMA}, reason string")
         is_record = F.isnull("reason")
         routed = rows.unionByName(blank, allowMissingColumns=True).withColumns(
             {

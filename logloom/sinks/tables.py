@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.rows import no_rows
 from logloom.storage import Folder
 
 _SNAPSHOT = "-snapshot"
@@ -58,10 +59,11 @@ class Table:
         return self._scan(self._load_folder(load_id)).drop("load")
 
     def _scan(self, *folders: Folder) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, load string")
-        if not self.folder.exists():
-            return reader.parquet()
-        return reader.option("basePath", self.folder.path).parquet(*(f.path for f in folders))
+        schema = f"{self.schema}, load string"
+        if not folders or not self.folder.exists():
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _load_folder(self, load_id: str) -> Folder:
         return self.folder / f"load={load_id}"

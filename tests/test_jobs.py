@@ -11,7 +11,7 @@ from logloom.jobs.replay import replay_rejects
 from logloom.operators.context import Context
 from logloom.operators.requests import FLAT_COLUMNS, to_requests
 from logloom.sinks.archive import read_text_archive
-from logloom.sinks.forward import FolderSender, Forwarder
+from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import DailyTable
 from logloom.sources.tables import LINE_SCHEMA, SCHEMAS
@@ -35,7 +35,7 @@ def test_a_load_feeds_every_output_and_running_it_again_adds_nothing_to_the_tabl
     request = output.requests().select("day", "url", "role_instance", "properties", "measurements")
     properties = {"http_user_agent": "agent", "env": "test"}
     assert rows_of(request) == [("2024-02-26", "/a?x=1", "web-1", properties, {"body_bytes_sent": 5})]
-    sent = sender.delivered(spark, "record_id string, kind string, destination_key string")
+    sent = read_delivered(spark, sender.folder, "record_id string, kind string, destination_key string")
     assert set(rows_of(sent)) == {("web/access:0", "request", "key", 1)}
 
 
