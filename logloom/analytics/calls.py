@@ -9,7 +9,7 @@ from logloom.functions.status import is_failure
 from logloom.functions.text import given
 from logloom.functions.times import parse_duration
 from logloom.operators.graphs import forest_roots
-from logloom.operators.rows import each_line_once
+from logloom.operators.rows import each_line_once, group_totals
 from logloom.storage import materialize
 
 UNKNOWN_CALLER = "(unknown)"
@@ -61,12 +61,12 @@ def call_chains(fields: DataFrame) -> DataFrame:
     Of several known parents the smallest counts. Calls that lead into a cycle get nulls.
     """
     claims = fields.select(given("request_id").alias("node"), given("http_x_parent_id").alias("parent"))
-    claims = materialize(claims.where("node IS NOT NULL").distinct(), "calls")
-    calls = claims.select("node").distinct()
+    claims = materialize(claims.where("node IS NOT NULL").distinct(), "claims")
+    calls = materialize(claims.select("node").distinct(), "calls")
     known = claims.join(calls.toDF("parent"), "parent", "semi")
     parents = calls.unionByName(known, allowMissingColumns=True).groupBy("node")
     rooted = forest_roots(parents.agg(F.min("parent").alias("parent")))
-    sizes = rooted.groupBy("root").agg(F.count("*").alias("tree_size"))
+    sizes = group_totals(rooted, "root", F.count("*").alias("tree_size"))
     return calls.join(rooted.join(sizes, "root"), "node", "left").selectExpr(
         "node AS request_id", "root AS root_id", "depth", "tree_size"
     )

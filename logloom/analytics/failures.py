@@ -117,46 +117,53 @@ def failure_signatures(
 
 
 def with_nearby_traces(failed: DataFrame, traces: DataFrame, seconds: int = 5) -> DataFrame:
-    """Add to each request the number of trace lines close to its ``logged_time``, and the nearest.
+    """Add to each request the number of trace lines close to its logged second, and the nearest.
 
     Both sides have a ``hostname``; repeated lines count once. In an error storm the pairs would be
-    far too many, so none is formed: requests and lines are sorted together, per machine and slot of
-    time, and running counts and the neighbours on both sides give the answer.
+    far too many, so none is formed. Lines are summed up per tick, which is a whole second or the time
+    between two. Requests and ticks are then sorted together, per machine and slot of time, where
+    running counts and the neighbours on both sides give the answer.
     """
-    reach, slot_length = seconds * MICROS_PER_SECOND, 20 * max(seconds, 1) * MICROS_PER_SECOND
-    time = F.col("time")
-    failed = materialize(failed.withColumn("time", F.unix_micros("logged_time")), "failed")
-    probes = failed.select("hostname", "time", F.floor(time / slot_length).alias("slot")).distinct()
+    reach, slot_length = 2 * seconds, 40 * max(seconds, 1)
+    tick, time = F.col("tick"), F.unix_micros("ts")
+    failed = materialize(failed.withColumn("tick", 2 * F.unix_seconds("logged_time")), "failed")
+    probes = failed.select("hostname", "tick", F.floor(tick / slot_length).alias("slot")).distinct()
 
     # A line goes to each slot that it can be near to, if anything failed there.
-    slots = F.sequence(F.floor((time - reach) / slot_length), F.floor((time + reach) / slot_length))
-    lines = (
-        traces.withColumn("time", F.unix_micros("ts"))
+    slots = F.sequence(F.floor((tick - reach) / slot_length), F.floor((tick + reach) / slot_length))
+    line = F.struct("source", "seq", "line").alias("found")
+    ticks = (
+        traces.withColumn("tick", 2 * F.unix_seconds("ts") + (time % MICROS_PER_SECOND != 0).cast("int"))
         .withColumn("slot", F.explode(slots))
         .join(probes, ["hostname", "slot"], "semi")
         .distinct()
-        .groupBy("hostname", "slot", "time")
-        .agg(F.count("*").alias("n"), F.min(F.struct("source", "seq", "line", "time")).alias("first"))
+        .groupBy("hostname", "slot", "tick")
+        .agg(
+            F.count("*").alias("n"),
+            F.min(F.struct(time.alias("signed_time"), line)).alias("first"),
+            F.min(F.struct((-time).alias("signed_time"), line)).alias("last"),
+        )
     )
 
     slot = Window.partitionBy("hostname", "slot")
 
     def lines_until(offset: int) -> Column:
-        frame = slot.orderBy(time).rangeBetween(Window.unboundedPreceding, offset)
+        frame = slot.orderBy(tick).rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("n").over(frame))
 
-    def neighbour(order: Column) -> Column:
-        line = F.last("first", ignorenulls=True).over(slot.orderBy(order))
-        distance = F.abs(line["time"] - time)
-        return F.when(distance <= reach, F.struct(distance.alias("distance"), line.alias("found")))
+    def neighbour(end: str, sign: int) -> Column:
+        closest = F.last(end, ignorenulls=True).over(slot.orderBy(-sign * tick))
+        distance = closest["signed_time"] - sign * tick * (MICROS_PER_SECOND // 2)
+        candidate = F.struct(distance.alias("distance"), closest["found"].alias("found"))
+        return F.when(distance <= seconds * MICROS_PER_SECOND, candidate)
 
-    nearest = F.least(neighbour(time.asc()), neighbour(time.desc()))["found"]
-    answers = lines.unionByName(probes, allowMissingColumns=True).select(
+    nearest = F.least(neighbour("last", -1), neighbour("first", 1))["found"]
+    answers = ticks.unionByName(probes, allowMissingColumns=True).select(
         "hostname",
-        "time",
+        "tick",
         "n",
         (lines_until(reach) - lines_until(-reach - 1)).alias("trace_count"),
         *(nearest[name].alias(f"nearest_{name}") for name in ("source", "seq", "line")),
     )
-    joined = failed.join(answers.where("n IS NULL"), ["hostname", "time"], "left")
-    return joined.fillna({"trace_count": 0}).drop("time", "n")
+    joined = failed.join(answers.where("n IS NULL"), ["hostname", "tick"], "left")
+    return joined.fillna({"trace_count": 0}).drop("tick", "n")

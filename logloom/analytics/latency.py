@@ -30,13 +30,17 @@ def daily_quantile_estimates(requests: DataFrame, rank_error: float = 0.001) ->
 def slowest_requests(requests: DataFrame, top: int = 10) -> DataFrame:
     """The slowest requests of each host and UTC ``day``, with their ``place``.
 
-    Spark keeps only each task's own top rows before it shuffles, so a busy host costs no more.
-    Repeats may be left in: they share a place, and are removed from the few rows that remain.
+    Each task first keeps only its own top rows, so little is shuffled however busy a host is.
+    Repeats may be left in: they share a place, and are removed from the rows that remain.
     """
-    ranking = Window.partitionBy("host", "day").orderBy(F.desc("duration_us"), "source", "seq")
-    dated = requests.withColumn("day", utc_date("start_time"))
-    placed = dated.withColumn("place", F.dense_rank().over(ranking))
-    return placed.where(F.col("place") <= top).distinct()
+
+    def slowest(rows: DataFrame, *group: str) -> DataFrame:
+        ranking = Window.partitionBy(*group).orderBy(F.desc("duration_us"), "source", "seq")
+        return rows.withColumn("place", F.dense_rank().over(ranking)).where(F.col("place") <= top)
+
+    dated = requests.withColumns({"day": utc_date("start_time"), "task": F.spark_partition_id()})
+    candidates = slowest(dated, "host", "day", "task").drop("task", "place").distinct()
+    return slowest(candidates, "host", "day")
 
 
 def latency_shift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,13 +82,13 @@ def route_baselines(history: DataFrame, min_records: int = 5, min_spread_us: int
     counts = materialize(routes.agg(F.count("*").alias("records")), "durations")
     weight = F.col("records")
     usual = exact_quantiles(counts, ["route"], "duration_us", {"usual_us": 0.5}, weight)
-    distances = counts.join(usual.where(F.col("n") >= min_records), "route").withColumn(
+    usual = materialize(usual.where(F.col("n") >= min_records), "medians")
+    distances = counts.join(usual, "route").withColumn(
         "distance", F.abs(F.col("duration_us") - F.col("usual_us"))
     )
     spreads = exact_quantiles(distances, ["route", "usual_us"], "distance", {"spread": 0.5}, weight)
-    return spreads.select(
-        "route", "usual_us", F.greatest("spread", F.lit(min_spread_us)).alias("spread_us")
-    )
+    spread = F.greatest("spread", F.lit(min_spread_us)).alias("spread_us")
+    return materialize(spreads.select("route", "usual_us", spread), "baselines")
 
 
 def latency_anomalies(requests: DataFrame, baselines: DataFrame, above: int = 6) -> DataFrame:

@@ -10,6 +10,7 @@ from logloom.functions.text import given
 from logloom.functions.times import MICROS_PER_SECOND, MINUTE, slot_number, utc_date
 from logloom.functions.urls import page_of
 from logloom.operators.graphs import connected_components, page_rank
+from logloom.operators.rows import group_totals
 from logloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans, with_session_start
 from logloom.storage import materialize
 
@@ -78,20 +79,17 @@ def session_funnel(
     events = materialize(requests.select("client_ip", slot, *_REQUEST_ORDER, *flags), "steps")
     session = ["client_ip", "session_start"]
     slots = with_session_start(activity_spans(events, gap_seconds), gap_seconds)
-    hits = (
-        events.where(F.greatest(F.lit(False), *steps))
-        .join(slots, ["client_ip", "slot"])
-        .select(*session, F.struct(*_REQUEST_ORDER).alias("place"), *steps)
-    )
+    slots = materialize(slots.select(*session, "slot"), "slots")
 
-    progress = slots.where("session_start = span_start").selectExpr("session_start", "0 AS step")
-    reached = None
+    # Requests are joined to slots, never to sessions, because one session may be without end.
+    place = F.struct(*_REQUEST_ORDER)
+    progress = slots.select(*session).distinct().select("session_start", F.lit(0).alias("step"))
+    in_play, comes_later = slots, F.lit(True)
     for number, name in enumerate(steps, start=1):
-        candidates = hits.where(name)
-        if reached is not None:
-            candidates = candidates.join(reached, session).where("place > reached_at")
-        reached = candidates.groupBy(*session).agg(F.min("place").alias("reached_at"))
+        candidates = events.where(name).join(in_play, ["client_ip", "slot"]).where(comes_later)
+        reached = candidates.groupBy(*session).agg(F.min(place).alias("reached_at"))
         progress = progress.union(reached.select("session_start", F.lit(number)))
+        in_play, comes_later = slots.join(reached, session), place > F.col("reached_at")
     counts = enumerate(["sessions", *steps])
     return progress.groupBy(utc_date("session_start").alias("day")).agg(
         *(F.count_if(F.col("step") == number).alias(name) for number, name in counts)
@@ -120,7 +118,7 @@ def linked_accounts(requests: DataFrame) -> DataFrame:
     """
     linked = requests.where(F.isnotnull("auth_user") & given("client_ip").isNotNull())
     links = materialize(linked.select("auth_user", "client_ip").distinct(), "links")
-    addresses = links.groupBy("client_ip").agg(F.min("auth_user").alias("owner"))
+    addresses = group_totals(links, "client_ip", F.min("auth_user").alias("owner"))
     edges = links.join(addresses, "client_ip").selectExpr("auth_user AS a", "owner AS b")
     groups = connected_components(edges).toDF("auth_user", "component")
 
@@ -131,8 +129,8 @@ def linked_accounts(requests: DataFrame) -> DataFrame:
         .join(groups, "auth_user", "left")
         .withColumn("group_id", F.coalesce("component", "auth_user"))
     )
-    sizes = users.groupBy("group_id").agg(
-        F.count("*").alias("group_users"), F.sum("addresses").alias("group_addresses")
+    sizes = group_totals(
+        users, "group_id", F.count("*").alias("group_users"), F.sum("addresses").alias("group_addresses")
     )
     return users.join(sizes, "group_id").select(
         "auth_user", "group_id", "group_users", "group_addresses"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.rows import LINE_KEY, each_line_once
+from logloom.operators.rows import LINE_KEY, each_line_once, group_totals
 from logloom.storage import materialize
 
 VARIABLE = "<*>"
@@ -31,14 +31,13 @@ def mine_templates(lines: DataFrame, min_support: int = 5) -> DataFrame:
     grouped = materialize(grouped.select(*LINE_KEY, "words", group), "groups")
 
     is_fixed = F.min(F.xxhash64("word")) == F.max(F.xxhash64("word"))
-    variable_places = (
+    varying = (
         grouped.select("group", F.posexplode("words").alias("place", "word"))
         .groupBy("group", "place")
         .agg(is_fixed.alias("is_fixed"))
         .where("NOT is_fixed")
-        .groupBy("group")
-        .agg(F.collect_list("place").alias("variable_places"))
     )
+    variable_places = group_totals(varying, "group", F.collect_list("place").alias("variable_places"))
     masked = F.transform(
         "words",
         lambda word, place: F.when(F.array_contains("variable_places", place), VARIABLE).otherwise(word),
@@ -56,15 +55,16 @@ def _signatures(messages: DataFrame, min_support: int) -> DataFrame:
     words = messages.select(
         *LINE_KEY, F.size("words").alias("length"), F.posexplode("words").alias("place", "text")
     ).select(*LINE_KEY, F.xxhash64("length", "place", "text").alias("word"))
-    frequent = words.groupBy("word").agg(F.count("*").alias("frequency"))
+    counts = words.groupBy("word").agg(F.count("*").alias("frequency"))
+    frequent = materialize(counts.where(F.col("frequency") >= min_support), "words")
     sets = materialize(
-        words.join(frequent.where(F.col("frequency") >= min_support), "word")
+        words.join(frequent, "word")
         .groupBy(*LINE_KEY, "frequency")
         .agg(F.count("*").alias("size"), F.bit_xor("word").alias("signature")),
         "sets",
     )
     # Words that are equally frequent by chance are rarely seen together.
-    together = sets.groupBy("signature").agg(F.count("*").alias("together"))
+    together = group_totals(sets, "signature", F.count("*").alias("together"))
     return (
         sets.join(together, "signature")
         .where("size = 1 OR 2 * together > frequency")

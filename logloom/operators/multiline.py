@@ -19,7 +19,7 @@ def join_multiline_entries(
 
     Lines count once and are ordered by ``seq``; a source's first line always opens an entry. Each
     source is cut into blocks of ``seq``, and the continuation lines at the top of a block move to
-    the block in which their entry opened. So the text is shuffled once, and never a source whole.
+    the block in which their entry opened. So no task ever gets a whole source.
     """
     text = trim_eol("line")
     marked = with_even_blocks(lines, "seq", blocks).select(
@@ -42,20 +42,15 @@ def join_multiline_entries(
     rehomed = (
         marked.join(homes, ["source", BLOCK])
         .select("source", home.alias("home"), "seq", "ts", "text", "opens")
-        .repartition("source", "home")
+        .distinct()
     )
 
-    in_order = Window.partitionBy("source", "home").orderBy("seq")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = rehomed.withColumns(
-        {
-            "first_seq": F.coalesce(F.max("opens").over(so_far), F.min("seq").over(so_far)),
-            "is_repeat": F.lag("seq").over(in_order).eqNullSafe(F.col("seq")),
-        }
-    ).where("NOT is_repeat")
+    so_far = Window.partitionBy("source", "home").orderBy("seq")
+    first_seq = F.coalesce(F.max("opens").over(so_far), F.min("seq").over(so_far))
     texts = F.sort_array(F.collect_list(F.struct("seq", "text")))["text"]
     return (
-        placed.groupBy("source", "home", "first_seq")
+        rehomed.withColumn("first_seq", first_seq)
+        .groupBy("source", "home", "first_seq")
         .agg(
             F.min_by("ts", "seq").alias("entry_time"),
             F.count("*").alias("line_count"),

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from logloom.storage import materialize
+
 LINE_KEY = ("source", "seq")
 
 # One projection: the columns that it adds, by name.
@@ -51,5 +53,14 @@ def each_line_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
+def group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregates per ``key``, ready to be joined back to rows in which one key may be very frequent.
+
+    Spark can't split a hot key in a join that follows an aggregation directly. Written out, the
+    totals are broadcast if they prove small, and are otherwise joined with the hot keys split.
+    """
+    return materialize(rows.groupBy(key).agg(*totals), "totals")
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

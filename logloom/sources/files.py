@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.text import utf8_text
+from logloom.functions.text import line_bytes, utf8_text
 from logloom.session import session_with
 
 WHOLE_FILE_BYTES = 16 << 20
@@ -20,6 +20,7 @@ WHOLE_FILE_BYTES = 16 << 20
 # Spark's default is to overlook files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -73,10 +74,8 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_modification_time").alias("ts"),
         F.split(utf8_text("value"), "\n").alias("pieces"),
-    )
-    numbered = pieces.selectExpr(
-        "source", "ts", "size(pieces) AS piece_count", "pieces"
-    ).selectExpr("source", "ts", "piece_count", "posexplode_outer(pieces) AS (place, line)")
+    ).withColumn("piece_count", F.size("pieces"))
+    numbered = pieces.selectExpr("*", "posexplode_outer(pieces) AS (place, line)")
     # The piece after the last LF is a line only if it holds something.
     return numbered.where("place + 1 < piece_count OR line <> ''").selectExpr(
         "source", "place + 1L AS seq", "ts", "line"
@@ -85,19 +84,29 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _lines_of_splits(rows: DataFrame) -> DataFrame:
     # Row ids rise by one within a split, and both passes cut the same listing into the same tasks.
-    lines = rows.select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("_metadata.file_modification_time").alias("ts"),
-        utf8_text("value").alias("line"),
+    lines = rows.selectExpr(
+        "_metadata.file_path AS source",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_size AS file_size",
+        "_metadata.file_modification_time AS ts",
+        "monotonically_increasing_id() AS row_id",
+        "value",
     )
-    in_file = Window.partitionBy("source").orderBy("split")
-    shifts = (
-        lines.groupBy("source", "split")
-        .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_id"))
-        .withColumn("shift", F.sum("line_count").over(in_file) - F.col("last_id"))
+    splits = lines.groupBy("source", "split", "file_size").agg(
+        F.count("*").alias("line_count"),
+        F.max("row_id").alias("last_id"),
+        F.sum(line_bytes("value")).alias("byte_count"),
     )
-    return lines.join(shifts, ["source", "split"]).selectExpr(
-        "source", "row_id + shift AS seq", "ts", "line"
+    # The line reader drops a byte-order mark, which shows in the bytes that no line accounts for.
+    file = Window.partitionBy("source")
+    unread = F.col("file_size") - F.sum("byte_count").over(file)
+    shifts = splits.select(
+        "source",
+        "split",
+        (F.sum("line_count").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
+        F.when(unread.isin(2, 3), _BYTE_ORDER_MARK).alias("mark"),
     )
+    seq = F.col("row_id") + F.col("shift")
+    line = F.concat_ws("", F.when(seq == 1, F.col("mark")), utf8_text("value"))
+    numbered = lines.join(shifts, ["source", "split"])
+    return numbered.select("source", seq.alias("seq"), "ts", line.alias("line"))

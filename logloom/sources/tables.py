@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.storage import Folder
 
@@ -34,6 +35,7 @@ SCHEMAS = {
 
 _SMALLEST_SCAN_TASK = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_ROWS_PER_RUN = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,13 +47,16 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a line table for parsing.
 
     Parsing costs far more per byte than Spark assumes when it sizes scan tasks, so a table too
-    small to give every core a task is spread by line key. Larger tables are not shuffled.
+    small to give every core a task is dealt out in runs of rows. Larger tables are not shuffled.
     """
     lines = read_table(spark, data_dir, name)
     size = Folder(spark, f"{data_dir}/{name}.parquet").size()
     tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
     scan_tasks = size // _SMALLEST_SCAN_TASK + 1
-    return lines.repartition(tasks, "source", "seq") if tasks >= 2 * scan_tasks else lines
+    if tasks < 2 * scan_tasks:
+        return lines
+    run = (F.col("_metadata.row_index") / _ROWS_PER_RUN).cast("int")
+    return lines.withColumn("run", run).repartitionById(tasks, "run").drop("run")
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

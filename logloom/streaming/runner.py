@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.session import unless_set
 from logloom.sinks.tables import Table, new_load_id
 from logloom.storage import Folder
 
@@ -15,6 +16,14 @@ FLUSH_SECONDS = 3.0
 
 _POLL_SECONDS = 0.05
 
+# Spark's default store holds all state on the heap, which one entry per line soon outgrows.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Writes one micro-batch under the given load id. A batch that runs again gets the same id.
 LoadWriter = Callable[[DataFrame, str], object]
 
@@ -38,7 +47,8 @@ def start_loads(
         .option("checkpointLocation", checkpoint.path)
         .foreachBatch(lambda rows, number: write_load(rows, f"{stream_id}-{number:012d}"))
     )
-    return (writer.trigger(availableNow=True) if until_drained else writer).start()
+    with unless_set(stream.sparkSession, _STATE_ON_DISK):
+        return (writer.trigger(availableNow=True) if until_drained else writer).start()
 
 
 def start_table_stream(

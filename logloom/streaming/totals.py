@@ -22,7 +22,7 @@ def drop_repeats(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Let each line through once.
 
     :param within: how long after its arrival a line is remembered, such as ``"3 days"``. That
-        bounds the state. By default it is for ever, which needs the RocksDB state store at scale.
+        bounds the state. By default it is for ever.
     """
     if within is None:
         return stream.dropDuplicates(list(LINE_KEY))
