@@ -14,7 +14,7 @@ from logloom.functions.patterns import java_pattern
 from logloom.functions.text import trim_eol
 from logloom.operators.batching import batch_lines
 from logloom.operators.context import CONTEXT_COLUMNS, custom_property_map, merge_properties
-from logloom.operators.fields import Fields, per_row_fields, with_layout
+from logloom.operators.fields import per_row_fields, with_layout
 from logloom.operators.requests import REQUEST_COLUMNS, parse_requests
 from logloom.operators.rows import columns_of
 from logloom.operators.settings import ACCESS, TRACE, check_sources, has_adjacent_variables

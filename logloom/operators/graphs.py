@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge from ``a`` to another ``b``, the smallest node connected to it.
 
     Each node hooks onto its smallest neighbour, the resulting trees shrink to their roots, and the
-    edges between trees go round again. The nodes at least halve every two iterations.
+    edges between trees make the next graph. The nodes at least halve every two iterations.
     """
     labels = None
     while True:

@@ -142,7 +142,8 @@ class KeyedTable(Table):
     def revise(self, before: DataFrame, after: DataFrame, load_id: str | None = None) -> None:
         """Replace some of the table's rows, ``before``, by ``after``, writing only the difference."""
         values = F.struct(*(name for name in before.columns if name not in self.key))
-        old, new = before.select(*self.key, values.alias("old")), after.select(*self.key, values.alias("new"))
+        old = before.select(*self.key, values.alias("old"))
+        new = after.select(*self.key, values.alias("new"))
         changed = new.join(old, self.key, "full").where("NOT new <=> old")
         rows = changed.selectExpr(*self.key, "coalesce(new, old) AS row", "new IS NULL AS withdrawn")
         self.append(rows.select(*self.key, "row.*", "withdrawn"), load_id)

@@ -78,8 +78,8 @@ def test_lines_of_sources_that_cannot_run_are_set_aside(spark, tmp_path, job, ki
     ]
     names = ["good", "keyless", "broken", "other", "unlisted"]
     lines = [(name, seq, at(0), access_line()) for seq, name in enumerate(names)]
-    output = Output(spark, tmp_path)
-    job(spark.createDataFrame(lines, LINE_SCHEMA), spark.createDataFrame(sources, SCHEMAS["log_sources"]), output)
+    settings, output = spark.createDataFrame(sources, SCHEMAS["log_sources"]), Output(spark, tmp_path)
+    job(spark.createDataFrame(lines, LINE_SCHEMA), settings, output)
 
     assert rows_of(output.telemetry.read().select("source", "properties.a")) == [("good", "1")]
     broken = "source_format" if kind == "access" else "source_pattern"
@@ -116,7 +116,8 @@ def test_a_merge_can_be_interrupted_and_repeated(spark, tmp_path):
     assert column_of(target.read(), "url") == ["/", "/"]
 
     for actions in (["updated", "inserted"], ["updated", "updated"]):
-        assert column_of(store.merge_requests(target, requests(moved, added, added), at(1)), "action") == actions
+        outcome = store.merge_requests(target, requests(moved, added, added), at(1))
+        assert column_of(outcome, "action") == actions
         merged = target.read().select("seq", "stored_at", "url")
         assert_rows(merged, [(1, at(0), "/"), (2, at(1), "/moved"), (3, at(1), "/added")])
     assert not any(path.endswith("2024-02-26") for path in target.superseded())
