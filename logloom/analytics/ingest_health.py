@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from logloom.functions.times import (
 from logloom.operators.ordered import BLOCK, with_earlier_max, with_even_blocks
 from logloom.operators.quantiles import cumulative_histogram, value_at_share
 from logloom.operators.requests import parse_requests, rejected, to_requests
-from logloom.operators.rows import each_line_once
+from logloom.operators.rows import LINE_KEY, each_line_once
 from logloom.operators.settings import TRACE, runnable_sources
 from logloom.operators.templates import Template
 from logloom.storage import materialize_with_totals
@@ -82,6 +83,20 @@ def reconcile(lines: DataFrame, template: Template | str) -> DataFrame:
     )
 
 
+def line_fates(raw: DataFrame, requests: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per line, its rows in each of a load's three outputs, and what became of it.
+
+    If nothing was lost or written twice, ``raw_copies`` is ``requests`` plus ``rejects``.
+    """
+    outputs = {"raw_copies": raw, "requests": requests, "rejects": rejects}
+    labelled = (rows.withColumn("output", F.lit(name)) for name, rows in outputs.items())
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).groupBy(*LINE_KEY)
+    return lines.agg(
+        *(F.count_if(F.col("output") == name).alias(name) for name in outputs),
+        *(F.max(name).alias(name) for name in ("start_time", "operation_name", "reason")),
+    )
+
+
 def format_drift(lines: DataFrame, templates: Mapping[str, Template | str]) -> DataFrame:
     """Per source and day, how many lines each named template fits, and which fits best.
 

@@ -17,8 +17,6 @@ from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import new_load_id
 from logloom.sources.files import read_log_files
 
-ERROR_LOG_BATCH_SECONDS = 10
-
 
 def to_telemetry(
     lines: DataFrame, handler: LineHandler, context: Context, sources: DataFrame | None = None
@@ -87,13 +85,15 @@ def ingest_web_servers(
     context: Context,
     output: Output,
     *,
+    template: str = EXAMPLE,
+    batch_seconds: int = 10,
     load_id: str | None = None,
 ) -> None:
     """The standard deployment: requests and batched error logs go to one table under one key."""
     load_id = load_id or new_load_id()
     logs = [
-        (access_lines, AccessHandler(EXAMPLE)),
-        (error_lines, TraceHandler(batch_seconds=ERROR_LOG_BATCH_SECONDS)),
+        (access_lines, AccessHandler(template)),
+        (error_lines, TraceHandler(batch_seconds=batch_seconds)),
     ]
     requests, traces = (
         to_telemetry(output.copy_raw(lines, handler.kind, load_id), handler, context, sources)

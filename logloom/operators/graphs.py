@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.rows import no_rows
 from logloom.storage import materialize, materialize_with_totals
 
 _JUMPS_PER_ITERATION = 3
@@ -84,23 +85,38 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     degrees = ends.groupBy("node").agg(
         F.sum("n_in").alias("links_in"), F.sum("n_out").alias("links_out")
     )
-    nodes, totals = materialize_with_totals(degrees, "nodes", nodes=F.count("*"))
-    node_count = totals["nodes"]
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-    shares = edges.join(nodes, F.col("origin") == F.col("node"))
-    shares = materialize(shares.selectExpr("node", "target", "n / links_out AS share"), "shares")
-
-    # A score is what flows in along links plus a base that is the same for all nodes. The scores sum
-    # to 1, so the total flow gives the base, and no iteration needs to visit the nodes.
-    base = 1 / node_count
-    inflows = nodes.selectExpr("node", "0D AS inflow").limit(0)
-    for _ in range(iterations):
+    nodes, counts = materialize_with_totals(
+        degrees.withColumn("id", F.monotonically_increasing_id()),
+        "nodes",
+        all=F.count("*"),
+        linking=F.count_if(F.col("links_out") > 0),
+    )
+    if not counts["all"]:
+        return degrees.withColumn("score", F.lit(0.0))
+    shares = materialize(
+        edges.join(nodes.selectExpr("node AS origin", "id", "links_out"), "origin")
+        .join(nodes.selectExpr("node AS target", "id AS to", "links_out > 0 AS flows_on"), "target")
+        .selectExpr("id", "to", "flows_on", "n / links_out AS share"),
+        "shares",
+    )
+
+    def inflows_along(ways: DataFrame, inflows: DataFrame, base: float) -> DataFrame:
         flow = F.sum(F.col("share") * (F.zeroifnull("inflow") + base)) * damping
-        received = shares.join(inflows, "node", "left").groupBy("target").agg(flow)
-        inflows, totals = materialize_with_totals(
-            received.toDF("node", "inflow"), "inflows", flow=F.sum("inflow")
-        )
-        base = (1 - totals["flow"]) / node_count
-    scored = nodes.join(inflows, "node", "left")
-    return scored.withColumn("score", F.zeroifnull("inflow") + base).drop("inflow")
+        return ways.join(inflows, "id", "left").groupBy("to").agg(flow).toDF("id", "inflow")
+
+    # A score is what flows in along links plus a base that is the same for all nodes and makes the
+    # scores sum to 1. Dead ends pass nothing on, so the links to them matter in the last step only.
+    inflows = no_rows(links.sparkSession, "id long, inflow double")
+    inflow_total, base = 0.0, 1 / counts["all"]
+    for remaining in reversed(range(iterations)):
+        flow = damping * (inflow_total + base * counts["linking"])
+        if remaining:
+            inflows, totals = materialize_with_totals(
+                inflows_along(shares.where("flows_on"), inflows, base), "inflows", sum=F.sum("inflow")
+            )
+            inflow_total = totals["sum"] or 0.0
+        else:
+            inflows = inflows_along(shares, inflows, base)
+        base = (1 - flow) / counts["all"]
+    score = (F.zeroifnull("inflow") + base).alias("score")
+    return nodes.join(inflows, "id", "left").select("node", "links_in", "links_out", score)

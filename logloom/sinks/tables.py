@@ -7,6 +7,7 @@ streaming checkpoints, this needs a file system whose renames are atomic.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -47,7 +48,7 @@ class Table:
         """Add the rows as one load, unless the table has that load already. Returns its id."""
         load_id = load_id or new_load_id()
         if not self.has_load(load_id):
-            self._write_draft(rows).move_to(self._load_folder(load_id))
+            self._write_load(rows, load_id)
         return load_id
 
     def read(self) -> DataFrame:
@@ -66,15 +67,16 @@ class Table:
         return reader.parquet(*(folder.path for folder in folders))
 
     def _load_folder(self, load_id: str) -> Folder:
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
         return self.folder / f"load={load_id}"
 
-    def _new_draft(self) -> Folder:
-        return self.folder / f"_drafts/{uuid.uuid4().hex}"
-
-    def _write_draft(self, rows: DataFrame) -> Folder:
-        draft = self._new_draft()
-        rows.write.parquet(draft.path, partitionBy=self.partition_by)
-        return draft
+    def _write_load(self, rows: DataFrame, load_id: str, partitions: Iterable[str] = ()) -> None:
+        with self.folder.draft() as draft:
+            rows.write.parquet(draft.path, partitionBy=self.partition_by)
+            for name in partitions:
+                (draft / name).create()
+            draft.move_to(self._load_folder(load_id))
 
 
 def append_to_each(rows: DataFrame, tables: Mapping[str, Table], load_id: str) -> None:
@@ -87,13 +89,13 @@ def append_to_each(rows: DataFrame, tables: Mapping[str, Table], load_id: str) -
     if not missing:
         return
     first = next(iter(missing.values()))
-    draft = first._new_draft()
-    rows.write.parquet(draft.path, partitionBy=["table", *first.partition_by])
-    for name, table in missing.items():
-        part = draft / f"table={name}"
-        part.create()
-        table.folder.create()
-        part.move_to(table._load_folder(load_id))
+    with first.folder.draft() as draft:
+        rows.write.parquet(draft.path, partitionBy=["table", *first.partition_by])
+        for name, table in missing.items():
+            part = draft / f"table={name}"
+            part.create()
+            table.folder.create()
+            part.move_to(table._load_folder(load_id))
 
 
 class DailyTable(Table):
@@ -104,10 +106,8 @@ class DailyTable(Table):
 
     def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace, all at once, the days that have rows and the given ``days``, even by nothing."""
-        draft = self._write_draft(rows)
-        for day in days:
-            (draft / f"day={day}").create()
-        draft.move_to(self._load_folder(f"{max(map(int, self.loads()), default=0) + 1:012d}"))
+        number = max(map(int, self.loads()), default=0) + 1
+        self._write_load(rows, f"{number:012d}", [f"day={day}" for day in days])
 
     def read(self) -> DataFrame:
         """Each day as its latest load left it. Later loads don't change the returned rows."""
@@ -132,7 +132,7 @@ class DailyTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, to which appending is an upsert.
 
-    A load holds only the rows that it changes. A row with a true ``withdrawn`` takes its key out.
+    A load holds only the rows that it changes, each once. A row with a true ``withdrawn`` takes its key out.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
@@ -176,6 +176,7 @@ class KeyedTable(Table):
         versions = self._scan(*map(self._load_folder, loads))
         if where is not None:
             versions = versions.where(where)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
-        current = versions.withColumn("age", age).where("age = 1 AND withdrawn IS NOT TRUE")
-        return current.drop("age", "load", "withdrawn")
+        if len(loads) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
+            versions = versions.withColumn("age", age).where("age = 1").drop("age")
+        return versions.where("withdrawn IS NOT TRUE").drop("load", "withdrawn")

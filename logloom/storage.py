@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cache
 from typing import Any
 
@@ -42,27 +44,30 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
-        stream = self._file_system.open(self._new_path(self._path, name))
-        try:
+        with closing(self._file_system.open((self / name)._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Put a new small file in the folder. It appears whole or not at all."""
-        draft = self / f"_{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self / name)
+        with self.draft() as draft:
+            with closing(self._file_system.create(draft._path, False)) as stream:
+                stream.write(text.encode())
+            draft.move_to(self / name)
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new hidden path in the folder. Whatever hasn't been moved away from it is then removed."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._file_system.delete(draft._path, True)
+
     def _remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -22,6 +23,7 @@ from logloom.streaming.ingest import ingest_checkpoint
 from logloom.streaming.runner import start_loads, start_table_stream, stop_when
 
 MAX_LINES_PER_TIMER = 100_000
+LINES_PER_LANE = 20_000
 
 
 def batches_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -73,18 +75,23 @@ def start_wall_clock_batches(
     output: Output,
     *,
     max_lines: int = MAX_LINES_PER_TIMER,
+    lane_lines: int = LINES_PER_LANE,
 ) -> StreamingQuery:
     """Batch lines that carry no time: a source's first line starts a timer, whose end emits a trace.
 
-    Open batches are kept in the checkpoint. So that no source can outgrow a task's memory, a batch
-    that reaches ``max_lines`` is emitted early and the next line opens a new one. Timers need a
-    running stream; end it with :func:`stop_after_timers`.
+    Open batches are kept in the checkpoint. Timers need a running stream; end it with
+    :func:`stop_after_timers`. A flood from one source loses no line, but gives several traces:
+
+    :param max_lines: a batch of this size is emitted early, and the next line opens a new one
+    :param lane_lines: if one task reads more lines of a source in one micro-batch, the further ones go
+        to lanes of this size, which have timers of their own and spread over the cluster
     """
     _check_batching(handler, output.spark)
     batches = (
         lines.where(handler.line_filter.keeps())
-        .select("source", "seq", "line")
-        .groupBy("source")
+        .select("source", "seq", "line", _overflow(lane_lines).alias("overflow"))
+        .withColumn("task", F.when(F.col("overflow") > 0, F.spark_partition_id()).otherwise(0))
+        .groupBy("source", "task", "overflow")
         .applyInPandasWithState(
             _Timer(handler.batch_seconds * 1000, max_lines),
             f"source string, {_OPEN_BATCH_SCHEMA}",
@@ -122,6 +129,18 @@ def _check_batching(handler: TraceHandler, spark: SparkSession) -> None:
     handler.setup(spark)
 
 
+def _overflow(lane_lines: int) -> Column:
+    """How many times ``lane_lines`` of the row's source have come before it in its task."""
+
+    def count(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = Counter()
+        for sources in chunks:
+            yield (sources.map(seen) + sources.groupby(sources).cumcount()) // lane_lines
+            seen.update(sources.value_counts().to_dict())
+
+    return F.pandas_udf(count, "long").asNondeterministic()("source")
+
+
 _OPEN_BATCH_SCHEMA = "opened_ms bigint, seq bigint, message string, line_count bigint"
 
 
@@ -138,18 +157,18 @@ class _OpenBatch:
 
 @dataclass(frozen=True)
 class _Timer:
-    """The step that one source takes in a micro-batch, with new lines or at its timer's end."""
+    """The step that one lane takes in a micro-batch, with new lines or at its timer's end."""
 
     length_ms: int
     max_lines: int
 
     def __call__(
-        self, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+        self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
         batch = _OpenBatch(*state.get) if state.exists else None
         if batch and now >= batch.opened_ms + self.length_ms:
-            yield batch.as_trace(*key)
+            yield batch.as_trace(key[0])
             batch = None
 
         for lines in self._in_order(chunks):
@@ -160,7 +179,7 @@ class _Timer:
                 batch.message += "\n".join(taken) + "\n"
                 batch.line_count += len(taken)
                 if batch.line_count >= self.max_lines:
-                    yield batch.as_trace(*key)
+                    yield batch.as_trace(key[0])
                     batch = None
 
         if batch:

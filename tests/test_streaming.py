@@ -152,6 +152,14 @@ def test_a_timer_keeps_its_lines_across_a_restart_and_a_full_batch_leaves_early(
     assert_rows(output.traces().select("seq", "message", "line_count"), expected)
 
 
+def test_a_flood_from_one_source_spreads_over_lanes(spark, tmp_path, inbox):
+    output, handler = Output(spark, tmp_path / "out"), TraceHandler(batch_seconds=1)
+    inbox.deliver(*((seq, None, text) for seq, text in enumerate("abcde")))
+    query = batches.start_wall_clock_batches(inbox.lines, handler, CONTEXT, output, lane_lines=2)
+    assert batches.stop_after_timers(query, 120)
+    assert column_of(output.traces(), "message") == ["a\nb\n", "c\nd\n", "e\n"]
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path, inbox):
     table = sessions.sessions_table(spark, tmp_path / "sessions")
     start = partial(sessions.start_sessions, inbox.requests, table)
