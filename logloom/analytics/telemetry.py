@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import HOUR, slot_start
 from logloom.functions.urls import query_of
-from logloom.operators.rows import each_line_once
+from logloom.operators.rows import each_line_once, map_entries
 
 
 def destination_volume(requests: DataFrame, traces: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def destination_volume(requests: DataFrame, traces: DataFrame) -> DataFrame:
 
 def property_profile(requests: DataFrame) -> DataFrame:
     """Per destination and property name: how many values, how long, and the most frequent one."""
-    entries = each_line_once(requests, "destination_key", F.explode("properties").alias("name", "value"))
+    entries = each_line_once(map_entries(requests, "properties"), "destination_key", "name", "value")
     values = entries.groupBy("destination_key", "name", "value").agg(F.count("*").alias("n"))
     return values.groupBy("destination_key", "name").agg(
         F.sum("n").alias("records"),
@@ -41,12 +41,9 @@ def property_profile(requests: DataFrame) -> DataFrame:
 
 def measurement_summary(requests: DataFrame) -> DataFrame:
     """Hourly count, sum, minimum and maximum of each measurement, per role."""
-    samples = each_line_once(
-        requests.where("start_time IS NOT NULL"),
-        "role_name",
-        slot_start("start_time", HOUR).alias("hour_start"),
-        F.explode("measurements").alias("name", "value"),
-    )
+    entries = map_entries(requests.where("start_time IS NOT NULL"), "measurements")
+    hour = slot_start("start_time", HOUR).alias("hour_start")
+    samples = each_line_once(entries, "role_name", "name", hour, "value")
     return samples.groupBy("role_name", "name", "hour_start").agg(
         F.count("*").alias("samples"),
         F.sum("value").alias("total"),

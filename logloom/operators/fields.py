@@ -1,50 +1,45 @@
-"""Cutting a column of log lines into the fields that a template names.
-
-Trailing CRs and LFs are trimmed first. A field ends at the first occurrence of the following
-literal that overlaps no escape; later occurrences are never tried. A leading literal is searched
-for in the same way. A final variable takes the rest of the line, and text after a final literal is
-ignored. A line that lacks a literal doesn't match.
-
-The cut is a chain of plain substring searches, which runs in generated code, never backtracks,
-and takes its literals as data, so that each row may bring its own template.
-"""
+"""The fields that a template names, as columns or as a map."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.text import trim_eol
-from logloom.operators.rows import Step, columns_of, compute_once
+from logloom.operators.cutting import VALUES, cutting_stages, line_end
+from logloom.operators.rows import columns_of, compute_once
 from logloom.operators.templates import COMBINED, SERVER, Dialect, Template, as_template
 
-# Two bytes that UTF-8 never uses, so that no literal can match them: one hides the escapes from the
-# search, the other marks the end of the line.
-_HIDDEN, _END = b"\xff", b"\xfe"
+Conversion = Callable[[Column], Column]
+
 
-# Each search mentions the one before it twice, so only a few are nested in one projection.
-_SEARCHES_PER_STEP = 2
+@dataclass(frozen=True)
+class Variables:
+    """A set of variables: the ``names``, or with ``others`` all but them."""
 
-# As many fields as fit in one generated method that the JVM will still compile.
-_FIELDS_PER_STAGE = 12
+    names: frozenset[str] = frozenset()
+    others: bool = False
 
-_VALUES = "_values"
+    def __contains__(self, name: str) -> bool:
+        return (name in self.names) != self.others
+
+    def holds(self, name: Column) -> Column:
+        return name.isin(*sorted(self.names)) != self.others
 
 
-def _unchanged(value: Column) -> Column:
-    return value
+ALL_VARIABLES = Variables(others=True)
 
 
 class Fields(ABC):
     """Column expressions for the fields of a line. They read the array that :meth:`cut` adds."""
 
-    def __init__(self, field_count: int, dialect: Dialect) -> None:
-        self._field_count = field_count
-        self._dialect = dialect
+    def __init__(self, literals: Sequence[Column], dialect: Dialect) -> None:
+        self._stages = cutting_stages(literals, dialect)
+        self.matched = F.isnotnull(VALUES)
 
     @abstractmethod
     def __contains__(self, name: str) -> bool:
@@ -55,18 +50,12 @@ class Fields(ABC):
         """A variable's value: null if the line's template lacks it or the line doesn't match."""
 
     @abstractmethod
-    def as_map(
-        self,
-        convert: Callable[[Column], Column] = _unchanged,
-        *,
-        only: Collection[str] | None = None,
-        without: Collection[str] = (),
-    ) -> Column:
-        """The variables of the line's template as a map, less those that ``convert`` makes null."""
+    def map_of(self, variables: Variables, convert: Conversion) -> Column:
+        """Those of the variables that the line has, less those that ``convert`` makes null."""
 
-    @abstractmethod
-    def _literal(self, place: int) -> Column:
-        """The literal before the field at ``place``, or after the last field."""
+    def as_map(self) -> Column:
+        """All of the line's variables, from name to value."""
+        return self.map_of(ALL_VARIABLES, lambda value: value)
 
     def cut(self, lines: DataFrame) -> DataFrame:
         """Add the array of decoded values to rows that have a ``line``."""
@@ -76,71 +65,24 @@ class Fields(ABC):
         """Like :meth:`cut`, without the lines that don't match."""
         return self.cut(lines).where(self.matched)
 
-    @cached_property
-    def matched(self) -> Column:
-        """Whether the line has every literal of its template."""
-        return F.isnotnull(_VALUES)
-
-    @cached_property
-    def _stages(self) -> list[list[Step]]:
-        line, ends = trim_eol("line"), _raw_bytes(_END * 2)
-        text, rest = (
-            F.concat(F.coalesce(f"_escaped.{name}", line, F.lit("")), ends).cast("binary")
-            for name in ("decoded", "masked")
-        )
-        steps = [
-            {"_escaped": _decode_and_mask(line, self._dialect)},
-            {"_text": text, "_rest_0": _after(rest, self._literal(0))},
-        ]
-        stages, arrays, values = [], [], []
-        for place in range(1, self._field_count + 1):
-            if (place - 1) % _SEARCHES_PER_STEP == 0:
-                rest = F.col(f"_rest_{place - 1}")
-                steps.append({})
-            literal = self._literal(place)
-            steps[-1][f"_rest_{place}"] = rest = _after(rest, literal)
-            values.append(_between(f"_rest_{place - 1}", f"_rest_{place}", literal))
-
-            if place % _FIELDS_PER_STAGE == 0 and place < self._field_count:
-                arrays.append(f"_values_{place}")
-                carried = [f"_rest_{place}"] if stages else [f"_rest_{place}", "_text"]
-                result = {arrays[-1]: F.array(*values), **{name: F.col(name) for name in carried}}
-                stages.append([*steps, result])
-                steps, values = [], []
-
-        found = F.array(*values).cast("array<string>")
-        found = F.concat(*arrays, found) if arrays else found
-        has_end_mark = F.length(f"_rest_{self._field_count}") > 0
-        return [*stages, [*steps, {_VALUES: F.when(has_end_mark & F.isnotnull("line"), found)}]]
-
 
 class TemplateFields(Fields):
     """The fields of lines that all follow one template."""
 
     def __init__(self, template: Template) -> None:
-        super().__init__(len(template.literals) - 1, template.dialect)
-        self._template = template
+        leading, *following = template.literals
+        literals = [F.lit(leading), *(F.lit(text) if text else line_end() for text in following)]
+        super().__init__(literals, template.dialect)
+        self._places = template.places
 
     def __contains__(self, name: str) -> bool:
-        return name in self._template.places
+        return name in self._places
 
     def __getitem__(self, name: str) -> Column:
-        if name not in self:
-            return F.lit(None).cast("string")
-        return F.get(_VALUES, self._template.places[name])
-
-    def as_map(
-        self,
-        convert: Callable[[Column], Column] = _unchanged,
-        *,
-        only: Collection[str] | None = None,
-        without: Collection[str] = (),
-    ) -> Column:
-        values = {
-            name: convert(self[name])
-            for name in self._template.places
-            if name not in without and (only is None or name in only)
-        }
+        return F.get(VALUES, self._places[name]) if name in self else F.lit(None).cast("string")
+
+    def map_of(self, variables: Variables, convert: Conversion) -> Column:
+        values = {name: convert(self[name]) for name in self._places if name in variables}
         # Joining one-entry maps stays in generated code, which filtering a map would not.
         no_values = F.array_repeat(convert(F.lit("")), 0)
         empty = F.map_from_arrays(F.array().cast("array<string>"), no_values)
@@ -150,64 +92,56 @@ class TemplateFields(Fields):
         ]
         return F.map_concat(*entries) if entries else empty
 
-    def _literal(self, place: int) -> Column:
-        literal = self._template.literals[place]
-        return F.lit(literal) if literal or place == 0 else _raw_bytes(_END)
-
 
 class PerRowFields(Fields):
-    """The fields of lines that each carry their template, in the form of :func:`with_layout`.
+    """The fields of lines that each bring their template, in the column that :attr:`layout` makes.
+
+    The templates are data, so one plan and one pass serve any number of them. All searching among
+    a template's names is done once, in its layout, so what will be asked for is declared here.
 
-    The templates are data, so one plan and one pass serve any number of them. ``field_count`` is
-    the number of fields of the longest.
+    :param field_count: the number of fields of the longest template
+    :param names: the variables that can be asked for singly
+    :param sets: the sets of variables that can be asked for as maps
     """
 
+    def __init__(self, field_count: int, names: frozenset[str], sets: tuple[Variables, ...]) -> None:
+        literals = [F.get("layout.literals", place) for place in range(field_count + 1)]
+        super().__init__([F.coalesce(literal, F.lit("")) for literal in literals], SERVER)
+        self._names, self._sets = sorted(names), sets
+
     def __contains__(self, name: str) -> bool:
-        return True
+        return name in self._names
 
     def __getitem__(self, name: str) -> Column:
-        return F.get(_VALUES, F.array_position("variables", name).cast("int") - 1)
-
-    def as_map(
-        self,
-        convert: Callable[[Column], Column] = _unchanged,
-        *,
-        only: Collection[str] | None = None,
-        without: Collection[str] = (),
-    ) -> Column:
-        def entry(name: Column, place: Column) -> Column:
-            listed = name.isNotNull() if only is None else name.isin(*sorted(only))
-            pair = F.struct(name.alias("name"), convert(F.get(_VALUES, place)).alias("value"))
-            return F.when(listed & ~name.isin(*sorted(without)), pair)
+        return F.get(VALUES, F.get("layout.places", self._names.index(name)))
 
-        entries = F.transform("variables", entry)
-        return F.map_from_entries(F.filter(entries, lambda pair: pair["value"].isNotNull()))
-
-    def _literal(self, place: int) -> Column:
-        return F.coalesce(F.get("literals", place), F.lit(""))
+    def map_of(self, variables: Variables, convert: Conversion) -> Column:
+        places = F.get("layout.sets", self._sets.index(variables))
+        values = F.transform_values(places, lambda _, place: convert(F.get(VALUES, place)))
+        return F.map_filter(values, lambda _, value: value.isNotNull())
 
+    @cached_property
+    def layout(self) -> Column:
+        """What the lines of a source need to know about its ``log_format``."""
+        names = F.regexp_extract_all(_log_format(), F.lit(SERVER.variable), 1)
 
-def with_layout(settings: DataFrame) -> DataFrame:
-    """Split each row's ``log_format`` into the arrays ``literals`` and ``variables``.
+        def literal(text: Column, place: Column) -> Column:
+            return F.when((text == "") & (place > 0), line_end()).otherwise(text)
 
-    A null or empty format stands for COMBINED. Of a variable that comes twice, the earlier name is
-    null.
-    """
-    template = _log_format()
-    names = F.regexp_extract_all(template, F.lit(SERVER.variable), 1)
+        def last_place(name: Column) -> Column:
+            return (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
 
-    def or_end(literal: Column, place: Column) -> Column:
-        return F.when((literal == "") & (place > 0), _raw_bytes(_END)).otherwise(literal)
+        def places_of(variables: Variables) -> Column:
+            held = F.array_distinct(F.filter(names, variables.holds))
+            return F.map_from_arrays(held, F.transform(held, last_place))
 
-    def if_last(name: Column, place: Column) -> Column:
-        return F.when(~F.array_contains(F.slice(names, place + 2, F.size(names)), name), name)
-
-    return settings.withColumns(
-        {
-            "literals": F.transform(F.split(template, SERVER.variable), or_end),
-            "variables": F.transform(names, if_last),
-        }
-    )
+        wanted = F.lit(self._names).cast("array<string>")
+        places = F.transform(wanted, lambda name: F.when(F.array_contains(names, name), last_place(name)))
+        return F.struct(
+            F.transform(F.split(_log_format(), SERVER.variable), literal).alias("literals"),
+            places.alias("places"),
+            F.array(*map(places_of, self._sets)).alias("sets"),
+        ).alias("layout")
 
 
 @lru_cache(maxsize=64)
@@ -216,10 +150,17 @@ def fields_of(template: Template | str | None) -> Fields:
     return TemplateFields(as_template(template))
 
 
-def per_row_fields(settings: DataFrame) -> Fields:
-    """The fields of lines that are joined to any rows of ``with_layout(settings)``."""
+def per_row_fields(
+    settings: DataFrame,
+    names: frozenset[str] = frozenset(),
+    sets: tuple[Variables, ...] = (ALL_VARIABLES,),
+) -> PerRowFields:
+    """:class:`PerRowFields` that fit every ``log_format`` of the settings."""
     field_counts = F.regexp_count(_log_format(), F.lit(SERVER.variable))
-    return _per_row_fields(settings.select(F.max(field_counts)).first()[0] or 0)
+    return _kept_per_row_fields(settings.select(F.max(field_counts)).first()[0] or 0, names, sets)
+
+
+_kept_per_row_fields = lru_cache(maxsize=64)(PerRowFields)
 
 
 def extract_fields(
@@ -252,55 +193,6 @@ def matching_lines(lines: DataFrame, template: Template | str | None = None) ->
     return fields_of(template).matching(lines).select(*columns_of(lines))
 
 
-@lru_cache(maxsize=64)
-def _per_row_fields(field_count: int) -> Fields:
-    return PerRowFields(field_count, SERVER)
-
-
 def _log_format() -> Column:
+    """A source's template. A null or empty one stands for the default format."""
     return F.when(F.col("log_format") != "", F.col("log_format")).otherwise(COMBINED)
-
-
-def _after(rest: Column, literal: Column) -> Column:
-    """The bytes that follow the literal. If it isn't found there are none, not even an end mark."""
-    before = F.call_function("substring_index", rest.cast("string"), literal, F.lit(1))
-    return F.substr(rest, F.octet_length(before) + (F.octet_length(literal) + 1))
-
-
-def _between(rest_at_start: str, rest_at_end: str, literal: Column) -> Column:
-    """A field of the decoded text, placed by how many bytes two searches have left."""
-    from_end = F.length(rest_at_start)
-    length = from_end - F.length(rest_at_end) - F.octet_length(literal)
-    return F.substr("_text", -from_end, length).cast("string")
-
-
-def _raw_bytes(data: bytes) -> Column:
-    return F.lit(data).cast("string")
-
-
-def _decode_and_mask(line: Column, dialect: Dialect) -> Column:
-    """Two texts of equal byte length: the ``decoded`` line, and it with the decoded parts hidden.
-
-    Literals are searched for in ``masked`` and the fields are taken from ``decoded``. Null for the
-    many lines without escapes.
-    """
-    run = f"(?:{dialect.escape})++"
-    runs = F.transform(F.regexp_extract_all(line, F.lit(run), 0), lambda text: dialect.decode(text))
-    pieces = F.arrays_zip(F.split(line, run).alias("plain"), runs.alias("run"))
-
-    def both_texts(pieces: Column) -> Column:
-        def decoded(piece: Column) -> Column:
-            return F.concat_ws("", piece["plain"], piece["run"])
-
-        def masked(piece: Column) -> Column:
-            hidden = F.repeat(_raw_bytes(_HIDDEN), F.octet_length(piece["run"]))
-            return F.concat_ws("", piece["plain"], hidden)
-
-        return F.struct(
-            F.array_join(F.transform(pieces, decoded), "").alias("decoded"),
-            F.array_join(F.transform(pieces, masked), "").alias("masked"),
-        )
-
-    # Mapping over a one-element array decodes the pieces once for both texts.
-    texts = F.transform(F.array(pieces), both_texts)[0]
-    return F.when(F.col("line").contains(dialect.escape_mark), texts)

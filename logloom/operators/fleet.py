@@ -14,8 +14,8 @@ from logloom.functions.patterns import java_pattern
 from logloom.functions.text import trim_eol
 from logloom.operators.batching import batch_lines
 from logloom.operators.context import CONTEXT_COLUMNS, custom_property_map, merge_properties
-from logloom.operators.fields import per_row_fields, with_layout
-from logloom.operators.requests import REQUEST_COLUMNS, parse_requests
+from logloom.operators.fields import PerRowFields, per_row_fields
+from logloom.operators.requests import REQUEST_COLUMNS, parse_requests, request_fields_for
 from logloom.operators.rows import columns_of
 from logloom.operators.settings import ACCESS, TRACE, check_sources, has_adjacent_variables
 from logloom.operators.traces import UNTIMED, single_lines
@@ -27,7 +27,7 @@ _RUNS = "runs"
 def fleet_field_maps(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the map ``fields`` to each line that matches its source's template."""
     fields = per_row_fields(sources)
-    matching = fields.matching(_with_templates(lines, sources))
+    matching = fields.matching(_with_layouts(lines, sources, fields))
     return matching.select(*columns_of(lines), fields.as_map().alias("fields"))
 
 
@@ -42,9 +42,8 @@ def parse_by_source_template(
 
     Lines of sources that are unlisted, of another kind, or have an invalid template give no rows.
     """
-    parsed = parse_requests(
-        _with_templates(lines, sources), per_row_fields(sources), lenient=lenient, columns=columns
-    )
+    fields = request_fields_for(sources)
+    parsed = parse_requests(_with_layouts(lines, sources, fields), fields, lenient=lenient, columns=columns)
     return parsed.select(*columns_of(lines), *columns, "reason")
 
 
@@ -57,12 +56,13 @@ def parse_fleet_requests(
     can't run has the reason ``unlisted_source``, or ``source_`` and the source's problem.
     """
     carried = (*CONTEXT_COLUMNS, "custom")
-    settings = with_layout(_settings_for(sources, ACCESS)).select(
-        "source", "verdict", "literals", "variables", "no_reject", "no_query", *carried
+    fields = request_fields_for(sources)
+    settings = _settings_for(sources, ACCESS).select(
+        "source", "verdict", fields.layout, "no_reject", "no_query", *carried
     )
     parsed = parse_requests(
         lines.join(settings, "source", "left"),
-        per_row_fields(sources),
+        fields,
         lenient=F.col("no_reject"),
         drop_query=F.col("no_query"),
         columns=columns,
@@ -106,9 +106,9 @@ def fleet_traces(lines: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(labels, "source", "left")
 
 
-def _with_templates(lines: DataFrame, sources: DataFrame) -> DataFrame:
+def _with_layouts(lines: DataFrame, sources: DataFrame, fields: PerRowFields) -> DataFrame:
     usable = sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
-    return lines.join(with_layout(usable).select("source", "literals", "variables"), "source")
+    return lines.join(usable.select("source", fields.layout), "source")
 
 
 def _settings_for(sources: DataFrame, kind: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.functions import times, urls
 from logloom.functions.numbers import to_double
 from logloom.functions.text import NO_VALUE, given
-from logloom.operators.fields import Fields, fields_of
+from logloom.operators.fields import Fields, PerRowFields, Variables, fields_of, per_row_fields
 from logloom.operators.rows import Step, columns_of, compute_once
 from logloom.operators.templates import Template
 
@@ -57,7 +57,11 @@ CORE_COLUMNS = (
 REQUEST_COLUMNS = (*CORE_COLUMNS, "properties", "measurements")
 
 # A request without maps: the three entries that most logs have are columns instead.
-FLAT_COLUMNS = (*CORE_COLUMNS, "body_bytes_sent", "http_referer", "http_user_agent")
+_USUAL_ENTRIES = ("body_bytes_sent", "http_referer", "http_user_agent")
+FLAT_COLUMNS = (*CORE_COLUMNS, *_USUAL_ENTRIES)
+
+_MEASURED = Variables(MEASUREMENT_VARIABLES)
+_DESCRIPTIVE = Variables(COLUMN_VARIABLES | MEASUREMENT_VARIABLES, others=True)
 
 _URL_COLUMNS = frozenset({"method", "target", "url", "url_no_query", "operation_name"})
 _TIME_COLUMNS = frozenset({"start_time", "logged_time", "time_variable", "duration_us"})
@@ -114,6 +118,11 @@ def to_requests(
     return accepted(parsed)
 
 
+def request_fields_for(settings: DataFrame) -> PerRowFields:
+    """The fields with which :func:`parse_requests` reads lines of any ``log_format`` in the settings."""
+    return per_row_fields(settings, COLUMN_VARIABLES.union(_USUAL_ENTRIES), (_MEASURED, _DESCRIPTIVE))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows without a ``reason``, less their raw line."""
     return parsed.where("reason IS NULL").drop("line", "reason")
@@ -152,6 +161,7 @@ def _url_stages(fields: Fields) -> list[list[Step]]:
     merged = {"_url": urls.merge_urls([*map(F.col, candidates)], fields["scheme"], fields["host"])}
     if len(candidates) == 1:
         return [[{**texts, "_method": method}, candidates, merged | kept]]
+    # Several candidates and their merge would be too much for one generated method.
     return [[{**texts, "_method": method}, candidates | kept], [merged]]
 
 
@@ -190,7 +200,7 @@ def _request_columns(fields: Fields) -> dict[str, Column]:
         "body_bytes_sent": to_double(fields["body_bytes_sent"]),
         "http_referer": _unless_missing(fields["http_referer"]),
         "http_user_agent": _unless_missing(fields["http_user_agent"]),
-        "measurements": fields.as_map(to_double, only=MEASUREMENT_VARIABLES),
+        "measurements": fields.map_of(_MEASURED, to_double),
         "properties": _properties(fields),
     }
 
@@ -228,10 +238,7 @@ def _properties(fields: Fields) -> Column:
     def unmeasured(value: Column) -> Column:
         return F.when(to_double(value).isNull(), _unless_missing(value))
 
-    return F.map_concat(
-        fields.as_map(_unless_missing, without=COLUMN_VARIABLES | MEASUREMENT_VARIABLES),
-        fields.as_map(unmeasured, only=MEASUREMENT_VARIABLES),
-    )
+    return F.map_concat(fields.map_of(_DESCRIPTIVE, _unless_missing), fields.map_of(_MEASURED, unmeasured))
 
 
 def _unless_missing(value: Column) -> Column:

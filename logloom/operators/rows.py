@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.storage import materialize
 
@@ -25,8 +26,8 @@ def compute_once(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     The generator takes in the whole row, because generated code then starts a new method here. A
     whole parser in one method is too large for the JVM to compile, and runs at half the speed.
     """
-    passed = columns_of(rows)
     *earlier, last = steps
+    passed = [_quoted(name) for name in rows.columns if name not in last]
     for step in earlier:
         rows = rows.withColumns(step)
     rows = rows.select(*passed, *(column.alias(name) for name, column in last.items()))
@@ -53,6 +54,15 @@ def each_line_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
+def map_entries(rows: DataFrame, map_column: str) -> DataFrame:
+    """One row per entry of a map, with its ``name`` and ``value`` in place of the map.
+
+    A plain ``explode`` would make Spark build each map twice, once just to see if it is empty.
+    """
+    entries = rows.select("*", F.explode_outer(map_column).alias("name", "value"))
+    return entries.where("name IS NOT NULL").drop(map_column)
+
+
 def group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Aggregates per ``key``, ready to be joined back to rows in which one key may be very frequent.
 

@@ -22,7 +22,7 @@ from logloom.operators.requests import (
     parse_requests,
     rejected,
 )
-from logloom.operators.rows import LINE_KEY
+from logloom.operators.rows import LINE_KEY, map_entries
 from logloom.operators.settings import check_sources
 from logloom.operators.templates import COMBINED, EXAMPLE, RECOMMENDED
 from logloom.plans.inputs import SITE, scratch_output, web_requests
@@ -94,11 +94,8 @@ def fleet_request_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, sources = read_lines(spark, data_dir, "fleet_lines"), read_table(spark, data_dir, "log_sources")
     requests = accepted(fleet.parse_fleet_requests(lines, sources, ("properties",)))
     merged = fleet.with_custom_properties(requests.withColumn("own", F.map_keys("properties")))
-    return (
-        merged.selectExpr(*LINE_KEY, "own", "explode_outer(properties) AS (name, value)")
-        .where("name IS NOT NULL")
-        .withColumn("origin", F.expr("if(array_contains(own, name), 'line', 'custom')"))
-        .drop("own")
+    return map_entries(merged, "properties").selectExpr(
+        *LINE_KEY, "name", "value", "if(array_contains(own, name), 'line', 'custom') AS origin"
     )
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.functions.escapes import C_ESCAPES, count_escapes, unescape
 from logloom.functions.text import trim_eol
 from logloom.operators import fields, fleet
 from logloom.operators.requests import FLAT_COLUMNS, accepted, to_requests
-from logloom.operators.rows import LINE_KEY, each_line_once
+from logloom.operators.rows import LINE_KEY, each_line_once, map_entries
 from logloom.operators.templates import AUDIT, EXAMPLE, POSITIONAL, PROXY, Template
 from logloom.operators.upstreams import UPSTREAM_FIELDS, dependency_calls
 from logloom.sources.tables import read_lines, read_table
@@ -63,7 +62,7 @@ def audit_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_field_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's lines as name and value pairs, each by its source's template."""
     lines, sources = read_lines(spark, data_dir, "fleet_lines"), read_table(spark, data_dir, "log_sources")
-    return _pairs(fleet.fleet_field_maps(lines, sources), "fields")
+    return map_entries(fleet.fleet_field_maps(lines, sources).drop("ts", "line"), "fields")
 
 
 def proxy_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def proxy_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_request_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables of each proxy line that have no column or measurement of their own."""
-    return _pairs(_matching_proxy_lines(spark, data_dir, "properties"), "properties")
+    return map_entries(_matching_proxy_lines(spark, data_dir, "properties"), "properties")
 
 
 def proxy_dependency_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def fleet_clients_and_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's byte counts, connection counts and backend times, as numbers."""
-    return _pairs(_matching_fleet_lines(spark, data_dir, "measurements"), "measurements")
+    return map_entries(_matching_fleet_lines(spark, data_dir, "measurements"), "measurements")
 
 
 def lenient_fleet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,3 @@ def _matching_fleet_lines(spark: SparkSession, data_dir: str, *columns: str) ->
     lines, sources = read_lines(spark, data_dir, "fleet_lines"), read_table(spark, data_dir, "log_sources")
     parsed = fleet.parse_by_source_template(lines, sources, lenient=True, columns=columns)
     return accepted(parsed).drop("ts")
-
-
-def _pairs(rows: DataFrame, map_column: str) -> DataFrame:
-    return rows.select(*LINE_KEY, F.explode_outer(map_column).alias("name", "value")).dropna(subset="name")
