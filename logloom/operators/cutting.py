@@ -6,8 +6,8 @@ for in the same way. A final variable takes the rest of the line, and text after
 ignored. A line that lacks a literal doesn't match.
 
 The cut is a chain of plain substring searches, which runs in generated code, never backtracks, and
-takes its literals as columns, so that each row may bring its own. ``_rest_<n>`` holds the bytes
-that follow literal ``n``.
+takes its literals as columns, so that each row may bring its own. Search ``n`` looks for literal ``n``
+in the bytes ``_rest_<n>``, and ``_field_<n>`` is what lies before it, or all of them if it fails.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _HIDDEN, _END = b"\xff", b"\xfe"
 _SEARCHES_PER_STEP = 2
 
 # As many fields as fit in one generated method that the JVM will still compile.
-_FIELDS_PER_STAGE = 12
+_FIELDS_PER_STAGE = 20
 
 
 def line_end() -> Column:
@@ -50,51 +50,49 @@ def cutting_stages(literals: Sequence[Column], dialect: Dialect) -> list[list[St
     stages, arrays = [], []
     for places in early:
         arrays.append(f"_values_from_{places[0]}")
-        carried = {name: F.col(name) for name in ("_text", f"_rest_{places[-1]}")}
-        stages.append([*_searches(literals, places), {arrays[-1]: _values(literals, places), **carried}])
+        carried = {name: F.col(name) for name in ("_decoded", f"_rest_{places[-1]}", f"_field_{places[-1]}")}
+        stages.append([*_searches(literals, places), {arrays[-1]: _values(places), **carried}])
 
-    matched = F.isnotnull("line") & (F.length(f"_rest_{len(literals) - 1}") > 0)
-    values = reduce(F.concat, [*arrays, _values(literals, last)])
+    final = len(literals) - 1
+    matched = F.isnotnull("line") & (F.octet_length(f"_field_{final}") < F.length(f"_rest_{final}"))
+    values = reduce(F.concat, [*arrays, _values(last)])
     stages.append([*_searches(literals, last), {VALUES: F.when(matched, values)}])
     return [[*_opening(literals[0], dialect), *stages[0]], *stages[1:]]
 
 
 def _opening(leading_literal: Column, dialect: Dialect) -> list[Step]:
     """Two end marks follow the line: one for a final variable, and one that only a failure removes."""
-    line = trim_eol("line")
-    decoded, masked = (
-        F.concat(F.coalesce(f"_escaped.{name}", line, F.lit("")), _raw_bytes(_END * 2)).cast("binary")
-        for name in ("decoded", "masked")
-    )
+    line, ends = trim_eol("line"), _raw_bytes(_END * 2)
+    decoded = F.concat("_escaped.decoded", ends).cast("binary")
+    rest = F.concat(F.coalesce("_escaped.masked", line, F.lit("")), ends).cast("binary")
     return [
         {"_escaped": _decode_and_mask(line, dialect)},
-        {"_text": decoded, "_rest_0": _after(masked, leading_literal)},
+        {"_decoded": decoded, "_rest_0": rest, "_field_0": _before(rest, leading_literal)},
     ]
 
 
 def _searches(literals: Sequence[Column], places: range) -> list[Step]:
     steps = []
     for nested in _in_groups(places, _SEARCHES_PER_STEP):
-        rest, step = F.col(f"_rest_{nested[0] - 1}"), {}
+        rest, field, step = F.col(f"_rest_{nested[0] - 1}"), F.col(f"_field_{nested[0] - 1}"), {}
         for place in nested:
-            step[f"_rest_{place}"] = rest = _after(rest, literals[place])
+            rest = F.substr(rest, F.octet_length(field) + (F.octet_length(literals[place - 1]) + 1))
+            field = _before(rest, literals[place])
+            step |= {f"_rest_{place}": rest, f"_field_{place}": field}
         steps.append(step)
     return steps
 
 
-def _after(rest: Column, literal: Column) -> Column:
-    """The bytes that follow the literal. If it isn't found there are none, not even an end mark."""
-    before = F.call_function("substring_index", rest.cast("string"), literal, F.lit(1))
-    return F.substr(rest, F.octet_length(before) + (F.octet_length(literal) + 1))
+def _before(rest: Column, literal: Column) -> Column:
+    return F.call_function("substring_index", rest.cast("string"), literal, F.lit(1))
 
 
-def _values(literals: Sequence[Column], places: range) -> Column:
-    """Fields of the decoded text, placed by how many bytes the searches around them have left."""
+def _values(places: range) -> Column:
+    """The fields as found or, for a line with escapes, the same bytes of its decoded text."""
 
     def value(place: int) -> Column:
-        from_end = F.length(f"_rest_{place - 1}")
-        length = from_end - F.length(f"_rest_{place}") - F.octet_length(literals[place])
-        return F.substr("_text", -from_end, length).cast("string")
+        field, from_end = f"_field_{place}", F.length(f"_rest_{place}")
+        return F.coalesce(F.substr("_decoded", -from_end, F.octet_length(field)).cast("string"), field)
 
     return F.array(*map(value, places)).cast("array<string>")
 

@@ -32,13 +32,16 @@ def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For a while, give values to those of some SQL settings that the application has left alone."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def temporarily(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings for a while. A stream keeps those that it was started with."""
+    earlier = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.session import unless_set
+from logloom.session import temporarily
 from logloom.sinks.tables import Table, new_load_id
 from logloom.storage import Folder
 
@@ -17,6 +17,7 @@ FLUSH_SECONDS = 3.0
 _POLL_SECONDS = 0.05
 
 # Spark's default store holds all state on the heap, which one entry per line soon outgrows.
+# These settings apply unless the session has its own.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +48,8 @@ def start_loads(
         .option("checkpointLocation", checkpoint.path)
         .foreachBatch(lambda rows, number: write_load(rows, f"{stream_id}-{number:012d}"))
     )
-    with unless_set(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with temporarily(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
         return (writer.trigger(availableNow=True) if until_drained else writer).start()
 
 

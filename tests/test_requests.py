@@ -2,10 +2,12 @@ import re
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.operators.fleet import parse_by_source_template
 from logloom.operators.requests import FLAT_COLUMNS, parse_requests, to_requests
 from logloom.operators.templates import EXAMPLE, PROXY
+from logloom.session import session_with
 from logloom.sources.tables import LINE_SCHEMA, read_table
 from tests.support.compare import at, column_of, lines_of, rows_of
 
@@ -107,6 +109,10 @@ def plan_of(frame, capsys, mode):
     return capsys.readouterr().out
 
 
+def largest_method(frame, capsys):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, capsys, "codegen"))))
+
+
 def test_parsing_needs_no_shuffle_or_python_and_lets_filters_reach_the_scan(spark, data, capsys):
     requests = to_requests(read_table(spark, data.path, "access_lines"), EXAMPLE)
     wanted = requests.where((requests.ts > at(0)) & (requests.start_time > at(0)) & (requests.url != ""))
@@ -119,5 +125,11 @@ def test_parsing_needs_no_shuffle_or_python_and_lets_filters_reach_the_scan(spar
 @pytest.mark.parametrize("template", [EXAMPLE, PROXY], ids=["example", "proxy"])
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, data, capsys, template):
     requests = to_requests(read_table(spark, data.path, "access_lines"), template, columns=FLAT_COLUMNS)
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(requests, capsys, "codegen"))
-    assert 0 < max(map(int, sizes)) < 8000
+    assert largest_method(requests, capsys) < 8000
+
+
+def test_a_fleets_generated_methods_stay_as_small(spark, data, capsys):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    lines, sources = (read_table(session, data.path, name) for name in ("fleet_lines", "log_sources"))
+    longest = sources.withColumn("log_format", F.lit("$v " * 40))
+    assert largest_method(parse_by_source_template(lines, longest), capsys) < 8000
