@@ -26,10 +26,10 @@ from logloom.session import get_session
 from logloom.sinks.forward import Forwarder, HttpSender
 from logloom.sinks.output import Output
 from logloom.sinks.tables import DailyTable
-from logloom.sources.files import stream_log_files
+from logloom.sources.files import LogFolder
 from logloom.sources.tables import SCHEMAS, read_line_table, stream_line_table
 from logloom.streaming.batches import start_wall_clock_batches, stop_after_timers
-from logloom.streaming.ingest import first_start_time, ingest_checkpoint, start_ingest
+from logloom.streaming.ingest import as_first_started, ingest_checkpoint, start_folder_ingest, start_ingest
 from logloom.streaming.runner import FLUSH_SECONDS, stop_after_flush
 
 _NAMED_FORMATS = {
@@ -124,34 +124,36 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_handler(spark: SparkSession, args: Namespace, handler: LineHandler) -> None:
-    context, output = _context(args), _output(spark, args)
-    if args.follow or args.drain:
-        _run_stream(args, handler, context, output)
-    elif args.files:
-        ingest.ingest_folder(args.files, args.pattern, handler, context, output, load_id=args.load_id)
+    job = handler, _context(args), _output(spark, args)
+    since = datetime.now(UTC) if args.skip_backlog else None
+    folder = None if args.lines else LogFolder(args.files, args.pattern, since)
+    if args.follow:
+        query = _start_stream(args, folder, *job)
+        _wait_for_stop_request(query)
+        stop_after_flush(query, args.flush)
+    elif args.drain:
+        finish = stop_after_timers if handler.joins_lines else StreamingQuery.awaitTermination
+        finish(_start_stream(args, folder, *job))
+    elif since:
+        raise ValueError("--skip-backlog needs --follow or --drain")
+    elif folder:
+        ingest.ingest_folder(folder, *job, load_id=args.load_id)
     else:
-        lines = read_line_table(spark, args.lines)
-        ingest.ingest(lines, handler, context, output, load_id=args.load_id)
+        ingest.ingest(read_line_table(spark, args.lines), *job, load_id=args.load_id)
 
 
-def _run_stream(args: Namespace, handler: LineHandler, context: Context, output: Output) -> None:
-    if args.files:
-        now = datetime.now(UTC) if args.skip_backlog else None
-        since = first_start_time(ingest_checkpoint(output, handler.kind), now)
-        lines = stream_log_files(output.spark, args.files, args.pattern, since=since)
+def _start_stream(
+    args: Namespace, folder: LogFolder | None, handler: LineHandler, context: Context, output: Output
+) -> StreamingQuery:
+    if folder and not handler.joins_lines:
+        return start_folder_ingest(folder, handler, context, output, until_drained=args.drain)
+    if folder:
+        lines = as_first_started(folder, ingest_checkpoint(output, handler.kind)).stream(output.spark)
     else:
         lines = stream_line_table(output.spark, args.lines)
-
     if handler.joins_lines:
-        query, finish = start_wall_clock_batches(lines, handler, context, output), stop_after_timers
-    else:
-        query = start_ingest(lines, handler, context, output, until_drained=args.drain)
-        finish = StreamingQuery.awaitTermination
-    if args.drain:
-        finish(query)
-    else:
-        _wait_for_stop_request(query)
-        stop_after_flush(query, args.flush)
+        return start_wall_clock_batches(lines, handler, context, output)
+    return start_ingest(lines, handler, context, output, until_drained=args.drain)
 
 
 def _wait_for_stop_request(query: StreamingQuery) -> None:

@@ -15,7 +15,7 @@ from logloom.operators.context import Context, with_context
 from logloom.operators.templates import EXAMPLE
 from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import new_load_id
-from logloom.sources.files import read_log_files
+from logloom.sources.files import LogFolder
 
 
 def to_telemetry(
@@ -64,18 +64,11 @@ def ingest(
 
 
 def ingest_folder(
-    folder: str,
-    pattern: str,
-    handler: LineHandler,
-    context: Context,
-    output: Output,
-    *,
-    load_id: str | None = None,
+    folder: LogFolder, handler: LineHandler, context: Context, output: Output, *, load_id: str | None = None
 ) -> None:
-    """:func:`ingest` for the text files of a folder whose names match the glob ``pattern``."""
+    """:func:`ingest` for a folder of text files, which is not even listed if the handler refuses."""
     handler.setup(output.spark)
-    lines = read_log_files(output.spark, folder, pattern)
-    write_load(lines, handler, context, output, load_id or new_load_id())
+    write_load(folder.read(output.spark), handler, context, output, load_id or new_load_id())
 
 
 def ingest_web_servers(

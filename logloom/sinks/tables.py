@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,7 +49,9 @@ class Table:
         """Add the rows as one load, unless the table has that load already. Returns its id."""
         load_id = load_id or new_load_id()
         if not self.has_load(load_id):
-            self._write_load(rows, load_id)
+            # An earlier attempt at the same load may still finish first.
+            with suppress(FileExistsError):
+                self._write_load(rows, load_id)
         return load_id
 
     def read(self) -> DataFrame:
@@ -95,7 +98,8 @@ def append_to_each(rows: DataFrame, tables: Mapping[str, Table], load_id: str) -
             part = draft / f"table={name}"
             part.create()
             table.folder.create()
-            part.move_to(table._load_folder(load_id))
+            with suppress(FileExistsError):
+                part.move_to(table._load_folder(load_id))
 
 
 class DailyTable(Table):

@@ -2,97 +2,91 @@
 
 The rows have the usual line columns: ``source`` is the file's path, ``seq`` the line's number in it
 from 1, and ``ts`` the file's last change. Lines end at LF only, blank lines count, and so does an
-unended last line. Invalid UTF-8 becomes U+FFFD, and compressed files are unpacked.
+unended last line. Invalid UTF-8 becomes U+FFFD, and compressed files are unpacked. Like all of
+Spark's readers, these skip names that start with ``_`` or ``.``.
+
+Streams take each file once, so a file must be closed and keep its name once it matches the pattern.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logloom.functions.text import line_bytes, utf8_text
 from logloom.session import session_with
 
 WHOLE_FILE_BYTES = 16 << 20
 
-# Spark's default is to overlook files that are a week older than the newest one.
-_ANY_AGE = "36500d"
-
+_WHOLE, _IN_SPLITS = {"wholetext": True}, {"lineSep": "\n"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# By default a stream overlooks files that are a week older than its newest one.
+_ANY_AGE = "36500d"
 
-def read_log_files(
-    spark: SparkSession, folder: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read the files at or below ``folder`` whose names match the glob ``pattern``.
-
-    Files up to ``whole_file_bytes`` are read whole and numbered on the spot. Larger ones are read
-    in parallel splits, which a first pass counts so that the numbers can run on from split to split.
-    """
-    if not folder:
-        raise ValueError("an input folder is required")
-    listing = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(folder, wholetext=True, **listing).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", **listing).where(~is_small)
-    return _lines_of_whole_files(small).unionByName(_lines_of_splits(large))
-
-
-def stream_log_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*.log",
-    *,
-    since: datetime | None = None,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Follow a folder into which rotation moves closed files, taking each file whole and once.
-
-    A file must keep its name once it matches ``pattern``, and must fit in a task's memory.
-
-    :param since: ignore the files that were last changed before this instant
-    """
-    if not folder:
-        raise ValueError("an input folder is required")
-    # Spark looks up the files of a micro-batch with one task each, unless it is given a limit.
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    session = session_with(spark, {_LISTING_TASKS: listing_tasks})
-    reader = session.readStream.option("maxFileAge", _ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    if since is not None:
-        files = files.where(F.col("_metadata.file_modification_time") >= F.lit(since))
-    return _lines_of_whole_files(files)
 
+@dataclass(frozen=True)
+class LogFolder:
+    """The files at or below ``path`` whose names match the glob ``pattern``.
 
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    pieces = files.select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_modification_time").alias("ts"),
-        F.split(utf8_text("value"), "\n").alias("pieces"),
-    ).withColumn("piece_count", F.size("pieces"))
-    numbered = pieces.selectExpr("*", "posexplode_outer(pieces) AS (place, line)")
-    # The piece after the last LF is a line only if it holds something.
-    return numbered.where("place + 1 < piece_count OR line <> ''").selectExpr(
-        "source", "place + 1L AS seq", "ts", "line"
-    )
-
+    :param since: skip the backlog, the files that were last changed before this instant
+    :param files_per_trigger: the most files that a stream takes in one micro-batch
+    """
 
-def _lines_of_splits(rows: DataFrame) -> DataFrame:
+    path: str
+    pattern: str = "*.log"
+    since: datetime | None = None
+    files_per_trigger: int | None = None
+
+    def __post_init__(self) -> None:
+        if not self.path:
+            raise ValueError("an input folder is required")
+
+    def read(self, spark: SparkSession, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The lines. Files up to ``whole_file_bytes`` are read whole, larger ones in parallel splits."""
+        is_small = F.col("file_size") <= whole_file_bytes
+        small = self._texts(spark.read, _WHOLE).where(is_small)
+        large = self._texts(spark.read, _IN_SPLITS).where(~is_small)
+        return _lines_of_whole_files(small).unionByName(number_lines(large))
+
+    def stream_splits(self, spark: SparkSession) -> DataFrame:
+        """A stream of files of any size. :func:`number_lines` turns each micro-batch into lines."""
+        return self._texts(self._stream_reader(spark), _IN_SPLITS)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """A stream of finished lines, as stateful steps need it. A file must fit in a task's memory."""
+        return _lines_of_whole_files(self._texts(self._stream_reader(spark), _WHOLE))
+
+    def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
+        # Spark looks up the files of a micro-batch with one task each, unless it is given a limit.
+        session = session_with(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
+        reader = session.readStream.option("maxFileAge", _ANY_AGE)
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
+        return reader
+
+    def _texts(self, reader: DataFrameReader | DataStreamReader, options: dict) -> DataFrame:
+        rows = reader.text(str(self.path), pathGlobFilter=self.pattern, recursiveFileLookup=True, **options)
+        texts = rows.selectExpr(
+            "_metadata.file_path AS source",
+            "_metadata.file_size AS file_size",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_modification_time AS ts",
+            "value",
+        )
+        return texts if self.since is None else texts.where(F.col("ts") >= self.since)
+
+
+def number_lines(splits: DataFrame) -> DataFrame:
+    """Number the lines of files that are read in splits. A first pass counts each split's lines."""
     # Row ids rise by one within a split, and both passes cut the same listing into the same tasks.
-    lines = rows.selectExpr(
-        "_metadata.file_path AS source",
-        "_metadata.file_block_start AS split",
-        "_metadata.file_size AS file_size",
-        "_metadata.file_modification_time AS ts",
-        "monotonically_increasing_id() AS row_id",
-        "value",
-    )
-    splits = lines.groupBy("source", "split", "file_size").agg(
+    lines = splits.withColumn("row_id", F.monotonically_increasing_id())
+    counts = lines.groupBy("source", "split", "file_size").agg(
         F.count("*").alias("line_count"),
         F.max("row_id").alias("last_id"),
         F.sum(line_bytes("value")).alias("byte_count"),
@@ -100,7 +94,7 @@ def _lines_of_splits(rows: DataFrame) -> DataFrame:
     # The line reader drops a byte-order mark, which shows in the bytes that no line accounts for.
     file = Window.partitionBy("source")
     unread = F.col("file_size") - F.sum("byte_count").over(file)
-    shifts = splits.select(
+    shifts = counts.select(
         "source",
         "split",
         (F.sum("line_count").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
@@ -110,3 +104,12 @@ def _lines_of_splits(rows: DataFrame) -> DataFrame:
     line = F.concat_ws("", F.when(seq == 1, F.col("mark")), utf8_text("value"))
     numbered = lines.join(shifts, ["source", "split"])
     return numbered.select("source", seq.alias("seq"), "ts", line.alias("line"))
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    pieces = files.select("source", "ts", F.split(utf8_text("value"), "\n").alias("pieces"))
+    counted = pieces.withColumn("piece_count", F.size("pieces"))
+    numbered = counted.selectExpr("*", "posexplode_outer(pieces) AS (place, line)")
+    # The piece after the last LF is a line only if it holds something.
+    lines = numbered.where("place + 1 < piece_count OR line <> ''")
+    return lines.selectExpr("source", "place + 1L AS seq", "ts", "line")

@@ -56,7 +56,9 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename to a path that is still free."""
-        if target.exists() or not self._file_system.rename(self._path, target._path):
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     @contextmanager

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,61 +14,63 @@ from logloom.jobs.ingest import write_load
 from logloom.operators.context import Context
 from logloom.sinks.output import Output
 from logloom.sinks.tables import Table
-from logloom.sources.files import stream_log_files
+from logloom.sources.files import LogFolder, number_lines
 from logloom.storage import Folder
 from logloom.streaming.runner import checkpoint_of, remembered, start_loads, start_table_stream
 
 
 def start_ingest(
-    lines: DataFrame,
+    stream: DataFrame,
     handler: LineHandler,
     context: Context,
     output: Output,
     *,
+    to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
     until_drained: bool = False,
 ) -> StreamingQuery:
     """Feed the raw copy, the telemetry and the rejects from one pass over a stream of lines.
 
     Each line reaches the tables exactly once, across restarts. The raw copy comes first, and the
     stream fails if it can't be written.
+
+    :param to_lines: makes lines of a micro-batch, if the stream's rows aren't lines yet
     """
     if handler.joins_lines:
         raise ValueError("lines can't be joined one micro-batch at a time; see streaming.batches")
     handler.setup(output.spark)
     return start_loads(
-        lines,
-        lambda rows, load_id: write_load(rows, handler, context, output, load_id),
+        stream,
+        lambda rows, load_id: write_load(to_lines(rows), handler, context, output, load_id),
         ingest_checkpoint(output, handler.kind),
         until_drained=until_drained,
     )
 
 
-def ingest_checkpoint(output: Output, kind: str) -> Folder:
-    """Where the stream that feeds one kind of record into ``output`` keeps its progress."""
-    return Folder(output.spark, output.path) / f"_checkpoints/{kind}"
-
-
-def follow_folder(
-    folder: str,
-    table: Table,
-    pattern: str = "*.log",
-    *,
-    since: datetime | None = None,
-    files_per_trigger: int | None = None,
-    until_drained: bool = False,
+def start_folder_ingest(
+    folder: LogFolder, handler: LineHandler, context: Context, output: Output, *, until_drained: bool = False
 ) -> StreamingQuery:
-    """Append the lines of each file that appears in ``folder`` to ``table``, exactly once.
+    """:func:`start_ingest` for the files that appear in a folder."""
+    splits = as_first_started(folder, ingest_checkpoint(output, handler.kind)).stream_splits(output.spark)
+    return start_ingest(splits, handler, context, output, to_lines=number_lines, until_drained=until_drained)
 
-    :param since: skip the backlog, the files last changed before this instant
-    """
-    since = first_start_time(checkpoint_of(table), since)
-    lines = stream_log_files(
-        table.spark, folder, pattern, since=since, files_per_trigger=files_per_trigger
+
+def follow_folder(folder: LogFolder, table: Table, *, until_drained: bool = False) -> StreamingQuery:
+    """Append the lines of each file that appears in the folder to ``table``, exactly once."""
+    return start_table_stream(
+        as_first_started(folder, checkpoint_of(table)).stream_splits(table.spark),
+        table,
+        lambda splits, load_id: table.append(number_lines(splits), load_id),
+        until_drained=until_drained,
     )
-    return start_table_stream(lines, table, until_drained=until_drained)
 
 
-def first_start_time(checkpoint: Folder, since: datetime | None) -> datetime | None:
-    """The ``since`` of the stream's first start, so that a restart skips nothing that came between."""
-    text = remembered(checkpoint, "since", since.astimezone(UTC).isoformat() if since else "")
-    return datetime.fromisoformat(text) if text else None
+def ingest_checkpoint(output: Output, kind: str) -> Folder:
+    """Where the stream that feeds one kind of record into ``output`` keeps its progress."""
+    return Folder(output.spark, output.path) / f"_checkpoints/{kind}"
+
+
+def as_first_started(folder: LogFolder, checkpoint: Folder) -> LogFolder:
+    """The folder with the ``since`` of the stream's first start, so that a restart skips nothing new."""
+    given = folder.since.astimezone(UTC).isoformat() if folder.since else ""
+    first = remembered(checkpoint, "since", given)
+    return replace(folder, since=datetime.fromisoformat(first) if first else None)

@@ -1,0 +1,15 @@
+from functools import cache
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def result(spark, data):
+    """Runs a ready-made query over the test data, once however many tests look at it."""
+
+    @cache
+    def run(query):
+        frame = query(spark, data.path)
+        return spark.createDataFrame(frame.toArrow(), frame.schema)
+
+    return run

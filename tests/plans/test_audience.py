@@ -13,16 +13,16 @@ def page(url):
     return re.split("[?#]", url)[0]
 
 
-def test_client_sessions(spark, data):
+def test_client_sessions(result, data):
     expected = [
         (s[0].client_ip, s[0].start_time, s[-1].start_time, len(s), sum(row.failed for row in s))
         + (s[0].operation_name, s[-1].operation_name)
         for s in rules.sessions(data.requests)
     ]
-    assert_rows(audience.client_sessions(spark, data.path), expected)
+    assert_rows(result(audience.client_sessions), expected)
 
 
-def test_client_bursts(spark, data):
+def test_client_bursts(result, data):
     expected = []
     for client, rows in grouped(data.requests, lambda row: row.client_ip).items():
         times = sorted(row.start_time for row in rows)
@@ -30,10 +30,10 @@ def test_client_bursts(spark, data):
         if (peak := max(loads)) > 10:
             over = sum(load > 10 for load in loads)
             expected.append((client, len(rows), peak, times[loads.index(peak)], over))
-    assert_rows(audience.client_bursts(spark, data.path), expected)
+    assert_rows(result(audience.client_bursts), expected)
 
 
-def test_checkout_funnel(spark, data):
+def test_checkout_funnel(result, data):
     def steps_taken(session):
         steps = ["/item/.*", "/cart", "/checkout"]
         for row in session:
@@ -46,20 +46,20 @@ def test_checkout_funnel(spark, data):
         (day, *(sum(steps_taken(session) >= step for session in sessions) for step in range(4)))
         for day, sessions in days.items()
     ]
-    assert_rows(audience.checkout_funnel(spark, data.path), expected)
+    assert_rows(result(audience.checkout_funnel), expected)
 
 
-def test_user_retention(spark, data):
+def test_user_retention(result, data):
     signed_in = [r for r in data.requests + data.records if r.auth_user is not None and r.start_time]
     active = Counter()
     for rows in grouped(signed_in, lambda row: row.auth_user).values():
         days = {row.start_time.date() for row in rows}
         active.update((min(days), (day - min(days)).days) for day in days)
     expected = [(day, off, n, active[day, 0], n / active[day, 0]) for (day, off), n in active.items()]
-    assert_rows(audience.user_retention(spark, data.path), expected)
+    assert_rows(result(audience.user_retention), expected)
 
 
-def test_linked_accounts(spark, data):
+def test_linked_accounts(result, data):
     links = {(r.auth_user, r.client_ip) for r in data.requests if r.auth_user}
     links = {(user, address) for user, address in links if address not in ("", "-")}
     expected = []
@@ -71,10 +71,10 @@ def test_linked_accounts(spark, data):
             users = {user for user, address in links if address in addresses}
         expected += [(user, min(users), len(users), len(addresses)) for user in users]
         links = {link for link in links if link[0] not in users}
-    assert_rows(audience.linked_accounts(spark, data.path), expected)
+    assert_rows(result(audience.linked_accounts), expected)
 
 
-def test_page_importance(spark, data):
+def test_page_importance(result, data):
     moves = [(page(row.http_referer), page(row.url)) for row in data.requests if row.http_referer]
     links = [(origin, target) for origin, target in moves if origin != target]
     links_out, links_in = Counter(link[0] for link in links), Counter(link[1] for link in links)
@@ -87,12 +87,12 @@ def test_page_importance(spark, data):
             received[target] += scores[origin] / links_out[origin]
         scores = {name: 0.15 / len(pages) + 0.85 * received[name] for name in pages}
     expected = [(name, links_in[name], links_out[name], scores[name]) for name in pages]
-    assert_rows(audience.page_importance(spark, data.path), expected)
+    assert_rows(result(audience.page_importance), expected)
 
 
-def test_distinct_client_estimates(spark, data):
+def test_distinct_client_estimates(result, data):
     days = grouped(data.requests, lambda row: (row.host, row.start_time.date()))
-    reported = rows_of(audience.distinct_client_estimates(spark, data.path))
+    reported = rows_of(result(audience.distinct_client_estimates))
     assert sorted(row[:3] for row in reported) == sorted((*k, len(rows)) for k, rows in days.items())
     for host, day, _, *estimates in reported:
         for span, estimate in zip((1, 7), estimates):
@@ -101,12 +101,12 @@ def test_distinct_client_estimates(spark, data):
             assert abs(estimate - clients) <= max(2, 0.05 * clients)
 
 
-def test_bot_scores_cover_every_client(spark, data):
+def test_bot_scores_cover_every_client(result, data):
     labelled = {row.client_ip for row in data.table("client_labels") if row.is_bot is not None}
     expected = []
     for client, count in Counter(row.client_ip for row in data.requests).items():
         split = "train" if zlib.crc32(client.encode()) % 4 else "test"
         expected.append((client, split if client in labelled else "unlabelled", count))
-    scores = audience.bot_scores(spark, data.path)
+    scores = result(audience.bot_scores)
     sound = scores.where("bot_score BETWEEN 0 AND 1 AND predicted_bot = (bot_score > 0.5)")
     assert_rows(sound.select("client_ip", "split", "requests"), expected)

@@ -21,33 +21,33 @@ def site_context(data, row):
     return "site-key", "nginx", data.hostname(row.source)
 
 
-def test_checked_sources(spark, data):
+def test_checked_sources(result, data):
     expected = [
         (it.source, it.problem, it.role_name, it.role_instance, it.severity)
         for it in data.settings.values()
     ]
-    assert_rows(loading.checked_sources(spark, data.path), expected)
+    assert_rows(result(loading.checked_sources), expected)
 
 
-def test_access_requests(spark, data):
-    assert_rows(loading.access_requests(spark, data.path), pick(data.accepted, FLAT_COLUMNS))
+def test_access_requests(result, data):
+    assert_rows(result(loading.access_requests), pick(data.accepted, FLAT_COLUMNS))
 
 
-def test_lenient_access_requests(spark, data):
-    assert_rows(loading.lenient_access_requests(spark, data.path), pick(data.lenient, FLAT_COLUMNS))
+def test_lenient_access_requests(result, data):
+    assert_rows(result(loading.lenient_access_requests), pick(data.lenient, FLAT_COLUMNS))
 
 
-def test_rejected_access_lines(spark, data):
+def test_rejected_access_lines(result, data):
     expected = pick([row for row in data.access if row.reason], "ts line reason")
-    assert_rows(loading.rejected_access_lines(spark, data.path), expected)
+    assert_rows(result(loading.rejected_access_lines), expected)
 
 
-def test_rejected_fleet_lines(spark, data):
+def test_rejected_fleet_lines(result, data):
     expected = pick([row for row in data.fleet if row.reason], "ts line reason")
-    assert_rows(loading.rejected_fleet_lines(spark, data.path), expected)
+    assert_rows(result(loading.rejected_fleet_lines), expected)
 
 
-def test_replayed_rejects(spark, data):
+def test_replayed_rejects(result, data):
     expected = []
     for row in once(row for row in data.access if row.reason):
         strict = {"recommended": parsed(row, RECOMMENDED), "combined": parsed(row, COMBINED)}
@@ -55,25 +55,25 @@ def test_replayed_rejects(spark, data):
         accepting += [("lenient", row)] if row.fields else []
         results = [(name, it.start_time, it.operation_name, it.response_code) for name, it in accepting]
         expected.append((row.source, row.seq, row.reason, *[*results, ("dead", None, None, None)][0]))
-    assert_rows(loading.replayed_rejects(spark, data.path), expected)
+    assert_rows(result(loading.replayed_rejects), expected)
 
 
-def test_fleet_requests(spark, data):
+def test_fleet_requests(result, data):
     requests = data.fleet_requests
     expected = [(*own, *row.setting.context) for own, row in zip(pick(requests, CORE_COLUMNS), requests)]
-    assert_rows(loading.fleet_requests(spark, data.path), expected)
+    assert_rows(result(loading.fleet_requests), expected)
 
 
-def test_fleet_request_properties(spark, data):
+def test_fleet_request_properties(result, data):
     expected = [
         (row.source, row.seq, name, value, "line" if name in row.properties else "custom")
         for row in data.fleet_requests
         for name, value in (row.setting.custom | row.properties).items()
     ]
-    assert_rows(loading.fleet_request_properties(spark, data.path), expected)
+    assert_rows(result(loading.fleet_request_properties), expected)
 
 
-def test_web_server_telemetry(spark, data):
+def test_web_server_telemetry(result, data):
     requests = [
         ("request", r.start_time.date(), r.start_time, r.source, r.operation_name, r.response_code)
         + (r.duration_us, None, None, *site_context(data, r))
@@ -84,10 +84,10 @@ def test_web_server_telemetry(spark, data):
         + site_context(data, b)
         for b in rules.batches(error_lines(data), 10)
     ]
-    assert_rows(loading.web_server_telemetry(spark, data.path), requests + traces)
+    assert_rows(result(loading.web_server_telemetry), requests + traces)
 
 
-def test_web_server_timeline(spark, data):
+def test_web_server_timeline(result, data):
     requests = [
         ("request", r.source, r.seq, r.start_time, r.operation_name, r.response_code, None)
         + site_context(data, r)
@@ -97,27 +97,27 @@ def test_web_server_timeline(spark, data):
         ("trace", r.source, r.seq, r.ts, None, None, rules.trim(r.line), *site_context(data, r))
         for r in error_lines(data)
     ]
-    assert_rows(loading.web_server_timeline(spark, data.path), requests + traces)
+    assert_rows(result(loading.web_server_timeline), requests + traces)
 
 
-def test_text_archive_totals(spark, data):
+def test_text_archive_totals(result, data):
     expected = []
     for log in ("access", "trace"):
         for day, rows in grouped(data.table(f"{log}_lines"), read_day).items():
             lines = [row.line.encode() for row in rows]
             size = sum(len(line) + 1 for line in lines)
             expected.append((log, day, len(lines), size, sum(map(zlib.crc32, lines))))
-    assert_rows(loading.text_archive_totals(spark, data.path), expected)
+    assert_rows(result(loading.text_archive_totals), expected)
 
 
-def test_forwarded_requests(spark, data):
-    delivered = loading.forwarded_requests(spark, data.path)
+def test_forwarded_requests(result, data):
+    delivered = result(loading.forwarded_requests)
     values = pick(data.requests, "start_time url duration_us response_code http_user_agent")
     expected = [(f"{source}:{seq}", "site-key", *rest) for source, seq, *rest in values]
     assert_rows(delivered.where("batch_records BETWEEN 1 AND 500").drop("batch_records"), expected)
 
 
-def test_merged_requests(spark, data):
+def test_merged_requests(result, data):
     stored = {row[:2]: ("kept", *row[2:]) for row in pick(data.records, ("stored_at", *FLAT_COLUMNS))}
     load_time = datetime(2024, 3, 4, tzinfo=UTC)
     incoming = {
@@ -125,19 +125,19 @@ def test_merged_requests(spark, data):
         for row in pick(data.requests, FLAT_COLUMNS)
     }
     expected = [key + values for key, values in (stored | incoming).items()]
-    assert_rows(loading.merged_requests(spark, data.path), expected)
+    assert_rows(result(loading.merged_requests), expected)
 
 
-def test_backfilled_requests(spark, data):
+def test_backfilled_requests(result, data):
     reloaded = ("2024-02-28", "2024-02-29")
     rows = [row for row in data.accepted if read_day(row) not in reloaded]
     rows += [row for row in data.lenient if read_day(row) in reloaded]
     values = pick(rows, "start_time url duration_us response_code")
     expected = [(read_day(row), *own) for row, own in zip(rows, values)]
-    assert_rows(loading.backfilled_requests(spark, data.path), expected)
+    assert_rows(result(loading.backfilled_requests), expected)
 
 
-def test_compacted_store(spark, data):
+def test_compacted_store(result, data):
     versions = grouped(data.table("stored_requests"), lambda row: (row.source, row.seq))
     expected = []
     for day, records in grouped(data.records, lambda r: (r.start_time or r.stored_at).date()).items():
@@ -145,4 +145,4 @@ def test_compacted_store(spark, data):
         before = sum(len(versions[row.source, row.seq]) for row in records)
         with_user = sum(row.auth_user is not None for row in kept)
         expected.append((day, before, len(records), len(kept), with_user))
-    assert_rows(loading.compacted_store(spark, data.path), expected)
+    assert_rows(result(loading.compacted_store), expected)

@@ -10,7 +10,7 @@ from tests.support.compare import assert_rows, grouped
 from tests.support.warehouse import once
 
 
-def test_dropped_per_minute(spark, data):
+def test_dropped_per_minute(result, data):
     causes = {
         "rejected": [row for row in data.access if row.reason],
         "filtered": [r for r in data.table("trace_lines") if "health" in r.line or " DEBUG " in r.line],
@@ -20,10 +20,10 @@ def test_dropped_per_minute(spark, data):
         minutes = grouped((r for r in dropped if r.ts), lambda r: (r.source, rules.floor_time(r.ts, 1)))
         for key, rows in minutes.items():
             expected.append((cause, *key, len(rows), sum(len(r.line.encode()) + 1 for r in rows)))
-    assert_rows(monitoring.dropped_per_minute(spark, data.path), expected)
+    assert_rows(result(monitoring.dropped_per_minute), expected)
 
 
-def test_ingest_reconciliation(spark, data):
+def test_ingest_reconciliation(result, data):
     expected = []
     for source, rows in grouped(data.access, lambda row: row.source).items():
         lines = sorted(once(rows), key=lambda row: row.seq)
@@ -33,10 +33,10 @@ def test_ingest_reconciliation(spark, data):
         behind = sum(time < max(times[: place + 1]) for place, time in enumerate(times))
         rest = (1 - reasons[None] / len(lines), len(lines) - len(times), behind)
         expected.append((source, len(rows), len(rows) - len(lines), *counts, *rest))
-    assert_rows(monitoring.ingest_reconciliation(spark, data.path), expected)
+    assert_rows(result(monitoring.ingest_reconciliation), expected)
 
 
-def test_format_drift(spark, data):
+def test_format_drift(result, data):
     def fits(row, template):
         request = rules.request(row.line, template)
         return request.reason is None and bool(re.fullmatch("[0-9]{3}", request.response_code))
@@ -47,10 +47,10 @@ def test_format_drift(spark, data):
         counts = [sum(fits(row, t) for row in rows) for t in (EXAMPLE, RECOMMENDED, COMBINED)]
         best = ["EXAMPLE", "RECOMMENDED", "COMBINED"][counts.index(max(counts))] if any(counts) else None
         expected.append((*key, len(rows), *counts, best, best not in (None, "EXAMPLE")))
-    assert_rows(monitoring.format_drift(spark, data.path), expected)
+    assert_rows(result(monitoring.format_drift), expected)
 
 
-def test_ingest_lag(spark, data):
+def test_ingest_lag(result, data):
     timed = [row for row in once(data.lenient) if row.ts and row.logged_time]
     expected = []
     for source, rows in grouped(timed, lambda row: row.source).items():
@@ -58,10 +58,10 @@ def test_ingest_lag(spark, data):
         ranks = (min(lags), rules.at_share(lags, "0.5"), rules.at_share(lags, "0.99"), max(lags))
         late, early = sum(lag > 60_000_000 for lag in lags), sum(lag < 0 for lag in lags)
         expected.append((source, len(lags), *ranks, late, early))
-    assert_rows(monitoring.ingest_lag(spark, data.path), expected)
+    assert_rows(result(monitoring.ingest_lag), expected)
 
 
-def test_silent_sources(spark, data):
+def test_silent_sources(result, data):
     signs = {(row.source, row.ts) for name in LINE_TABLES for row in data.table(name) if row.ts}
     signs |= {(row.source, row.modified_at) for row in data.table("log_segments")}
     all_times = sorted(time for _, time in signs)
@@ -76,10 +76,10 @@ def test_silent_sources(spark, data):
         pauses.append((times[-1], all_times[-1], "stopped"))
         silences += [(source, a, b, kind) for a, b, kind in pauses if b - a > timedelta(hours=1)]
     expected = [(source, a, b, (b - a) // rules.MICROSECOND, kind) for source, a, b, kind in silences]
-    assert_rows(monitoring.silent_sources(spark, data.path), expected)
+    assert_rows(result(monitoring.silent_sources), expected)
 
 
-def test_duplicate_segments(spark, data):
+def test_duplicate_segments(result, data):
     files = [row for row in data.table("log_segments") if row.content]
     expected = []
     for row in files:
@@ -88,10 +88,10 @@ def test_duplicate_segments(spark, data):
         if keeper is not row:
             relation = "copy" if keeper.content == row.content else "prefix"
             expected.append((row.segment_id, row.source, keeper.segment_id, relation, len(row.content)))
-    assert_rows(monitoring.duplicate_segments(spark, data.path), expected)
+    assert_rows(result(monitoring.duplicate_segments), expected)
 
 
-def test_filter_rule_hits(spark, data):
+def test_filter_rule_hits(result, data):
     by_source = grouped(data.table("trace_lines"), lambda row: row.source)
     expected = []
     for it in data.settings.values():
@@ -104,10 +104,10 @@ def test_filter_rule_hits(spark, data):
                 sole = sum(rules.keeps(line, exclude=patterns - {pattern}) for line in hits)
                 kept = sum(rules.keeps(line, it.include, it.exclude) for line in hits)
                 expected.append((it.source, side, pattern, len(lines), len(hits), sole, kept))
-    assert_rows(monitoring.filter_rule_hits(spark, data.path), expected)
+    assert_rows(result(monitoring.filter_rule_hits), expected)
 
 
-def test_destination_volume(spark, data):
+def test_destination_volume(result, data):
     records = [("request", r.source, 1, len((r.url or "").encode())) for r in data.fleet_requests]
     records += [("trace", t.source, t.count, len(t.message.encode())) for t in data.fleet_traces]
     totals = Counter()
@@ -118,10 +118,10 @@ def test_destination_volume(spark, data):
         _, sources, lines, sizes = zip(*rows)
         share = sum(sizes) / totals[key[0]] if totals[key[0]] else None
         expected.append((*key, len(set(sources)), len(rows), sum(lines), sum(sizes), share))
-    assert_rows(monitoring.destination_volume(spark, data.path), expected)
+    assert_rows(result(monitoring.destination_volume), expected)
 
 
-def test_property_profile(spark, data):
+def test_property_profile(result, data):
     entries = [
         (row.setting.destination_key, name, value)
         for row in once(data.fleet_requests)
@@ -132,10 +132,10 @@ def test_property_profile(spark, data):
         values = Counter(value for _, _, value in rows)
         top = min(values.items(), key=lambda entry: (-entry[1], entry[0]))
         expected.append((*key, len(rows), len(values), max(len(v.encode()) for v in values), *top))
-    assert_rows(monitoring.property_profile(spark, data.path), expected)
+    assert_rows(result(monitoring.property_profile), expected)
 
 
-def test_measurement_summary(spark, data):
+def test_measurement_summary(result, data):
     samples = [
         (row.setting.role_name, name, rules.floor_time(row.start_time, 60), value)
         for row in once(data.fleet_requests)
@@ -146,10 +146,10 @@ def test_measurement_summary(spark, data):
     for key, rows in grouped(samples, lambda sample: sample[:3]).items():
         values = [sample[3] for sample in rows]
         expected.append((*key, len(values), sum(values), min(values), max(values)))
-    assert_rows(monitoring.measurement_summary(spark, data.path), expected)
+    assert_rows(result(monitoring.measurement_summary), expected)
 
 
-def test_query_leak_audit(spark, data):
+def test_query_leak_audit(result, data):
     found = [
         (place, *piece.partition("=")[::2], row.source, row.seq)
         for row in data.requests
@@ -161,4 +161,4 @@ def test_query_leak_audit(spark, data):
         for key, rows in grouped(found, lambda piece: piece[:2]).items()
         if key[1]
     ]
-    assert_rows(monitoring.query_leak_audit(spark, data.path), expected)
+    assert_rows(result(monitoring.query_leak_audit), expected)

@@ -14,9 +14,9 @@ def entries(rows, name):
     return [(row.source, row.seq, *entry) for row in rows for entry in getattr(row, name).items()]
 
 
-def test_trimmed_lines(spark, data):
+def test_trimmed_lines(result, data):
     expected = [(row.source, row.seq, rules.trim(row.line)) for row in data.table("trace_lines")]
-    assert_rows(parsing.trimmed_lines(spark, data.path), expected)
+    assert_rows(result(parsing.trimmed_lines), expected)
 
 
 @pytest.mark.parametrize(
@@ -27,51 +27,51 @@ def test_trimmed_lines(spark, data):
     ],
     ids=["access", "audit"],
 )
-def test_decoded_lines(spark, data, query, table, escape):
+def test_decoded_lines(result, data, query, table, escape):
     expected = [
         (row.source, row.seq, rules.decode(row.line, escape), len(escape.findall(row.line)))
         for row in data.table(table)
     ]
-    assert_rows(query(spark, data.path), expected)
+    assert_rows(result(query), expected)
 
 
-def test_matching_access_lines(spark, data):
-    assert_rows(parsing.matching_access_lines(spark, data.path), pick(data.lenient, "ts line"))
+def test_matching_access_lines(result, data):
+    assert_rows(result(parsing.matching_access_lines), pick(data.lenient, "ts line"))
 
 
-def test_access_fields(spark, data):
+def test_access_fields(result, data):
     expected = [(row.source, row.seq, *row.fields.values()) for row in data.lenient]
-    assert_rows(parsing.access_fields(spark, data.path), expected)
+    assert_rows(result(parsing.access_fields), expected)
 
 
-def test_proxy_fields(spark, data):
+def test_proxy_fields(result, data):
     expected = [(row.source, row.seq, *row.fields.values()) for row in data.proxy]
-    assert_rows(parsing.proxy_fields(spark, data.path), expected)
+    assert_rows(result(parsing.proxy_fields), expected)
 
 
-def test_audit_fields(spark, data):
+def test_audit_fields(result, data):
     expected = []
     for row in data.table("audit_lines"):
         fields = rules.cut(row.line, AUDIT, r"\$(\d)", rules.C_ESCAPE)
         values = fields.values() if fields else [None] * 5
         expected.append((row.source, row.seq, fields is not None, *values))
-    assert_rows(parsing.audit_fields(spark, data.path), expected)
+    assert_rows(result(parsing.audit_fields), expected)
 
 
-def test_fleet_field_pairs(spark, data):
-    assert_rows(parsing.fleet_field_pairs(spark, data.path), entries(data.fleet_matching, "fields"))
+def test_fleet_field_pairs(result, data):
+    assert_rows(result(parsing.fleet_field_pairs), entries(data.fleet_matching, "fields"))
 
 
-def test_proxy_request_times(spark, data):
+def test_proxy_request_times(result, data):
     expected = pick(data.proxy, "time_variable start_time duration_us")
-    assert_rows(parsing.proxy_request_times(spark, data.path), expected)
+    assert_rows(result(parsing.proxy_request_times), expected)
 
 
-def test_proxy_request_properties(spark, data):
-    assert_rows(parsing.proxy_request_properties(spark, data.path), entries(data.proxy, "properties"))
+def test_proxy_request_properties(result, data):
+    assert_rows(result(parsing.proxy_request_properties), entries(data.proxy, "properties"))
 
 
-def test_proxy_dependency_calls(spark, data):
+def test_proxy_dependency_calls(result, data):
     expected = []
     for row in once(data.proxy):
         targets, codes, times = (
@@ -84,7 +84,7 @@ def test_proxy_dependency_calls(spark, data):
             code = None if codes.get(attempt) in ("", "-") else codes.get(attempt)
             call = (target, code, rules.duration(times.get(attempt)), attempt == len(targets))
             expected.append((row.source, row.seq, attempt, row.fields["request_id"], *call))
-    assert_rows(parsing.proxy_dependency_calls(spark, data.path), expected)
+    assert_rows(result(parsing.proxy_dependency_calls), expected)
 
 
 @pytest.mark.parametrize(
@@ -99,10 +99,10 @@ def test_proxy_dependency_calls(spark, data):
         (parsing.lenient_fleet_requests, FLAT_COLUMNS),
     ],
 )
-def test_fleet_request_columns(spark, data, query, columns):
-    assert_rows(query(spark, data.path), pick(data.fleet_matching, columns))
+def test_fleet_request_columns(result, data, query, columns):
+    assert_rows(result(query), pick(data.fleet_matching, columns))
 
 
-def test_fleet_measurements(spark, data):
+def test_fleet_measurements(result, data):
     expected = entries(data.fleet_matching, "measurements")
-    assert_rows(parsing.fleet_measurements(spark, data.path), expected)
+    assert_rows(result(parsing.fleet_measurements), expected)

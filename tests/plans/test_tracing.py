@@ -23,54 +23,54 @@ def lines(data):
         (tracing.problem_lines_without_noise, tracing.PROBLEMS, tracing.NOISE),
     ],
 )
-def test_filters(spark, data, lines, query, include, exclude):
+def test_filters(result, data, lines, query, include, exclude):
     kept = [row for row in lines if rules.keeps(row.line, include, exclude)]
-    assert_rows(query(spark, data.path), pick(kept, "ts line"))
+    assert_rows(result(query), pick(kept, "ts line"))
 
 
 @pytest.mark.parametrize(
     "query, include, severity",
     [(tracing.line_traces, (), "Information"), (tracing.problem_traces, tracing.PROBLEMS, "Error")],
 )
-def test_one_trace_per_line(spark, data, lines, query, include, severity):
+def test_one_trace_per_line(result, data, lines, query, include, severity):
     expected = [
         (row.source, row.seq, row.ts, rules.trim(row.line), 1, severity)
         for row in lines
         if rules.keeps(row.line, include)
     ]
-    assert_rows(query(spark, data.path), expected)
+    assert_rows(result(query), expected)
 
 
-def test_trace_roles(spark, data, lines):
+def test_trace_roles(result, data, lines):
     expected = [(row.source, row.seq, "site-key", *[data.hostname(row.source)] * 2) for row in lines]
-    assert_rows(tracing.trace_roles(spark, data.path), expected)
+    assert_rows(result(tracing.trace_roles), expected)
 
 
-def test_batched_traces(spark, data, lines):
+def test_batched_traces(result, data, lines):
     expected = [(b.source, b.start, b.message, b.count, "Information") for b in rules.batches(lines, 10)]
-    assert_rows(tracing.batched_traces(spark, data.path), expected)
+    assert_rows(result(tracing.batched_traces), expected)
 
 
-def test_routed_traces(spark, data, lines):
+def test_routed_traces(result, data, lines):
     expected = [
         (row.source, row.seq, SEVERITIES[name], row.ts, rules.trim(row.line))
         for row in lines
         for name, line_filter in tracing.SEVERITY_ROUTES
         if rules.keeps(row.line, line_filter.include)
     ]
-    assert_rows(tracing.routed_traces(spark, data.path), expected)
+    assert_rows(result(tracing.routed_traces), expected)
 
 
-def test_fleet_traces(spark, data):
+def test_fleet_traces(result, data):
     expected = [
         (t.source, t.seq, t.start, t.message, t.count, setting.severity, *setting.context)
         for t in data.fleet_traces
         if (setting := data.settings[t.source])
     ]
-    assert_rows(tracing.fleet_traces(spark, data.path), expected)
+    assert_rows(result(tracing.fleet_traces), expected)
 
 
-def test_stats_metrics(spark, data, lines):
+def test_stats_metrics(result, data, lines):
     expected = []
     for row in lines:
         tokens = [token for token in rules.trim(row.line).partition(" STATS ")[2].split(" ") if token]
@@ -80,10 +80,10 @@ def test_stats_metrics(spark, data, lines):
             expected += [(row.source, row.seq, no, m[1], int(m[2]), None) for no, m in numbered]
         else:
             expected.append((row.source, row.seq, None, None, None, "bad_token"))
-    assert_rows(tracing.stats_metrics(spark, data.path), expected)
+    assert_rows(result(tracing.stats_metrics), expected)
 
 
-def test_multiline_entries(spark, data, lines):
+def test_multiline_entries(result, data, lines):
     entries = []
     for row in sorted(once(lines), key=lambda row: (row.source, row.seq)):
         continues = rules.trim(row.line)[:1] in ("", " ", "\t")
@@ -94,20 +94,20 @@ def test_multiline_entries(spark, data, lines):
         (rows[0].source, rows[0].seq, rows[0].ts, len(rows), "\n".join(rules.trim(r.line) for r in rows))
         for rows in entries
     ]
-    assert_rows(tracing.multiline_entries(spark, data.path), expected)
+    assert_rows(result(tracing.multiline_entries), expected)
 
 
-def test_message_patterns(spark, data, lines):
+def test_message_patterns(result, data, lines):
     expected = []
     for pattern, rows in grouped(once(lines), lambda row: rules.pattern(row.line)).items():
         times = [row.ts for row in rows if row.ts]
         seen = min(times, default=None), max(times, default=None)
         example = min(rules.trim(row.line) for row in rows)
         expected.append((pattern, len(rows), len({row.source for row in rows}), *seen, example))
-    assert_rows(tracing.message_patterns(spark, data.path), expected)
+    assert_rows(result(tracing.message_patterns), expected)
 
 
-def test_pattern_spikes(spark, data, lines):
+def test_pattern_spikes(result, data, lines):
     counts = Counter((rules.pattern(row.line), row.ts.date()) for row in once(lines) if row.ts)
     first_day = min((day for _, day in counts), default=None)
     expected = []
@@ -118,12 +118,12 @@ def test_pattern_spikes(spark, data, lines):
         before = sum(n for (other, earlier), n in counts.items() if other == pattern and earlier < day)
         if count * elapsed >= 3 * before:
             expected.append((pattern, day, count, before / elapsed, before == 0))
-    assert_rows(tracing.pattern_spikes(spark, data.path), expected)
+    assert_rows(result(tracing.pattern_spikes), expected)
 
 
-def test_mined_templates_and_their_parameters_give_back_every_line(spark, data, lines):
+def test_mined_templates_and_their_parameters_give_back_every_line(result, data, lines):
     rebuilt = []
-    for source, seq, _, template, parameters in rows_of(tracing.mined_templates(spark, data.path)):
+    for source, seq, _, template, parameters in rows_of(result(tracing.mined_templates)):
         values = iter(parameters.split(" "))
         words = [next(values) if word == "<*>" else word for word in template.split(" ") if word]
         rebuilt.append((source, seq, words))

@@ -14,6 +14,7 @@ from logloom.sinks.archive import read_text_archive
 from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import DailyTable
+from logloom.sources.files import LogFolder
 from logloom.sources.tables import LINE_SCHEMA, SCHEMAS
 from logloom.storage import Folder
 from tests.support.compare import access_line, assert_rows, at, column_of, files_below, lines_of, rows_of
@@ -49,7 +50,7 @@ def test_lines_without_a_time_are_set_aside_when_batching(spark, tmp_path):
 
 def test_a_handler_is_set_up_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="regular expression"):
-        ingest_folder("/no/such/folder", "*", TraceHandler(["("]), CONTEXT, Output(spark, tmp_path))
+        ingest_folder(LogFolder("/no/such/folder"), TraceHandler(["("]), CONTEXT, Output(spark, tmp_path))
     assert not files_below(tmp_path)
 
 

@@ -13,6 +13,7 @@ from logloom.operators.context import Context
 from logloom.session import session_with
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import Table
+from logloom.sources.files import LogFolder
 from logloom.sources.tables import LINE_SCHEMA, stream_line_table
 from logloom.streaming import batches, correlate, sessions, totals
 from logloom.streaming.ingest import follow_folder, start_ingest
@@ -112,11 +113,11 @@ def test_each_rotated_file_is_taken_once_and_the_start_time_survives_a_restart(s
     folder.mkdir()
     for name, day in [("backlog.log", -1), ("new.log", 30), ("open.log.tmp", 30)]:
         rotate(name, day)
-    drain(partial(follow_folder, str(folder), table, since=at(0)))
+    drain(partial(follow_folder, LogFolder(folder, since=at(0), files_per_trigger=1), table))
     for name, day in [("late backlog.log", -2), ("older.log", 0)]:
         rotate(name, day)
     for _ in range(2):
-        drain(partial(follow_folder, str(folder), table, since=at(10**8)))
+        drain(partial(follow_folder, LogFolder(folder, since=at(10**8)), table))
     assert_rows(table.read().select("line"), [("new.log",), ("older.log",)])
 
 
