@@ -62,8 +62,8 @@ def compaction_report(stored: DataFrame, store: DailyTable) -> DataFrame:
 def merge_requests(store: DailyTable, requests: DataFrame, load_time: datetime) -> DataFrame:
     """Insert the requests, or replace the stored records of the same lines.
 
-    Only the days that gain or lose a record are rewritten. Returns the ``action`` for each line,
-    ``inserted`` or ``updated``.
+    Only the days that gain or lose a record are rewritten. ``requests`` is read several times, so it
+    should be a written table. Returns the ``action`` for each line, ``inserted`` or ``updated``.
     """
     incoming = _with_day(requests.withColumn("stored_at", F.lit(load_time)))
     keys = incoming.select(*_KEY).distinct()

@@ -2,8 +2,8 @@
 
 The fixed words of one logging statement always come together, so among lines of one length they are
 equally frequent at their positions, while its variable words are rarer. The largest such set of
-words is a line's signature. Lines with one signature share a template, in which every position where
-they differ is a variable. The idea follows Yu et al., "Brain: Log Parsing with Bidirectional Parallel
+words is a line's signature. Lines with one signature share a template, in which the positions where
+they vary are variables. The idea follows Yu et al., "Brain: Log Parsing with Bidirectional Parallel
 Tree" (2023). It needs only counts, and no line is compared with another.
 """
 
@@ -18,11 +18,13 @@ from logloom.storage import materialize
 VARIABLE = "<*>"
 
 
-def mine_templates(lines: DataFrame, min_support: int = 5) -> DataFrame:
+def mine_templates(lines: DataFrame, min_support: int = 5, max_variants: int = 3) -> DataFrame:
     """Give each line, once, its ``template_id``, ``template`` and the ``parameters`` that fill it.
 
     :param min_support: the fewest lines in which a word can count as fixed. A line without such a
         word is a template of its own.
+    :param max_variants: a position with no more words than this, each frequent on average, is no
+        variable but tells similar statements apart
     """
     words = F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("words")
     messages = materialize(each_line_once(lines, "line").select(*LINE_KEY, words), "messages")
@@ -30,7 +32,8 @@ def mine_templates(lines: DataFrame, min_support: int = 5) -> DataFrame:
     grouped = messages.join(_signatures(messages, min_support), list(LINE_KEY), "left")
     grouped = materialize(grouped.select(*LINE_KEY, "words", group), "groups")
 
-    is_fixed = F.min(F.xxhash64("word")) == F.max(F.xxhash64("word"))
+    variants = F.approx_count_distinct("word")
+    is_fixed = (variants == 1) | (variants <= F.least(F.lit(max_variants), F.count("*") / min_support))
     varying = (
         grouped.select("group", F.posexplode("words").alias("place", "word"))
         .groupBy("group", "place")

@@ -16,6 +16,9 @@ from logloom.operators.templates import COMBINED, SERVER, Dialect, Template, as_
 
 Conversion = Callable[[Column], Column]
 
+# A map is quickest to build entry by entry, but for more entries that code grows too large.
+_ENTRIES_IN_GENERATED_CODE = 2
+
 
 @dataclass(frozen=True)
 class Variables:
@@ -82,10 +85,11 @@ class TemplateFields(Fields):
         return F.get(VALUES, self._places[name]) if name in self else F.lit(None).cast("string")
 
     def map_of(self, variables: Variables, convert: Conversion) -> Column:
-        values = {name: convert(self[name]) for name in self._places if name in variables}
-        # Joining one-entry maps stays in generated code, which filtering a map would not.
-        no_values = F.array_repeat(convert(F.lit("")), 0)
-        empty = F.map_from_arrays(F.array().cast("array<string>"), no_values)
+        places = {name: place for name, place in self._places.items() if name in variables}
+        if len(places) > _ENTRIES_IN_GENERATED_CODE:
+            return _map_by_place(F.map_from_arrays(F.lit([*places]), F.lit([*places.values()])), convert)
+        empty = F.map_from_arrays(F.array().cast("array<string>"), F.array_repeat(convert(F.lit("")), 0))
+        values = {name: convert(self[name]) for name in places}
         entries = [
             F.when(value.isNull(), empty).otherwise(F.create_map(F.lit(name), value))
             for name, value in values.items()
@@ -116,9 +120,7 @@ class PerRowFields(Fields):
         return F.get(VALUES, F.get("layout.places", self._names.index(name)))
 
     def map_of(self, variables: Variables, convert: Conversion) -> Column:
-        places = F.get("layout.sets", self._sets.index(variables))
-        values = F.transform_values(places, lambda _, place: convert(F.get(VALUES, place)))
-        return F.map_filter(values, lambda _, value: value.isNotNull())
+        return _map_by_place(F.get("layout.sets", self._sets.index(variables)), convert)
 
     @cached_property
     def layout(self) -> Column:
@@ -193,6 +195,11 @@ def matching_lines(lines: DataFrame, template: Template | str | None = None) ->
     return fields_of(template).matching(lines).select(*columns_of(lines))
 
 
+def _map_by_place(places: Column, convert: Conversion) -> Column:
+    values = F.transform_values(places, lambda _, place: convert(F.get(VALUES, place)))
+    return F.map_filter(values, lambda _, value: value.isNotNull())
+
+
 def _log_format() -> Column:
     """A source's template. A null or empty one stands for the default format."""
     return F.when(F.col("log_format") != "", F.col("log_format")).otherwise(COMBINED)

@@ -83,7 +83,7 @@ def fleet_traces(lines: DataFrame, sources: DataFrame) -> DataFrame:
     Rows with a ``reason`` are lines that were set aside: because their source can't run, as in
     :func:`parse_fleet_requests`, or because they should be batched but have no time.
     """
-    settings = _settings_for(sources, TRACE)
+    settings = materialize(_settings_for(sources, TRACE), "settings")
     rules = settings.select(
         "source",
         "verdict",
@@ -116,7 +116,7 @@ def _settings_for(sources: DataFrame, kind: str) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("kind") != kind, "kind"))
     verdict = F.coalesce(F.concat(F.lit("source_"), problem), F.lit(_RUNS))
     custom = custom_property_map(F.col("custom_properties"))
-    return materialize(check_sources(sources).withColumns({"verdict": verdict, "custom": custom}))
+    return check_sources(sources).withColumns({"verdict": verdict, "custom": custom})
 
 
 def _source_runs() -> Column:

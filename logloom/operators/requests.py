@@ -97,12 +97,11 @@ def parse_requests(
     reason = F.when(~fields.matched, "no_match")
     if checks_fields:
         reason = reason.when(~F.lit(lenient), _first_fault(fields))
-    known = _request_columns(fields)
-    if drop_query is not False:
-        url = F.when(F.lit(drop_query), known["url_no_query"]).otherwise(known["url"])
-        known = {**known, "url": url}
-    added = [known[name].alias(name) for name in columns]
-    return rows.select(*columns_of(lines), *added, reason.alias("reason"))
+    added = {name: _request_column(fields, name) for name in columns}
+    if "url" in added and drop_query is not False:
+        short_url = _request_column(fields, "url_no_query")
+        added["url"] = F.when(F.lit(drop_query), short_url).otherwise(added["url"]).alias("url")
+    return rows.select(*columns_of(lines), *added.values(), reason.alias("reason"))
 
 
 def to_requests(
@@ -177,32 +176,31 @@ def _time_stage(fields: Fields) -> list[Step]:
     return [texts, {"_duration_us": duration, **logged}]
 
 
-@lru_cache(maxsize=64)
-def _request_columns(fields: Fields) -> dict[str, Column]:
-    url_no_query = urls.render_url(F.col("_url"), drop_query=True)
-    method_and_space = F.coalesce(F.concat("_method", F.lit(" ")), F.lit(""))
-    return {
-        "start_time": _start_time(),
-        "logged_time": _logged_time(),
-        "time_variable": F.coalesce(
-            *(F.when(F.isnotnull(f"_{name}"), name) for name in TIME_VARIABLES)
-        ),
-        "duration_us": F.col("_duration_us"),
-        "method": F.col("_method"),
-        "target": F.col("_target"),
-        "url": urls.render_url(F.col("_url")),
-        "url_no_query": url_no_query,
-        "operation_name": F.concat(method_and_space, url_no_query),
-        "host": fields["host"],
-        "response_code": fields["status"],
-        "auth_user": given(fields["remote_user"]),
-        "client_ip": F.coalesce(fields["remote_addr"], fields["http_x_forwarded_for"]),
-        "body_bytes_sent": to_double(fields["body_bytes_sent"]),
-        "http_referer": _unless_missing(fields["http_referer"]),
-        "http_user_agent": _unless_missing(fields["http_user_agent"]),
-        "measurements": fields.map_of(_MEASURED, to_double),
-        "properties": _properties(fields),
+@lru_cache(maxsize=1024)
+def _request_column(fields: Fields, name: str) -> Column:
+    builders = {
+        "start_time": _start_time,
+        "logged_time": _logged_time,
+        "time_variable": _time_variable,
+        "duration_us": lambda: F.col("_duration_us"),
+        "method": lambda: F.col("_method"),
+        "target": lambda: F.col("_target"),
+        "url": lambda: urls.render_url(F.col("_url")),
+        "url_no_query": lambda: urls.render_url(F.col("_url"), drop_query=True),
+        "operation_name": lambda: _operation_name(_request_column(fields, "url_no_query")),
+        "host": lambda: fields["host"],
+        "response_code": lambda: fields["status"],
+        "auth_user": lambda: given(fields["remote_user"]),
+        "client_ip": lambda: F.coalesce(fields["remote_addr"], fields["http_x_forwarded_for"]),
+        "body_bytes_sent": lambda: to_double(fields["body_bytes_sent"]),
+        "http_referer": lambda: _unless_missing(fields["http_referer"]),
+        "http_user_agent": lambda: _unless_missing(fields["http_user_agent"]),
+        "measurements": lambda: fields.map_of(_MEASURED, to_double),
+        "properties": lambda: _properties(fields),
     }
+    if name not in builders:
+        raise ValueError(f"unknown request column {name!r}; there are {', '.join(builders)}")
+    return builders[name]().alias(name)
 
 
 @lru_cache(maxsize=64)
@@ -220,6 +218,10 @@ def _logged_time() -> Column:
     return F.coalesce(*(f"_{name}" for name in TIME_VARIABLES))
 
 
+def _time_variable() -> Column:
+    return F.coalesce(*(F.when(F.isnotnull(f"_{name}"), name) for name in TIME_VARIABLES))
+
+
 def _start_time() -> Column:
     """The logged end of the response, less the duration.
 
@@ -232,6 +234,11 @@ def _start_time() -> Column:
     return F.timestamp_micros(F.unix_micros(_logged_time()) - duration + fraction)
 
 
+def _operation_name(url_no_query: Column) -> Column:
+    method_and_space = F.coalesce(F.concat("_method", F.lit(" ")), F.lit(""))
+    return F.concat(method_and_space, url_no_query)
+
+
 def _properties(fields: Fields) -> Column:
     """Every value that has no other place, including measurements that are no single number."""
 

@@ -79,8 +79,9 @@ def start_wall_clock_batches(
 ) -> StreamingQuery:
     """Batch lines that carry no time: a source's first line starts a timer, whose end emits a trace.
 
-    Open batches are kept in the checkpoint. Timers need a running stream; end it with
-    :func:`stop_after_timers`. A flood from one source loses no line, but gives several traces:
+    Timers need a running stream; end it with :func:`stop_after_timers`. If it is stopped sooner, the
+    open batches wait in the checkpoint until the first new line after a restart. A flood from one
+    source loses no line, but gives several traces:
 
     :param max_lines: a batch of this size is emitted early, and the next line opens a new one
     :param lane_lines: if one task reads more lines of a source in one micro-batch, the further ones go

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.jobs.handlers import LineHandler
-from logloom.jobs.ingest import write_load
+from logloom.jobs.ingest import ingest_fleet_requests, write_load
 from logloom.operators.context import Context
-from logloom.sinks.output import Output
+from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import Table
 from logloom.sources.files import LogFolder, number_lines
 from logloom.storage import Folder
@@ -54,6 +54,22 @@ def start_folder_ingest(
     return start_ingest(splits, handler, context, output, to_lines=number_lines, until_drained=until_drained)
 
 
+def start_fleet_ingest(
+    lines: DataFrame, read_sources: Callable[[], DataFrame], output: Output, *, until_drained: bool = False
+) -> StreamingQuery:
+    """:func:`start_ingest` for a fleet's access logs, each read by its source's own settings.
+
+    :param read_sources: gives the table of settings. It is called for every micro-batch, so a new
+        source or a corrected template takes effect without a restart.
+    """
+
+    def write(rows: DataFrame, load_id: str) -> None:
+        copy = output.copy_raw(rows, REQUEST, load_id)
+        ingest_fleet_requests(copy, read_sources(), output, load_id=load_id)
+
+    return start_loads(lines, write, ingest_checkpoint(output, REQUEST), until_drained=until_drained)
+
+
 def follow_folder(folder: LogFolder, table: Table, *, until_drained: bool = False) -> StreamingQuery:
     """Append the lines of each file that appears in the folder to ``table``, exactly once."""
     return start_table_stream(

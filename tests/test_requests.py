@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators.fleet import parse_by_source_template
-from logloom.operators.requests import FLAT_COLUMNS, parse_requests, to_requests
+from logloom.operators.requests import FLAT_COLUMNS, REQUEST_COLUMNS, parse_requests, to_requests
 from logloom.operators.templates import EXAMPLE, PROXY
 from logloom.session import session_with
 from logloom.sources.tables import LINE_SCHEMA, read_table
@@ -123,8 +123,9 @@ def test_parsing_needs_no_shuffle_or_python_and_lets_filters_reach_the_scan(spar
 
 
 @pytest.mark.parametrize("template", [EXAMPLE, PROXY], ids=["example", "proxy"])
-def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, data, capsys, template):
-    requests = to_requests(read_table(spark, data.path, "access_lines"), template, columns=FLAT_COLUMNS)
+@pytest.mark.parametrize("columns", [FLAT_COLUMNS, REQUEST_COLUMNS], ids=["flat", "whole"])
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, data, capsys, template, columns):
+    requests = to_requests(read_table(spark, data.path, "access_lines"), template, columns=columns)
     assert largest_method(requests, capsys) < 8000
 
 

@@ -14,9 +14,9 @@ from logloom.session import session_with
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import Table
 from logloom.sources.files import LogFolder
-from logloom.sources.tables import LINE_SCHEMA, stream_line_table
+from logloom.sources.tables import LINE_SCHEMA, SCHEMAS, stream_line_table
 from logloom.streaming import batches, correlate, sessions, totals
-from logloom.streaming.ingest import follow_folder, start_ingest
+from logloom.streaming.ingest import follow_folder, start_fleet_ingest, start_ingest
 from logloom.streaming.runner import stop_after_flush, stop_when
 from tests.support.compare import access_line, assert_rows, at, column_of, rows_of
 
@@ -38,7 +38,9 @@ class Inbox:
 
     def deliver(self, *lines):
         rows = [dict(zip(COLUMNS.names, (self._source, seq, at(t), text))) for seq, t, text in lines]
-        pq.write_table(pa.Table.from_pylist(rows, COLUMNS), next(self._files))
+        file = next(self._files)
+        pq.write_table(pa.Table.from_pylist(rows, COLUMNS), file.with_name("_unfinished"))
+        file.with_name("_unfinished").rename(file)
 
     @property
     def requests(self):
@@ -95,6 +97,21 @@ def test_ingest_stops_if_the_raw_copy_cannot_be_written(spark, tmp_path, inbox):
     assert output.traces().isEmpty()
 
 
+def test_a_fleet_stream_picks_up_corrected_settings(spark, tmp_path, inbox):
+    def read_sources():
+        return spark.createDataFrame([source], SCHEMAS["log_sources"])
+
+    source, output = {"source": "s", "kind": "access", "hostname": "h"}, Output(spark, tmp_path / "out")
+    inbox.deliver((1, 0, access_line()))
+    query = start_fleet_ingest(inbox.lines, read_sources, output)
+    query.processAllAvailable()
+    source["destination_key"] = "k"
+    inbox.deliver((2, 0, access_line()))
+    assert stop_when(query, lambda: len(output.rejects.loads()) == 2, 120)
+    assert rows_of(output.quarantine().select("seq", "reason")) == [(1, "source_key")]
+    assert rows_of(output.requests().select("seq", "destination_key")) == [(2, "k")]
+
+
 def test_a_stop_request_waits_for_the_flush_but_only_so_long(spark, tmp_path, inbox):
     output = Output(spark, tmp_path / "out")
     start = partial(start_ingest, inbox.lines, TraceHandler(), CONTEXT, output)
