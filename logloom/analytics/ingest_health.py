@@ -194,8 +194,13 @@ def filter_rule_hits(lines: DataFrame, sources: DataFrame) -> DataFrame:
         F.filter(side, lambda pattern: F.regexp_like(text, java_pattern(pattern))).alias(side)
         for side in ("include", "exclude")
     ]
-    outcomes = lines.join(rules, "source").select("source", *matching)
-    outcomes = outcomes.groupBy("source", "include", "exclude").agg(F.count("*").alias("n"))
+    # Grouped by the join's own key, a busy source could not be split.
+    outcomes = (
+        lines.join(rules, "source")
+        .groupBy(F.struct("source", *matching).alias("outcome"))
+        .agg(F.count("*").alias("n"))
+        .select("outcome.*", "n")
+    )
 
     patterns = rules.selectExpr(
         "source", "stack(2, 'include', include, 'exclude', exclude) AS (side, patterns)"

@@ -66,12 +66,6 @@ def write_warehouse_with_awkward_rows(sample: Path, folder: Path) -> None:
         pq.write_table(pa.concat_tables([table, extra]), folder / f"{name}.parquet")
 
 
-def write_empty_warehouse(sample: Path, folder: Path) -> None:
-    for name in SCHEMAS:
-        schema = pq.read_schema(sample / f"{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-
-
 def _awkward_rows(random: Random) -> dict[str, list[dict]]:
     def lines(sources: list[str], count: int, write) -> list[dict]:
         rows = []

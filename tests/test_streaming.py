@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logloom.analytics.ingest_health import line_fates
 from logloom.jobs.handlers import AccessHandler, TraceHandler
 from logloom.operators.context import Context
+from logloom.operators.requests import parse_requests, rejected
 from logloom.session import session_with
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import Table
@@ -83,7 +85,8 @@ def test_ingest_resumes_and_a_batch_that_runs_again_adds_nothing(spark, tmp_path
     inbox.deliver((3, 0, access_line(0, "/b")))
     drain(start)
     drain(start)
-    assert output.raw(REQUEST).read().count() == 3
+    fates = line_fates(output.raw(REQUEST).read(), output.requests(), output.quarantine())
+    assert_rows(fates.select("raw_copies", "requests", "rejects"), [(1, 1, 0), (1, 0, 1), (1, 1, 0)])
     assert column_of(output.requests(), "url") == ["/a", "/b"]
     assert column_of(output.quarantine(), "line") == ["garbage"]
 
@@ -204,6 +207,16 @@ def test_totals_count_neither_repeats_nor_a_batch_that_runs_again(spark, tmp_pat
     assert rows_of(table.read()) == [("GET /", 3, 1, 30, at(-(10**7)), at(9), "503")]
 
 
+def test_a_late_dropped_line_counts_in_its_own_minute(spark, tmp_path, inbox):
+    table = totals.dropped_minutes_table(spark, tmp_path / "minutes")
+    start = partial(totals.start_dropped_minutes, rejected(parse_requests(inbox.lines, columns=())), table)
+    inbox.deliver((1, 59, "ü"), (2, 10**6, ""), (3, None, "untimed"), (4, 0, access_line()))
+    drain(start)
+    inbox.deliver((5, 0, "late"))
+    drain(start)
+    assert_rows(table.read(), [(at(0), "no_match", 2, 8), (at(999_960), "no_match", 1, 1)])
+
+
 def test_an_alert_is_withdrawn_when_its_window_recovers(spark, tmp_path, inbox):
     table = totals.failure_alerts_table(spark, tmp_path / "alerts")
     start = partial(totals.start_failure_alerts, inbox.requests, table)
