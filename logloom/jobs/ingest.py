@@ -60,7 +60,7 @@ def ingest(
     :param keep_raw: copy every line before it is parsed or filtered; if that fails, the job stops
     """
     handler.setup(output.spark)
-    write_load(lines, handler, context, output, load_id or new_load_id(), keep_raw=keep_raw)
+    write_load(lines, handler, context, output, _load_of(handler.kind, load_id), keep_raw=keep_raw)
 
 
 def ingest_folder(
@@ -68,7 +68,7 @@ def ingest_folder(
 ) -> None:
     """:func:`ingest` for a folder of text files, which is not even listed if the handler refuses."""
     handler.setup(output.spark)
-    write_load(folder.read(output.spark), handler, context, output, load_id or new_load_id())
+    write_load(folder.read(output.spark), handler, context, output, _load_of(handler.kind, load_id))
 
 
 def ingest_web_servers(
@@ -83,7 +83,7 @@ def ingest_web_servers(
     load_id: str | None = None,
 ) -> None:
     """The standard deployment: requests and batched error logs go to one table under one key."""
-    load_id = load_id or new_load_id()
+    load_id = _load_of("web", load_id)
     logs = [
         (access_lines, AccessHandler(template)),
         (error_lines, TraceHandler(batch_seconds=batch_seconds)),
@@ -101,7 +101,7 @@ def ingest_fleet_requests(
     """Load many access logs, each by its own row in ``sources``. A bad source stops no other."""
     parsed = fleet.with_custom_properties(fleet.parse_fleet_requests(lines, sources))
     rows = parsed.withColumnRenamed("start_time", "event_time").withColumn("kind", F.lit(REQUEST))
-    output.write(rows, load_id or new_load_id())
+    output.write(rows, _load_of(REQUEST, load_id))
 
 
 def ingest_fleet_traces(
@@ -109,4 +109,9 @@ def ingest_fleet_traces(
 ) -> None:
     """Load many free-text logs, each by its own row in ``sources``. A bad source stops no other."""
     traces = fleet.fleet_traces(lines, sources).withColumnRenamed("trace_time", "event_time")
-    output.write(traces.withColumn("kind", F.lit(TRACE)), load_id or new_load_id())
+    output.write(traces.withColumn("kind", F.lit(TRACE)), _load_of(TRACE, load_id))
+
+
+def _load_of(kind: str, load_id: str | None) -> str:
+    """Jobs for different kinds may share an output and an id without hiding each other's load."""
+    return f"{load_id or new_load_id()}-{kind}"

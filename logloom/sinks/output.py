@@ -60,6 +60,10 @@ class Output:
         self.rejects = self._by_kind("rejects", LINE_SCHEMA, "reason string")
         self.replays = Table(spark, f"{path}/replays", _REPLAY_SCHEMA)
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether :meth:`write` has finished with that id."""
+        return self.telemetry.has_load(load_id) and self.rejects.has_load(load_id)
+
     def raw(self, kind: str) -> Table:
         """The raw copy of the lines behind one kind of record."""
         return Table(self.spark, f"{self.path}/raw/{kind}", LINE_SCHEMA)
@@ -68,7 +72,7 @@ class Output:
         """Copy the lines and return the copy. Going on from there reads the input only once."""
         raw = self.raw(kind)
         copy = raw.read_load(raw.append(lines, load_id))
-        if self.text_archive and not self.telemetry.has_load(load_id):
+        if self.text_archive and not self.has_load(load_id):
             archive_as_text(copy.withColumn("log", F.lit(kind)), self.text_archive)
         return copy
 
@@ -113,7 +117,9 @@ class Output:
         if not self.replays.loads():
             return self.rejects.read()
         recovered = self.replays.read().where(F.col("outcome") != DEAD)
-        return self.rejects.read().join(recovered, list(LINE_KEY), "anti")
+        keys = recovered.select(F.lit(REQUEST).alias("kind"), *LINE_KEY)
+        waiting = self.rejects.read()
+        return waiting.join(keys, keys.columns, "anti").select(waiting.columns)
 
     def _by_kind(self, name: str, *schemas: str) -> Table:
         schema = ", ".join([*schemas, "kind string, day string"])

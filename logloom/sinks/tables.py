@@ -1,7 +1,7 @@
 """Parquet tables that grow by whole loads.
 
 A load is written to a hidden folder and then renamed to ``load=<id>``. Readers see all of it or
-nothing, writing the same id again changes nothing, and no file is ever overwritten or removed. Like
+nothing, writing the same id again changes nothing, and no load is ever overwritten or removed. Like
 streaming checkpoints, this needs a file system whose renames are atomic.
 """
 

@@ -20,7 +20,7 @@ from logloom.sinks.output import TRACE, TRACE_SCHEMA, Output
 from logloom.sinks.tables import KeyedTable, Table
 from logloom.sources.tables import LINE_SCHEMA
 from logloom.streaming.ingest import ingest_checkpoint
-from logloom.streaming.runner import start_loads, start_table_stream, stop_when
+from logloom.streaming.runner import advance_state, start_loads, start_table_stream, stop_when
 
 MAX_LINES_PER_TIMER = 100_000
 LINES_PER_LANE = 20_000
@@ -108,7 +108,13 @@ def start_wall_clock_batches(
             "severity": F.lit(handler.severity),
         }
     ).drop("opened_ms")
-    return start_loads(with_context(traces, context), output.write, ingest_checkpoint(output, TRACE))
+
+    def write(rows: DataFrame, load_id: str) -> None:
+        if output.has_load(load_id):
+            advance_state(rows)
+        output.write(rows, load_id)
+
+    return start_loads(with_context(traces, context), write, ingest_checkpoint(output, TRACE))
 
 
 def stop_after_timers(query: StreamingQuery, timeout_seconds: float = float("inf")) -> bool:

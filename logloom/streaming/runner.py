@@ -65,8 +65,7 @@ def start_table_stream(
 
     def write_once(rows: DataFrame, load_id: str) -> None:
         if table.has_load(load_id):
-            # The rows are there already, but the stream's state only moves on if they are computed.
-            rows.write.format("noop").mode("append").save()
+            advance_state(rows)
         else:
             (write_load or table.append)(rows, load_id)
 
@@ -75,6 +74,11 @@ def start_table_stream(
     )
 
 
+def advance_state(rows: DataFrame) -> None:
+    """Compute a micro-batch that is written already, because only that moves the stream's state on."""
+    rows.write.format("noop").mode("append").save()
+
+
 def checkpoint_of(table: Table) -> Folder:
     return table.folder / "_checkpoint"
 

@@ -40,6 +40,13 @@ def test_a_load_feeds_every_output_and_running_it_again_adds_nothing_to_the_tabl
     assert set(rows_of(sent)) == {("web/access:0", "request", "key", 1)}
 
 
+def test_jobs_for_different_kinds_may_share_an_output_and_a_load_id(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    for handler in (AccessHandler(), TraceHandler()):
+        ingest(lines_of(spark, [access_line()]), handler, CONTEXT, output, load_id="night")
+    assert_rows(output.telemetry.read().select("kind"), [("request",), ("trace",)])
+
+
 def test_lines_without_a_time_are_set_aside_when_batching(spark, tmp_path):
     rows = [("s", 1, at(0), "a"), ("s", 2, None, "b"), ("s", 3, None, "noise")]
     output, handler = Output(spark, tmp_path), TraceHandler(exclude=["noise"], batch_seconds=5)
