@@ -33,7 +33,6 @@ SCHEMAS = {
     "client_labels": "client_ip string, is_bot boolean",
 }
 
-_SMALLEST_SCAN_TASK = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 _ROWS_PER_RUN = 4096
 
@@ -50,10 +49,11 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     small to give every core a task is dealt out in runs of rows. Larger tables are not shuffled.
     """
     lines = read_table(spark, data_dir, name)
-    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
-    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    scan_tasks = size // _SMALLEST_SCAN_TASK + 1
-    if tasks < 2 * scan_tasks:
+    scan_tasks, cores = lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if 2 * scan_tasks > cores:
+        return lines
+    tasks = min(Folder(spark, f"{data_dir}/{name}.parquet").size() // _BYTES_WORTH_A_TASK, cores)
+    if tasks <= scan_tasks:
         return lines
     run = (F.col("_metadata.row_index") / _ROWS_PER_RUN).cast("int")
     return lines.withColumn("run", run).repartitionById(tasks, "run").drop("run")

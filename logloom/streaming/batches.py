@@ -56,12 +56,9 @@ def start_event_time_batches(
             .drop("since", "reach")
         )
         starts = arrivals.select("source", "since").union(reopened.select("source", "trace_time"))
-        again = (
-            kept.read()
-            .where(F.col("ts") > earliest)
-            .join(starts.groupBy("source").agg(F.min("since").alias("since")), "source")
-            .where("ts >= since")
-        )
+        # The extra shuffle of one row per source lets Spark split a busy source in the join.
+        starts = starts.groupBy("source").agg(F.min("since").alias("since")).hint("rebalance")
+        again = kept.read().where(F.col("ts") > earliest).join(starts, "source").where("ts >= since")
         table.revise(reopened, to_traces(again, handler.severity, handler.batch_seconds), load_id)
 
     wanted = lines.where(handler.line_filter.keeps() & F.isnotnull("ts"))
