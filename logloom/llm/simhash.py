@@ -25,6 +25,7 @@ from logloom.storage import materialize
 
 BITS = 64
 _SHINGLES_PER_STEP = 1 << 16
+_EDGES_HELD = 1 << 20
 
 
 def near_duplicate_classes(
@@ -47,12 +48,11 @@ def near_duplicate_classes(
 
     links = spanning_links(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left"), "roots")
-    names = group_totals(rooted.where("root IS NOT NULL"), "root", F.min("first_id").alias("name"))
-    classes = rooted.withColumn("root", F.coalesce("root", "fingerprint")).join(names, "root", "left")
-    return members.join(classes, "fingerprint").select(
-        F.col("id").alias(id_column), "fingerprint", F.coalesce("name", "first_id").alias("component_id")
-    )
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = materialize(rooted, "roots")
+    classes = rooted.join(group_totals(rooted, "root", F.min("first_id").alias("component_id")), "root")
+    labelled = members.join(classes, "fingerprint")
+    return labelled.select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -86,23 +86,19 @@ def fingerprint(text_column: str, shingle_words: int = 4, seed: int = 42) -> Col
 def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int = 1024) -> DataFrame:
     """Edges ``a``, ``b`` that connect distinct ``fingerprint`` values just as all close pairs would.
 
-    A signature with over ``block_size`` members is cut into blocks, and each two blocks meet as a tile
-    of their own, so a crowd of near copies is spread over many tasks. Tasks emit a spanning forest of
-    what they verified and never the pairs themselves.
+    A signature with over ``block_size`` members is first narrowed by more of their bits, which is what a very
+    large corpus needs. One that stays crowded, as by a group of near copies, is cut into blocks, and each two
+    blocks meet in a tile of their own. Tasks emit a spanning forest of what they verify, never all pairs.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     segments = _segments(fingerprints, max_distance // 2 + 1)
     signatures = _with_signatures(segments).select("signature", "fingerprint")
+    signatures = signatures.join(_crowded_signatures(segments, block_size), "signature", "left")
 
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other_block")
-    tile = F.least(own, other) * blocks + F.greatest(own, other)
-    tiles = (
-        signatures.join(_crowded_signatures(segments, block_size), "signature", "left")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("signature", tile.alias("tile"), "fingerprint")
-    )
+    crowds = _narrowed(signatures.where("is_crowded"), max_distance).groupBy("signature")
+    crowds = crowds.agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    tiles = _tiled(_narrowed(signatures, max_distance), materialize(crowds, "crowds"))
     return (
         tiles.repartition("signature", "tile")
         .sortWithinPartitions("signature", "tile")
@@ -129,7 +125,8 @@ def _segments(fingerprints: DataFrame, count: int) -> DataFrame:
         return F.struct(F.lit(start).alias("start"), F.lit(end - start).alias("width"), value.alias("value"))
 
     borders = [BITS * place // count for place in range(count + 1)]
-    return fingerprints.select("fingerprint", F.inline(F.array(*(segment(*span) for span in pairwise(borders)))))
+    segments = F.array(*(segment(start, end) for start, end in pairwise(borders)))
+    return fingerprints.select("fingerprint", F.inline(segments))
 
 
 def _with_signatures(segments: DataFrame) -> DataFrame:
@@ -141,27 +138,69 @@ def _with_signatures(segments: DataFrame) -> DataFrame:
 
 
 def _crowded_signatures(segments: DataFrame, block_size: int) -> DataFrame:
-    """The number of ``blocks`` for signatures that need several.
+    """A signature stands for two segment values, so counting the far fewer segments finds the crowds."""
+    frequent = segments.groupBy("start", "width", "value").count().where(F.col("count") > block_size // 2)
+    crowded = _with_signatures(frequent).select("signature", F.lit(True).alias("is_crowded"))
+    return materialize(crowded.distinct(), "crowded")
+
 
-    A signature stands for two segment values, so counting the far fewer segments finds them.
+def _narrowed(signatures: DataFrame, max_distance: int) -> DataFrame:
+    """Extend each crowded signature by every one of ``max_distance + 1`` combs of bits.
+
+    No bit is in two combs, so close fingerprints agree in one of them and still meet.
     """
-    frequent = segments.groupBy("start", "width", "value").count().where(F.col("count") > block_size // 2)
-    blocks = F.ceil(F.sum("count") / block_size).alias("blocks")
-    return materialize(_with_signatures(frequent).groupBy("signature").agg(blocks).where("blocks > 1"), "crowds")
+    count = max_distance + 1
+    combs = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
+    longer = (
+        F.xxhash64("signature", F.lit(comb), F.col("fingerprint").bitwiseAND(comb))
+        for comb in np.array(combs, np.uint64).view(np.int64).tolist()
+    )
+    chosen = F.when(F.col("is_crowded"), F.array(*longer)).otherwise(F.array("signature"))
+    return signatures.select(F.explode(chosen).alias("signature"), "fingerprint")
+
+
+def _tiled(signatures: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Send a member of a crowd to each ``tile`` that pairs its block with another, and others to tile 0."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other_block")
+    tile = F.least(own, other) * blocks + F.greatest(own, other)
+    return (
+        signatures.join(crowds, "signature", "left")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("signature", tile.alias("tile"), "fingerprint")
+    )
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Verify sorted rows tile by tile. A batch's last tile waits, as the next batch may continue it."""
+    """Verify a task's tiles. Near copies meet in many of them, so their forests are merged on the way."""
+
+    def merged(forests: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.hstack(forests), return_inverse=True)
+        roots = _united(np.arange(len(nodes)), *ends.reshape(2, -1))
+        return pa.record_batch(list(_edges_to_roots(nodes, roots)), names=["a", "b"])
+
+    forests, edges = [], 0
+    for prints, borders in _whole_tiles(batches):
+        if edges > _EDGES_HELD:
+            yield merged(forests)
+            forests, edges = [], 0
+        forests.append(_spanning_forest(prints, borders, max_distance))
+        edges += forests[-1].shape[1]
+    yield merged(forests)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted rows as fingerprints and their tiles' borders. A batch's last tile may go on in the next."""
     waiting = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
         borders = np.append(0, np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1)
         waiting = rows[:, borders[-1] :]
-        yield _spanning_forest(rows[2, : borders[-1]], borders, max_distance)
-    yield _spanning_forest(waiting[2], np.array([0, waiting.shape[1]]), max_distance)
+        yield rows[2, : borders[-1]], borders
+    yield waiting[2], np.array([0, waiting.shape[1]])
 
 
-def _spanning_forest(prints: np.ndarray, borders: np.ndarray, max_distance: int) -> pa.RecordBatch:
+def _spanning_forest(prints: np.ndarray, borders: np.ndarray, max_distance: int) -> np.ndarray:
     """Compare the fingerprints between each two borders, and tie each to the smallest that it reaches."""
     nodes, node_of = np.unique(prints, return_inverse=True)
     roots = np.arange(len(nodes))
@@ -171,8 +210,12 @@ def _spanning_forest(prints: np.ndarray, borders: np.ndarray, max_distance: int)
         close = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= max_distance]
         roots = _united(roots, node_of[close], node_of[close + gap])
         gap += 1
-    linked = roots != np.arange(len(nodes))
-    return pa.record_batch({"a": nodes[roots[linked]], "b": nodes[linked]})
+    return _edges_to_roots(nodes, roots)
+
+
+def _edges_to_roots(nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    is_linked = roots != np.arange(len(nodes))
+    return np.array([nodes[roots[is_linked]], nodes[is_linked]])
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

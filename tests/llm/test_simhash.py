@@ -68,13 +68,17 @@ def test_a_crowd_of_near_copies_gives_a_forest_and_not_its_pairs(spark):
 
 def test_dropping_keeps_columns_repeats_and_rows_without_an_id(spark):
     text = "the same few words in every copy"
-    rows = [(1, text, 7, 8), (1, text, 7, 8), (2, text.upper(), 0, 0), (None, text, 0, 0), (3, None, None, None)]
+    rows = [
+        (1, text, 7, 8), (1, text, 7, 8), (2, text.upper(), 0, 0), (None, text, 0, 0), (3, None, None, None)
+    ]
     documents = table(spark, "doc_id long, text string, fingerprint int, component_id int", rows)
     kept = drop_near_duplicates(documents).collect()
     assert sorted(kept, key=str) == [rows[0], rows[1], rows[4], rows[3]]
 
 
 def test_ids_may_be_text_and_columns_have_any_name(spark):
-    pages = table(spark, "id string, body string, text int", [("b", "x y", 1), ("a", "X  Y", 2), ("c", "z", 3)])
+    pages = table(
+        spark, "id string, body string, text int", [("b", "x y", 1), ("a", "X  Y", 2), ("c", "z", 3)]
+    )
     classes = near_duplicate_classes(pages, id_column="id", text_column="body")
     assert {row.id: row.component_id for row in classes.collect()} == {"a": "a", "b": "a", "c": "c"}
