@@ -68,9 +68,12 @@ class ByteVocabulary:
 
     def sentencepiece_model(self) -> bytes:
         """A serialised BPE model whose ids are the ranks. Its required unknown piece comes last."""
-        pieces = [{_PIECE_TEXT: piece.encode(), _PIECE_SCORE: -float(rank)} for rank, piece in enumerate(self.pieces())]
+        ranked = enumerate(self.pieces())
+        pieces = [{_PIECE_TEXT: piece.encode(), _PIECE_SCORE: -float(rank)} for rank, piece in ranked]
         pieces.append({_PIECE_TEXT: b"<unk>", _PIECE_TYPE: _TYPE_UNKNOWN})
-        identity = {_NORMALIZER_NAME: b"identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_SPACES: 0, _ESCAPE_SPACES: 0}
+        identity = {
+            _NORMALIZER_NAME: b"identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_SPACES: 0, _ESCAPE_SPACES: 0
+        }
         settings = {_MODEL_TRAINER: {_TRAINER_MODEL_TYPE: _MODEL_TYPE_BPE}, _MODEL_NORMALIZER: identity}
         return b"".join(_proto_field(_MODEL_PIECE, piece) for piece in pieces) + _proto_message(settings)
 

@@ -29,14 +29,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     several requests, that with the smallest id is taken. Companions whose response is missing still make
     a capture, in which ``response`` is null.
     """
-    wanted = records.where(F.col("record_id").isNotNull() & F.col("record_type").isin(*_RESPONSE_TYPES, *_COMPANION_TYPES))
-    saved = materialize(wanted, "records")
-    is_response = F.col("record_type").isin(*_RESPONSE_TYPES)
-    responses = saved.where(is_response).select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-
-    companions = _companions_by_capture(saved.where(~is_response), saved.where(is_response))
-    captures = responses.dropDuplicates(["capture_id"]).join(companions, "capture_id", "full")
-    return _with_originals(materialize(captures.withColumn("metadata", F.coalesce("metadata", F.array())), "captures"))
+    is_wanted = F.isnotnull("record_id") & F.col("record_type").isin(*_RESPONSE_TYPES, *_COMPANION_TYPES)
+    saved, is_response = materialize(records.where(is_wanted)), F.col("record_type").isin(*_RESPONSE_TYPES)
+    responses = saved.where(is_response)
+    companions = _companions_by_capture(saved.where(~is_response), responses)
+    captures = (
+        responses.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
+        .dropDuplicates(["capture_id"])
+        .join(companions, "capture_id", "full")
+        .withColumn("metadata", F.coalesce("metadata", F.array()))
+    )
+    return _with_originals(materialize(captures, "captures"))
 
 
 def _companions_by_capture(companions: DataFrame, responses: DataFrame) -> DataFrame:
@@ -52,9 +55,8 @@ def _companions_by_capture(companions: DataFrame, responses: DataFrame) -> DataF
     capture_id = F.coalesce("home", F.array_min("record.concurrent_to"), "record_id")
 
     def of_type(record_type: str) -> Column:
-        found = F.collect_list(F.when(F.col("record.record_type") == record_type, F.struct("record_id", "record")))
-        by_id = F.array_sort(found, lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1))
-        return by_id["record"]
+        found = F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record")))
+        return F.array_sort(found, lambda a, b: F.when(a["record_id"] < b["record_id"], -1).otherwise(1))
 
     grouped = records.join(homes, "record_id", "left").groupBy(capture_id.alias("capture_id"))
     return grouped.agg(F.get(of_type("request"), 0).alias("request"), of_type("metadata").alias("metadata"))
@@ -67,8 +69,8 @@ def _own_and_concurrent_ids() -> Column:
 def _with_originals(captures: DataFrame) -> DataFrame:
     """Only revisits enter the join, in which Spark splits an original that very many refer to."""
     refers_to = F.col("response.refers_to")
-    originals = captures.select(
-        F.col("capture_id").alias("original_id"), F.struct("response", "request", "metadata").alias("original")
+    originals = captures.selectExpr(
+        "capture_id AS referred", "struct(response, request, metadata) AS original"
     )
-    revisits = captures.where(refers_to.isNotNull()).join(originals, refers_to == F.col("original_id"), "left")
-    return revisits.drop("original_id").unionByName(captures.where(refers_to.isNull()), allowMissingColumns=True)
+    revisits = captures.where(refers_to.isNotNull()).join(originals, refers_to == F.col("referred"), "left")
+    return revisits.drop("referred").unionByName(captures.where(refers_to.isNull()), allowMissingColumns=True)

@@ -91,9 +91,8 @@ def expand_replies(
         F.left("formatted", F.try_element_at(lot, F.lit(-1))["end"]).alias("formatted"),
     )
     examples = lots.repartition("conv_id", "first").select("conv_id", "formatted", F.inline("targets"))
-    return examples.select(
-        "conv_id", "n_turns", "is_complete", F.left("formatted", "end").alias("formatted"), "loss_start", "loss_length"
-    )
+    formatted = F.left("formatted", "end").alias("formatted")
+    return examples.select("conv_id", "n_turns", "is_complete", formatted, "loss_start", "loss_length")
 
 
 def masked_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -125,9 +124,10 @@ def _formatted_conversations(
     )
     loss_length = F.when(F.col("is_reply"), F.length("body")).otherwise(0)
     loss_start = F.col("end") - len(template.turn_end) - loss_length
-    target = F.struct("n_turns", "is_complete", "end", loss_start.alias("loss_start"), loss_length.alias("loss_length"))
+    mask = loss_start.alias("loss_start"), loss_length.alias("loss_length")
     ends_an_example = F.col("is_reply") | (F.col("is_complete") & F.lit(keep_unanswered))
+    target = F.when(ends_an_example, F.struct("n_turns", "is_complete", "end", *mask))
+    wholes = F.sort_array(F.collect_list(F.struct("n_turns", "whole")))["whole"]
     return placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "whole")))["whole"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(ends_an_example, target))).alias("targets"),
+        F.array_join(wholes, "").alias("formatted"), F.sort_array(F.collect_list(target)).alias("targets")
     )

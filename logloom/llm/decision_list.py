@@ -138,7 +138,9 @@ def _splits(bins: list[Row]) -> Iterator[tuple[float, bool, Condition]]:
     for lower, upper in pairwise(bins):
         rows_below, targets_below = rows_below + lower.rows, targets_below + lower.targets
         threshold = _round_number_between(lower.highest, upper.lowest)
-        sides = {False: (rows_below, targets_below), True: (all_rows - rows_below, all_targets - targets_below)}
+        sides = {
+            False: (rows_below, targets_below), True: (all_rows - rows_below, all_targets - targets_below)
+        }
         for above, (rows, targets) in sides.items():
             if targets:
                 gain = targets * math.log2(targets * all_rows / (rows * all_targets))

@@ -62,7 +62,8 @@ def fit_temperature(logits: np.ndarray, labels: Sequence[int]) -> float:
         return 1.0
     rows, classes = logits.shape
     targets = (rows * np.eye(classes)[labels] + 1) / (rows + classes)
-    return float(max(_TEMPERATURES, key=lambda temperature: (targets * log_softmax(logits / temperature)).sum()))
+    likelihoods = [(targets * log_softmax(logits / temperature)).sum() for temperature in _TEMPERATURES]
+    return float(_TEMPERATURES[np.argmax(likelihoods)])
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

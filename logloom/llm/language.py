@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
@@ -19,6 +19,8 @@ from logloom.llm.workers import map_values, once_per_worker, utf8_bytes
 
 UNDETERMINED = "und"
 
+_PREDICTION = "language string, score double"
+_SPARSE_VECTOR = "features array<int>, values array<float>"
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _ONE_IN_CALIBRATES = 5
 
@@ -72,11 +74,9 @@ class LanguageModel:
         result is ``und`` with score 0. Ties go to the first language by name. Rows are not shuffled.
         """
         model = once_per_worker(rows.sparkSession, lambda: self)
-        best = map_values(
-            utf8_bytes(text_column), lambda text: model().identify(_decoded(text)), "language string, score double"
-        )
-        both = F.col("lang_pred")
-        return rows.withColumn("lang_pred", best).withColumns({"lang_pred": both["language"], "score": both["score"]})
+        best = map_values(utf8_bytes(text_column), lambda text: model().identify(_decoded(text)), _PREDICTION)
+        predicted = rows.withColumn("lang_pred", best).withColumn("score", F.col("lang_pred.score"))
+        return predicted.withColumn("lang_pred", F.col("lang_pred.language"))
 
     def keep(
         self,
@@ -85,11 +85,15 @@ class LanguageModel:
         min_score: float = 0.5,
         text_column: str = "text",
     ) -> DataFrame:
-        """The documents, unchanged, that are surely enough in one of ``languages``; by default any known."""
-        wanted = list(self.languages if languages is None else languages)
-        wrapped = documents.select(F.struct("*").alias("row"))
-        predicted = self.predict(wrapped, f"row.{text_column}")
-        return predicted.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
+        """The documents, unchanged, that are surely enough in one of ``languages``; by default any known.
+
+        A model that knows no language has no grounds to reject a text, unless that has no letter.
+        """
+        if not self.languages and languages is None:
+            return documents.where(_has_letter(text_column))
+        predicted = self.predict(documents.select(F.struct("*").alias("row")), f"row.{text_column}")
+        is_wanted = F.col("lang_pred").isin(list(self.languages if languages is None else languages))
+        return predicted.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
     def identify(self, text: str) -> tuple[str, float]:
         """One text's language and score."""
@@ -114,8 +118,9 @@ def train_language_model(
     The weights and the temperature are fitted on at most ``max_examples`` distinct texts, drawn by their
     hash and evenly over the languages. The document frequencies count every row, repeats included.
     """
-    labelled = documents.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    label = F.col(label_column).cast("string")
+    usable = documents.where(label.isNotNull() & _has_letter(text_column))
+    labelled = usable.select(F.col(text_column).alias("text"), label.alias("label"))
     counts = dict(labelled.groupBy("label").count().limit(max_examples + 1).collect())
     if len(counts) > max_examples:
         raise ValueError("there are more languages than max_examples")
@@ -160,13 +165,12 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
     return drawn.withColumn("draw", F.xxhash64("label", "text")).orderBy("draw").limit(limit)
 
 
-def _examples(sample: DataFrame, languages: Sequence[str], ngrams: CharacterNgrams, idf: np.ndarray) -> list[Example]:
-    """The sample's sparse vectors, whose size doesn't depend on how long a text is, in the order drawn."""
-    vector = map_values(
-        utf8_bytes("text"), lambda text: ngrams.tf_idf(_decoded(text), idf), "features array<int>, values array<float>"
-    )
-    table = sample.select("draw", "label", vector.alias("vector")).select("draw", "label", "vector.*").toArrow()
-    table = table.sort_by("draw")
+def _examples(
+    sample: DataFrame, languages: Sequence[str], ngrams: CharacterNgrams, idf: np.ndarray
+) -> list[Example]:
+    """The sample's sparse vectors, which the number of features bounds in size, in the order drawn."""
+    vector = map_values(utf8_bytes("text"), lambda text: ngrams.tf_idf(_decoded(text), idf), _SPARSE_VECTOR)
+    table = sample.withColumn("vector", vector).select("draw", "label", "vector.*").toArrow().sort_by("draw")
     return [
         Example(features.values.to_numpy(), values.values.to_numpy(), languages.index(label.as_py()))
         for features, values, label in zip(table["features"], table["values"], table["label"])
@@ -182,5 +186,9 @@ def _split(examples: Sequence[Example], classes: int) -> tuple[list[Example], li
     return fitting, calibrating
 
 
+def _has_letter(text_column: str) -> Column:
+    return F.col(text_column).rlike(r"\p{L}")
+
+
 def _decoded(text: bytes) -> str:
     return text.decode(errors="replace")

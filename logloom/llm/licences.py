@@ -78,11 +78,12 @@ def scan_licences(
     lines, paragraphs = F.split("form", "\n"), F.split("form", "\n\n")
     parts = F.transform(F.array_union(lines, F.array_remove(paragraphs, F.col("form"))), _digest)
     digested = forms.select("id", _digest(F.col("form")).alias("text_digest"), parts.alias("parts"))
-    units = digested.select("id", "text_digest", F.explode_outer(F.array_append("parts", F.col("text_digest"))).alias("digest"))
+    units = digested.withColumn("digest", F.explode_outer(F.array_append("parts", F.col("text_digest"))))
 
     catalogue = known_digests(documents.sparkSession, standard_licences() if known is None else known)
     is_entire_text = F.col("digest") == F.col("text_digest")
-    matches = units.join(F.broadcast(catalogue), "digest", "left").where(is_entire_text | F.col("licence").isNotNull())
+    looked_up = units.join(F.broadcast(catalogue), "digest", "left")
+    matches = looked_up.where(is_entire_text | F.isnotnull("licence"))
     return matches.groupBy(F.col("id").alias(id_column), "text_digest").agg(
         F.min(F.when(is_entire_text, F.col("licence"))).alias("text_licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
@@ -94,7 +95,8 @@ def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]]) -> Data
     entries = [{"licence": licence, "text": text} for licence, text in islice(known, MAX_KNOWN_TEXTS + 1)]
     if len(entries) > MAX_KNOWN_TEXTS:
         raise ValueError(f"a scan takes at most {MAX_KNOWN_TEXTS} known texts")
-    texts = spark.createDataFrame(pa.Table.from_pylist(entries, pa.schema({"licence": pa.string(), "text": pa.string()})))
+    schema = pa.schema({"licence": pa.string(), "text": pa.string()})
+    texts = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
     digests = texts.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
     return digests.where(F.col("digest") != _digest(F.lit(""))).distinct()
 

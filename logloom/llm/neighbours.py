@@ -51,12 +51,12 @@ class VectorIndex:
         rows: DataFrame,
         trees: int = 64,
         segment_size: int = 16_384,
-        block_size: int = 512,
+        block_size: int = 2048,
         seed: int = 0,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> VectorIndex:
-        """Index every row. A search holds about ``segment_size`` entries and ``block_size`` queries at once."""
+        """Index every row. A task searches about ``segment_size`` entries for ``block_size`` queries."""
         vectors, totals = materialize_with_totals(
             _usable_vectors(rows, id_column, vector_column),
             "vectors",
@@ -88,7 +88,9 @@ class VectorIndex:
         hits = self._visit(probes, partial(_efforts_needed, count=count), f"{_HITS}, effort double")
         return _best(hits, count).agg(F.percentile("effort", recall)).first()[0] or 0.0
 
-    def _visit(self, queries: DataFrame, search: Callable[[_Vectors, _Vectors], pa.Table], schema: str) -> DataFrame:
+    def _visit(
+        self, queries: DataFrame, search: Callable[[_Vectors, _Vectors], pa.Table], schema: str
+    ) -> DataFrame:
         """Run ``search`` for each segment with each block of queries."""
         hashed = _with_hashes(_usable_vectors(queries, *self.columns), self.dimensions, self.trees, self.seed)
         hashed, totals = materialize_with_totals(hashed, "queries", count=F.count("*"))
@@ -110,7 +112,8 @@ class VectorIndex:
         entries = dealt(self.table, own(self.segments), each(blocks)).groupBy("visit")
         visitors = dealt(hashed, each(self.segments), own(blocks)).groupBy("visit")
         read = partial(_Vectors.of, dimensions=self.dimensions, trees=self.trees)
-        return entries.cogroup(visitors).applyInArrow(lambda left, right: search(read(left), read(right)), schema)
+        visits = entries.cogroup(visitors)
+        return visits.applyInArrow(lambda segment, block: search(read(segment), read(block)), schema)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -123,10 +126,13 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)).distinct()
+    is_not_zero = F.exists("vector", lambda value: value != 0)
+    return vectors.where(F.col("id").isNotNull() & is_finite & is_not_zero).distinct()
 
 
-def _with_hashes(vectors: DataFrame, dimensions: int, trees: int, seed: int, longest: float | None = None) -> DataFrame:
+def _with_hashes(
+    vectors: DataFrame, dimensions: int, trees: int, seed: int, longest: float | None = None
+) -> DataFrame:
     """Bring the vectors to one width, and add their ``hashes``.
 
     Hyperplanes tell angles, not inner products. So entries get one more component that makes them all
@@ -164,7 +170,8 @@ class _Vectors:
     @classmethod
     def of(cls, table: pa.Table, dimensions: int, trees: int) -> _Vectors:
         points = _matrix(table["vector"].combine_chunks(), dimensions).astype(np.float64)
-        return cls(table["id"].to_numpy(), points, _matrix(table["hashes"].combine_chunks(), trees).view(np.uint64))
+        hashes = _matrix(table["hashes"].combine_chunks(), trees).view(np.uint64)
+        return cls(table["id"].to_numpy(), points, hashes)
 
 
 def _forest_hits(segment: _Vectors, queries: _Vectors, count: int, effort: float) -> pa.Table:
@@ -202,15 +209,17 @@ def _nearest(
 
 def _top(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """The places of the best scores of ``count`` distinct ids, with ties to the smaller id."""
-    if len(scores) > count:
-        leading = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-    if len(scores) <= count or len(np.unique(ids[leading])) < count:
+    threshold = np.partition(scores, -count)[-count] if len(scores) > count else -math.inf
+    leading = np.flatnonzero(scores >= threshold)
+    if len(np.unique(ids[leading])) < count:
         leading = np.arange(len(scores))
     ordered = leading[np.lexsort((ids[leading], -scores[leading]))]
     return ordered[np.sort(np.unique(ids[ordered], return_index=True)[1])[:count]]
 
 
-def _hits(segment: _Vectors, queries: _Vectors, askers: np.ndarray, entries: np.ndarray, scores: np.ndarray) -> pa.Table:
+def _hits(
+    segment: _Vectors, queries: _Vectors, askers: np.ndarray, entries: np.ndarray, scores: np.ndarray
+) -> pa.Table:
     return pa.table({"query_id": queries.ids[askers], "vec_id": segment.ids[entries], "score": scores})
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,7 +72,7 @@ def pack(
     fit and improved by swaps, and leaves about one sequence unfilled. The result depends on the rows
     alone and not on their partitioning, as ties go by the key. Repeated rows are each placed, a null
     ``length`` counts as 0, and one below 0 or above ``capacity`` is refused. All columns are kept, except
-    any with the two new names.
+    any with the two new names, and a task holds one pool of them. Rows come out sequence by sequence.
     """
     _check_capacity(capacity)
     items = pieces.select(
@@ -87,10 +88,11 @@ def pack(
     pools = max(1, math.ceil(totals["count"] / pool_size))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("draw")
-        sequences, offsets = _places(pool["size"].to_pylist(), capacity)
+        drawn = pc.sort_indices(pool["draw"]).to_numpy()
+        placed, sequences, offsets = _places(pool["size"].take(drawn).to_pylist(), capacity)
         sequence_ids = sequences * pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+        rows = pool["row"].take(drawn[placed])
+        return pa.table({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([items.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     # A pool is few bytes but much work, so Spark must not merge pools into one task by their size.
@@ -112,15 +114,13 @@ def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFram
     return contents.select("sequence_id", ids.alias("ids"), F.col("contents.part").alias("parts"))
 
 
-def _places(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's bin, and its offset there."""
-    bins, offsets = np.zeros((2, len(sizes)), np.int64)
+def _places(sizes: list[int], capacity: int) -> np.ndarray:
+    """The items bin by bin, their bins, and their offsets there."""
+    places = []
     for number, items in enumerate(improve_by_swaps(best_fit_decreasing(sizes, capacity), sizes, capacity)):
-        offset = 0
-        for item in items:
-            bins[item], offsets[item] = number, offset
-            offset += sizes[item]
-    return bins, offsets
+        offsets = accumulate((sizes[item] for item in items), initial=0)
+        places += zip(items, repeat(number), offsets)
+    return np.array(places).T
 
 
 def _tokeniser(tokenizer_json: bytes, by_word: bool) -> Callable[[bytes], bytes]:

@@ -78,7 +78,7 @@ def learn_quality_rules(
     several labels for one document the lowest counts. Without labels only the base rule remains.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    verdicts = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") == 0).alias("bad"))
+    verdicts = labels.select(id_column, F.col(label_column).cast("int") == 0).toDF("id", "bad")
     known = verdicts.dropna().groupBy("id").agg(F.max("bad").alias("bad")).join(texts, "id", "left_semi")
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_labels)
 
@@ -156,7 +156,7 @@ def _repeat_words(words: Column) -> Column:
     hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
     suspects = _with_equal_keys(hashed, lambda number: F.shiftright(number, 32))
     repeated = _with_equal_keys(F.transform(suspects, spelled_out), lambda found: found["words"])
-    places = F.transform(repeated, lambda found: F.sequence(found["start"], found["start"] + _WINDOW_WORDS - 1))
+    places = F.transform(repeated["start"], lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(places)))
 
 

@@ -31,7 +31,8 @@ NEIGHBOURS = 20
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates."""
-    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DISTANCE)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    classes = near_duplicate_classes(documents, SHINGLE_WORDS, MAX_DISTANCE)
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -85,7 +86,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest embeddings by inner product to those whose id is divisible by 20, at a recall of 0.95."""
+    """The nearest embeddings by inner product to each whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     index, queries = VectorIndex.build(embeddings), embeddings.where("vec_id % 20 = 0")
     return index.search(queries, NEIGHBOURS, effort=index.calibrate(queries, NEIGHBOURS))
@@ -96,9 +97,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
     page_id = F.when(F.col("record_type") == "metadata", page_id_of(F.col("payload")).cast("long"))
-    records = read_records(spark, folder).select(
-        "record_type", "record_id", "concurrent_to", "refers_to", "payload_bytes", "payload_digest", page_id.alias("page_id")
-    )
+    ties = ("record_type", "record_id", "concurrent_to", "refers_to")
+    facts = ("payload_bytes", "payload_digest", page_id.alias("page_id"))
+    records = read_records(spark, folder).select(*ties, *facts)
     full = F.coalesce("original.response", "response")
     return assemble_captures(records).select(
         F.get("metadata.page_id", 0).alias("page_id"),
@@ -114,7 +115,7 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     template = ChatTemplate()
     examples = expand_replies(turns, template, keep_unanswered=True)
     parsed = examples.withColumn("turns", F.when(F.col("is_complete"), template.parse(F.col("formatted"))))
-    listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    listing = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     read = parsed.select(
         "conv_id",
         F.array_size("turns").cast("long").alias("turns_read"),
@@ -141,12 +142,13 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`sequence_layout` of all documents."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with its checksum."""
     tokenizer = read_vocabulary("word_bpe_49k.json")
     pieces = token_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_ID, drops_white_space=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

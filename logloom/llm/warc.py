@@ -12,6 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from logloom.llm.workers import map_values, utf8_bytes
 from logloom.operators.rows import no_rows
@@ -22,13 +23,13 @@ _CRLF = "\r\n"
 # This ends a record's header, the HTTP head in its block, and the record itself.
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HOST_AND_TARGET = r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*)/?([^#]*)"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 
 # The digits of base 32 as Spark's conv writes them, and as RFC 4648 does.
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-_FRAMED_COLUMNS = "archive string, offset long, header binary, http_head binary, payload binary, damage string"
 _FRAMED_SCHEMA = pa.schema(
     {
         "archive": pa.string(),
@@ -68,7 +69,8 @@ def write_archives(
         F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A").alias("url"),
         utf8_bytes(html_column).alias("payload"),
     ).withColumn("sha1", F.sha1("payload"))
-    captures = captures.withColumn("key", F.sha1(F.concat_ws("\n", F.col("id").cast("string"), "url", "sha1")))
+    key = F.sha1(F.concat_ws("\n", F.col("id").cast("string"), "url", "sha1"))
+    captures = captures.withColumn("key", key)
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _capture_records(captures.join(_revisits(captures, min_revisit_bytes), "key", "left"), date)
@@ -76,7 +78,9 @@ def write_archives(
     # Spark's text writer commits safely to any file system, but ends each row with a separator. A capture
     # ends with the top byte of its metadata record's size, which is zero, so that is left to the writer.
     def compressed(capture: dict[str, bytes]) -> bytes:
-        return b"".join(zlib.compress(record, compression_level, wbits=31) for record in capture.values())[:-1]
+        return b"".join(
+            zlib.compress(record, compression_level, wbits=31) for record in capture.values()
+        )[:-1]
 
     content = records.select(map_values(F.struct("*"), compressed, "binary").cast("string"))
     target = Folder(pages.sparkSession, path)
@@ -98,9 +102,10 @@ def read_records(spark: SparkSession, path: str, pattern: str = "*.{warc,warc.gz
     """
     reader = session_with(spark, _ONE_TASK_PER_FILE).read
     texts = reader.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter=pattern, recursiveFileLookup=True)
+    located = texts.selectExpr("_metadata.file_path", "binary(value)")
     # The union hands the rows to the caller's session, while the scan keeps the settings of its own.
-    pieces = no_rows(spark, "archive string, piece binary").union(texts.selectExpr("_metadata.file_path", "binary(value)"))
-    framed = pieces.mapInArrow(_framed_batches, _FRAMED_COLUMNS).withColumns(
+    pieces = no_rows(spark, "archive string, piece binary").union(located)
+    framed = pieces.mapInArrow(_framed_batches, from_arrow_schema(_FRAMED_SCHEMA)).withColumns(
         {
             "header": F.make_valid_utf8(F.col("header").cast("string")),
             "http_head": F.make_valid_utf8(F.col("http_head").cast("string")),
@@ -136,7 +141,9 @@ def read_records(spark: SparkSession, path: str, pattern: str = "*.{warc,warc.gz
 
 def page_id_of(metadata_payload: Column) -> Column:
     """The page's id as text, from a metadata record of :func:`write_archives`; null if it has none."""
-    return F.try_url_decode(F.regexp_substr(metadata_payload.cast("string"), F.lit(r"(?m)(?<=^page-id: )\S+")))
+    return F.try_url_decode(
+        F.regexp_substr(metadata_payload.cast("string"), F.lit(r"(?m)(?<=^page-id: )\S+"))
+    )
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -146,8 +153,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """
     eligible = captures.where(F.length("payload") >= min_bytes)
     digests = materialize(eligible.select("sha1", "id", "key", "url"), "digests")
-    shared = digests.groupBy("sha1").agg(F.max(F.struct("id", "key", "url")).alias("original"), F.count("*").alias("n"))
-    repeats = digests.join(materialize(shared.where("n > 1"), "originals"), "sha1").where("key <> original.key")
+    original = F.max(F.struct("id", "key", "url")).alias("original")
+    shared = digests.groupBy("sha1").agg(original, F.count("*").alias("copies")).where("copies > 1")
+    repeats = digests.join(materialize(shared, "originals"), "sha1").where("key <> original.key")
     return materialize(repeats.select("key", "original").distinct(), "revisits")
 
 
@@ -159,7 +167,9 @@ def _capture_records(captures: DataFrame, date: str) -> DataFrame:
 
     def concurrent(record_type: str, content_type: str, block: Column) -> Column:
         own = {"WARC-Type": record_type, "WARC-Record-ID": _record_id(key, record_type)}
-        return _record({**own, **shared, "WARC-Concurrent-To": response_id, "Content-Type": content_type}, block)
+        return _record(
+            {**own, **shared, "WARC-Concurrent-To": response_id, "Content-Type": content_type}, block
+        )
 
     response_fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -173,10 +183,11 @@ def _capture_records(captures: DataFrame, date: str) -> DataFrame:
         "Content-Type": "application/http; msgtype=response",
     }
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
-    response = F.concat(_head("HTTP/1.1 200 OK", http_fields), F.when(is_revisit, b"").otherwise(F.col("payload")))
+    body = F.when(is_revisit, b"").otherwise(F.col("payload"))
+    response = F.concat(_head("HTTP/1.1 200 OK", http_fields), body)
 
-    host, target = (F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*)/?([^#]*)", part) for part in (1, 2))
-    request = _head(F.concat(F.lit("GET /"), F.regexp_replace(target, " ", "%20"), F.lit(" HTTP/1.1")), {"Host": host})
+    host, target = (F.regexp_extract("url", _HOST_AND_TARGET, group) for group in (1, 2))
+    request = _head(F.format_string("GET /%s HTTP/1.1", F.regexp_replace(target, " ", "%20")), {"Host": host})
     metadata = F.concat_ws("", F.lit("page-id: "), F.url_encode(F.col("id").cast("string")), F.lit(_CRLF))
     return captures.select(
         _record(response_fields, response).alias("response"),
@@ -186,7 +197,9 @@ def _capture_records(captures: DataFrame, date: str) -> DataFrame:
 
 
 def _record(fields: dict[str, Column | str], block: Column) -> Column:
-    return F.concat(_head("WARC/1.1", {**fields, "Content-Length": F.length(block)}), block, F.lit(_BLANK_LINE))
+    return F.concat(
+        _head("WARC/1.1", {**fields, "Content-Length": F.length(block)}), block, F.lit(_BLANK_LINE)
+    )
 
 
 def _head(first_line: Column | str, fields: dict[str, Column | str]) -> Column:
@@ -208,21 +221,26 @@ def _base32(sha1: str) -> Column:
 
 
 def _warc_fields(header: Column) -> Column:
-    """A header's fields as an array of lower-cased ``name`` and ``value``. Indented lines continue a field."""
+    """An array of each field's lower-cased ``name`` and its ``value``, which indented lines continue."""
 
     def field(line: Column) -> Column:
+        name = F.lower(F.substring_index(line, ":", 1))
         value = F.replace(F.substr(line, F.instr(line, ":") + 1), F.lit(_CRLF))
-        return F.struct(F.lower(F.substring_index(line, ":", 1)).alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
+        return F.struct(name.alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
 
     return F.transform(F.split(header, r"\r\n(?![ \t])"), field)
 
 
 def _framed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (pair for batch in batches for pair in zip(*(column.to_numpy(False) for column in batch.columns)))
+    pieces = (
+        pair for batch in batches for pair in zip(*(column.to_numpy(False) for column in batch.columns))
+    )
     rows, size = [], 0
     for archive, own in groupby(pieces, itemgetter(0)):
         for offset, header, block, damage in _frame(map(itemgetter(1), own)):
-            http_head, _, payload = block.partition(_BLANK_LINE) if _HOLDS_HTTP.search(header) else (None, b"", block)
+            http_head, payload = None, block
+            if _HOLDS_HTTP.search(header):
+                http_head, _, payload = block.partition(_BLANK_LINE)
             rows.append((archive, offset, header, http_head, payload, damage))
             size += len(header) + len(block)
             if size >= _BYTES_PER_BATCH:

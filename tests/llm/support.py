@@ -35,7 +35,9 @@ ODD_TEXTS = [
 ]
 
 _UNIT = [0.125] * 64
-_ODD_VECTORS = [None, [], [0.0] * 64, [None, *_UNIT[1:]], [math.nan] * 64, [math.inf] * 64, _UNIT, _UNIT, _UNIT]
+_ODD_VECTORS = [
+    None, [], [0.0] * 64, [None, *_UNIT[1:]], [math.nan] * 64, [math.inf] * 64, _UNIT, _UNIT, _UNIT
+]
 _ODD_PAGES = [
     (None, None),
     ("", ""),
@@ -62,8 +64,12 @@ _ODD_TURNS = [
 ODD_ROWS = {
     "documents": [{"doc_id": -1 - place, "text": text} for place, text in enumerate(ODD_TEXTS)],
     "labels": [{"doc_id": -1, "quality": 0}, {"doc_id": -2}, {"doc_id": -999, "quality": 1}],
-    "embeddings": [{"vec_id": -20 * place, "embedding": vector} for place, vector in enumerate(_ODD_VECTORS, 1)],
-    "pages": [{"page_id": -place, "url": url, "html": html} for place, (url, html) in enumerate(_ODD_PAGES, 1)],
+    "embeddings": [
+        {"vec_id": -20 * place, "embedding": vector} for place, vector in enumerate(_ODD_VECTORS, 1)
+    ],
+    "pages": [
+        {"page_id": -place, "url": url, "html": html} for place, (url, html) in enumerate(_ODD_PAGES, 1)
+    ],
     "conversations": [dict(zip(("conv_id", "turn", "role", "text"), turn)) for turn in _ODD_TURNS],
 }
 

@@ -15,8 +15,13 @@ BYTES = tuple(bytes([byte]) for byte in range(256))
 
 
 def tiktoken_encoder(name):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, read_vocabulary(name).splitlines())}
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {
+        base64.b64decode(token): int(rank)
+        for token, rank in map(bytes.split, read_vocabulary(name).splitlines())
+    }
+    return tiktoken.Encoding(
+        "test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def test_documents_encode_as_in_tiktoken_and_decode_to_themselves(spark, corpus):
@@ -24,10 +29,14 @@ def test_documents_encode_as_in_tiktoken_and_decode_to_themselves(spark, corpus)
 
     def digests(text):
         ids = encode(text)
-        return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+        return len(ids), sha256(
+            " ".join(map(str, ids)).encode()
+        ).hexdigest(), sha256(text.encode()).hexdigest()
 
     result = queries.token_round_trip(spark, corpus.path)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    )
     assert "Exchange" not in plan_of(result)
     assert sorted(result.collect()) == sorted((key, *digests(text)) for key, text in corpus.texts().items())
 
@@ -35,7 +44,9 @@ def test_documents_encode_as_in_tiktoken_and_decode_to_themselves(spark, corpus)
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_random_texts_encode_as_in_tiktoken(spark, name):
     rng = random.Random(0)
-    parts = [*"".join(text for text in ODD_TEXTS if text and len(text) < 99), "aaaa", "....", " the", "\n\n", "00"]
+    parts = [
+        *"".join(text for text in ODD_TEXTS if text and len(text) < 99), "aaaa", "....", " the", "\n\n", "00"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(2000)]
     vocabulary, encode = bpe.ByteVocabulary.from_rank_file(read_vocabulary(name)), tiktoken_encoder(name)
 
@@ -53,13 +64,17 @@ def test_the_model_has_the_ranks_as_ids_and_scores():
 
 def test_lower_ranks_merge_first_and_a_whole_token_needs_no_merges(spark):
     vocabulary = bpe.ByteVocabulary((*BYTES, b"bc", b"ab", b"aa", b"xyz"))
-    rows = bpe.encode(table(spark, "text string", zip(["abc", "aaa", "xyz", "xyzz", None])), vocabulary).collect()
+    rows = bpe.encode(
+        table(spark, "text string", zip(["abc", "aaa", "xyz", "xyzz", None])), vocabulary
+    ).collect()
     assert [row.ids for row in rows] == [[97, 256], [258, 97], [259], [120, 121, 122, 122], []]
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
     ids = [[104, 0xC3], [], None, [104, None], [256], [-1], [105]]
-    rows = bpe.decode(table(spark, "ids array<int>", zip(ids)).coalesce(1), bpe.ByteVocabulary(BYTES)).collect()
+    rows = bpe.decode(
+        table(spark, "ids array<int>", zip(ids)).coalesce(1), bpe.ByteVocabulary(BYTES)
+    ).collect()
     assert [row.decoded for row in rows] == [b"h\xc3", b"", None, None, None, None, b"i"]
 
 

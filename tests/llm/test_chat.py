@@ -20,12 +20,15 @@ SHORT = ChatTemplate("<a>", "<b>", "<c>", reserved=())
 def test_conversations_read_back_as_they_went_in(spark, corpus):
     conversations = defaultdict(list)
     for row in corpus.rows("conversations"):
-        conversations[row["conv_id"]].append((row["turn"] is None, row["turn"], row["role"] or "", row["text"] or ""))
+        conversations[row["conv_id"]].append(
+            (row["turn"] is None, row["turn"], row["role"] or "", row["text"] or "")
+        )
 
     def digests(key, turns):
         listing = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        return key, len(turns), sha256(listing.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (listing, loss))
+        return key, len(turns), of_turns, len(loss), of_loss
 
     result = chat_read_back(read_corpus_table(spark, corpus.path, "conversations"))
     assert not runs_python(result)
@@ -33,12 +36,18 @@ def test_conversations_read_back_as_they_went_in(spark, corpus):
         "struct<conv_id:bigint,n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,"
         "formatted_chars:bigint"
     )
-    assert sorted(row[:5] for row in result.collect()) == sorted(digests(*item) for item in conversations.items())
+    assert sorted(row[:5] for row in result.collect()) == sorted(
+        digests(*item) for item in conversations.items()
+    )
 
 
 def test_each_reply_gets_an_example_in_which_only_it_is_trained(spark):
-    turns = [(1, 3, "assistant", "<c>"), (1, 0, "user", "😀"), (1, 1, "assistant", "hi"), (1, 4, "user", "bye")]
-    rows = table(spark, f"{TURNS}, formatted int, end int", [(*turn, 0, 0) for turn in [*turns, (2, 0, "user", "?")]])
+    turns = [
+        (1, 3, "assistant", "<c>"), (1, 0, "user", "😀"), (1, 1, "assistant", "hi"), (1, 4, "user", "bye")
+    ]
+    rows = table(
+        spark, f"{TURNS}, formatted int, end int", [(*turn, 0, 0) for turn in [*turns, (2, 0, "user", "?")]]
+    )
     first = "<a>user<b>😀<c><a>assistant<b>hi<c>"
     second = first + "<a>assistant<b><\\c><c>"
     assert sorted(expand_replies(rows, SHORT).withColumn("loss", masked_text(SHORT)).collect()) == [
@@ -54,7 +63,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     parts = [*template.control_strings, "\\", "<", "/s>", "[", "INST]", "|im_end|>", "\n", "😀", "$0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(1000)]
     escaped = template.escape(F.col("text"))
-    for text, hidden, restored in table(spark, "text string", zip(texts)).select("text", escaped, template.unescape(escaped)).collect():
+    rows = table(spark, "text string", zip(texts)).select("text", escaped, template.unescape(escaped))
+    for text, hidden, restored in rows.collect():
         assert restored == text
         assert not any(control in hidden for control in template.control_strings)
 

@@ -23,4 +23,6 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 
 
 def test_no_conversations_give_no_examples(spark, empty_corpus):
-    assert queries.chat_read_back(read_corpus_table(spark, empty_corpus.path, "conversations")).collect() == []
+    assert queries.chat_read_back(
+        read_corpus_table(spark, empty_corpus.path, "conversations")
+    ).collect() == []

@@ -29,7 +29,9 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, sample_root
     corpus = Corpus(sample_root / "sf0.01")
     truth = {row["doc_id"]: row["lang"] for row in corpus.rows("documents")}
     held_out = queries.document_languages(spark, corpus.path).where("held_out").collect()
-    assert {row.doc_id for row in held_out} == {key for key in truth if zlib.crc32(str(key).encode()) % 5 == 0}
+    assert {row.doc_id for row in held_out} == {
+        key for key in truth if zlib.crc32(str(key).encode()) % 5 == 0
+    }
 
     accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in held_out])
     assert accuracy >= 0.98
@@ -38,7 +40,9 @@ def test_held_out_documents_are_identified_with_honest_scores(spark, sample_root
 
 def test_only_texts_without_a_letter_are_undetermined(spark, corpus):
     texts, result = corpus.texts(), queries.document_languages(spark, corpus.path)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
+    )
     rows = result.collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
@@ -51,13 +55,19 @@ def test_neither_held_out_labels_nor_partitioning_change_a_prediction(spark, cor
         "doc_id", "text", "if(crc32(string(doc_id)) % 5 = 0, 'leak', lang) AS lang"
     )
     relabelled.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    results = [sorted(queries.document_languages(spark, path).collect()) for path in (corpus.path, str(tmp_path))]
+    results = [
+        sorted(queries.document_languages(spark, path).collect()) for path in (corpus.path, str(tmp_path))
+    ]
     assert results[0] == results[1]
 
 
 def test_rare_languages_are_learned_and_clashing_columns_replaced(spark, model):
     assert model.languages == ("con", "rare", "vow")
-    rows = table(spark, "text string, score string, lang_pred int", [(text, "x", 1) for text in ("OUA", "grr", "щя", "")])
+    rows = table(
+        spark,
+        "text string, score string, lang_pred int",
+        [(text, "x", 1) for text in ("OUA", "grr", "щя", "")],
+    )
     assert [row.lang_pred for row in model.predict(rows).collect()] == ["vow", "con", "rare", "und"]
 
 
@@ -75,15 +85,19 @@ def test_document_frequencies_cover_all_rows_however_small_the_sample(spark):
     assert small.idf[letter_k] == pytest.approx(1 + np.log(41 / 21))
 
 
-def test_a_model_without_examples_determines_nothing(spark):
-    documents = table(spark, "text string, lang string", [("words", None)])
-    assert train_language_model(documents).predict(documents).collect() == [("words", None, "und", 0.0)]
+def test_a_model_without_examples_determines_nothing_and_keeps_all_words(spark):
+    documents = table(spark, "text string, lang string", [("words", None), ("123", None)])
+    blank = train_language_model(documents)
+    assert blank.predict(documents).select("lang_pred", "score").collect() == [("und", 0.0)] * 2
+    assert blank.keep(documents).collect() == [("words", None)]
 
 
 def test_the_l1_penalty_zeroes_the_weights_of_noise():
     rng = np.random.default_rng(0)
     examples = [
-        Example(np.array([label, rng.integers(3, 500)]), np.array([1.0, 0.1]), label) for label in [0, 1, 2] * 100
+        Example(
+            np.array([label, rng.integers(3, 500)]), np.array([1.0, 0.1]), label
+        ) for label in [0, 1, 2] * 100
     ]
     dense, sparse = (Ftrl(l1=l1).fit(examples, 500, 3) for l1 in (0, 0.5))
     assert dense[3:].any() and not sparse[3:].any()

@@ -61,7 +61,8 @@ def test_a_changed_or_added_word_is_no_match(spark):
 
 
 def test_a_text_may_state_several_licences_in_lines_and_paragraphs(spark):
-    text = "Intro.\n// SPDX-License-Identifier: MIT\nBody.\n\nLicensed under the Apache\nLicence, Version 2.0\n\nEnd."
+    text = "Intro.\n// SPDX-License-Identifier: MIT\nBody.\n\n"
+    text += "Licensed under the Apache\nLicence, Version 2.0\n\nEnd."
     assert scan(spark, [text, f"The MIT License (MIT)\n\n{TEXTS['MIT']}"]) == [
         (None, ["Apache-2.0", "MIT"]),
         ("MIT", ["MIT"]),
@@ -76,7 +77,9 @@ def test_own_licences_ties_and_texts_without_wording(spark):
 
 def test_repeated_rows_give_one_and_other_columns_are_ignored(spark):
     rows = [(None, "License: MIT", "x", "y")] * 2
-    [row] = scan_licences(table(spark, "doc_id long, text string, digest string, licence string", rows)).collect()
+    [row] = scan_licences(
+        table(spark, "doc_id long, text string, digest string, licence string", rows)
+    ).collect()
     assert (row.doc_id, row.text_licence) == (None, "MIT")
 
 

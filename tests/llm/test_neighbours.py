@@ -12,7 +12,9 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 
 def nearest(vectors, query_id, count):
-    scores = {key: float(np.sum(vector * vectors[query_id])) for key, vector in vectors.items() if key != query_id}
+    scores = {
+        key: float(np.sum(vector * vectors[query_id])) for key, vector in vectors.items() if key != query_id
+    }
     return sorted(scores, key=lambda key: (-scores[key], key))[:count]
 
 
@@ -30,7 +32,9 @@ def test_embeddings_reach_the_recall_with_exact_scores(spark, corpus):
     for rows in found.values():
         assert [row.rank for row in rows] == list(range(1, 21))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-    hits = sum(len({row.vec_id for row in rows} & set(nearest(vectors, key, 20))) for key, rows in found.items())
+    hits = sum(
+        len({row.vec_id for row in rows} & set(nearest(vectors, key, 20))) for key, rows in found.items()
+    )
     assert hits >= 0.9 * 20 * len(found)
 
 
@@ -52,7 +56,16 @@ def test_clustered_vectors_of_any_length_need_little_effort(spark):
 
 
 def test_ties_repeats_short_vectors_and_too_few_candidates(spark):
-    entries = [(3, [1, 0]), (3, [1, 0]), (2, [1]), (2, [0.5, 0]), (1, [1, 0]), (4, [-2, 1]), (None, [9, 9]), (5, None)]
+    entries = [
+        (3, [1, 0]),
+        (3, [1, 0]),
+        (2, [1]),
+        (2, [0.5, 0]),
+        (1, [1, 0]),
+        (4, [-2, 1]),
+        (None, [9, 9]),
+        (5, None),
+    ]
     rows = table(spark, f"{SCHEMA}, hashes int, score int", [(*entry, 0, 0) for entry in entries])
     found = VectorIndex.build(rows, segment_size=1).search(rows.where("vec_id IN (3, 5)"), 20, effort=0)
     assert sorted(found.collect()) == [(3, 1, 1, 1.0), (3, 2, 2, 1.0), (3, 3, 4, -2.0)]

@@ -43,14 +43,17 @@ def test_documents_are_tokenised_cut_and_packed_tightly(spark, corpus):
 
     result = queries.packed_documents(spark, corpus.path)
     assert result.schema.simpleString() == (
-        "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint>"
+        "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
+        "sequence_id:bigint,offset:bigint>"
     )
     rows = result.collect()
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_sequences(rows, 2048) <= 1.005 * math.ceil(sum(row.length for row in rows) / 2048) + 1
 
 
-@pytest.mark.parametrize("name, drops_white_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, drops_white_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_assembled_sequences_give_back_every_document(spark, name, drops_white_space):
     texts, vocabulary = dict(enumerate(ODD_TEXTS[:16])), read_vocabulary(name)
     documents = table(spark, "doc_id long, text string, start int", [(*item, 1) for item in texts.items()])

@@ -28,7 +28,9 @@ def kept(spark, corpus, good_ids):
     }
     extra = table(spark, SCHEMAS["documents"], [(*item, None, None, None) for item in planted.items()])
     docs = read_corpus_table(spark, corpus.path, "documents").union(extra)
-    docs = docs.selectExpr("*", "'mine' AS kept", "'mine' AS score", "'mine' AS component_id", "'mine' AS row")
+    docs = docs.selectExpr(
+        "*", "'mine' AS kept", "'mine' AS score", "'mine' AS component_id", "'mine' AS row"
+    )
 
     ids, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:

@@ -31,7 +31,9 @@ def test_documents_have_the_plain_counts_and_base_verdict(spark, corpus):
     ]
     assert not runs_python(result) and "Exchange" not in plan_of(result)
     rows = result.collect()
-    assert sorted(row[:6] for row in rows) == sorted((key, *counts(text)) for key, text in corpus.texts().items())
+    assert sorted(row[:6] for row in rows) == sorted(
+        (key, *counts(text)) for key, text in corpus.texts().items()
+    )
     for row in rows:
         assert row.base_failed == (row.n_words < 50 or 100 * row.n_repeat_words > 50 * row.n_words)
         assert row.kept == (not row.base_failed and row.rule is None)
@@ -43,12 +45,18 @@ def test_random_texts_have_the_plain_counts(spark):
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1000)]
     # So many distinct windows that some share their 32-bit hash.
     texts.append(" ".join(map(str, range(300_000))))
-    statistics = table(spark, "text string", zip(texts)).select(text_statistics(F.col("text")).alias("counted"))
-    assert [tuple(row.counted[name] for name in COUNTS) for row in statistics.collect()] == list(map(counts, texts))
+    statistics = table(spark, "text string", zip(texts)).select(
+        text_statistics(F.col("text")).alias("counted")
+    )
+    assert [
+        tuple(row.counted[name] for name in COUNTS) for row in statistics.collect()
+    ] == list(map(counts, texts))
 
 
 def test_rules_agree_with_held_out_labels(spark, sample_root):
-    documents, labels = (read_corpus_table(spark, sample_root / "sf0.01", name) for name in ("documents", "labels"))
+    documents, labels = (
+        read_corpus_table(spark, sample_root / "sf0.01", name) for name in ("documents", "labels")
+    )
     rules = learn_quality_rules(documents, labels.where("doc_id % 3 > 0"))
     judged = rules.judge(documents).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())

@@ -19,7 +19,9 @@ def smallest_maximum(sizes, shards):
     """The best contiguous partition, by dynamic programming."""
     ends = best = np.array([0, *accumulate(sizes)])
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: last + 1], end - ends[: last + 1]).min() for last, end in enumerate(ends)])
+        best = np.array(
+            [np.maximum(best[: last + 1], end - ends[: last + 1]).min() for last, end in enumerate(ends)]
+        )
     return best[-1]
 
 
@@ -53,7 +55,9 @@ def test_documents_fill_sixteen_shards_with_equal_texts_together(spark, corpus):
     assert max(sizes.values()) == smallest_maximum([groups[key] for key in sorted(groups)], 16)
 
 
-@pytest.mark.parametrize("shards, page_size, hot_rows", [(1, 4, 0), (7, 4, 0), (16, 8, 40), (5, 3, 200), (16, 1024, 0)])
+@pytest.mark.parametrize(
+    "shards, page_size, hot_rows", [(1, 4, 0), (7, 4, 0), (16, 8, 40), (5, 3, 200), (16, 1024, 0)]
+)
 def test_the_largest_shard_is_as_small_as_it_can_be(spark, shards, page_size, hot_rows):
     rng = random.Random(shards + page_size)
     groups = [rng.randrange(300) for _ in range(400)] + [150] * hot_rows
@@ -85,4 +89,6 @@ def test_written_shards_hold_their_rows_by_slot(spark, tmp_path):
     rows = table(spark, SCHEMA, [(key, -key, 1) for key in range(30)])
     write_shards(rows, assign_shards(rows, 3, "grp"), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
-    assert [key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()] == list(range(19, 9, -1))
+    assert [
+        key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()
+    ] == list(range(19, 9, -1))

@@ -41,7 +41,8 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, corpus):
 
     result = queries.archived_pages(spark, corpus.path)
     assert result.schema.simpleString() == (
-        "struct<page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint>"
+        "struct<page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,"
+        "refers_to:bigint>"
     )
     assert sorted(result.collect()) == sorted(described(*page) for page in payloads.items())
 
@@ -71,11 +72,15 @@ def test_archives_are_standard_records_in_a_gzip_member_each(spark, tmp_path):
 
 
 def test_small_payloads_repeated_rows_and_clashing_columns(spark, tmp_path):
-    pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc"), (4, "u", "abc"), (None, "u", "abc")]
+    pages = [
+        (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc"), (4, "u", "abc"), (None, "u", "abc")
+    ]
     rows = table(spark, f"{PAGES}, payload int, key int", [(*page, 0, 0) for page in pages])
     write_archives(rows, str(tmp_path / "out"), NOON, min_revisit_bytes=3)
     captures = assemble_captures(read_records(spark, str(tmp_path / "out"))).collect()
-    assert sorted((row.metadata[0].payload, row.response.payload, bool(row.original)) for row in captures) == [
+    assert sorted(
+        (row.metadata[0].payload, row.response.payload, bool(row.original)) for row in captures
+    ) == [
         (b"page-id: \r\n", b"", True),
         (b"page-id: 1\r\n", b"ab", False),
         (b"page-id: 2\r\n", b"ab", False),
@@ -105,7 +110,11 @@ def test_captures_are_joined_across_archives_whichever_record_names_the_other(sp
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
 
     captures = assemble_captures(read_records(spark, str(tmp_path))).selectExpr(
-        "capture_id", "response.record_type", "request.record_id", "metadata.record_id", "original.response.payload"
+        "capture_id",
+        "response.record_type",
+        "request.record_id",
+        "metadata.record_id",
+        "original.response.payload",
     )
     assert sorted(captures.collect()) == [
         ("<r1>", "response", "<q1>", ["<m1a>", "<m1b>"], None),
@@ -119,7 +128,11 @@ def test_plain_archives_are_not_split_and_damage_is_reported(spark, tmp_path):
     blocks = [b"", b"\r\n", b"\xff\r\n\r", b"\r\n\r\n" * 3, record("response", "inner", b"x" * 5000)]
     records = [record("resource", str(place), block) for place, block in enumerate(blocks)]
     # Deliberately corrupted: stray bytes, a length that is too small, and a last record cut short.
-    damaged = [b"stray\r\n\r\n", record("resource", "a", b"12")[:-4] + b"3\r\n\r\n", record("resource", "b", b"y" * 99)[:-50]]
+    damaged = [
+        b"stray\r\n\r\n",
+        record("resource", "a", b"12")[:-4] + b"3\r\n\r\n",
+        record("resource", "b", b"y" * 99)[:-50],
+    ]
     content = b"".join(records + damaged)
     (tmp_path / "plain.warc").write_bytes(content)
 
