@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.llm.language import train_language_model
+from logloom.llm.packing import pack
 from logloom.llm.quality import learn_quality_rules
-from logloom.llm.queries import MAX_DISTANCE, SHINGLE_WORDS, sequence_layout
+from logloom.llm.queries import MAX_DISTANCE, SEQUENCE_LENGTH, SHINGLE_WORDS, training_pieces
 from logloom.llm.simhash import drop_near_duplicates
 from logloom.llm.tables import read_corpus_table
 from logloom.storage import materialize
 
+# The pieces carry their ids, so that a pool of them is 40 MB at most.
+_PIECES_PER_POOL = 5000
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rule rejects, or a decision list learned from the ``labels`` table."""
@@ -34,8 +38,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a training sequence."""
-    return sequence_layout(docs)
+    """Tokenise the documents, and give each piece of ``ids`` its place in a training sequence."""
+    return pack(training_pieces(docs), SEQUENCE_LENGTH, pool_size=_PIECES_PER_POOL)
 
 
 STAGES = [
@@ -47,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is saved as Parquet in shared scratch space."""
+    """Apply the stages to the ``documents`` table. Each result is saved to shared scratch space."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
