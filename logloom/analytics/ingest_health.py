@@ -189,14 +189,15 @@ def filter_rule_hits(lines: DataFrame, sources: DataFrame) -> DataFrame:
         F.array_distinct("include_patterns").alias("include"),
         F.array_distinct("exclude_patterns").alias("exclude"),
     )
-    text = trim_eol("line")
+    sides, text = ("include", "exclude"), trim_eol("line")
+    translated = {side: F.map_from_arrays(side, F.transform(side, java_pattern)) for side in sides}
     matching = [
-        F.filter(side, lambda pattern: F.regexp_like(text, java_pattern(pattern))).alias(side)
-        for side in ("include", "exclude")
+        F.map_keys(F.map_filter(side, lambda _, pattern: F.regexp_like(text, pattern))).alias(side)
+        for side in sides
     ]
     # Grouped by the join's own key, a busy source could not be split.
     outcomes = (
-        lines.join(rules, "source")
+        lines.join(rules.withColumns(translated), "source")
         .groupBy(F.struct("source", *matching).alias("outcome"))
         .agg(F.count("*").alias("n"))
         .select("outcome.*", "n")

@@ -9,18 +9,28 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_POSIX_CLASS = r"\[:(alnum|alpha|blank|cntrl|digit|graph|lower|print|punct|space|upper|word|xdigit):\]"
-_PYTHON_STYLE_GROUP = r"(?<!\\)\(\?P<\w+>"
+# What to rewrite, and to what. Java counts signs such as = and + as punctuation only under the name Punct.
+# A class that is still left inside brackets is unknown, and becomes something that doesn't compile.
+_TRANSLATIONS = {
+    r"\[:(\^?)(alnum|alpha|blank|cntrl|digit|graph|lower|print|space|upper|word|xdigit):\]": (
+        r"[$1\\p{Is$2}&&\\p{ASCII}]"
+    ),
+    r"\[:(\^?)punct:\]": r"[$1\\p{Punct}]",
+    r"\[:(\^?)ascii:\]": r"[$1\\p{ASCII}]",
+    r"(?<!\\)\[(?:[^\[\]]|\[\^?\\p[^\]]*\])*\[:\^?\w+:\]": r"[\\p{UnknownClass}",
+    r"(?<!\\)\(\?P<\w+>": "(",
+}
 
 
 def java_pattern(pattern: Column) -> Column:
     """Make a pattern mean in Spark what it means in the usual command-line tools.
 
-    Only LF ends a line, so ``.`` matches CR. POSIX classes such as ``[[:digit:]]``, which Java would
-    silently misread, and ``(?P<name>...)`` groups are translated.
+    Only LF ends a line, so ``.`` matches CR, and ``(?i)`` ignores case in every script. POSIX classes such
+    as ``[[:digit:]]``, which Java would silently misread, and ``(?P<name>...)`` groups are translated.
     """
-    classes = F.regexp_replace(pattern, _POSIX_CLASS, r"[\\p{Is$1}&&\\p{ASCII}]")
-    return F.concat(F.lit("(?d)"), F.regexp_replace(classes, _PYTHON_STYLE_GROUP, "("))
+    for written, translated in _TRANSLATIONS.items():
+        pattern = F.regexp_replace(pattern, written, translated)
+    return F.concat(F.lit("(?du)"), pattern)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -15,8 +15,9 @@ DAY = 24 * HOUR
 
 UNDATED = "undated"
 
-_LOCAL_TIME_BYTES = len("27/Feb/2024:15:10:45 -0330")
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_LOCAL_CLOCK_LENGTH = len("27/Feb/2024:15:10:45")
+_LOCAL_TIME = rf"\A.{{{_LOCAL_CLOCK_LENGTH}}} [+-]\d\d[0-5]\d\z"
+_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?=(?:Z|[+-]\d\d:[0-5]\d)\z)"
 
 
 def parse_duration(text: Column | str) -> Column:
@@ -32,14 +33,17 @@ def parse_epoch_time(text: Column | str) -> Column:
 def parse_local_time(text: Column | str) -> Column:
     """A time such as ``27/Feb/2024:15:10:45 -0330``, or null."""
     text = as_column(text)
-    parsed = F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return F.when(F.octet_length(text) == _LOCAL_TIME_BYTES, parsed)
+    in_utc = F.concat(F.substring(text, 1, _LOCAL_CLOCK_LENGTH), F.lit("Z"))
+    clock = F.try_to_timestamp(in_utc, F.lit("dd/MMM/yyyy:HH:mm:ssX"))
+    return F.when(text.rlike(_LOCAL_TIME), _less_offset(clock, F.substring(text, -5, 5)))
 
 
 def parse_iso_time(text: Column | str) -> Column:
     """A time such as ``2024-02-27T15:10:45.5-03:30``, or null. The offset is required."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ltz"))
+    clock = F.concat(F.regexp_extract(text, _ISO_TIME, 0), F.lit("Z")).try_cast("timestamp_ltz")
+    offset = F.when(text.endswith("Z"), "0").otherwise(F.replace(F.substring(text, -6, 6), F.lit(":")))
+    return _less_offset(clock, offset)
 
 
 def slot_number(time: Column | str, seconds: Column | int) -> Column:
@@ -62,7 +66,7 @@ def day_label(time: Column | str) -> Column:
     return F.coalesce(utc_date(time).cast("string"), F.lit(UNDATED))
 
 
-def seconds_before(time: Column | str, seconds: int) -> Column:
+def seconds_before(time: Column | str, seconds: Column | int) -> Column:
     """The instant so many seconds earlier, whatever the local clocks do meanwhile."""
     return F.timestamp_micros(F.unix_micros(time) - seconds * MICROS_PER_SECOND)
 
@@ -70,3 +74,9 @@ def seconds_before(time: Column | str, seconds: int) -> Column:
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+def _less_offset(clock: Column, hhmm: Column) -> Column:
+    """The instant of a clock time that was read as UTC. Java's own offsets end at 18 hours."""
+    number = hhmm.try_cast("long")
+    return seconds_before(clock, (number / 100).cast("long") * HOUR + number % 100 * MINUTE)

@@ -121,7 +121,7 @@ def train_bot_model(requests: DataFrame, labels: DataFrame, model_path: str) ->
 
     quality["test_auc"] = None
     if quality["test_people"] and quality["test_bots"]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_score")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_score", numBins=0)
         quality["test_auc"] = evaluator.evaluate(scored.where("split = 'test'"))
     Folder(requests.sparkSession, model_path).write_text("quality.json", json.dumps(quality))
     _log.info("bot model saved to %s: %s", model_path, quality)

@@ -18,13 +18,17 @@ from logloom.storage import materialize
 VARIABLE = "<*>"
 
 
-def mine_templates(lines: DataFrame, min_support: int = 5, max_variants: int = 3) -> DataFrame:
+def mine_templates(
+    lines: DataFrame, min_support: int = 5, max_variants: int = 3, dominance: float = 0.9
+) -> DataFrame:
     """Give each line, once, its ``template_id``, ``template`` and the ``parameters`` that fill it.
 
     :param min_support: the fewest lines in which a word can count as fixed. A line without such a
         word is a template of its own.
     :param max_variants: a position with no more words than this, each frequent on average, is no
         variable but tells similar statements apart
+    :param dominance: a word that has this share of its position stays fixed, whatever a few stray lines
+        have there
     """
     words = F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("words")
     messages = materialize(each_line_once(lines, "line").select(*LINE_KEY, words), "messages")
@@ -32,27 +36,35 @@ def mine_templates(lines: DataFrame, min_support: int = 5, max_variants: int = 3
     grouped = messages.join(_signatures(messages, min_support), list(LINE_KEY), "left")
     grouped = materialize(grouped.select(*LINE_KEY, "words", group), "groups")
 
-    variants = F.approx_count_distinct("word")
-    is_fixed = (variants == 1) | (variants <= F.least(F.lit(max_variants), F.count("*") / min_support))
-    varying = (
-        grouped.select("group", F.posexplode("words").alias("place", "word"))
-        .groupBy("group", "place")
-        .agg(is_fixed.alias("is_fixed"))
-        .where("NOT is_fixed")
-    )
-    variable_places = group_totals(varying, "group", F.collect_list("place").alias("variable_places"))
+    variables = _variables(grouped, min_support, max_variants, dominance)
+
+    def is_variable(word: Column, place: Column) -> Column:
+        return F.map_contains_key("variables", place) & ~F.col("variables")[place].eqNullSafe(word)
+
     masked = F.transform(
-        "words",
-        lambda word, place: F.when(F.array_contains("variable_places", place), VARIABLE).otherwise(word),
+        "words", lambda word, place: F.when(is_variable(word, place), VARIABLE).otherwise(word)
     )
-    parameters = F.filter("words", lambda _, place: F.array_contains("variable_places", place))
+    parameters = F.filter("words", is_variable)
     return (
-        grouped.join(variable_places, "group", "left")
+        grouped.join(variables, "group", "left")
         .select(*LINE_KEY, F.array_join(masked, " ").alias("template"), parameters.alias("parameters"))
         .select(*LINE_KEY, F.xxhash64("template").alias("template_id"), "template", "parameters")
     )
 
 
+def _variables(grouped: DataFrame, min_support: int, max_variants: int, dominance: float) -> DataFrame:
+    """Per group, a map from each position that varies to the word that dominates it, or null."""
+    counts = grouped.select(
+        "group", F.posexplode("words").alias("place", "word")
+    ).groupBy("group", "place", "word")
+    variants, lines = F.count("*"), F.sum("count")
+    is_fixed = (variants == 1) | (variants <= F.least(F.lit(max_variants), lines / min_support))
+    dominant = F.when(F.max("count") >= dominance * lines, F.max_by("word", "count"))
+    places = counts.count().groupBy("group", "place").agg(is_fixed.alias("is_fixed"), dominant.alias("word"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "word")))
+    return group_totals(places.where("NOT is_fixed"), "group", by_place.alias("variables"))
+
+
 def _signatures(messages: DataFrame, min_support: int) -> DataFrame:
     """Per line, a hash of its largest set of equally frequent words."""
     words = messages.select(

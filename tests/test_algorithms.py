@@ -3,7 +3,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from logloom.analytics.segments import duplicate_segments
+from logloom.analytics.segments import duplicate_segments, opening_like_another
 from logloom.analytics.traffic import heavy_urls
 from logloom.operators.graphs import connected_components, forest_roots, page_rank
 from logloom.operators.ordered import with_earlier_max, with_even_blocks, with_running_sums
@@ -65,3 +65,10 @@ def test_snapshots_of_a_growing_file_all_point_to_the_longest(spark):
     segments = spark.createDataFrame(rows, "segment_id long, source string, content binary")
     expected = [*((size, "s", 60, "prefix", size) for size in range(1, 60)), (61, "s", 60, "copy", 60)]
     assert_rows(duplicate_segments(segments, block_bytes=8), expected)
+
+
+def test_files_that_open_like_no_other_are_not_looked_at_further(spark):
+    contents = [b"a" * 99 + b"1", b"a" * 99 + b"2", b"b" * 99, b"bb", b"c" * 99, b"cc1", b"cc2", b""]
+    rows = [(place, "s", content) for place, content in enumerate(contents)] + [(8, "other", b"c" * 99)]
+    segments = spark.createDataFrame(rows, "segment_id long, source string, content binary")
+    assert_rows(opening_like_another(segments), [(0,), (1,), (2,), (3,)])
