@@ -8,13 +8,18 @@ import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.analytics.search import search_logs
 from logloom.jobs import ingest, store
+from logloom.jobs.erasure import erase_clients
 from logloom.jobs.handlers import AccessHandler, LineHandler, TraceHandler
 from logloom.jobs.replay import replay_rejects
+from logloom.jobs.rotation import RotatedLogs, ingest_rotated_requests, ingest_rotated_traces
 from logloom.operators import templates
 from logloom.operators.context import Context
 from logloom.operators.requests import FLAT_COLUMNS, flatten_requests
@@ -26,11 +31,12 @@ from logloom.session import get_session
 from logloom.sinks.forward import Forwarder, HttpSender
 from logloom.sinks.output import Output
 from logloom.sinks.tables import DailyTable
-from logloom.sources.files import LogFolder
-from logloom.sources.tables import SCHEMAS, read_line_table, stream_line_table
-from logloom.streaming.batches import start_wall_clock_batches, stop_after_timers
-from logloom.streaming.ingest import as_first_started, ingest_checkpoint, start_folder_ingest, start_ingest
+from logloom.sources.files import ERROR_LOG_TIME, LineTime, LogFolder
+from logloom.sources.tables import LINE_SCHEMA, SCHEMAS, read_line_table, stream_line_table
+from logloom.streaming.batches import start_event_time_batches, start_fleet_traces, start_web_servers
+from logloom.streaming.ingest import as_first_started, ingest_checkpoint, start_fleet_ingest, start_ingest
 from logloom.streaming.runner import FLUSH_SECONDS, stop_after_flush
+from logloom.streaming.timers import WallClockBatches
 
 _NAMED_FORMATS = {
     "combined": templates.COMBINED,
@@ -72,17 +78,39 @@ def _trace(spark: SparkSession, args: Namespace) -> None:
 
 def _web_servers(spark: SparkSession, args: Namespace) -> None:
     """Load the web servers' access logs and batched error logs into one telemetry table."""
-    context, output = _context(args), _output(spark, args)
-    access, errors = read_line_table(spark, args.access), read_line_table(spark, args.errors)
-    sources = _sources(spark, args)
-    ingest.ingest_web_servers(access, errors, sources, context, output, load_id=args.load_id)
+    job, tables = (_context(args), _output(spark, args)), (args.access, args.errors)
+    options = {"template": _NAMED_FORMATS.get(args.format, args.format), "batch_seconds": args.batch}
+    if args.follow or args.drain:
+        logs = [stream_line_table(spark, table) for table in tables]
+        _run_stream(args, partial(start_web_servers, *logs, partial(_sources, spark, args), *job, **options))
+    else:
+        logs = [read_line_table(spark, table) for table in tables]
+        ingest.ingest_web_servers(*logs, _sources(spark, args), *job, load_id=args.load_id, **options)
 
 
 def _fleet(spark: SparkSession, args: Namespace) -> None:
     """Load the logs of many sources, each by its own row in a table of settings."""
-    job = ingest.ingest_fleet_requests if args.kind == ACCESS else ingest.ingest_fleet_traces
-    lines = read_line_table(spark, args.lines)
-    job(lines, _sources(spark, args), _output(spark, args), load_id=args.load_id)
+    output, read_sources = _output(spark, args), partial(_sources, spark, args)
+    if args.follow or args.drain:
+        start = start_fleet_ingest if args.kind == ACCESS else start_fleet_traces
+        _run_stream(args, partial(start, stream_line_table(spark, args.lines), read_sources, output))
+    else:
+        job = ingest.ingest_fleet_requests if args.kind == ACCESS else ingest.ingest_fleet_traces
+        job(read_line_table(spark, args.lines), read_sources(), output, load_id=args.load_id)
+
+
+def _rotated(spark: SparkSession, args: Namespace) -> None:
+    """Load the files that are new in a fleet's log folders, however rotation has renamed them."""
+    folder = LogFolder(args.files, args.pattern, line_time=_line_time(args))
+    logs = RotatedLogs(folder, partial(_source_in_path, args.source_pattern), skip_uploads=args.skip_uploads)
+    job = ingest_rotated_requests if args.kind == ACCESS else ingest_rotated_traces
+    job(logs, _sources(spark, args), _output(spark, args))
+
+
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Search line tables, and show the hits with the lines around them."""
+    logs = {table: read_line_table(spark, table) for table in args.lines}
+    _deliver(search_logs(logs, args.patterns, args.around).orderBy("log", "source", "seq"), args)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -114,9 +142,21 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     store.compact(stored, target, args.keep_from)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase clients from a request store and a raw copy by day, and list the folders left to remove."""
+    tables = DailyTable(
+        spark, args.store, SCHEMAS["stored_requests"]
+    ), DailyTable(spark, args.raw, LINE_SCHEMA)
+    for name, erasure in erase_clients(*tables, spark.read.text(args.addresses).toDF("client_ip")).items():
+        print(f"{name}: {erasure.rows} rows erased", *erasure.to_remove, sep="\n  remove ")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of the standard tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -126,14 +166,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _run_handler(spark: SparkSession, args: Namespace, handler: LineHandler) -> None:
     job = handler, _context(args), _output(spark, args)
     since = datetime.now(UTC) if args.skip_backlog else None
-    folder = None if args.lines else LogFolder(args.files, args.pattern, since)
-    if args.follow:
-        query = _start_stream(args, folder, *job)
-        _wait_for_stop_request(query)
-        stop_after_flush(query, args.flush)
-    elif args.drain:
-        finish = stop_after_timers if handler.joins_lines else StreamingQuery.awaitTermination
-        finish(_start_stream(args, folder, *job))
+    folder = None if args.lines else LogFolder(args.files, args.pattern, since, line_time=_line_time(args))
+    if args.follow or args.drain:
+        _run_handler_live(args, folder, *job)
     elif since:
         raise ValueError("--skip-backlog needs --follow or --drain")
     elif folder:
@@ -142,18 +177,40 @@ def _run_handler(spark: SparkSession, args: Namespace, handler: LineHandler) ->
         ingest.ingest(read_line_table(spark, args.lines), *job, load_id=args.load_id)
 
 
-def _start_stream(
+def _run_handler_live(
     args: Namespace, folder: LogFolder | None, handler: LineHandler, context: Context, output: Output
-) -> StreamingQuery:
-    if folder and not handler.joins_lines:
-        return start_folder_ingest(folder, handler, context, output, until_drained=args.drain)
+) -> None:
     if folder:
-        lines = as_first_started(folder, ingest_checkpoint(output, handler.kind)).stream(output.spark)
+        stream = as_first_started(folder, ingest_checkpoint(output, handler.kind)).stream_splits(output.spark)
+        reading = {"to_lines": folder.lines_of}
     else:
-        lines = stream_line_table(output.spark, args.lines)
-    if handler.joins_lines:
-        return start_wall_clock_batches(lines, handler, context, output)
-    return start_ingest(lines, handler, context, output, until_drained=args.drain)
+        stream, reading = stream_line_table(output.spark, args.lines), {}
+
+    if not handler.joins_lines or args.event_time:
+        if handler.joins_lines and folder and not folder.line_time:
+            raise ValueError("--event-time on files needs --time-pattern")
+        start = start_event_time_batches if handler.joins_lines else start_ingest
+        _run_stream(args, partial(start, stream, handler, context, output, **reading))
+        return
+    timers = WallClockBatches(handler, context, output)
+    query = timers.start(stream, **reading)
+    if args.drain:
+        timers.stop_after_timers(query)
+    else:
+        _follow(query, args)
+
+
+def _run_stream(args: Namespace, start: Callable[..., StreamingQuery]) -> None:
+    query = start(until_drained=args.drain)
+    if args.drain:
+        query.awaitTermination()
+    else:
+        _follow(query, args)
+
+
+def _follow(query: StreamingQuery, args: Namespace) -> None:
+    _wait_for_stop_request(query)
+    stop_after_flush(query, args.flush)
 
 
 def _wait_for_stop_request(query: StreamingQuery) -> None:
@@ -173,6 +230,16 @@ def _access_handler(args: Namespace, log_format: str | None) -> AccessHandler:
     return AccessHandler(template, lenient=args.lenient, drop_query=args.no_query)
 
 
+def _line_time(args: Namespace) -> LineTime | None:
+    return LineTime(
+        args.time_pattern, args.time_format, args.time_zone or None
+    ) if args.time_pattern else None
+
+
+def _source_in_path(pattern: str, path: Column) -> Column:
+    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+
+
 def _context(args: Namespace) -> Context:
     return Context(args.key, args.role, args.role_instance, args.custom)
 
@@ -198,7 +265,7 @@ def _build_parser() -> ArgumentParser:
         return subparser.add_argument
 
     format_help = f"a template, or one of {', '.join(_NAMED_FORMATS)} (default: combined)"
-    handler_options = (_input_options, _output_options, _context_options)
+    handler_options = (_input_options, _time_options, _live_options, _output_options, _context_options)
 
     option = command("access", _access, *handler_options, _request_options)
     option("--format", help=format_help)
@@ -208,17 +275,34 @@ def _build_parser() -> ArgumentParser:
     option("--exclude", action="append", default=[], metavar="REGEX", help="drop matching lines")
     option("--severity", default=DEFAULT_SEVERITY, help=f"one of {', '.join(SEVERITIES)}")
     option("--batch", type=int, default=0, metavar="SECONDS", help="join lines into timed batches")
+    option("--event-time", action="store_true", help="batch a live log by its own times, not the clock")
 
-    option = command("web-servers", _web_servers, _output_options, _context_options)
+    option = command("web-servers", _web_servers, _live_options, _output_options, _context_options)
     option("--access", required=True, help="line table of the access logs")
     option("--errors", required=True, help="line table of the error logs")
+    option("--format", default="example", help="the access logs' template (default: %(default)s)")
+    option("--batch", type=int, default=10, metavar="SECONDS", help="batch length (default: %(default)s)")
     option("--sources", required=True, help="table of the sources' settings")
 
-    option = command("fleet", _fleet, _output_options)
+    option = command("fleet", _fleet, _live_options, _output_options)
     option("kind", choices=[ACCESS, TRACE])
     option("--lines", required=True, help="line table")
     option("--sources", required=True, help="table of the sources' settings")
 
+    option = command("rotated", _rotated, _time_options, _output_options)
+    option("kind", choices=[ACCESS, TRACE])
+    option("--files", required=True, metavar="FOLDER", help="the log folders; may be a glob")
+    option("--pattern", default="*.log*", help="glob for the file names (default: %(default)s)")
+    option("--source-pattern", required=True, metavar="REGEX", help="its group is the source in a path")
+    option("--sources", required=True, help="table of the sources' settings")
+    option("--skip-uploads", action="store_true", help="leave out copies and unfinished copies of files")
+
+    option = command("search", _search)
+    option("patterns", nargs="+", metavar="REGEX")
+    option("--lines", required=True, action="append", help="line table; may be repeated")
+    option("--around", type=int, default=0, metavar="LINES", help="lines to show before and after a hit")
+    option("--out", help="write the result here instead of showing its first rows")
+
     option = command("replay", _replay, _output_options, _context_options, _request_options)
     option("formats", nargs="+", metavar="FORMAT", help="templates or their names")
 
@@ -238,6 +322,11 @@ def _build_parser() -> ArgumentParser:
     option("--rows", help="fill the store from this plain table instead of from itself")
     option("--keep-from", type=date.fromisoformat, help="earlier days expire")
 
+    option = command("erase", _erase)
+    option("--store", required=True, help="request store")
+    option("--raw", required=True, help="table of raw lines by day")
+    option("--addresses", required=True, help="text file with one address per line")
+
     option = command("query", _query)
     option("name", choices=ready_made_queries(), metavar="NAME", help="one of %(choices)s")
     option("--data", required=True, help="folder of the standard tables")
@@ -249,16 +338,28 @@ def _input_options(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True).add_argument
     origin("--files", metavar="FOLDER", help="read log files")
     origin("--lines", metavar="TABLE", help="read a Parquet table of source, seq, ts and line")
-    mode = parser.add_mutually_exclusive_group().add_argument
-    mode("--follow", action="store_true", help="keep taking new files until interrupted")
-    mode("--drain", action="store_true", help="take the files that are new since last time")
     option = parser.add_argument
     option("--pattern", default="*.log", help="glob for the file names (default: %(default)s)")
     option("--skip-backlog", action="store_true", help="ignore files from before the first start")
-    option("--flush", type=float, default=FLUSH_SECONDS, help="seconds to finish when interrupted")
     option("--text-archive", metavar="FOLDER", help="also copy the raw lines here as plain text")
 
 
+def _time_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--time-pattern", metavar="REGEX", help="its group is the time in a file's line")
+    option("--time-format", default=ERROR_LOG_TIME.format, help="that time's form (default: %(default)s)")
+    option("--time-zone", default="UTC", help="its zone; empty if it has an offset (default: %(default)s)")
+
+
+def _live_options(parser: ArgumentParser) -> None:
+    mode = parser.add_mutually_exclusive_group().add_argument
+    mode("--follow", action="store_true", help="keep taking new files until interrupted")
+    mode("--drain", action="store_true", help="take the files that are new since last time")
+    parser.add_argument(
+        "--flush", type=float, default=FLUSH_SECONDS, help="seconds to finish when interrupted"
+    )
+
+
 def _output_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--out", required=True, metavar="FOLDER", help="where the tables go")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,13 @@ class TraceHandler(LineHandler):
     def setup(self, spark: SparkSession) -> None:
         self.line_filter.check(spark)
 
-    def handle(self, lines: DataFrame) -> DataFrame:
+    def handle(self, lines: DataFrame, batch: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """:param batch: batches the wanted lines that have a time, if not each load on its own"""
         wanted = lines.where(self.line_filter.keeps())
-        rows = to_traces(wanted, self.severity, self.batch_seconds)
+        if batch and self.joins_lines:
+            rows = batch(wanted.where("ts IS NOT NULL")).withColumn("severity", F.lit(self.severity))
+        else:
+            rows = to_traces(wanted, self.severity, self.batch_seconds)
         if self.joins_lines:
             untimed = wanted.where("ts IS NULL").withColumn("reason", F.lit(UNTIMED))
             rows = rows.unionByName(untimed, allowMissingColumns=True)

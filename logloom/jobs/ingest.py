@@ -21,14 +21,18 @@ from logloom.sources.files import LogFolder
 def to_telemetry(
     lines: DataFrame, handler: LineHandler, context: Context, sources: DataFrame | None = None
 ) -> DataFrame:
-    """The handler's records and errors, with their ``kind`` and context.
+    """The handler's records and errors, :func:`as_records`."""
+    return as_records(handler.handle(lines), handler.kind, context, sources)
+
+
+def as_records(rows: DataFrame, kind: str, context: Context, sources: DataFrame | None = None) -> DataFrame:
+    """Add the ``kind`` and the context.
 
     :param sources: a table of ``source`` and ``hostname``, for roles that default to the host name
     """
-    rows = handler.handle(lines)
     if sources is not None:
         rows = settings.with_hostname(rows, sources)
-    return with_context(rows, context).withColumn("kind", F.lit(handler.kind))
+    return with_context(rows, context).withColumn("kind", F.lit(kind))
 
 
 def write_load(
@@ -67,6 +71,8 @@ def ingest_folder(
     folder: LogFolder, handler: LineHandler, context: Context, output: Output, *, load_id: str | None = None
 ) -> None:
     """:func:`ingest` for a folder of text files, which is not even listed if the handler refuses."""
+    if handler.joins_lines and folder.line_time is None:
+        raise ValueError("batching files needs the place and form of a line's time")
     handler.setup(output.spark)
     write_load(folder.read(output.spark), handler, context, output, _load_of(handler.kind, load_id))
 
@@ -95,21 +101,30 @@ def ingest_web_servers(
     output.write(requests.unionByName(traces, allowMissingColumns=True), load_id)
 
 
+def fleet_request_records(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """The records and rejects of many access logs, each by its own row in ``sources``."""
+    parsed = fleet.with_custom_properties(fleet.parse_fleet_requests(lines, sources))
+    return parsed.withColumnRenamed("start_time", "event_time").withColumn("kind", F.lit(REQUEST))
+
+
 def ingest_fleet_requests(
-    lines: DataFrame, sources: DataFrame, output: Output, *, load_id: str | None = None
+    lines: DataFrame, sources: DataFrame, output: Output, *, load_id: str | None = None, keep_raw: bool = True
 ) -> None:
     """Load many access logs, each by its own row in ``sources``. A bad source stops no other."""
-    parsed = fleet.with_custom_properties(fleet.parse_fleet_requests(lines, sources))
-    rows = parsed.withColumnRenamed("start_time", "event_time").withColumn("kind", F.lit(REQUEST))
-    output.write(rows, _load_of(REQUEST, load_id))
+    load_id = _load_of(REQUEST, load_id)
+    if keep_raw:
+        lines = output.copy_raw(lines, REQUEST, load_id)
+    output.write(fleet_request_records(lines, sources), load_id)
 
 
 def ingest_fleet_traces(
-    lines: DataFrame, sources: DataFrame, output: Output, *, load_id: str | None = None
+    lines: DataFrame, sources: DataFrame, output: Output, *, load_id: str | None = None, keep_raw: bool = True
 ) -> None:
     """Load many free-text logs, each by its own row in ``sources``. A bad source stops no other."""
-    traces = fleet.fleet_traces(lines, sources).withColumnRenamed("trace_time", "event_time")
-    output.write(traces.withColumn("kind", F.lit(TRACE)), _load_of(TRACE, load_id))
+    load_id = _load_of(TRACE, load_id)
+    if keep_raw:
+        lines = output.copy_raw(lines, TRACE, load_id)
+    output.write(fleet.fleet_traces(lines, sources).withColumn("kind", F.lit(TRACE)), load_id)
 
 
 def _load_of(kind: str, load_id: str | None) -> str:

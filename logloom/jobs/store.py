@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
 from logloom.jobs.handlers import AccessHandler
 from logloom.operators.requests import FLAT_COLUMNS, accepted
-from logloom.operators.rows import LINE_KEY, each_line_once
+from logloom.operators.rows import LINE_KEY, each_line_once, latest_versions
 from logloom.sinks.output import REQUEST_SCHEMA
 from logloom.sinks.tables import DailyTable
 
@@ -28,8 +28,7 @@ _KEY = list(LINE_KEY)
 
 def current_versions(stored: DataFrame) -> DataFrame:
     """Of the rows of each record, one with the latest ``stored_at``."""
-    age = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.desc("stored_at")))
-    return stored.withColumn("age", age).where("age = 1").drop("age")
+    return latest_versions(stored, _KEY, "stored_at")
 
 
 def compact(stored: DataFrame, store: DailyTable, keep_from: date | None = None) -> None:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from logloom.functions.patterns import java_pattern
 from logloom.functions.text import trim_eol
-from logloom.operators.batching import batch_lines
+from logloom.operators.batching import batch_messages, group_into_batches
 from logloom.operators.context import CONTEXT_COLUMNS, custom_property_map, merge_properties
 from logloom.operators.fields import PerRowFields, per_row_fields
 from logloom.operators.requests import REQUEST_COLUMNS, parse_requests, request_fields_for
-from logloom.operators.rows import columns_of
+from logloom.operators.rows import LINE_KEY, columns_of
 from logloom.operators.settings import ACCESS, TRACE, check_sources, has_adjacent_variables
 from logloom.operators.traces import UNTIMED, single_lines
 from logloom.storage import materialize
@@ -26,7 +26,7 @@ _RUNS = "runs"
 
 def fleet_field_maps(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the map ``fields`` to each line that matches its source's template."""
-    fields = per_row_fields(sources)
+    fields = per_row_fields(_with_lines(_with_valid_template(sources), lines))
     matching = fields.matching(_with_layouts(lines, sources, fields))
     return matching.select(*columns_of(lines), fields.as_map().alias("fields"))
 
@@ -42,7 +42,7 @@ def parse_by_source_template(
 
     Lines of sources that are unlisted, of another kind, or have an invalid template give no rows.
     """
-    fields = request_fields_for(sources)
+    fields = request_fields_for(_with_lines(_with_valid_template(sources), lines))
     parsed = parse_requests(_with_layouts(lines, sources, fields), fields, lenient=lenient, columns=columns)
     return parsed.select(*columns_of(lines), *columns, "reason")
 
@@ -56,10 +56,9 @@ def parse_fleet_requests(
     can't run has the reason ``unlisted_source``, or ``source_`` and the source's problem.
     """
     carried = (*CONTEXT_COLUMNS, "custom")
-    fields = request_fields_for(sources)
-    settings = _settings_for(sources, ACCESS).select(
-        "source", "verdict", fields.layout, "no_reject", "no_query", *carried
-    )
+    checked = _settings_for(sources, ACCESS)
+    fields = request_fields_for(_with_lines(checked.where(_source_runs()), lines))
+    settings = checked.select("source", "verdict", fields.layout, "no_reject", "no_query", *carried)
     parsed = parse_requests(
         lines.join(settings, "source", "left"),
         fields,
@@ -77,38 +76,75 @@ def with_custom_properties(requests: DataFrame) -> DataFrame:
     return requests.withColumn("properties", merged).drop("custom")
 
 
-def fleet_traces(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """Traces by the filters, batch length, severity and context of each line's source.
+class TraceFleet:
+    """The checked settings of a fleet's free-text logs, and the steps that turn its lines into traces."""
 
-    Rows with a ``reason`` are lines that were set aside: because their source can't run, as in
-    :func:`parse_fleet_requests`, or because they should be batched but have no time.
-    """
-    settings = materialize(_settings_for(sources, TRACE), "settings")
-    rules = settings.select(
-        "source",
-        "verdict",
-        "batch_seconds",
-        *(
-            F.when(_source_runs(), F.transform(f"{side}_patterns", java_pattern)).alias(side)
+    def __init__(self, sources: DataFrame) -> None:
+        patterns = {
+            side: F.when(_source_runs(), F.transform(f"{side}_patterns", java_pattern))
             for side in ("include", "exclude")
-        ),
-    )
-    joined = lines.join(rules, "source", "left")
-    wanted = ((F.size("include") == 0) | _any_matches("include")) & ~_any_matches("exclude")
-    is_batched = _source_runs() & (F.col("batch_seconds") > 0)
-    goes_to_batch = is_batched & F.isnotnull("ts")
+        }
+        self._settings = materialize(_settings_for(sources, TRACE).withColumns(patterns), "settings")
+
+    def sift(self, lines: DataFrame) -> SiftedLines:
+        """Test each line against its source's filters, once, and save those that matter."""
+        rules = self._settings.select("source", "verdict", "batch_seconds", "include", "exclude")
+        wanted = ((F.size("include") == 0) | _any_matches("include")) & ~_any_matches("exclude")
+        is_untimed = (F.col("batch_seconds") > 0) & F.isnull("ts")
+        reason = F.coalesce(_source_fault(), F.when(is_untimed, UNTIMED)).alias("reason")
+        kept = lines.join(rules, "source", "left").where(~_source_runs() | wanted)
+        return SiftedLines(
+            materialize(kept.select(*LINE_KEY, "ts", "line", "batch_seconds", reason), "sifted")
+        )
+
+    def records(self, singles: DataFrame, batches: DataFrame) -> DataFrame:
+        """Both kinds of trace together, with an ``event_time`` and their source's severity and context."""
+        rows = singles.unionByName(batches, allowMissingColumns=True)
+        labels = self._settings.selectExpr("source", "severity", *CONTEXT_COLUMNS, "custom AS properties")
+        return rows.join(labels, "source", "left").withColumnRenamed("trace_time", "event_time")
+
+
+class SiftedLines:
+    """A fleet's wanted lines, and those that are set aside with a ``reason``.
+
+    That is because their source can't run, as in :func:`parse_fleet_requests`, or because they should be
+    batched but have no time.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._goes_to_batch = F.isnull("reason") & (F.col("batch_seconds") > 0)
+
+    def singles(self) -> DataFrame:
+        """The traces of the sources that don't batch, and the lines that are set aside."""
+        return single_lines(self._rows.where(~self._goes_to_batch), "ts", "line", "reason")
+
+    def to_batch(self) -> DataFrame:
+        """All other lines, with their source's ``batch_seconds``."""
+        return self._rows.where(self._goes_to_batch).drop("reason")
+
+    def batches(self) -> DataFrame:
+        return group_into_batches(self.to_batch(), F.col("batch_seconds"))
+
+
+def fleet_traces(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """Traces by the settings of each line's source, and the lines that are set aside with a ``reason``."""
+    fleet = TraceFleet(sources)
+    sifted = fleet.sift(lines)
+    return fleet.records(sifted.singles(), batch_messages(sifted.batches()))
+
+
+def _with_valid_template(sources: DataFrame) -> DataFrame:
+    return sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
+
 
-    batches = batch_lines(joined.where(goes_to_batch & wanted), F.col("batch_seconds"))
-    others = joined.withColumn("reason", F.coalesce(_source_fault(), F.when(is_batched, UNTIMED)))
-    others = others.where(~goes_to_batch & (~_source_runs() | wanted))
-    rows = single_lines(others, "ts", "line", "reason").unionByName(batches, allowMissingColumns=True)
-    labels = settings.selectExpr("source", "severity", *CONTEXT_COLUMNS, "custom AS properties")
-    return rows.join(labels, "source", "left")
+def _with_lines(sources: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line pays for the longest template in the plan, so sources without lines stay out of it."""
+    return sources if lines.isStreaming else lines.select("source").distinct().join(sources, "source")
 
 
 def _with_layouts(lines: DataFrame, sources: DataFrame, fields: PerRowFields) -> DataFrame:
-    usable = sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
-    return lines.join(usable.select("source", fields.layout), "source")
+    return lines.join(_with_valid_template(sources).select("source", fields.layout), "source")
 
 
 def _settings_for(sources: DataFrame, kind: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.storage import materialize
@@ -54,6 +54,12 @@ def each_line_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*LINE_KEY, *columns).distinct()
 
 
+def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Of the rows of each key, one with the highest ``version``."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version)))
+    return rows.withColumn("age", age).where("age = 1").drop("age")
+
+
 def map_entries(rows: DataFrame, map_column: str) -> DataFrame:
     """One row per entry of a map, with its ``name`` and ``value`` in place of the map.
 

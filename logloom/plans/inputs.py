@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.jobs.store import current_versions
-from logloom.operators.context import Context
+from logloom.operators.context import CONTEXT_COLUMNS, Context
 from logloom.operators.requests import to_requests
 from logloom.operators.rows import each_line_once
 from logloom.operators.templates import EXAMPLE
@@ -32,5 +32,26 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(read_table(spark, data_dir, "stored_requests"))
 
 
+def error_lines(trace_lines: DataFrame) -> DataFrame:
+    """The web servers' error logs among the free-text logs."""
+    return trace_lines.where("endswith(source, '/error')")
+
+
+def telemetry_overview(output: Output) -> DataFrame:
+    """The main columns of an output's requests and traces together."""
+    return output.all_records().selectExpr(
+        "kind",
+        "to_date(day) AS event_date",
+        "event_time",
+        "source",
+        "operation_name",
+        "response_code",
+        "duration_us",
+        "message",
+        "severity",
+        *CONTEXT_COLUMNS,
+    )
+
+
 def scratch_output(spark: SparkSession) -> Output:
     return Output(spark, scratch_path(spark, "output"))

@@ -7,12 +7,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.times import day_label
 from logloom.jobs import store
+from logloom.jobs.erasure import erase_clients
 from logloom.jobs.handlers import AccessHandler, TraceHandler
-from logloom.jobs.ingest import ingest, ingest_fleet_requests, ingest_web_servers, to_telemetry
+from logloom.jobs.ingest import as_records, ingest, ingest_fleet_requests, ingest_web_servers, to_telemetry
 from logloom.jobs.replay import replay_rejects
 from logloom.operators import fleet
-from logloom.operators.context import CONTEXT_COLUMNS, with_context
+from logloom.operators.context import CONTEXT_COLUMNS
 from logloom.operators.requests import (
     CORE_COLUMNS,
     FLAT_COLUMNS,
@@ -25,7 +27,7 @@ from logloom.operators.requests import (
 from logloom.operators.rows import LINE_KEY, map_entries
 from logloom.operators.settings import check_sources
 from logloom.operators.templates import COMBINED, EXAMPLE, RECOMMENDED
-from logloom.plans.inputs import SITE, scratch_output, web_requests
+from logloom.plans.inputs import SITE, error_lines, scratch_output, telemetry_overview, web_requests
 from logloom.sinks.archive import archive_as_text, archive_totals, read_text_archive
 from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
 from logloom.sinks.output import REQUEST, Output
@@ -85,7 +87,7 @@ def fleet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fleet's access logs, each source with its own template, options and context."""
     lines, sources = read_lines(spark, data_dir, "fleet_lines"), read_table(spark, data_dir, "log_sources")
     output = scratch_output(spark)
-    ingest_fleet_requests(lines, sources, output)
+    ingest_fleet_requests(lines, sources, output, keep_raw=False)
     return output.requests().select(*LINE_KEY, *CORE_COLUMNS, *CONTEXT_COLUMNS)
 
 
@@ -105,18 +107,7 @@ def web_server_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = read_table(spark, data_dir, "log_sources")
     output = scratch_output(spark)
     ingest_web_servers(access_lines, _error_lines(spark, data_dir), sources, SITE, output)
-    return output.telemetry.read().select(
-        "kind",
-        F.to_date("day").alias("event_date"),
-        "event_time",
-        "source",
-        "operation_name",
-        "response_code",
-        "duration_us",
-        "message",
-        "severity",
-        *CONTEXT_COLUMNS,
-    )
+    return telemetry_overview(output)
 
 
 def web_server_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +134,8 @@ def text_archive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forwarded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the web servers' requests in batches to a folder, and read back each record once."""
-    sender = FolderSender(scratch_path(spark, "delivered"))
-    Forwarder(sender).forward(with_context(web_requests(spark, data_dir, *REQUEST_COLUMNS), SITE))
+    sender = FolderSender(spark, scratch_path(spark, "delivered"))
+    Forwarder(sender).forward(as_records(web_requests(spark, data_dir, *REQUEST_COLUMNS), REQUEST, SITE))
     schema = """
         record_id string, destination_key string, start_time timestamp, url string,
         duration_us bigint, response_code string, properties struct<http_user_agent: string>
@@ -181,6 +172,20 @@ def compacted_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.compaction_report(stored, target)
 
 
+def rows_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left in copies of the request store and the raw lines once undecided clients are erased."""
+
+    def by_day(name: str, time: str) -> DailyTable:
+        table = DailyTable(spark, scratch_path(spark, name), SCHEMAS[name])
+        table.replace_days(read_table(spark, data_dir, name).withColumn("day", day_label(time)))
+        return table
+
+    requests, raw = by_day("stored_requests", "stored_at"), by_day("access_lines", "ts")
+    erase_clients(requests, raw, read_table(spark, data_dir, "client_labels").where("is_bot IS NULL"))
+    remaining = requests.read().selectExpr("'requests' AS store", "day", *LINE_KEY, "url AS text")
+    return remaining.union(raw.read().selectExpr("'raw'", "day", *LINE_KEY, "line"))
+
+
 def _load_access_lines(spark: SparkSession, data_dir: str, handler: AccessHandler) -> Output:
     output = scratch_output(spark)
     ingest(read_lines(spark, data_dir, "access_lines"), handler, SITE, output, keep_raw=False)
@@ -199,7 +204,7 @@ def _flat_requests(output: Output) -> DataFrame:
 
 
 def _error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trace_lines").where(F.col("source").endswith("/error"))
+    return error_lines(read_table(spark, data_dir, "trace_lines"))
 
 
 def _scratch_store(spark: SparkSession) -> DailyTable:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.analytics import messages
+from logloom.analytics.search import search_logs
 from logloom.jobs.handlers import SeverityRouter, StatsHandler, TraceHandler
 from logloom.jobs.ingest import ingest, ingest_fleet_traces, to_telemetry
 from logloom.models.templates import mine_templates
@@ -13,10 +14,11 @@ from logloom.operators.multiline import join_multiline_entries
 from logloom.operators.rows import LINE_KEY
 from logloom.operators.traces import LineFilter, filter_lines, to_traces
 from logloom.plans.inputs import SITE, scratch_output
-from logloom.sources.tables import read_lines, read_table
+from logloom.sources.tables import LINE_TABLES, read_lines, read_table
 
 PROBLEMS = ("ERROR|FATAL", "(?i)timeout", r"\[(error|crit)\]")
 NOISE = ("health", " DEBUG ")
+SEARCHED = ("(?i)ÜBERSCHRITTEN|JÜNKES|NAÏVE", "depth[[:punct:]]{2}", " rt=[[:^digit:]]")
 
 SEVERITY_ROUTES = (
     ("crit", LineFilter([r" FATAL |\[(crit|alert|emerg)\]"])),
@@ -77,8 +79,8 @@ def routed_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all free-text logs, each with its source's filters, batch length, severity and context."""
-    output = scratch_output(spark)
-    ingest_fleet_traces(_lines(spark, data_dir), read_table(spark, data_dir, "log_sources"), output)
+    sources, output = read_table(spark, data_dir, "log_sources"), scratch_output(spark)
+    ingest_fleet_traces(_lines(spark, data_dir), sources, output, keep_raw=False)
     return output.traces().selectExpr(
         "source", "seq AS first_seq", "trace_time", "message", "line_count", "severity", *CONTEXT_COLUMNS
     )
@@ -115,5 +117,11 @@ def mined_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search of all raw logs at once, with the two lines before and after each hit."""
+    logs = {name.removesuffix("_lines"): read_table(spark, data_dir, name) for name in LINE_TABLES}
+    return search_logs(logs, SEARCHED, around=2)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trace_lines")

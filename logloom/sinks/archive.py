@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
 from logloom.operators.rows import no_rows
+from logloom.sources.files import FileScan, LogFolder
 from logloom.storage import Folder
 
 
@@ -25,7 +26,15 @@ def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
     schema = "line string, log string, day string"
     if not Folder(spark, path).names("log="):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).text(path, lineSep="\n")
+
+    def folder_value(name: str) -> Column:
+        # Spark escapes a value for its folder's name, and that name again for the path.
+        escaped = F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
+        return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B")))).alias(name)
+
+    scan = FileScan(LogFolder(path, "*.txt").splits(spark))
+    filed = scan.files().select("path", folder_value("log"), folder_value("day"))
+    return scan.lines(filed).select("line", "log", "day")
 
 
 def archive_totals(archived: DataFrame) -> DataFrame:

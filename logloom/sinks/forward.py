@@ -11,25 +11,25 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.rows import no_rows
-from logloom.storage import Folder
+from logloom.storage import Folder, reach_from_task
 
 # Delivers one batch of JSON records, and raises if it can't.
 Sender = Callable[[list[str]], None]
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_DIGEST_DIGITS = 16
 
 
 @dataclass(frozen=True)
 class Forwarder:
     """Sends records in batches, at least once: a task that runs again sends its records again.
 
-    Each record has a ``record_id``, made of its source and seq, by which the destination can tell
-    repeats.
+    Each record has a ``record_id`` by which the destination can tell repeats. A request's is its source
+    and seq. A line may give several records of other kinds, so theirs end in a digest of their content.
 
     :param attempts: how often a batch is tried before its failure fails the job
     :param first_pause: seconds before the second attempt; later pauses double
@@ -48,7 +48,9 @@ class Forwarder:
         """Deliver whole records, which must carry their context. Returns how many were sent."""
         if "destination_key" not in records.columns:
             raise ValueError("a destination key is required; add a context to the records")
-        record_id = F.concat_ws(":", "source", "seq").alias("record_id")
+        is_request = F.col("kind") == "request" if "kind" in records.columns else F.lit(False)
+        digest = F.left(F.sha2(F.to_json(F.struct("*"), _JSON_OPTIONS), 256), F.lit(_DIGEST_DIGITS))
+        record_id = F.concat_ws(":", "source", "seq", F.when(~is_request, digest)).alias("record_id")
         payloads = records.select(F.to_json(F.struct(record_id, "*"), _JSON_OPTIONS))
         sent = payloads.mapInArrow(self._send_partition, "records long")
         return sent.select(F.zeroifnull(F.sum("records"))).first()[0]
@@ -84,14 +86,15 @@ class HttpSender:
             response.read()
 
 
-@dataclass(frozen=True)
 class FolderSender:
     """Stores each batch as a file of JSON lines in a shared folder, for another system to collect."""
 
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = str(folder)
+        self.uri = Folder(spark, folder).uri()
 
     def __call__(self, batch: list[str]) -> None:
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
+        file_system, folder = reach_from_task(self.uri)
         name = f"{uuid.uuid4().hex}-{len(batch)}.json"
         file_system.create_dir(folder)
         with file_system.open_output_stream(f"{folder}/_{name}") as draft:

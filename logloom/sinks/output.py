@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import day_label
-from logloom.operators.rows import LINE_KEY, no_rows
+from logloom.operators.rows import LINE_KEY, latest_versions, no_rows
 from logloom.sinks.archive import archive_as_text
 from logloom.sinks.forward import Forwarder
 from logloom.sinks.tables import Table, append_to_each
 from logloom.sources.tables import LINE_SCHEMA
+from logloom.storage import Folder
 
 REQUEST, TRACE = "request", "trace"
 
@@ -25,6 +26,7 @@ REQUEST_SCHEMA = """
 """
 TRACE_SCHEMA = "message string, line_count bigint, severity string"
 
+_REVISION_SCHEMA = "revision string, withdrawn boolean"
 _REPLAY_SCHEMA = f"{RECORD_SCHEMA}, {REQUEST_SCHEMA}, first_reason string, outcome string"
 
 # The outcome of a line that no attempt of a replay accepted.
@@ -59,6 +61,11 @@ class Output:
         self.telemetry = self._by_kind("telemetry", RECORD_SCHEMA, REQUEST_SCHEMA, TRACE_SCHEMA)
         self.rejects = self._by_kind("rejects", LINE_SCHEMA, "reason string")
         self.replays = Table(spark, f"{path}/replays", _REPLAY_SCHEMA)
+        self.live_batches = Folder(spark, path) / "_batches"
+
+    def loads(self) -> set[str]:
+        """The ids with which :meth:`write` has finished."""
+        return set(self.telemetry.loads()) & set(self.rejects.loads())
 
     def has_load(self, load_id: str) -> bool:
         """Whether :meth:`write` has finished with that id."""
@@ -101,10 +108,13 @@ class Output:
         """Quarantine lines that have a ``reason``, for jobs that only check and write no records."""
         self.rejects.append(lines.withColumns({"kind": F.lit(kind), "day": day_label("ts")}), load_id)
 
+    def all_records(self) -> DataFrame:
+        """The records of every ``kind``, with the columns of requests and traces."""
+        return self._standing(REQUEST_SCHEMA, TRACE_SCHEMA)
+
     def records(self, kind: str, schema: str) -> DataFrame:
         """The records of one kind, whose own columns ``schema`` declares."""
-        table = self._by_kind("telemetry", RECORD_SCHEMA, schema)
-        return table.read().where(F.col("kind") == kind).drop("kind")
+        return self._standing(schema).where(F.col("kind") == kind).drop("kind")
 
     def requests(self) -> DataFrame:
         return self.records(REQUEST, REQUEST_SCHEMA).withColumnRenamed("event_time", "start_time")
@@ -121,6 +131,15 @@ class Output:
         waiting = self.rejects.read()
         return waiting.join(keys, keys.columns, "anti").select(waiting.columns)
 
+    def _standing(self, *schemas: str) -> DataFrame:
+        """The telemetry, less the live batches that have since been revised or withdrawn."""
+        rows = self._by_kind("telemetry", RECORD_SCHEMA, *schemas, _REVISION_SCHEMA).read()
+        if self.live_batches.exists():
+            is_live = (F.col("kind") == TRACE) & F.isnotnull("revision")
+            latest = latest_versions(rows.where(is_live), ["kind", "day", *LINE_KEY], "revision")
+            rows = rows.where(~is_live).union(latest.where("NOT withdrawn"))
+        return rows.drop("revision", "withdrawn")
+
     def _by_kind(self, name: str, *schemas: str) -> Table:
         schema = ", ".join([*schemas, "kind string, day string"])
         return Table(self.spark, f"{self.path}/{name}", schema, ["kind", "day"])

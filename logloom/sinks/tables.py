@@ -13,13 +13,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.rows import no_rows
+from logloom.operators.rows import latest_versions, no_rows
 from logloom.storage import Folder
 
-_SNAPSHOT = "-snapshot"
+# The ending of a load that sums up loads before it.
+SNAPSHOT = "-snapshot"
 
 
 def new_load_id() -> str:
@@ -58,9 +59,13 @@ class Table:
         """The table's rows."""
         return self._scan(self.folder).drop("load")
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load brought."""
-        return self._scan(self._load_folder(load_id)).drop("load")
+    def read_load(self, *load_ids: str) -> DataFrame:
+        """The rows that these loads brought."""
+        return self.read_by_load(*load_ids).drop("load")
+
+    def read_by_load(self, *load_ids: str) -> DataFrame:
+        """The rows that these loads brought, each with its ``load``."""
+        return self._scan(*map(self._load_folder, load_ids))
 
     def _scan(self, *folders: Folder) -> DataFrame:
         schema = f"{self.schema}, load string"
@@ -152,19 +157,15 @@ class KeyedTable(Table):
         rows = changed.selectExpr(*self.key, "coalesce(new, old) AS row", "new IS NULL AS withdrawn")
         self.append(rows.select(*self.key, "row.*", "withdrawn"), load_id)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current row of each key.
-
-        :param where: a filter for the scan, which lets Spark skip old files. If it holds for one
-            version of a key, it must hold for all later ones.
-        """
-        return self._current(self._live_loads(), where)
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._current(list(map(self._load_folder, self._live_loads())))
 
     def compact(self) -> None:
         """Write the current rows as one load, from which reading then starts. A stream may run on."""
         loads = self._live_loads()
         if len(loads) > 1:
-            self.append(self._current(loads), loads[-1] + _SNAPSHOT)
+            self.append(self._current(list(map(self._load_folder, loads))), loads[-1] + SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """The folders from before the last :meth:`compact`, which new readers no longer need."""
@@ -173,14 +174,11 @@ class KeyedTable(Table):
 
     def _live_loads(self) -> list[str]:
         loads = self.loads()
-        first = max((load for load in loads if load.endswith(_SNAPSHOT)), default="")
+        first = max((load for load in loads if load.endswith(SNAPSHOT)), default="")
         return [load for load in loads if load >= first]
 
-    def _current(self, loads: list[str], where: Column | None = None) -> DataFrame:
-        versions = self._scan(*map(self._load_folder, loads))
-        if where is not None:
-            versions = versions.where(where)
-        if len(loads) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
-            versions = versions.withColumn("age", age).where("age = 1").drop("age")
+    def _current(self, folders: list[Folder]) -> DataFrame:
+        versions = self._scan(*folders)
+        if len(folders) > 1:
+            versions = latest_versions(versions, self.key, "load")
         return versions.where("withdrawn IS NOT TRUE").drop("load", "withdrawn")

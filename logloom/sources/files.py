@@ -1,115 +1,206 @@
 """Folders of log files as numbered lines.
 
-The rows have the usual line columns: ``source`` is the file's path, ``seq`` the line's number in it
-from 1, and ``ts`` the file's last change. Lines end at LF only, blank lines count, and so does an
-unended last line. Invalid UTF-8 becomes U+FFFD, and compressed files are unpacked. Like all of
-Spark's readers, these skip names that start with ``_`` or ``.``.
+Lines end at LF only, blank lines count, and so does an unended last line. Invalid UTF-8 becomes U+FFFD,
+and a byte-order mark stays in the first line, though alone it makes none. Compressed files are unpacked,
+and plain files of any size are read in parallel splits. Like all of Spark's readers, this one skips names
+that start with ``_`` or ``.``.
 
-Streams take each file once, so a file must be closed and keep its name once it matches the pattern.
+Files must be closed: one that has changed counts as a new file. Streams take each name only once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from logloom.functions.text import line_bytes, utf8_text
+from logloom.functions.text import utf8_text
 from logloom.session import session_with
+from logloom.storage import materialize, reach_from_task
 
-WHOLE_FILE_BYTES = 16 << 20
-
-_WHOLE, _IN_SPLITS = {"wholetext": True}, {"lineSep": "\n"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_CODECS = {".bz2": "bz2", ".deflate": "gzip", ".gz": "gzip", ".gzip": "gzip", ".zst": "zstd", ".zstd": "zstd"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 # By default a stream overlooks files that are a week older than its newest one.
 _ANY_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class LineTime:
+    """Where a line states its time, and how. A line that states none has the time of the line before it.
+
+    :param pattern: a regular expression whose first group is the time
+    :param format: one of Spark's datetime patterns
+    :param zone: the zone of the times, or None if the format has an offset
+    """
+
+    pattern: str
+    format: str
+    zone: str | None = "UTC"
+
+    def of(self, line: Column) -> Column:
+        text = F.regexp_extract(line, self.pattern, 1)
+        if self.zone is None:
+            return F.try_to_timestamp(text, F.lit(self.format))
+        return F.try_to_timestamp(F.concat(text, F.lit(f" {self.zone}")), F.lit(f"{self.format} VV"))
+
+
+# The time that opens each line of a web server's error log.
+ERROR_LOG_TIME = LineTime(r"\A(\d{4}/\d\d/\d\d \d\d:\d\d:\d\d)", "yyyy/MM/dd HH:mm:ss")
+
+
 @dataclass(frozen=True)
 class LogFolder:
-    """The files at or below ``path`` whose names match the glob ``pattern``.
+    """The files at or below ``path``, which may be a glob, whose names match the glob ``pattern``.
 
     :param since: skip the backlog, the files that were last changed before this instant
     :param files_per_trigger: the most files that a stream takes in one micro-batch
+    :param line_time: take ``ts`` from the lines. Otherwise, and until a file's first time, it is the
+        file's last change.
     """
 
     path: str
     pattern: str = "*.log"
     since: datetime | None = None
     files_per_trigger: int | None = None
+    line_time: LineTime | None = None
 
     def __post_init__(self) -> None:
         if not self.path:
             raise ValueError("an input folder is required")
 
-    def read(self, spark: SparkSession, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-        """The lines. Files up to ``whole_file_bytes`` are read whole, larger ones in parallel splits."""
-        is_small = F.col("file_size") <= whole_file_bytes
-        small = self._texts(spark.read, _WHOLE).where(is_small)
-        large = self._texts(spark.read, _IN_SPLITS).where(~is_small)
-        return _lines_of_whole_files(small).unionByName(number_lines(large))
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files, as in :meth:`lines_of`."""
+        return self.lines_of(self.splits(spark))
 
-    def stream_splits(self, spark: SparkSession) -> DataFrame:
-        """A stream of files of any size. :func:`number_lines` turns each micro-batch into lines."""
-        return self._texts(self._stream_reader(spark), _IN_SPLITS)
+    def lines_of(self, splits: DataFrame) -> DataFrame:
+        """The usual line columns, with each file as a source of its own and ``seq`` counting from 1.
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """A stream of finished lines, as stateful steps need it. A file must fit in a task's memory."""
-        return _lines_of_whole_files(self._texts(self._stream_reader(spark), _WHOLE))
+        ``source`` is the file's path, ``#`` and its ``file_id``. So reading a file again gives the same
+        keys, and another file under the same name gives others.
+        """
+        lines = FileScan(splits, self.line_time).lines()
+        return lines.selectExpr("concat(path, '#', file_id) AS source", "line_no AS seq", "ts", "line")
 
-    def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
+    def splits(self, spark: SparkSession) -> DataFrame:
+        """The files' unnumbered lines, for a :class:`FileScan`."""
+        # The splits must stay the same from pass to pass, however many executors come and go.
+        least = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+        return self._texts(session_with(spark, {_LEAST_SPLITS: least}).read)
+
+    def stream_splits(self, spark: SparkSession) -> DataFrame:
+        """The :meth:`splits` of the files that appear. A micro-batch holds whole files."""
         # Spark looks up the files of a micro-batch with one task each, unless it is given a limit.
         session = session_with(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
         reader = session.readStream.option("maxFileAge", _ANY_AGE)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        return reader
+        return self._texts(reader)
+
+    def contents(self, spark: SparkSession) -> DataFrame:
+        """Each file's ``path``, and its stored bytes as ``content``, which must fit in a task's memory."""
+        files = spark.read.load(str(self.path), "binaryFile", **self._listing())
+        return self._located(files, "content").select("path", "content")
 
-    def _texts(self, reader: DataFrameReader | DataStreamReader, options: dict) -> DataFrame:
-        rows = reader.text(str(self.path), pathGlobFilter=self.pattern, recursiveFileLookup=True, **options)
-        texts = rows.selectExpr(
-            "_metadata.file_path AS source",
-            "_metadata.file_size AS file_size",
+    def _texts(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._located(reader.text(str(self.path), lineSep="\n", **self._listing()), "value")
+
+    def _listing(self) -> dict:
+        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": True}
+
+    def _located(self, rows: DataFrame, column: str) -> DataFrame:
+        located = rows.selectExpr(
+            "_metadata.file_path AS path",
             "_metadata.file_block_start AS split",
-            "_metadata.file_modification_time AS ts",
-            "value",
+            "_metadata.file_modification_time AS modified_at",
+            column,
+        )
+        return located if self.since is None else located.where(F.col("modified_at") >= self.since)
+
+
+class FileScan:
+    """Files that are read in splits. A first pass sums up each split, so that a second can number lines.
+
+    A file's ``file_id`` is a digest of its lines and of the second of its last change. Renaming or
+    compressing the file leaves that as it is.
+    """
+
+    def __init__(self, splits: DataFrame, line_time: LineTime | None = None) -> None:
+        self._line_time = line_time
+        stated = line_time.of(utf8_text("value")) if line_time else F.lit(None).cast("timestamp")
+        # Row ids rise by one within a split, and both passes cut the same listing into the same tasks.
+        self._rows = splits.withColumns({"row_id": F.monotonically_increasing_id(), "stated": stated})
+        self._splits = materialize(_split_summaries(self._rows), "splits")
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``file_id``, ``modified_at`` and ``line_count`` of each file that has lines."""
+        return self._splits.where("split = 0").select("path", "file_id", "modified_at", "line_count")
+
+    def lines(self, chosen: DataFrame | None = None) -> DataFrame:
+        """Rows of ``path``, ``file_id``, ``line_no``, ``ts`` and ``line``.
+
+        :param chosen: the ``path`` of the files to read, and further columns to put on their lines
+        """
+        splits, labels = self._splits.drop("modified_at"), []
+        if chosen is not None:
+            splits, labels = materialize(splits.join(chosen, "path"), "splits"), chosen.drop("path").columns
+        rows = self._rows.join(splits, ["path", "split"])
+
+        line_no, ts = F.col("row_id") + F.col("shift"), F.col("modified_at")
+        if self._line_time:
+            in_split = Window.partitionBy("path", "split").orderBy("row_id")
+            ts = F.coalesce(F.last("stated", ignorenulls=True).over(in_split), "stated_before", ts)
+        mark = F.when(F.col("is_marked") & (line_no == 1), _BYTE_ORDER_MARK)
+        line = F.concat_ws("", mark, utf8_text("value"))
+        return rows.withColumns({"line_no": line_no, "ts": ts, "line": line}).select(
+            "path", "file_id", "line_no", "ts", "line", *labels
         )
-        return texts if self.since is None else texts.where(F.col("ts") >= self.since)
 
 
-def number_lines(splits: DataFrame) -> DataFrame:
-    """Number the lines of files that are read in splits. A first pass counts each split's lines."""
-    # Row ids rise by one within a split, and both passes cut the same listing into the same tasks.
-    lines = splits.withColumn("row_id", F.monotonically_increasing_id())
-    counts = lines.groupBy("source", "split", "file_size").agg(
-        F.count("*").alias("line_count"),
+def _split_summaries(rows: DataFrame) -> DataFrame:
+    splits = rows.groupBy("path", "modified_at", "split").agg(
+        F.count("*").alias("lines"),
         F.max("row_id").alias("last_id"),
-        F.sum(line_bytes("value")).alias("byte_count"),
+        F.sum(F.hash("value").cast("long")).alias("hashes"),
+        F.sum(F.crc32(F.col("value").cast("binary"))).alias("checksums"),
+        F.max_by("stated", F.when(F.isnotnull("stated"), F.col("row_id"))).alias("last_stated"),
     )
-    # The line reader drops a byte-order mark, which shows in the bytes that no line accounts for.
-    file = Window.partitionBy("source")
-    unread = F.col("file_size") - F.sum("byte_count").over(file)
-    shifts = counts.select(
-        "source",
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum(name).over(file) for name in ("lines", "hashes", "checksums")]
+    return splits.select(
+        "path",
+        "modified_at",
         "split",
-        (F.sum("line_count").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
-        F.when(unread.isin(2, 3), _BYTE_ORDER_MARK).alias("mark"),
-    )
-    seq = F.col("row_id") + F.col("shift")
-    line = F.concat_ws("", F.when(seq == 1, F.col("mark")), utf8_text("value"))
-    numbered = lines.join(shifts, ["source", "split"])
-    return numbered.select("source", seq.alias("seq"), "ts", line.alias("line"))
-
-
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    pieces = files.select("source", "ts", F.split(utf8_text("value"), "\n").alias("pieces"))
-    counted = pieces.withColumn("piece_count", F.size("pieces"))
-    numbered = counted.selectExpr("*", "posexplode_outer(pieces) AS (place, line)")
-    # The piece after the last LF is a line only if it holds something.
-    lines = numbered.where("place + 1 < piece_count OR line <> ''")
-    return lines.selectExpr("source", "place + 1L AS seq", "ts", "line")
+        totals[0].alias("line_count"),
+        F.hex(F.xxhash64(F.unix_seconds("modified_at"), *totals)).alias("file_id"),
+        (F.sum("lines").over(file.orderBy("split")) - F.col("last_id")).alias("shift"),
+        F.last("last_stated", ignorenulls=True).over(earlier).alias("stated_before"),
+    ).transform(_with_marks)
+
+
+def _with_marks(splits: DataFrame) -> DataFrame:
+    """Spark's line reader drops a byte-order mark, so ``is_marked`` tells it from a file's first bytes."""
+
+    def is_marked(uri: str | None) -> bool:
+        if uri is None:
+            return False
+        file_system, path = reach_from_task(uri)
+        with file_system.open_input_stream(path, _CODECS.get(PurePosixPath(path).suffix)) as stream:
+            return stream.read(3) == _BYTE_ORDER_MARK.encode()
+
+    def each_is_marked(uris: pa.Array) -> pa.Array:
+        return pa.array(map(is_marked, uris.to_pylist()), pa.bool_())
+
+    first_splits = F.when(F.col("split") == 0, F.col("path"))
+    # Opening files takes time that their few rows don't show, so every core gets some.
+    spread = splits.repartition(splits.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.withColumn("is_marked", F.arrow_udf(each_is_marked, "boolean")(first_splits))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
+import string
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_PASSING_ROOT: ContextVar[Callable[[], str] | None] = ContextVar("passing_root", default=None)
+
 
 class Folder:
     """A path on any file system that Spark can reach, with the few operations that jobs need."""
@@ -24,6 +31,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -41,6 +52,9 @@ class Folder:
         """The bytes of all files at or below the path."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def set_modified(self, epoch_ms: int) -> None:
+        self._file_system.setTimes(self._path, epoch_ms, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         with closing(self._file_system.open((self / name)._path)) as stream:
@@ -73,12 +87,32 @@ class Folder:
         self._file_system.deleteOnExit(self._path)
 
 
+def reach_from_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path for one of Spark's full URIs, in a Python worker, which has no Hadoop."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path below the shared folder that ``spark.checkpoint.dir`` names.
 
-    It lasts as long as the application does, so DataFrames may go on reading from it.
+    It lasts as long as the application does, or the :func:`passing_scratch` around it, so DataFrames may
+    go on reading from it.
     """
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    passing_root = _PASSING_ROOT.get()
+    return f"{passing_root() if passing_root else _scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends, as a job that runs for ever must."""
+    with ExitStack() as cleanup:
+
+        @cache
+        def root() -> str:
+            return cleanup.enter_context(Folder(spark, _scratch_root(spark)).draft()).path
+
+        cleanup.callback(_PASSING_ROOT.reset, _PASSING_ROOT.set(root))
+        yield
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

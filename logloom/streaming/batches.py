@@ -1,204 +1,152 @@
-"""Batching a live log into traces, by the lines' own times or by the wall clock."""
+"""Batching live logs by the lines' own times. No line is too late: it revises the batches it affects.
+
+A batch is written as soon as it opens, and again whenever it changes, with a later ``revision``. One that
+a late line has dissolved is written once more as ``withdrawn``. :class:`Output` reads only what stands,
+and a destination does the same by keeping the latest revision of each ``source`` and ``seq``.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logloom.functions.times import seconds_before
-from logloom.jobs.handlers import TraceHandler
-from logloom.operators.context import Context, with_context
-from logloom.operators.traces import to_traces
-from logloom.sinks.output import TRACE, TRACE_SCHEMA, Output
-from logloom.sinks.tables import KeyedTable, Table
-from logloom.sources.tables import LINE_SCHEMA
+from logloom.jobs.handlers import AccessHandler, TraceHandler
+from logloom.jobs.ingest import as_records, to_telemetry
+from logloom.operators.batching import batch_messages, group_into_batches
+from logloom.operators.context import Context
+from logloom.operators.fleet import TraceFleet
+from logloom.operators.rows import group_totals
+from logloom.operators.templates import EXAMPLE
+from logloom.sinks.output import REQUEST, TRACE, Output
+from logloom.sinks.timeline import TimelineTable
+from logloom.storage import materialize
 from logloom.streaming.ingest import ingest_checkpoint
-from logloom.streaming.runner import advance_state, start_loads, start_table_stream, stop_when
+from logloom.streaming.runner import start_loads
+
+_BATCH_SCHEMA = """
+    source string, seq bigint, trace_time timestamp,
+    lines array<struct<ts: timestamp, seq: bigint, line: string>>
+"""
 
-MAX_LINES_PER_TIMER = 100_000
-LINES_PER_LANE = 20_000
 
+class LiveBatches:
+    """The batches of all lines so far, kept with their lines in the output's folder.
+
+    :param layout: the options of :class:`TimelineTable`; use more buckets and shorter periods for more lines
+    """
 
-def batches_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = f"source string, trace_time timestamp, seq bigint, {TRACE_SCHEMA}"
-    return KeyedTable(spark, path, schema, ["source", "trace_time"])
+    def __init__(self, output: Output, **layout: int) -> None:
+        path = output.live_batches.path
+        self.table = TimelineTable(
+            output.spark, path, _BATCH_SCHEMA, ["source", "seq"], "trace_time", **layout
+        )
+
+    def add(self, lines: DataFrame, load_id: str) -> DataFrame:
+        """Take in timed lines that have a ``batch_seconds``, and return the batches that they changed.
+
+        A source is batched again from the batch of its earliest new line on, so lines in order redo
+        just the open batch. A load that runs again changes nothing and returns the same.
+        """
+        if not self.table.has_load(load_id):
+            seconds = F.max("batch_seconds").cast("long")
+            reach = seconds_before(F.min("ts"), seconds).alias("reach")
+            arrivals = group_totals(lines, "source", reach, seconds.alias("batch_seconds"))
+            reopened = materialize(self.table.read_since(arrivals), "reopened")
+            earlier = reopened.join(arrivals, "source").selectExpr("source", "batch_seconds", "inline(lines)")
+            again = earlier.unionByName(lines.select(earlier.columns))
+            self.table.revise(reopened, group_into_batches(again, F.col("batch_seconds")), load_id)
+        return batch_messages(self.table.read_load(load_id)).withColumn("revision", F.lit(load_id))
+
+    def handle(self, lines: DataFrame, handler: TraceHandler, load_id: str) -> DataFrame:
+        """What the handler makes of a micro-batch, with the changed batches in place of its own."""
+        seconds = F.lit(handler.batch_seconds)
+        return handler.handle(
+            lines, lambda timed: self.add(timed.withColumn("batch_seconds", seconds), load_id)
+        )
 
 
 def start_event_time_batches(
-    lines: DataFrame, handler: TraceHandler, table: KeyedTable, *, until_drained: bool = False
+    stream: DataFrame,
+    handler: TraceHandler,
+    context: Context,
+    output: Output,
+    *,
+    to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    until_drained: bool = False,
+    **layout: int,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the batches of all wanted lines so far, the open ones included.
+    """Copy a live log, and keep the output's traces equal to the batches of all its wanted lines.
 
-    One late line can move every later batch of its source, so the wanted lines are kept beside the
-    table. Each micro-batch batches a source again from the batch of its earliest new line on, and
-    writes only what changed. Lines in order redo just the open batch; no line is too late.
+    :param to_lines: makes lines of a micro-batch, if the stream's rows aren't lines yet
     """
-    _check_batching(handler, table.spark)
-    kept = Table(table.spark, f"{table.folder.path}/_lines", LINE_SCHEMA)
-
-    def revise(rows: DataFrame, load_id: str) -> None:
-        new_lines = kept.read_load(kept.append(rows, load_id))
-        reach = seconds_before(F.min("ts"), handler.batch_seconds).alias("reach")
-        earliest = F.timestamp_micros(F.lit(new_lines.select(F.unix_micros(reach)).first()[0]))
-        arrivals = new_lines.groupBy("source").agg(F.min("ts").alias("since"), reach)
-
-        reopened = (
-            table.read(where=F.col("trace_time") > earliest)
-            .join(arrivals, "source")
-            .where("trace_time > reach")
-            .drop("since", "reach")
-        )
-        starts = arrivals.select("source", "since").union(reopened.select("source", "trace_time"))
-        # The extra shuffle of one row per source lets Spark split a busy source in the join.
-        starts = starts.groupBy("source").agg(F.min("since").alias("since")).hint("rebalance")
-        again = kept.read().where(F.col("ts") > earliest).join(starts, "source").where("ts >= since")
-        table.revise(reopened, to_traces(again, handler.severity, handler.batch_seconds), load_id)
+    if not handler.joins_lines:
+        raise ValueError("the batch length must be above 0")
+    handler.setup(output.spark)
+    batches = LiveBatches(output, **layout)
+
+    def write(rows: DataFrame, load_id: str) -> None:
+        lines = output.copy_raw(to_lines(rows), TRACE, load_id)
+        output.write(as_records(batches.handle(lines, handler, load_id), TRACE, context), load_id)
 
-    wanted = lines.where(handler.line_filter.keeps() & F.isnotnull("ts"))
-    return start_table_stream(wanted, table, revise, until_drained=until_drained)
+    return start_loads(stream, write, ingest_checkpoint(output, TRACE), until_drained=until_drained)
 
 
-def start_wall_clock_batches(
-    lines: DataFrame,
-    handler: TraceHandler,
+def start_web_servers(
+    access_lines: DataFrame,
+    error_lines: DataFrame,
+    read_sources: Callable[[], DataFrame],
     context: Context,
     output: Output,
     *,
-    max_lines: int = MAX_LINES_PER_TIMER,
-    lane_lines: int = LINES_PER_LANE,
+    template: str = EXAMPLE,
+    batch_seconds: int = 10,
+    until_drained: bool = False,
+    **layout: int,
 ) -> StreamingQuery:
-    """Batch lines that carry no time: a source's first line starts a timer, whose end emits a trace.
-
-    Timers need a running stream; end it with :func:`stop_after_timers`. If it is stopped sooner, the
-    open batches wait in the checkpoint until the first new line after a restart. A flood from one
-    source loses no line, but gives several traces:
+    """The standard deployment, live: requests and batched error logs go to one table under one key.
 
-    :param max_lines: a batch of this size is emitted early, and the next line opens a new one
-    :param lane_lines: if one task reads more lines of a source in one micro-batch, the further ones go
-        to lanes of this size, which have timers of their own and spread over the cluster
+    :param read_sources: gives the table of host names, for every micro-batch anew
     """
-    _check_batching(handler, output.spark)
-    batches = (
-        lines.where(handler.line_filter.keeps())
-        .select("source", "seq", "line", _overflow(lane_lines).alias("overflow"))
-        .withColumn("task", F.when(F.col("overflow") > 0, F.spark_partition_id()).otherwise(0))
-        .groupBy("source", "task", "overflow")
-        .applyInPandasWithState(
-            _Timer(handler.batch_seconds * 1000, max_lines),
-            f"source string, {_OPEN_BATCH_SCHEMA}",
-            _OPEN_BATCH_SCHEMA,
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-    traces = batches.withColumns(
-        {
-            "kind": F.lit(TRACE),
-            "event_time": F.timestamp_millis("opened_ms"),
-            "severity": F.lit(handler.severity),
-        }
-    ).drop("opened_ms")
+    access, errors = AccessHandler(template), TraceHandler(batch_seconds=batch_seconds)
+    batches = LiveBatches(output, **layout)
 
     def write(rows: DataFrame, load_id: str) -> None:
-        if output.has_load(load_id):
-            advance_state(rows)
-        output.write(rows, load_id)
+        def copy(kind: str) -> DataFrame:
+            return output.copy_raw(rows.where(F.col("kind") == kind).drop("kind"), kind, load_id)
 
-    return start_loads(with_context(traces, context), write, ingest_checkpoint(output, TRACE))
+        sources = read_sources()
+        requests = to_telemetry(copy(REQUEST), access, context, sources)
+        traces = as_records(batches.handle(copy(TRACE), errors, load_id), TRACE, context, sources)
+        output.write(requests.unionByName(traces, allowMissingColumns=True), load_id)
 
+    both = access_lines.withColumn("kind", F.lit(REQUEST)).unionByName(
+        error_lines.withColumn("kind", F.lit(TRACE))
+    )
+    return start_loads(both, write, ingest_checkpoint(output, "web"), until_drained=until_drained)
 
-def stop_after_timers(query: StreamingQuery, timeout_seconds: float = float("inf")) -> bool:
-    """Stop a wall-clock stream once its input has run dry and all timers have ended."""
 
-    def is_done() -> bool:
-        progress = query.lastProgress
-        if progress is None:
-            return query.status["message"].startswith("Waiting for data")
-        open_batches = sum(operator.numRowsTotal for operator in progress.stateOperators)
-        return progress.numInputRows == 0 and open_batches == 0
+def start_fleet_traces(
+    lines: DataFrame,
+    read_sources: Callable[[], DataFrame],
+    output: Output,
+    *,
+    until_drained: bool = False,
+    **layout: int,
+) -> StreamingQuery:
+    """Follow a fleet's free-text logs, each with its source's filters, batch length, severity and context.
 
-    return stop_when(query, is_done, timeout_seconds)
+    :param read_sources: gives the table of settings, for every micro-batch anew
+    """
+    batches = LiveBatches(output, **layout)
 
+    def write(rows: DataFrame, load_id: str) -> None:
+        fleet = TraceFleet(read_sources())
+        sifted = fleet.sift(output.copy_raw(rows, TRACE, load_id))
+        records = fleet.records(sifted.singles(), batches.add(sifted.to_batch(), load_id))
+        output.write(records.withColumn("kind", F.lit(TRACE)), load_id)
 
-def _check_batching(handler: TraceHandler, spark: SparkSession) -> None:
-    if handler.batch_seconds <= 0:
-        raise ValueError("the batch length must be above 0")
-    handler.setup(spark)
-
-
-def _overflow(lane_lines: int) -> Column:
-    """How many times ``lane_lines`` of the row's source have come before it in its task."""
-
-    def count(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = Counter()
-        for sources in chunks:
-            yield (sources.map(seen) + sources.groupby(sources).cumcount()) // lane_lines
-            seen.update(sources.value_counts().to_dict())
-
-    return F.pandas_udf(count, "long").asNondeterministic()("source")
-
-
-_OPEN_BATCH_SCHEMA = "opened_ms bigint, seq bigint, message string, line_count bigint"
-
-
-@dataclass
-class _OpenBatch:
-    opened_ms: int
-    seq: int
-    message: str = ""
-    line_count: int = 0
-
-    def as_trace(self, source: str) -> pd.DataFrame:
-        return pd.DataFrame([{"source": source, **vars(self)}])
-
-
-@dataclass(frozen=True)
-class _Timer:
-    """The step that one lane takes in a micro-batch, with new lines or at its timer's end."""
-
-    length_ms: int
-    max_lines: int
-
-    def __call__(
-        self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        batch = _OpenBatch(*state.get) if state.exists else None
-        if batch and now >= batch.opened_ms + self.length_ms:
-            yield batch.as_trace(key[0])
-            batch = None
-
-        for lines in self._in_order(chunks):
-            while len(lines):
-                batch = batch or _OpenBatch(now, int(lines["seq"].iloc[0]))
-                room = self.max_lines - batch.line_count
-                taken, lines = lines["line"].iloc[:room], lines.iloc[room:]
-                batch.message += "\n".join(taken) + "\n"
-                batch.line_count += len(taken)
-                if batch.line_count >= self.max_lines:
-                    yield batch.as_trace(key[0])
-                    batch = None
-
-        if batch:
-            state.update(astuple(batch))
-            state.setTimeoutDuration(batch.opened_ms + self.length_ms - now)
-        else:
-            state.remove()
-
-    def _in_order(self, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A shuffle loses the lines' order, so they are sorted, about ``max_lines`` at a time."""
-        held: list[pd.DataFrame] = []
-        for chunk in chunks:
-            held.append(chunk.dropna(subset="line"))
-            if sum(map(len, held)) >= self.max_lines:
-                yield pd.concat(held).sort_values("seq")
-                held = []
-        if held:
-            yield pd.concat(held).sort_values("seq")
+    return start_loads(lines, write, ingest_checkpoint(output, TRACE), until_drained=until_drained)

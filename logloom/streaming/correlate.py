@@ -30,22 +30,16 @@ def start_failure_pairs(
     table: Table,
     *,
     seconds: int = 5,
-    lateness: str | None = None,
     until_drained: bool = False,
 ) -> StreamingQuery:
     """Write each pair of a failed request and a line of its machine read within ``seconds`` of it.
 
     The join is keyed by machine and slot of time, so a busy machine spreads over all tasks and a
-    request meets only the lines of two slots.
-
-    :param lateness: how late a row may be, such as ``"2 days"``. Later rows are dropped, and in
-        return the state stays bounded. By default every row counts.
+    request meets only the lines of two slots. Every row counts, however late it is.
     """
 
     def placed(rows: DataFrame) -> DataFrame:
         timed = with_hostname(rows.where("ts IS NOT NULL"), sources, "inner")
-        if lateness is not None:
-            timed = timed.withWatermark("ts", lateness)
         return timed.dropDuplicates([*LINE_KEY, "ts"])
 
     slot_seconds = 2 * max(seconds, 1)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.jobs.handlers import LineHandler
-from logloom.jobs.ingest import ingest_fleet_requests, write_load
+from logloom.jobs.ingest import fleet_request_records, write_load
 from logloom.operators.context import Context
 from logloom.sinks.output import REQUEST, Output
 from logloom.sinks.tables import Table
-from logloom.sources.files import LogFolder, number_lines
+from logloom.sources.files import LogFolder
 from logloom.storage import Folder
 from logloom.streaming.runner import checkpoint_of, remembered, start_loads, start_table_stream
 
@@ -46,14 +46,6 @@ def start_ingest(
     )
 
 
-def start_folder_ingest(
-    folder: LogFolder, handler: LineHandler, context: Context, output: Output, *, until_drained: bool = False
-) -> StreamingQuery:
-    """:func:`start_ingest` for the files that appear in a folder."""
-    splits = as_first_started(folder, ingest_checkpoint(output, handler.kind)).stream_splits(output.spark)
-    return start_ingest(splits, handler, context, output, to_lines=number_lines, until_drained=until_drained)
-
-
 def start_fleet_ingest(
     lines: DataFrame, read_sources: Callable[[], DataFrame], output: Output, *, until_drained: bool = False
 ) -> StreamingQuery:
@@ -65,7 +57,7 @@ def start_fleet_ingest(
 
     def write(rows: DataFrame, load_id: str) -> None:
         copy = output.copy_raw(rows, REQUEST, load_id)
-        ingest_fleet_requests(copy, read_sources(), output, load_id=load_id)
+        output.write(fleet_request_records(copy, read_sources()), load_id)
 
     return start_loads(lines, write, ingest_checkpoint(output, REQUEST), until_drained=until_drained)
 
@@ -75,7 +67,7 @@ def follow_folder(folder: LogFolder, table: Table, *, until_drained: bool = Fals
     return start_table_stream(
         as_first_started(folder, checkpoint_of(table)).stream_splits(table.spark),
         table,
-        lambda splits, load_id: table.append(number_lines(splits), load_id),
+        lambda splits, load_id: table.append(folder.lines_of(splits), load_id),
         until_drained=until_drained,
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.session import temporarily
 from logloom.sinks.tables import Table, new_load_id
-from logloom.storage import Folder
+from logloom.storage import Folder, passing_scratch
 
 FLUSH_SECONDS = 3.0
 
@@ -43,11 +43,13 @@ def start_loads(
     """
     # A new checkpoint counts its batches from 0 again, so the ids also say whose they are.
     stream_id = remembered(checkpoint, "stream_id", new_load_id())
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
-        .foreachBatch(lambda rows, number: write_load(rows, f"{stream_id}-{number:012d}"))
-    )
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        with passing_scratch(rows.sparkSession):
+            write_load(rows, f"{stream_id}-{number:012d}")
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
+    writer = writer.foreachBatch(write_batch)
     spark = stream.sparkSession
     with temporarily(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
         return (writer.trigger(availableNow=True) if until_drained else writer).start()

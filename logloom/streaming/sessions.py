@@ -9,26 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.functions.status import request_counts
 from logloom.functions.times import seconds_before
 from logloom.operators.sessions import SESSION_GAP, activity_spans, merge_spans
-from logloom.sinks.tables import KeyedTable
+from logloom.sinks.timeline import TimelineTable
+from logloom.storage import materialize
 from logloom.streaming.runner import start_table_stream
 from logloom.streaming.totals import drop_repeats
 
 
-def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
+def sessions_table(spark: SparkSession, path: str, **layout: int) -> TimelineTable:
+    """Sessions are filed by their ends, since those tell which of them a new request can reach."""
     schema = """
         client_ip string, session_start timestamp, session_end timestamp, requests bigint,
         failures bigint
     """
-    return KeyedTable(spark, path, schema, ["client_ip", "session_start"])
+    return TimelineTable(spark, path, schema, ["client_ip", "session_end"], "session_end", **layout)
 
 
 def start_sessions(
-    requests: DataFrame,
-    table: KeyedTable,
-    *,
-    gap_seconds: int = SESSION_GAP,
-    repeats_within: str | None = None,
-    until_drained: bool = False,
+    requests: DataFrame, table: TimelineTable, *, gap_seconds: int = SESSION_GAP, until_drained: bool = False
 ) -> StreamingQuery:
     """Keep a table of sessions, the open ones included, up to date.
 
@@ -38,20 +35,12 @@ def start_sessions(
     """
 
     def revise(new_requests: DataFrame, load_id: str) -> None:
-        spans = activity_spans(new_requests, gap_seconds, *request_counts()).drop("slot").persist()
-        try:
-            reach = seconds_before(F.min("span_start"), gap_seconds).alias("reach")
-            earliest = F.timestamp_micros(F.lit(spans.select(F.unix_micros(reach)).first()[0]))
-            stored = (
-                table.read(where=F.col("session_end") >= earliest)
-                .join(spans.groupBy("client_ip").agg(reach), "client_ip")
-                .where("session_end >= reach")
-                .drop("reach")
-            )
-            merged = merge_spans(spans.union(stored), gap_seconds)
-            table.revise(stored, merged, load_id)
-        finally:
-            spans.unpersist()
-
-    distinct = drop_repeats(requests, repeats_within)
-    return start_table_stream(distinct, table, revise, until_drained=until_drained)
+        spans = materialize(
+            activity_spans(new_requests, gap_seconds, *request_counts()).drop("slot"), "spans"
+        )
+        reach = seconds_before(F.min("span_start"), gap_seconds).alias("reach")
+        stored = table.read_since(spans.groupBy("client_ip").agg(reach))
+        table.revise(stored, merge_spans(spans.union(stored), gap_seconds), load_id)
+
+    table.refresh()
+    return start_table_stream(drop_repeats(requests), table, revise, until_drained=until_drained)

@@ -18,16 +18,9 @@ from logloom.sinks.tables import KeyedTable
 from logloom.streaming.runner import start_table_stream
 
 
-def drop_repeats(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """Let each line through once.
-
-    :param within: how long after its arrival a line is remembered, such as ``"3 days"``. That
-        bounds the state. By default it is for ever.
-    """
-    if within is None:
-        return stream.dropDuplicates(list(LINE_KEY))
-    stamped = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", within)
-    return stamped.dropDuplicatesWithinWatermark(list(LINE_KEY)).drop("_arrived")
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Let each line through once, however far apart its repeats arrive."""
+    return stream.dropDuplicates(list(LINE_KEY))
 
 
 def dropped_minutes_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,16 +45,12 @@ def operation_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_operation_totals(
-    requests: DataFrame,
-    table: KeyedTable,
-    *,
-    repeats_within: str | None = None,
-    until_drained: bool = False,
+    requests: DataFrame, table: KeyedTable, *, until_drained: bool = False
 ) -> StreamingQuery:
     """Keep each operation's totals, and the response code of its latest request, up to date."""
     latest = F.max(F.struct("start_time", *LINE_KEY, "response_code"))
     totals = (
-        drop_repeats(requests, repeats_within)
+        drop_repeats(requests)
         .groupBy("operation_name")
         .agg(
             *request_counts(),
@@ -85,7 +74,6 @@ def start_failure_alerts(
     *,
     window: str = "15 minutes",
     slide: str = "5 minutes",
-    repeats_within: str | None = None,
     until_drained: bool = False,
 ) -> StreamingQuery:
     """Raise an alert as soon as a host's sliding window is an outage.
@@ -93,7 +81,7 @@ def start_failure_alerts(
     It is withdrawn again if further requests in the window bring its failure rate down.
     """
     windows = (
-        drop_repeats(requests, repeats_within)
+        drop_repeats(requests)
         .groupBy("host", F.window("start_time", window, slide)["start"].alias("window_start"))
         .agg(*request_counts())
     )

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from logloom.session import get_session
 from tests.support.awkward import write_warehouse_with_awkward_rows
@@ -26,14 +29,33 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def data(sample_root, tmp_path_factory) -> Warehouse:
     """The smallest sample plus made-up awkward rows, or the sample that TEST_SAMPLE names."""
+    return _warehouse(sample_root, tmp_path_factory.getbasetemp() / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def result(spark, data):
+    """Runs a query over the test data, once however many tests look at it."""
+    return lambda query: _result(spark, query, data.path)
+
+
+@cache
+def _warehouse(sample_root: Path, folder: Path) -> Warehouse:
     if sample := os.environ.get("TEST_SAMPLE"):
         return Warehouse(sample_root / sample)
-    folder = tmp_path_factory.mktemp("warehouse")
+    folder.mkdir()
     write_warehouse_with_awkward_rows(sample_root / "sf0.001", folder)
     return Warehouse(folder)
+
+
+@cache
+def _result(spark: SparkSession, query: Callable, data_dir: str) -> DataFrame:
+    frame = query(spark, data_dir)
+    return spark.createDataFrame(frame.toArrow(), frame.schema)

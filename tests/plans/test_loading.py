@@ -1,3 +1,4 @@
+import re
 import zlib
 from datetime import UTC, date, datetime
 
@@ -146,3 +147,23 @@ def test_compacted_store(result, data):
         with_user = sum(row.auth_user is not None for row in kept)
         expected.append((day, before, len(records), len(kept), with_user))
     assert_rows(result(loading.compacted_store), expected)
+
+
+def test_rows_after_erasure(result, data):
+    def day(time):
+        return time.date().isoformat() if time else "undated"
+
+    listed = {row.client_ip for row in data.table("client_labels") if row.is_bot is None}
+    stored = data.table("stored_requests")
+    erased = {(row.source, row.seq) for row in stored if row.client_ip in listed}
+    requests = [
+        ("requests", day(row.stored_at), row.source, row.seq, row.url)
+        for row in stored
+        if (row.source, row.seq) not in erased
+    ]
+    raw = [
+        ("raw", day(row.ts), row.source, row.seq, row.line)
+        for row in data.table("access_lines")
+        if listed.isdisjoint(re.split("[^A-Za-z0-9.:]", row.line))
+    ]
+    assert_rows(result(loading.rows_after_erasure), requests + raw)

@@ -1,14 +1,24 @@
 import re
+import string
 from collections import Counter
 
 import pytest
 
-from logloom.operators.traces import SEVERITIES
 from logloom.plans import tracing
 from tests.support import rules
 from tests.support.compare import assert_rows, grouped, rows_of
 from tests.support.warehouse import once, pick
 
+PROBLEMS = ("ERROR|FATAL", "(?i)timeout", r"\[(error|crit)\]")
+NOISE = ("health", " DEBUG ")
+ROUTES = {
+    "Critical": r" FATAL |\[(crit|alert|emerg)\]",
+    "Error": r" ERROR |\[error\]",
+    "Warning": r" WARN |\[warn\]|timeout",
+    "Information": r" INFO |\[(info|notice)\]",
+    "Verbose": " DEBUG ",
+}
+
 
 @pytest.fixture
 def lines(data):
@@ -18,9 +28,9 @@ def lines(data):
 @pytest.mark.parametrize(
     "query, include, exclude",
     [
-        (tracing.problem_lines, tracing.PROBLEMS, ()),
-        (tracing.lines_without_noise, (), tracing.NOISE),
-        (tracing.problem_lines_without_noise, tracing.PROBLEMS, tracing.NOISE),
+        (tracing.problem_lines, PROBLEMS, ()),
+        (tracing.lines_without_noise, (), NOISE),
+        (tracing.problem_lines_without_noise, PROBLEMS, NOISE),
     ],
 )
 def test_filters(result, data, lines, query, include, exclude):
@@ -30,7 +40,7 @@ def test_filters(result, data, lines, query, include, exclude):
 
 @pytest.mark.parametrize(
     "query, include, severity",
-    [(tracing.line_traces, (), "Information"), (tracing.problem_traces, tracing.PROBLEMS, "Error")],
+    [(tracing.line_traces, (), "Information"), (tracing.problem_traces, PROBLEMS, "Error")],
 )
 def test_one_trace_per_line(result, data, lines, query, include, severity):
     expected = [
@@ -53,10 +63,10 @@ def test_batched_traces(result, data, lines):
 
 def test_routed_traces(result, data, lines):
     expected = [
-        (row.source, row.seq, SEVERITIES[name], row.ts, rules.trim(row.line))
+        (row.source, row.seq, severity, row.ts, rules.trim(row.line))
         for row in lines
-        for name, line_filter in tracing.SEVERITY_ROUTES
-        if rules.keeps(row.line, line_filter.include)
+        for severity, pattern in ROUTES.items()
+        if rules.keeps(row.line, [pattern])
     ]
     assert_rows(result(tracing.routed_traces), expected)
 
@@ -129,3 +139,29 @@ def test_mined_templates_and_their_parameters_give_back_every_line(result, data,
         rebuilt.append((source, seq, words))
     expected = [(r.source, r.seq, re.findall(r"\S+", r.line, re.ASCII)) for r in once(lines)]
     assert sorted(rebuilt) == sorted(expected)
+
+
+def test_mined_templates_keep_their_fixed_words(spark, sample_root):
+    mined = tracing.mined_templates(spark, str(sample_root / "sf0.1"))
+    has_stats = "count_if(array_contains(split({}, ' '), 'STATS'))".format
+    totals = has_stats("template"), has_stats("parameters"), "count(DISTINCT template) / count(*)"
+    as_fixed, as_variable, templates_per_line = mined.selectExpr(*totals).first()
+    assert as_variable <= 0.01 * as_fixed and templates_per_line < 0.05
+
+
+def test_search_hits(result, data):
+    hit = re.compile(
+        f"(?i:überschritten|jünkes|naïve)|depth[{re.escape(string.punctuation)}]{{2}}| rt=[^0-9]"
+    )
+    expected = []
+    for log in ("access", "proxy", "fleet", "trace", "audit"):
+        for source, rows in grouped(once(data.table(f"{log}_lines")), lambda row: row.source).items():
+            rows.sort(key=lambda row: row.seq)
+            hits = [bool(hit.search(rules.trim(row.line))) for row in rows]
+            expected += [
+                (log, source, row.seq, hits[place], row.line)
+                for place, row in enumerate(rows)
+                if any(hits[max(place - 2, 0) : place + 3])
+            ]
+    assert expected
+    assert_rows(result(tracing.search_hits), expected)

@@ -9,7 +9,25 @@ from decimal import Decimal
 from fractions import Fraction
 from types import SimpleNamespace
 
-from logloom.operators.requests import COLUMN_VARIABLES, MEASUREMENT_VARIABLES
+# The variables that fill a request's own columns, and those that are numbers.
+COLUMN_VARIABLES = {
+    *("host", "scheme", "uri", "status", "msec", "time_iso8601", "time_local"),
+    *("remote_addr", "remote_user", "http_x_forwarded_for"),
+    *("request", "request_method", "request_path", "request_time", "request_uri"),
+}
+MEASUREMENT_VARIABLES = {
+    *("body_bytes_sent", "bytes_sent", "content_length", "gzip_ratio", "request_length"),
+    *("connection_requests", "connections_active", "connections_reading"),
+    *("connections_waiting", "connections_writing"),
+    *("upstream_bytes_received", "upstream_bytes_sent", "upstream_response_length"),
+    *("upstream_connect_time", "upstream_first_byte_time", "upstream_header_time", "upstream_response_time"),
+}
+
+# The severity levels, by the names that they go by.
+SEVERITIES = {
+    **{level.lower(): level for level in ("Verbose", "Information", "Warning", "Error", "Critical")},
+    **{"info": "Information", "warn": "Warning", "err": "Error", "crit": "Critical"},
+}
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -180,7 +198,9 @@ def batches(lines, seconds: int) -> list[SimpleNamespace]:
         last = found[-1] if found and found[-1].source == row.source else None
         if last is None or row.ts >= last.start + timedelta(seconds=seconds):
             last = SimpleNamespace(source=row.source, seq=row.seq, start=row.ts, message="", count=0)
+            last.lines = []
             found.append(last)
+        last.lines.append(row)
         last.message += row.line + "\n"
         last.count += 1
     return found

@@ -10,7 +10,6 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 
 from logloom.operators.templates import COMBINED, EXAMPLE, PROXY
-from logloom.operators.traces import SEVERITIES
 from tests.support import rules
 from tests.support.compare import grouped
 
@@ -30,6 +29,16 @@ def parsed(row, template: str, drop_query: bool = False) -> SimpleNamespace:
     return SimpleNamespace(**vars(row) | vars(rules.request(row.line, template, drop_query)))
 
 
+def sent_requests(rows) -> list:
+    """What a fleet sends under its own settings, of the lines that its templates have parsed."""
+    return [
+        SimpleNamespace(**vars(row) | {"url": row.url_no_query if row.setting.no_query else row.url})
+        for row in rows
+        if row.fields is not None
+        if row.setting.problem is None and (row.setting.no_reject or row.reason is None)
+    ]
+
+
 class Warehouse:
     def __init__(self, folder: Path) -> None:
         self.path = str(folder)
@@ -74,14 +83,7 @@ class Warehouse:
 
     @cached_property
     def fleet(self) -> list:
-        """The lines of the access sources that have a valid template, matching or not."""
-        return [
-            parsed(SimpleNamespace(**vars(row), setting=setting), setting.template)
-            for row in self.table("fleet_lines")
-            if (setting := self.settings.get(row.source))
-            and setting.kind == "access"
-            and not setting.has_adjacent_variables
-        ]
+        return self.by_own_template(self.table("fleet_lines"))
 
     @cached_property
     def fleet_matching(self) -> list:
@@ -89,17 +91,25 @@ class Warehouse:
 
     @cached_property
     def fleet_requests(self) -> list:
-        """What the fleet sends under its own settings."""
-        return [
-            SimpleNamespace(**vars(row) | {"url": row.url_no_query if row.setting.no_query else row.url})
-            for row in self.fleet_matching
-            if row.setting.problem is None and (row.setting.no_reject or row.reason is None)
-        ]
+        return sent_requests(self.fleet)
 
     @cached_property
     def fleet_traces(self) -> list:
+        return self.traces_of(self.table("trace_lines"))
+
+    def by_own_template(self, lines) -> list:
+        """The lines of the access sources that have a valid template, matching or not."""
+        return [
+            parsed(SimpleNamespace(**vars(row), setting=setting), setting.template)
+            for row in lines
+            if (setting := self.settings.get(row.source))
+            and setting.kind == "access"
+            and not setting.has_adjacent_variables
+        ]
+
+    def traces_of(self, all_lines) -> list:
         traces = []
-        for source, lines in grouped(self.table("trace_lines"), lambda row: row.source).items():
+        for source, lines in grouped(all_lines, lambda row: row.source).items():
             setting = self.settings.get(source)
             if setting is None or setting.kind != "trace" or setting.problem:
                 continue
@@ -108,10 +118,8 @@ class Warehouse:
                 traces += rules.batches(kept, setting.batch_seconds)
                 continue
             for row in kept:
-                message = rules.trim(row.line)
-                traces.append(
-                    SimpleNamespace(source=source, seq=row.seq, start=row.ts, message=message, count=1)
-                )
+                alone = {"message": rules.trim(row.line), "count": 1, "lines": [row]}
+                traces.append(SimpleNamespace(source=source, seq=row.seq, start=row.ts, **alone))
         return traces
 
 
@@ -128,7 +136,7 @@ def _checked(row: SimpleNamespace) -> SimpleNamespace:
     it.has_adjacent_variables = bool(re.search(r"\$\w+\$\w", it.template, re.ASCII))
     is_trace = row.kind == "trace"
     name = "info" if row.severity is None else row.severity.lower()
-    it.severity = SEVERITIES.get(name) if is_trace else None
+    it.severity = rules.SEVERITIES.get(name) if is_trace else None
     problems = {
         "kind": row.kind not in ("access", "trace"),
         "custom": any("=" not in entry for entry in entries),

@@ -10,7 +10,7 @@ from logloom.jobs.store import LOADED_SCHEMA
 from logloom.sinks.output import Output
 from logloom.sinks.tables import DailyTable
 from logloom.sources.tables import SCHEMAS
-from tests.support.compare import access_line, assert_rows, column_of, rows_of
+from tests.support.compare import access_line, assert_rows, column_of, lines_of, rows_of
 
 
 @pytest.fixture
@@ -38,6 +38,49 @@ def test_from_files_to_a_compacted_store(spark, run, logs, tmp_path):
     assert target.read().isEmpty()
 
 
+def test_two_files_of_one_name_both_stay_in_the_store_and_a_reloaded_one_once(spark, run, logs, tmp_path):
+    out, store = tmp_path / "out", tmp_path / "store"
+    for text in (None, None, access_line(86400, "/next-day")):
+        if text:
+            (logs / "access.log").write_text(text)
+        run("access", "--files", logs, "--out", out, "--key", "k")
+    run("merge", "--output", out, "--store", store)
+    run("compact", "--store", store)
+    stored = DailyTable(spark, store, SCHEMAS["stored_requests"]).read()
+    assert_rows(stored.select("url"), [("/a?x",), ("/next-day",)])
+
+
+@pytest.mark.parametrize("mode", [[], ["--drain", "--event-time"]])
+def test_a_file_is_batched_by_the_times_in_its_lines(spark, run, logs, tmp_path, mode):
+    (logs / "access.log").write_text("".join(f"{access_line(second)}\n" for second in range(25)))
+    times = "--time-pattern", r"\[(.*?)\]", "--time-format", "dd/MMM/yyyy:HH:mm:ss Z", "--time-zone", ""
+    run("trace", "--files", logs, "--out", tmp_path / "out", "--key", "k", "--batch", 10, *times, *mode)
+    assert column_of(Output(spark, tmp_path / "out").traces(), "line_count") == [10, 10, 5]
+
+
+def test_rotated_folders_and_live_deployments_then_a_search(spark, run, logs, tmp_path):
+    settings = [
+        {"source": source, "kind": kind, "hostname": "h", "destination_key": "k", "batch_seconds": 5}
+        for source, kind in (("logs", "access"), ("e", "trace"))
+    ]
+    spark.createDataFrame(settings, SCHEMAS["log_sources"]).write.parquet(str(tmp_path / "sources"))
+    lines_of(spark, ["a", "b"], "e").write.parquet(str(tmp_path / "errors"))
+    sources, errors = ("--sources", tmp_path / "sources"), tmp_path / "errors"
+
+    run(
+        "rotated", "access", "--files", logs, "--source-pattern", "(logs)/", *sources, "--out", tmp_path / "r"
+    )
+    both = "--access", tmp_path / "r/raw/request", "--errors", errors, "--format", "combined"
+    run("web-servers", *both, *sources, "--drain", "--key", "k", "--out", tmp_path / "w")
+    records = Output(spark, tmp_path / "w").all_records().select("url", "message")
+    assert_rows(records, [("/a?x", None), (None, "a\nb\n")])
+
+    run("fleet", "trace", "--lines", errors, *sources, "--drain", "--out", tmp_path / "f")
+    assert column_of(Output(spark, tmp_path / "f").traces(), "message") == ["a\nb\n"]
+    run("search", "(?i)B", "--lines", errors, "--around", 1, "--out", tmp_path / "hits")
+    assert column_of(spark.read.parquet(str(tmp_path / "hits")), "is_hit") == [False, True]
+
+
 def test_draining_a_folder_into_timed_batches(spark, run, logs, tmp_path):
     options = "--drain", "--batch", 1, "--severity", "warn", "--exclude", "%"
     run("trace", "--files", logs, "--out", tmp_path / "out", "--key", "k", *options)
@@ -91,6 +134,7 @@ def test_a_ready_made_query(spark, run, data, tmp_path):
         (["access", "--files", "missing", "--key", "k", "--custom", "a"], "name=value"),
         (["trace", "--files", "missing", "--key", "k", "--severity", "loud"], "unknown severity"),
         (["trace", "--files", "missing", "--key", "k", "--include", "("], "regular expression"),
+        (["trace", "--files", "missing", "--key", "k", "--batch", "10"], "a line's time"),
     ],
 )
 def test_bad_settings_are_refused_before_anything_is_read(run, tmp_path, capsys, words, complaint):

@@ -1,31 +1,38 @@
+import gzip
+import os
 from datetime import date
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from logloom.jobs import store
+from logloom.jobs.erasure import erase_clients
 from logloom.jobs.handlers import AccessHandler, LineHandler, TraceHandler
 from logloom.jobs.ingest import ingest, ingest_fleet_requests, ingest_fleet_traces, ingest_folder
 from logloom.jobs.replay import replay_rejects
+from logloom.jobs.rotation import RotatedLogs, ingest_rotated_requests, with_origin
 from logloom.operators.context import Context
+from logloom.operators.fleet import parse_fleet_requests
 from logloom.operators.requests import FLAT_COLUMNS, to_requests
 from logloom.sinks.archive import read_text_archive
 from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
-from logloom.sinks.output import REQUEST, Output
+from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import DailyTable
 from logloom.sources.files import LogFolder
 from logloom.sources.tables import LINE_SCHEMA, SCHEMAS
-from logloom.storage import Folder
+from logloom.storage import Folder, scratch_path
 from tests.support.compare import access_line, assert_rows, at, column_of, files_below, lines_of, rows_of
 
 CONTEXT = Context("key", "web", "web-1", ["env=test"])
+SOURCE = {"kind": "access", "hostname": "h", "destination_key": "k"}
 DAY = 86400
 
 
 def test_a_load_feeds_every_output_and_running_it_again_adds_nothing_to_the_tables(spark, tmp_path):
     texts = [access_line(5, "/a?x=1"), "garbage\r"]
-    sender, archive = FolderSender(str(tmp_path / "sent")), str(tmp_path / "text")
+    sender, archive = FolderSender(spark, tmp_path / "sent"), str(tmp_path / "text")
     output = Output(spark, tmp_path / "out", forwarder=Forwarder(sender), text_archive=archive)
     for _ in range(2):
         ingest(lines_of(spark, texts), AccessHandler(), CONTEXT, output, load_id="night")
@@ -93,6 +100,62 @@ def test_lines_of_sources_that_cannot_run_are_set_aside(spark, tmp_path, job, ki
     broken = "source_format" if kind == "access" else "source_pattern"
     reasons = ["source_key", broken, "source_kind", "unlisted_source"]
     assert column_of(output.quarantine(), "reason") == reasons
+    assert output.raw(REQUEST if kind == "access" else TRACE).read().count() == len(lines)
+
+
+def test_neither_a_refused_nor_a_silent_source_widens_a_fleets_plan(spark):
+    def plan_size(*others):
+        sources = spark.createDataFrame([{**SOURCE, "source": "good"}, *others], SCHEMAS["log_sources"])
+        plan = parse_fleet_requests(lines, sources)._jdf.queryExecution().analyzed()
+        return len(plan.treeString().splitlines())
+
+    wide = {**SOURCE, "log_format": " ".join(f"$v{place}" for place in range(150))}
+    lines = lines_of(spark, ["x"], "good").union(lines_of(spark, ["x"], "refused"))
+    others = {**wide, "source": "refused", "destination_key": None}, {**wide, "source": "silent"}
+    assert plan_size(*others) == plan_size()
+
+
+def test_rotation_loses_and_repeats_nothing_even_if_loads_are_interrupted(spark, tmp_path):
+    def put(name, day, *targets):
+        content = "".join(f"{access_line(0, target)}\n" for target in targets).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        os.utime(tmp_path / name, (0, at(day * DAY).timestamp()))
+
+    output = Output(spark, scratch_path(spark, "out"))
+    sources = spark.createDataFrame([{**SOURCE, "source": "web"}], SCHEMAS["log_sources"])
+    load = partial(
+        ingest_rotated_requests, RotatedLogs(LogFolder(tmp_path, "*"), lambda _: F.lit("web")), sources
+    )
+
+    put("access.log", 1, "/a", "/a")
+    for step in ("copy_raw", "write"):
+        with patch.object(Output, step, side_effect=OSError), pytest.raises(OSError):
+            load(output)
+    put("access.log.2.gz", 1, "/a", "/a")
+    put("access.log.1", 1, "/same-second")
+    put("access.log", 2, "/a", "/a")
+    for _ in range(2):
+        load(output)
+        assert column_of(output.requests(), "url") == ["/a", "/a", "/same-second", "/a", "/a"]
+    assert column_of(with_origin(output.raw(REQUEST).read(), output, REQUEST), "line_no") == [1, 2, 1, 1, 2]
+
+
+def test_an_erasure_takes_whole_addresses_and_all_versions_and_can_be_repeated(spark, tmp_path):
+    requests = DailyTable(spark, tmp_path / "requests", "source string, seq bigint, client_ip string")
+    versions = "('s', 1L, '10.1.2.3', 'a'), ('s', 1L, NULL, 'b'), ('s', 2L, NULL, 'b'), ('s', 3L, 'x', 'c')"
+    requests.replace_days(spark.sql(f"VALUES {versions} AS stored(source, seq, client_ip, day)"))
+    raw = DailyTable(spark, tmp_path / "raw", LINE_SCHEMA)
+    raw.replace_days(lines_of(spark, ["junk=10.1.2.3, x", "10.1.2.34 - -", ""]).withColumn("day", F.lit("a")))
+    addresses = spark.sql("VALUES ('10.1.2.3'), (NULL) AS listed(client_ip)")
+
+    with patch.object(Folder, "move_to", side_effect=OSError), pytest.raises(OSError):
+        erase_clients(requests, raw, addresses)
+    for erased_rows in ([2, 1], [0, 0]):
+        report = erase_clients(requests, raw, addresses)
+        assert [erasure.rows for erasure in report.values()] == erased_rows
+        assert [path[-5:] for path in report["requests"].to_remove] == ["day=a", "day=b"]
+        assert column_of(requests.read(), "day") == ["b", "c"]
+        assert column_of(raw.read(), "line") == ["10.1.2.34 - -", ""]
 
 
 def test_a_replay_recovers_each_line_once_even_if_it_is_interrupted(spark, tmp_path):

@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logloom.operators.context import Context, with_context
-from logloom.sinks.archive import archive_as_text
-from logloom.sinks.forward import FolderSender, Forwarder, HttpSender
+from logloom.jobs.handlers import StatsHandler
+from logloom.jobs.ingest import as_records, to_telemetry
+from logloom.operators.context import Context
+from logloom.sinks.archive import archive_as_text, read_text_archive
+from logloom.sinks.forward import FolderSender, Forwarder, HttpSender, read_delivered
 from logloom.sinks.tables import DailyTable, KeyedTable, Table, append_to_each
+from logloom.sinks.timeline import TimelineTable
 from logloom.storage import scratch_path
-from tests.support.compare import assert_rows, files_below, lines_of, rows_of
+from tests.support.compare import assert_rows, at, files_below, lines_of, rows_of
 
 
 def test_a_load_is_added_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -61,6 +64,36 @@ def test_keyed_rows_are_replaced_withdrawn_and_compacted(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()] == ["load=1", "load=2"]
 
 
+def test_a_revision_reads_a_steady_number_of_files_and_only_its_own_keys_part(spark, tmp_path):
+    def open_table(**layout):
+        return TimelineTable(spark, tmp_path, schema, ["owner", "time"], "time", **layout)
+
+    def since(owner, second):
+        return table.read_since(spark.sql("SELECT ? AS owner, ? AS reach", [owner, at(second)]))
+
+    schema, files = "owner string, time timestamp, n int", []
+    table = open_table(buckets=4, period_seconds=6, loads_per_part=2)
+    for second in range(14):
+        rows = spark.sql("SELECT explode(array('a', 'b', 'c')) AS owner, ? AS time, 1 AS n", [at(second)])
+        table.append(rows, f"{second:02d}")
+        files.append(len(since("a", second).inputFiles()))
+    assert max(files) == 2
+
+    late = since("a", 7)
+    assert len({Path(file).parent.name.partition("_")[0] for file in late.inputFiles()}) == 1
+    table.revise(late, late.where(F.col("time") > at(12)).withColumn("n", F.lit(2)), "14")
+    totals = open_table().read().groupBy("owner").agg(F.count("*"), F.sum("n"))
+    assert_rows(totals, [("a", 8, 9), ("b", 14, 14), ("c", 14, 14)])
+    assert not {f"file://{path}" for path in table.superseded()} & {
+        file.rpartition("/")[0] for file in table.read().inputFiles()
+    }
+
+
+def test_the_text_archive_gives_back_a_mark_that_opens_a_file(spark, tmp_path):
+    archive_as_text(lines_of(spark, ["\ufeffone"]).withColumn("log", F.lit("a+b/c d")), str(tmp_path))
+    assert rows_of(read_text_archive(spark, str(tmp_path))) == [("\ufeffone", "a+b/c d", "2024-02-26")]
+
+
 def test_the_text_archive_keeps_order_and_bytes_and_only_grows(spark, tmp_path):
     lines = lines_of(spark, ["one\r", "", "drei ü"]).withColumn("log", F.lit("access"))
     archive_as_text(lines.coalesce(1).sortWithinPartitions(F.desc("seq")), str(tmp_path))
@@ -74,11 +107,11 @@ def test_the_text_archive_keeps_order_and_bytes_and_only_grows(spark, tmp_path):
 @pytest.fixture
 def records(spark):
     lines = lines_of(spark, ['"quoted"\0\n😀', *"abcdef"]).coalesce(1)
-    return with_context(lines, Context("key", "web", "web-1", ["env=test"]))
+    return as_records(lines, "request", Context("key", "web", "web-1", ["env=test"]))
 
 
 def test_whole_records_go_out_in_batches_and_the_last_may_be_short(spark, tmp_path, records):
-    assert Forwarder(FolderSender(str(tmp_path)), batch_size=3).forward(records) == 7
+    assert Forwarder(FolderSender(spark, tmp_path), batch_size=3).forward(records) == 7
     batches = [file.read_bytes().splitlines() for file in tmp_path.iterdir()]
     assert sorted(map(len, batches)) == [1, 3, 3]
     assert min((json.loads(line) for batch in batches for line in batch), key=lambda r: r["seq"]) == {
@@ -91,11 +124,23 @@ def test_whole_records_go_out_in_batches_and_the_last_may_be_short(spark, tmp_pa
         "role_name": "web",
         "role_instance": "web-1",
         "properties": {"env": "test"},
+        "kind": "request",
     }
 
 
-def test_a_failed_send_is_tried_again_and_at_last_fails_the_job(tmp_path, records):
-    store, calls = FolderSender(str(tmp_path)), []
+def test_different_records_of_one_line_have_different_ids_and_repeats_the_same(spark, tmp_path):
+    lines, sender = lines_of(spark, ["x STATS a=1 a=1 b=2"]), FolderSender(spark, tmp_path)
+    Forwarder(sender).forward(to_telemetry(lines.union(lines), StatsHandler(), Context("key")))
+    ids = read_delivered(spark, sender.folder, "record_id string").groupBy("record_id").count()
+    assert [count for _, count in ids.collect()] == [2, 2, 2]
+
+
+def test_a_senders_folder_is_spelled_out_for_the_executors(spark):
+    assert FolderSender(spark, "some where").uri == f"file:{Path.cwd()}/some%20where"
+
+
+def test_a_failed_send_is_tried_again_and_at_last_fails_the_job(spark, tmp_path, records):
+    store, calls = FolderSender(spark, tmp_path), []
 
     def every_third_time(batch):
         calls.append(batch)
@@ -111,7 +156,7 @@ def test_a_failed_send_is_tried_again_and_at_last_fails_the_job(tmp_path, record
 
 def test_forwarding_needs_a_destination_key(spark, tmp_path):
     with pytest.raises(ValueError, match="destination key"):
-        Forwarder(FolderSender(str(tmp_path))).forward(lines_of(spark, ["a"]))
+        Forwarder(FolderSender(spark, tmp_path)).forward(lines_of(spark, ["a"]))
 
 
 def test_the_http_sender_posts_gzipped_json_lines():

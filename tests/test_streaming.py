@@ -1,25 +1,31 @@
 import os
-import time
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from logloom.analytics.ingest_health import line_fates
 from logloom.jobs.handlers import AccessHandler, TraceHandler
 from logloom.operators.context import Context
 from logloom.operators.requests import parse_requests, rejected
+from logloom.operators.rows import latest_versions
 from logloom.session import session_with
-from logloom.sinks.output import REQUEST, Output
+from logloom.sinks.archive import read_text_archive
+from logloom.sinks.forward import FolderSender, Forwarder, read_delivered
+from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import Table
 from logloom.sources.files import LogFolder
 from logloom.sources.tables import LINE_SCHEMA, SCHEMAS, stream_line_table
+from logloom.storage import Folder, materialize
 from logloom.streaming import batches, correlate, sessions, totals
 from logloom.streaming.ingest import follow_folder, start_fleet_ingest, start_ingest
-from logloom.streaming.runner import stop_after_flush, stop_when
+from logloom.streaming.runner import start_loads, stop_after_flush, stop_when
+from logloom.streaming.timers import WallClockBatches
 from tests.support.compare import access_line, assert_rows, at, column_of, rows_of
 
 CONTEXT = Context("key")
@@ -141,44 +147,75 @@ def test_each_rotated_file_is_taken_once_and_the_start_time_survives_a_restart(s
     assert_rows(table.read().select("line"), [("new.log",), ("older.log",)])
 
 
-def test_a_late_line_moves_the_batches_after_it(spark, tmp_path, inbox):
-    table = batches.batches_table(spark, tmp_path / "batches")
+def test_a_late_line_moves_the_batches_after_it_here_and_at_the_destination(spark, tmp_path, inbox):
+    sender = FolderSender(spark, tmp_path / "sent")
+    output = Output(spark, tmp_path / "out", forwarder=Forwarder(sender))
     handler = TraceHandler(exclude=["noise"], batch_seconds=10)
-    start = partial(batches.start_event_time_batches, inbox.lines, handler, table)
+    start = partial(batches.start_event_time_batches, inbox.lines, handler, CONTEXT, output)
     inbox.deliver((0, -50, "z"), (2, 8, "b"), (3, 15, "c"), (4, 20, "d"))
     drain(start)
-    assert column_of(table.read(), "message") == ["z\n", "b\nc\n", "d\n"]
+    assert column_of(output.traces(), "message") == ["z\n", "b\nc\n", "d\n"]
     inbox.deliver((1, 0, "a"), (5, 24, "e"), (6, -5, "noise"), (7, None, "untimed"))
     drain(start)
-    forget_last_commit(tmp_path / "batches/_checkpoint")
+    forget_last_commit(tmp_path / "out/_checkpoints/trace")
     drain(start)
-    assert column_of(table.read(), "message") == ["z\n", "a\nb\n", "c\nd\ne\n"]
+    assert column_of(output.traces(), "message") == ["z\n", "a\nb\n", "c\nd\ne\n"]
+    assert (output.raw(TRACE).read().count(), column_of(output.quarantine(), "line")) == (8, ["untimed"])
 
+    schema = "record_id string, seq bigint, revision string, withdrawn boolean, message string"
+    sent = read_delivered(spark, sender.folder, schema).dropDuplicates(["record_id"])
+    standing = latest_versions(sent, ["seq"], "revision").where("NOT withdrawn")
+    assert column_of(standing, "message") == column_of(output.traces(), "message")
 
-def test_a_timer_keeps_its_lines_across_a_restart_and_a_full_batch_leaves_early(spark, tmp_path, inbox):
-    def start(seconds):
-        handler = TraceHandler(batch_seconds=seconds)
-        return batches.start_wall_clock_batches(inbox.lines, handler, CONTEXT, output, max_lines=3)
 
-    output, first = Output(spark, tmp_path / "out"), 2**62 + 1
-    inbox.deliver(*((first + place, None, text) for place, text in reversed([*enumerate("abcd")])))
-    query = start(seconds=3600)
-    assert stop_when(query, lambda: query.lastProgress is not None, 120)
-    assert column_of(output.traces(), "message") == ["a\nb\nc\n"]
+def test_one_timer_gives_one_ordered_trace_however_many_lines_and_files(spark, tmp_path, inbox):
+    output = Output(spark, tmp_path / "out", text_archive=str(tmp_path / "text"))
+    for remainder in range(3):
+        inbox.deliver(*((seq, None, str(seq)) for seq in reversed(range(remainder, 250_000, 3))))
+    inbox.deliver((-1, None, "noise"))
+    timers = WallClockBatches(TraceHandler(exclude=["noise"], batch_seconds=1), CONTEXT, output)
+    assert timers.stop_after_timers(timers.start(inbox.lines), 120)
+
+    message = "".join(f"{seq}\n" for seq in range(250_000))
+    assert rows_of(
+        output.traces().select("seq", "line_count", F.col("message") == message)
+    ) == [(0, 250_000, True)]
+    assert output.raw(TRACE).read().count() == read_text_archive(
+        spark, output.text_archive
+    ).count() == 250_001
 
-    time.sleep(1)
-    inbox.deliver((first + 4, None, "e"), (first + 5, None, ""))
-    assert batches.stop_after_timers(start(seconds=1), 120)
-    expected = [(first, "a\nb\nc\n", 3), (first + 3, "d\n", 1), (first + 4, "e\n\n", 2)]
-    assert_rows(output.traces().select("seq", "message", "line_count"), expected)
 
+def test_a_timer_spans_deliveries_and_ends_after_a_restart_without_new_lines(spark, tmp_path, inbox):
+    def run_until_copied(lines):
+        assert stop_when(timers.start(inbox.lines), lambda: output.raw(TRACE).read().count() == lines, 120)
 
-def test_a_flood_from_one_source_spreads_over_lanes(spark, tmp_path, inbox):
-    output, handler = Output(spark, tmp_path / "out"), TraceHandler(batch_seconds=1)
-    inbox.deliver(*((seq, None, text) for seq, text in enumerate("abcde")))
-    query = batches.start_wall_clock_batches(inbox.lines, handler, CONTEXT, output, lane_lines=2)
-    assert batches.stop_after_timers(query, 120)
-    assert column_of(output.traces(), "message") == ["a\nb\n", "c\nd\n", "e\n"]
+    output, first = Output(spark, tmp_path / "out"), 2**62 + 1
+    timers = WallClockBatches(TraceHandler(batch_seconds=3600), CONTEXT, output)
+    with patch("logloom.streaming.timers._now_ms", return_value=0) as clock:
+        inbox.deliver((first + 1, None, "b"), (first, None, "a"))
+        run_until_copied(2)
+        inbox.deliver((first + 2, None, ""))
+        query = timers.start(inbox.lines)
+        assert stop_when(query, lambda: len(query.recentProgress) >= 3, 120)
+        assert output.traces().isEmpty()
+
+        clock.return_value = 3_600_000
+        for _ in range(2):
+            assert timers.stop_after_timers(timers.start(inbox.lines), 120)
+            assert_rows(output.traces().select("seq", "message"), [(first, "a\nb\n\n")])
+            forget_last_commit(tmp_path / "out/_checkpoints/trace")
+
+
+def test_a_micro_batch_frees_its_scratch_space(spark, tmp_path, inbox):
+    def write(rows, _):
+        used.extend(materialize(rows).inputFiles())
+
+    used = []
+    inbox.deliver((1, 0, "a"))
+    start_loads(
+        inbox.lines, write, Folder(spark, tmp_path / "checkpoint"), until_drained=True
+    ).awaitTermination()
+    assert used and not any(Folder(spark, path).exists() for path in used)
 
 
 def test_a_late_request_joins_two_sessions(spark, tmp_path, inbox):
@@ -194,10 +231,9 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path, inbox):
     assert_rows(table.read(), [("c", at(0), at(3600), 3, 1), ("c", at(5401), at(5401), 1, 0)])
 
 
-@pytest.mark.parametrize("repeats_within", [None, "1 day"])
-def test_totals_count_neither_repeats_nor_a_batch_that_runs_again(spark, tmp_path, inbox, repeats_within):
+def test_totals_count_neither_repeats_nor_a_batch_that_runs_again(spark, tmp_path, inbox):
     table = totals.operation_totals_table(spark, tmp_path / "totals")
-    start = partial(totals.start_operation_totals, inbox.requests, table, repeats_within=repeats_within)
+    start = partial(totals.start_operation_totals, inbox.requests, table)
     inbox.deliver((1, 5, "200"), (2, 9, "503"))
     drain(start)
     forget_last_commit(tmp_path / "totals/_checkpoint")
@@ -228,14 +264,11 @@ def test_an_alert_is_withdrawn_when_its_window_recovers(spark, tmp_path, inbox):
     assert rows_of(table.read()) == [("h", at(-600), 2, 2, 1.0)]
 
 
-@pytest.mark.parametrize("lateness", [None, "1 hour"])
-def test_pairs_form_whichever_side_comes_first(spark, tmp_path, inbox, lateness):
+def test_pairs_form_whichever_side_comes_first(spark, tmp_path, inbox):
     errors = Inbox(spark, tmp_path / "errors", source="e")
     sources = spark.createDataFrame([("s", "m"), ("e", "m")], "source string, hostname string")
     table = correlate.failure_pairs_table(spark, tmp_path / "pairs")
-    start = partial(
-        correlate.start_failure_pairs, inbox.requests, errors.lines, sources, table, lateness=lateness
-    )
+    start = partial(correlate.start_failure_pairs, inbox.requests, errors.lines, sources, table)
     inbox.deliver((1, 100, "500"), (2, 100, "200"))
     errors.deliver((1, 4, "before"))
     drain(start)

@@ -1,11 +1,14 @@
+import re
 import socket
+import string
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.operators.batching import batch_lines
+from logloom.functions.patterns import java_pattern
+from logloom.operators.batching import batch_lines, batch_messages, group_into_batches
 from logloom.operators.context import Context, with_context
 from logloom.operators.multiline import join_multiline_entries
 from logloom.operators.traces import LineFilter, filter_lines, severity_level
@@ -37,6 +40,42 @@ def test_filters(spark, include, exclude, kept):
     assert column_of(filtered, "line") == [LINES[place] for place in kept]
 
 
+def test_posix_classes_hold_just_their_ascii_characters(spark):
+    classes = {
+        "alnum": string.ascii_letters + string.digits,
+        "alpha": string.ascii_letters,
+        "ascii": map(chr, range(128)),
+        "blank": " \t",
+        "cntrl": map(chr, [*range(32), 127]),
+        "digit": string.digits,
+        "graph": map(chr, range(33, 127)),
+        "lower": string.ascii_lowercase,
+        "print": map(chr, range(32, 127)),
+        "punct": string.punctuation,
+        "space": string.whitespace,
+        "upper": string.ascii_uppercase,
+        "word": string.ascii_letters + string.digits + "_",
+        "xdigit": string.hexdigits,
+    }
+    characters = {*map(chr, range(256)), "٣"}
+    expected = {f"[[:{name}:]]": set(members) for name, members in classes.items()}
+    expected |= {pattern.replace("[:", "[:^"): characters - members for pattern, members in expected.items()}
+    text = F.lit("".join(characters))
+    found = spark.range(1).select(*(F.regexp_extract_all(text, java_pattern(F.lit(p)), 0) for p in expected))
+    assert dict(zip(expected, map(set, found.first()))) == expected
+
+
+def test_case_is_ignored_in_every_script_but_only_where_asked(spark):
+    filtered = filter_lines(lines_of(spark, ["ÉCHEC", "STRASSE", "ΟΔΟΣ"]), ["(?i)échec|straße", "οδος"])
+    assert column_of(filtered, "line") == ["ÉCHEC"]
+
+
+@pytest.mark.parametrize("pattern", ["[[:letters:]]", "[a[:digit:][:^letters:]]"])
+def test_an_unknown_posix_class_is_refused(spark, pattern):
+    with pytest.raises(ValueError, match="not a valid regular expression"):
+        LineFilter([pattern]).check(spark)
+
+
 def test_a_bad_pattern_is_refused_at_once(spark):
     with pytest.raises(ValueError, match="not a valid regular expression"):
         filter_lines(lines_of(spark, []), exclude=["ok", "[a-"])
@@ -69,8 +108,12 @@ def test_a_batch_is_timed_from_its_first_line(spark, seconds, messages):
     assert column_of(batch_lines(spark.createDataFrame(rows, LINE_SCHEMA), 10), "message") == messages
 
 
-@pytest.mark.parametrize("batches_per_slice, chunk_rows", [(1, 7), (2, 10_000), (5, 3), (256, 50)])
-def test_slices_and_chunks_never_change_the_batches(spark, batches_per_slice, chunk_rows):
+@pytest.mark.parametrize(
+    "batches_per_slice, slices_per_stretch, chunk_rows", [
+        (1, 3, 7), (2, 1, 10_000), (5, 2, 3), (256, 256, 50)
+    ]
+)
+def test_the_grain_never_changes_the_batches(spark, batches_per_slice, slices_per_stretch, chunk_rows):
     random = Random(batches_per_slice)
     times = {
         "dense": [random.uniform(-300, 300) for _ in range(1500)],
@@ -91,7 +134,16 @@ def test_slices_and_chunks_never_change_the_batches(spark, batches_per_slice, ch
         for name, length in lengths.items()
         for batch in rules.batches([row for row in plain if row.source == name], length)
     ]
-    assert_rows(batch_lines(lines, F.col("n"), batches_per_slice), expected)
+    batches = group_into_batches(lines, F.col("n"), batches_per_slice, slices_per_stretch)
+    assert_rows(batch_messages(batches), expected)
+
+
+def test_batching_shuffles_the_text_once_even_without_broadcasts(spark, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch_lines(lines_of(session, LINES), 10).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len(shuffled) > 1
+    assert sum(bool(re.search(r"\b(entry|lines?|message)#", columns)) for columns in shuffled) == 1
 
 
 @pytest.mark.parametrize("blocks", [1, 7, 60])
