@@ -34,7 +34,8 @@ class VectorIndex:
     entry, or one query, that scores as the best of them. A query never finds its own id.
 
     Searches take rows like those that were indexed, and return ``query_id``, ``rank`` (from 1), ``vec_id``
-    and ``score``, the inner product in double precision. Ties go to the smaller id.
+    and ``score``, the inner product in double precision. Ties go to the smaller id. Other columns are
+    ignored, and without entries or without queries there are no rows.
     """
 
     table: DataFrame
@@ -51,12 +52,12 @@ class VectorIndex:
         rows: DataFrame,
         trees: int = 64,
         segment_size: int = 16_384,
-        block_size: int = 2048,
+        block_size: int = 32_768,
         seed: int = 0,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> VectorIndex:
-        """Index every row. A task searches about ``segment_size`` entries for ``block_size`` queries."""
+        """Index every row. A task holds about ``segment_size`` entries and ``block_size`` queries."""
         vectors, totals = materialize_with_totals(
             _usable_vectors(rows, id_column, vector_column),
             "vectors",
@@ -94,7 +95,9 @@ class VectorIndex:
         """Run ``search`` for each segment with each block of queries."""
         hashed = _with_hashes(_usable_vectors(queries, *self.columns), self.dimensions, self.trees, self.seed)
         hashed, totals = materialize_with_totals(hashed, "queries", count=F.count("*"))
-        blocks = max(1, math.ceil(totals["count"] / self.block_size))
+        # Each block costs a copy of the index, so there are only as many as memory and idle cores call for.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(totals["count"] / self.block_size, cores / self.segments))
 
         def own(parts: int) -> Column:
             return F.pmod(F.hash("id", "vector"), F.lit(parts))
@@ -105,10 +108,9 @@ class VectorIndex:
         def dealt(rows: DataFrame, segment: Column, block: Column) -> DataFrame:
             visits = rows.select("*", segment.alias("segment"), block.alias("block"))
             numbered = visits.withColumn("visit", F.col("segment") * blocks + F.col("block"))
-            return numbered.repartition(tasks, "visit")
+            # A visit is much work for its bytes, so Spark must not merge visits by their size.
+            return numbered.repartitionById(self.segments * blocks, "visit")
 
-        # A visit is much work for its bytes, so Spark must not merge visits into one task by their size.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         entries = dealt(self.table, own(self.segments), each(blocks)).groupBy("visit")
         visitors = dealt(hashed, each(self.segments), own(blocks)).groupBy("visit")
         read = partial(_Vectors.of, dimensions=self.dimensions, trees=self.trees)
