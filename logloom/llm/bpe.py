@@ -84,7 +84,8 @@ def encode(
     """Add each whole text's token ids as an array, in place of any column of that name.
 
     Each match of the split pattern is encoded on its own, and there are no special tokens. A null or
-    empty text gives no ids, and invalid UTF-8 counts as U+FFFD. Rows are neither merged nor shuffled.
+    empty text gives no ids, no text is cut short, and invalid UTF-8 counts as U+FFFD. Of pairs with equal
+    rank the leftmost merges first. Each row, repeated or not, gives one row, and nothing is shuffled.
     """
     encoder = once_per_worker(rows.sparkSession, lambda: _encoder(vocabulary))
     ids = map_values(utf8_bytes(text_column), lambda text: encoder()(text), "array<int>")

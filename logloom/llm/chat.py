@@ -74,6 +74,7 @@ def expand_replies(
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. A null role or text is empty,
     repeated rows are repeated turns, a null ``conv_id`` is one conversation, and other columns are ignored.
+    No text or conversation is cut short, and no rows give no examples.
 
     :param keep_unanswered: give a conversation that doesn't end in a reply a last example with an empty
         mask, so that no turn is lost

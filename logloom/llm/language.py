@@ -70,8 +70,9 @@ class LanguageModel:
     def predict(self, rows: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its calibrated probability ``score``, in place of columns of these names.
 
-        Only the text is an input. If it is null or has no letter, or if the model knows no language, the
-        result is ``und`` with score 0. Ties go to the first language by name. Rows are not shuffled.
+        Only the text is an input, all of it. If it is null or has no letter, or if the model knows no
+        language, the result is ``und`` with score 0. Ties go to the first language by name. Each row,
+        repeated or not, gives one row, and nothing is shuffled.
         """
         model = once_per_worker(rows.sparkSession, lambda: self)
         best = map_values(utf8_bytes(text_column), lambda text: model().identify(_decoded(text)), _PREDICTION)
@@ -117,6 +118,7 @@ def train_language_model(
 
     The weights and the temperature are fitted on at most ``max_examples`` distinct texts, drawn by their
     hash and evenly over the languages. The document frequencies count every row, repeats included.
+    Without such rows, the model knows no language.
     """
     label = F.col(label_column).cast("string")
     usable = documents.where(label.isNotNull() & _has_letter(text_column))

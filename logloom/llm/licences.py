@@ -68,9 +68,10 @@ def scan_licences(
     ``text_licence`` is the licence that the entire text is, as with a licence file, or null. ``licences``
     adds, sorted, those that an entire paragraph or line is, as with a notice in a longer text.
 
-    A null text is an empty one, and a text without wording matches nothing. Rows with the same id and
-    wording give one row. If known texts share a digest, ``licences`` has all their identifiers and
-    ``text_licence`` the first. Other columns are ignored, and only ids and digests are shuffled.
+    A null text is an empty one, a text without wording matches nothing, and long texts are read whole. Rows
+    with the same id, null or not, and the same wording give one row, and no rows give none. If known texts
+    share a digest, ``licences`` has all their identifiers and ``text_licence`` the first. Other columns are
+    ignored, and only ids and digests are shuffled.
 
     :param known: pairs of an identifier and a text; by default :func:`standard_licences`
     """

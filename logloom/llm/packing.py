@@ -39,8 +39,8 @@ def token_pieces(
     """Tokenise whole texts, end each with ``end_id``, and cut those over ``capacity`` into pieces.
 
     A row has the document's id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids``. A null or empty text is just its end id, repeated rows each give their pieces, and other
-    columns are ignored.
+    and ``ids``. A null or empty text is just its end id, repeated rows each give their pieces, no rows give
+    none, and other columns are ignored.
 
     :param tokenizer_json: a file of the ``tokenizers`` library; no special tokens are added
     :param drops_white_space: say so if the tokenizer splits at white space and keeps no trace of it.

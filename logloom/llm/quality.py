@@ -46,7 +46,8 @@ class QualityRules:
         """Add ``statistics``, ``base_failed``, ``rule`` and ``kept``, in place of columns of these names.
 
         ``rule`` is the first learned rule that rejects a text that passed the base rule, or null. A null
-        text is an empty one. Each row is judged on its own, so repeated rows stay repeated.
+        text is an empty one, which fails the base rule, and long texts are counted whole. Each row is judged
+        on its own, so repeated rows stay repeated and no rows give none.
         """
         statistics, base_failed = F.col("statistics"), F.col("base_failed")
         return (

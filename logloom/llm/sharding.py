@@ -35,8 +35,9 @@ def assign_shards(
     Shards are contiguous in the order of ``group`` and then ``id_column``, never part a group, and have
     the smallest possible maximum of summed ``size``. Within that maximum they are kept near equal. Null
     is a group like any other and comes first, a null size counts as 0, and a negative one is refused.
-    Repeated rows each get a slot. With few groups, some shards stay empty. All columns are kept, except
-    any with the two new names; they are sorted along, so leave large ones out and join them afterwards.
+    Repeated rows each get a slot. A very large group sets the maximum, with few groups some shards stay
+    empty, and no rows give none. All columns are kept, except any with the two new names; they are sorted
+    along, so leave large ones out and join them afterwards.
 
     :param page_size: how many borders are fetched around a cut at a time; it doesn't change the maximum
     """

@@ -39,8 +39,8 @@ def near_duplicate_classes(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest
     id that links reach, the row's own included. Null and wordless texts have fingerprint zero and link
-    like any other. Repeated rows stay repeated, a null id never names a component that has another id,
-    and other columns are ignored.
+    like any other, and long texts are read whole. Repeated rows stay repeated, no rows give none, a null id
+    never names a component that has another id, and other columns are ignored.
     """
     prints = fingerprint(text_column, shingle_words).alias("fingerprint")
     members = materialize(documents.select(F.col(id_column).alias("id"), prints), "fingerprints")

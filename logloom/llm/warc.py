@@ -60,8 +60,9 @@ def write_archives(
     holds the page's id. Of pages with one payload of ``min_revisit_bytes`` or more, that with the largest
     id is the response, and the others revisit it. Each record is compressed on its own.
 
-    Null HTML is an empty payload, a missing URL is ``about:blank``, and line breaks in URLs are
-    percent-encoded. Repeated rows are written again under the same record ids. Other columns are ignored.
+    Null HTML is an empty payload, and none is cut short. A null id is the smallest, a missing URL is
+    ``about:blank``, and line breaks in URLs are percent-encoded. Repeated rows are written again under the
+    same record ids, and no rows give archives without records. Other columns are ignored.
     """
     url = F.coalesce(F.nullif(F.trim(url_column), F.lit("")), F.lit("about:blank"))
     captures = pages.select(

@@ -53,6 +53,7 @@ _ODD_TURNS = [
     (-1, 1, "assistant", "back\\slash <\\/s> \\\\ $1 😀 <|im_end|"),
     (-1, 2, "user", "unanswered\\"),
     (-2, 0, "user", None),
+    (-5, 0, "assistant", "long </s> " * 100_000),
     (-3, None, "assistant", ""),
     (-3, 5, None, "no role\n"),
     (-3, 7, "assistant", "twice"),
