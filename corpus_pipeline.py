@@ -8,6 +8,8 @@ each packed.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.llm.language import train_language_model
@@ -16,7 +18,8 @@ from logloom.llm.quality import learn_quality_rules
 from logloom.llm.queries import MAX_DISTANCE, SEQUENCE_LENGTH, SHINGLE_WORDS, training_pieces
 from logloom.llm.simhash import drop_near_duplicates
 from logloom.llm.tables import read_corpus_table
-from logloom.storage import materialize
+from logloom.session import get_session
+from logloom.storage import passing_scratch, scratch_path
 
 # The pieces carry their ids, so that a pool of them is 40 MB at most.
 _PIECES_PER_POOL = 5000
@@ -51,8 +54,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is saved to shared scratch space."""
+    """Apply the stages to the ``documents`` table.
+
+    Each result is saved as Parquet in shared scratch space, and what the stage saved on its way is freed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with passing_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--out", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.out)
