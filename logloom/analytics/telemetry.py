@@ -17,7 +17,8 @@ def destination_volume(requests: DataFrame, traces: DataFrame) -> DataFrame:
         *sender, "'request' AS kind", "1L AS line_count", "url AS text"
     ).union(traces.selectExpr(*sender, "'trace'", "line_count", "message"))
     volumes = records.groupBy("destination_key", "role_name", "kind").agg(
-        F.count_distinct("source").alias("sources"),
+        # Grouped by the join's own key, a busy source could not be split.
+        F.count_distinct(F.struct("source")).alias("sources"),
         F.count("*").alias("records"),
         F.sum("line_count").alias("line_count"),
         F.sum(F.zeroifnull(F.octet_length("text"))).alias("text_bytes"),

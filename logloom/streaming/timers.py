@@ -35,6 +35,8 @@ class WallClockBatches:
         handler.setup(output.spark)
         self._handler, self._context, self._output = handler, context, output
         self._timers = Table(output.spark, f"{output.path}/_timers", _TIMER_SCHEMA)
+        self._loads: list[str] = []
+        self._next_end_ms, self._is_idle = 0.0, False
 
     def start(
         self, stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines
@@ -43,8 +45,7 @@ class WallClockBatches:
 
         :param to_lines: makes lines of a micro-batch, if the stream's rows aren't lines yet
         """
-        self._loads, self._next_end_ms = self._timers.loads(), 0
-        self._is_idle = False
+        self._loads, self._next_end_ms, self._is_idle = self._timers.loads(), 0.0, False
 
         def step(rows: DataFrame, load_id: str) -> None:
             arrived = rows.where("tick IS NULL").drop("tick")
@@ -64,6 +65,7 @@ class WallClockBatches:
         return stop_when(query, lambda: self._is_idle, timeout_seconds)
 
     def _advance(self, lines: DataFrame | None, load_id: str) -> None:
+        """End the timers that are due, start those of new senders, and emit the ended ones' traces."""
         raw, length_ms = self._output.raw(TRACE), 1000 * self._handler.batch_seconds
         copy = raw.read_load() if lines is None else self._output.copy_raw(lines, TRACE, load_id)
         earlier = [load for load in self._loads if load < load_id]
