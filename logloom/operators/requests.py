@@ -92,7 +92,7 @@ def parse_requests(
     if checks_fields or _URL_COLUMNS.intersection(columns):
         rows = reduce(compute_once, _url_stages(fields), rows)
     if checks_fields or _TIME_COLUMNS.intersection(columns):
-        rows = compute_once(rows, _time_stage(fields))
+        rows = reduce(compute_once, _time_stages(fields), rows)
 
     reason = F.when(~fields.matched, "no_match")
     if checks_fields:
@@ -165,7 +165,7 @@ def _url_stages(fields: Fields) -> list[list[Step]]:
 
 
 @lru_cache(maxsize=64)
-def _time_stage(fields: Fields) -> list[Step]:
+def _time_stages(fields: Fields) -> list[list[Step]]:
     texts = {f"_{name}_text": fields[name] for name in (*TIME_VARIABLES, "request_time")}
     logged = {
         f"_{name}": parse(f"_{name}_text") if name in fields else F.lit(None).cast("timestamp")
@@ -173,7 +173,10 @@ def _time_stage(fields: Fields) -> list[Step]:
     }
     seconds = F.col("_request_time_text")
     duration = F.when(seconds.isNull(), 0).otherwise(times.parse_duration(seconds))
-    return [texts, {"_duration_us": duration, **logged}]
+    if not all(name in fields for name in TIME_VARIABLES):
+        return [[texts, {"_duration_us": duration, **logged}]]
+    # All kinds of time and the duration would be too much for one generated method.
+    return [[texts, logged | {"_request_time_text": seconds}], [{"_duration_us": duration}]]
 
 
 @lru_cache(maxsize=1024)
