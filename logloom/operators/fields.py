@@ -153,13 +153,15 @@ def fields_of(template: Template | str | None) -> Fields:
 
 
 def per_row_fields(
-    settings: DataFrame,
-    names: frozenset[str] = frozenset(),
-    sets: tuple[Variables, ...] = (ALL_VARIABLES,),
+    field_count: int, names: frozenset[str] = frozenset(), sets: tuple[Variables, ...] = (ALL_VARIABLES,)
 ) -> PerRowFields:
-    """:class:`PerRowFields` that fit every ``log_format`` of the settings."""
-    field_counts = F.regexp_count(_log_format(), F.lit(SERVER.variable))
-    return _kept_per_row_fields(settings.select(F.max(field_counts)).first()[0] or 0, names, sets)
+    """:class:`PerRowFields` for templates of up to ``field_count`` fields."""
+    return _kept_per_row_fields(field_count, names, sets)
+
+
+def most_fields(settings: DataFrame) -> int:
+    """The number of fields of the longest ``log_format`` in the settings."""
+    return settings.select(F.max(F.regexp_count(_log_format(), F.lit(SERVER.variable)))).first()[0] or 0
 
 
 _kept_per_row_fields = lru_cache(maxsize=64)(PerRowFields)

@@ -14,7 +14,7 @@ from logloom.functions.patterns import java_pattern
 from logloom.functions.text import trim_eol
 from logloom.operators.batching import batch_messages, group_into_batches
 from logloom.operators.context import CONTEXT_COLUMNS, custom_property_map, merge_properties
-from logloom.operators.fields import PerRowFields, per_row_fields
+from logloom.operators.fields import PerRowFields, most_fields, per_row_fields
 from logloom.operators.requests import REQUEST_COLUMNS, parse_requests, request_fields_for
 from logloom.operators.rows import LINE_KEY, columns_of
 from logloom.operators.settings import ACCESS, TRACE, check_sources, has_adjacent_variables
@@ -22,11 +22,12 @@ from logloom.operators.traces import UNTIMED, single_lines
 from logloom.storage import materialize
 
 _RUNS = "runs"
+_USUAL_FIELDS = 24
 
 
 def fleet_field_maps(lines: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the map ``fields`` to each line that matches its source's template."""
-    fields = per_row_fields(_with_lines(_with_valid_template(sources), lines))
+    fields = per_row_fields(_field_count(lines, sources, _with_valid_template(sources)))
     matching = fields.matching(_with_layouts(lines, sources, fields))
     return matching.select(*columns_of(lines), fields.as_map().alias("fields"))
 
@@ -42,7 +43,7 @@ def parse_by_source_template(
 
     Lines of sources that are unlisted, of another kind, or have an invalid template give no rows.
     """
-    fields = request_fields_for(_with_lines(_with_valid_template(sources), lines))
+    fields = request_fields_for(_field_count(lines, sources, _with_valid_template(sources)))
     parsed = parse_requests(_with_layouts(lines, sources, fields), fields, lenient=lenient, columns=columns)
     return parsed.select(*columns_of(lines), *columns, "reason")
 
@@ -57,7 +58,7 @@ def parse_fleet_requests(
     """
     carried = (*CONTEXT_COLUMNS, "custom")
     checked = _settings_for(sources, ACCESS)
-    fields = request_fields_for(_with_lines(checked.where(_source_runs()), lines))
+    fields = request_fields_for(_field_count(lines, sources, checked.where(_source_runs())))
     settings = checked.select("source", "verdict", fields.layout, "no_reject", "no_query", *carried)
     parsed = parse_requests(
         lines.join(settings, "source", "left"),
@@ -138,9 +139,18 @@ def _with_valid_template(sources: DataFrame) -> DataFrame:
     return sources.where((F.col("kind") == ACCESS) & ~has_adjacent_variables(F.col("log_format")))
 
 
-def _with_lines(sources: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line pays for the longest template in the plan, so sources without lines stay out of it."""
-    return sources if lines.isStreaming else lines.select("source").distinct().join(sources, "source")
+def _field_count(lines: DataFrame, sources: DataFrame, usable: DataFrame) -> int:
+    """The fields to plan for, which every line pays for.
+
+    An unusually long template counts only if its source is usable and has lines. Finding that out takes a
+    pass over the lines, which the usual templates are not worth.
+    """
+    longest = most_fields(sources)
+    if longest <= _USUAL_FIELDS:
+        return longest
+    return most_fields(
+        usable if lines.isStreaming else lines.select("source").distinct().join(usable, "source")
+    )
 
 
 def _with_layouts(lines: DataFrame, sources: DataFrame, fields: PerRowFields) -> DataFrame:

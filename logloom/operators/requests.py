@@ -117,9 +117,9 @@ def to_requests(
     return accepted(parsed)
 
 
-def request_fields_for(settings: DataFrame) -> PerRowFields:
-    """The fields with which :func:`parse_requests` reads lines of any ``log_format`` in the settings."""
-    return per_row_fields(settings, COLUMN_VARIABLES.union(_USUAL_ENTRIES), (_MEASURED, _DESCRIPTIVE))
+def request_fields_for(field_count: int) -> PerRowFields:
+    """The fields with which :func:`parse_requests` reads lines of any template with up to so many."""
+    return per_row_fields(field_count, COLUMN_VARIABLES.union(_USUAL_ENTRIES), (_MEASURED, _DESCRIPTIVE))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +23,7 @@ def check_sources(sources: DataFrame) -> DataFrame:
     ``pattern``, ``key`` (no destination key), ``format`` (adjacent variables) and ``severity``.
     Lists lose their null entries and are never null; ``severity`` becomes a level.
     """
-    is_trace = F.col("kind") == TRACE
-    levels = F.create_map(*(F.lit(text) for entry in SEVERITIES.items() for text in entry))
-    severity = F.lower(F.coalesce("severity", F.lit(DEFAULT_SEVERITY)))
-    filled = sources.withColumns(
-        {
-            **{name: F.expr(f"coalesce(array_compact({name}), array())") for name in _LISTS},
-            "role_name": F.expr("coalesce(nullif(role_name, ''), hostname)"),
-            "role_instance": F.expr("coalesce(nullif(role_instance, ''), hostname)"),
-            "no_reject": F.expr("coalesce(no_reject, false)"),
-            "no_query": F.expr("coalesce(no_query, false)"),
-            "batch_seconds": F.expr("coalesce(batch_seconds, 0)"),
-            "severity": F.when(is_trace, F.try_element_at(levels, severity)),
-        }
-    )
-    patterns = F.concat("include_patterns", "exclude_patterns")
-    problem = (
-        F.when(~F.col("kind").isin(ACCESS, TRACE), "kind")
-        .when(F.exists("custom_properties", lambda entry: ~entry.contains("=")), "custom")
-        .when(is_trace & ~F.forall(patterns, is_valid_pattern), "pattern")
-        .when(F.expr("coalesce(destination_key, '') = ''"), "key")
-        .when(~is_trace & has_adjacent_variables(F.col("log_format")), "format")
-        .when(is_trace & F.isnull("severity"), "severity")
-    )
-    return filled.withColumn("problem", problem)
+    return sources.withColumns(_with_defaults()).withColumn("problem", _problem())
 
 
 def runnable_sources(sources: DataFrame, kind: str) -> DataFrame:
@@ -60,3 +39,34 @@ def has_adjacent_variables(log_format: Column) -> Column:
 def with_hostname(rows: DataFrame, sources: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``hostname`` of each row's source."""
     return rows.join(sources.select("source", "hostname"), "source", how)
+
+
+# These are kept, because they are slow to build and live jobs check the settings in every micro-batch.
+
+
+@cache
+def _with_defaults() -> dict[str, Column]:
+    levels = F.create_map(*(F.lit(text) for entry in SEVERITIES.items() for text in entry))
+    severity = F.lower(F.coalesce("severity", F.lit(DEFAULT_SEVERITY)))
+    return {
+        **{name: F.expr(f"coalesce(array_compact({name}), array())") for name in _LISTS},
+        "role_name": F.expr("coalesce(nullif(role_name, ''), hostname)"),
+        "role_instance": F.expr("coalesce(nullif(role_instance, ''), hostname)"),
+        "no_reject": F.expr("coalesce(no_reject, false)"),
+        "no_query": F.expr("coalesce(no_query, false)"),
+        "batch_seconds": F.expr("coalesce(batch_seconds, 0)"),
+        "severity": F.when(F.col("kind") == TRACE, F.try_element_at(levels, severity)),
+    }
+
+
+@cache
+def _problem() -> Column:
+    is_trace, patterns = F.col("kind") == TRACE, F.concat("include_patterns", "exclude_patterns")
+    return (
+        F.when(~F.col("kind").isin(ACCESS, TRACE), "kind")
+        .when(F.exists("custom_properties", lambda entry: ~entry.contains("=")), "custom")
+        .when(is_trace & ~F.forall(patterns, is_valid_pattern), "pattern")
+        .when(F.expr("coalesce(destination_key, '') = ''"), "key")
+        .when(~is_trace & has_adjacent_variables(F.col("log_format")), "format")
+        .when(is_trace & F.isnull("severity"), "severity")
+    )
