@@ -20,7 +20,7 @@ from logloom.llm.workers import map_values, once_per_worker, utf8_bytes
 UNDETERMINED = "und"
 
 _PREDICTION = "language string, score double"
-_SPARSE_VECTOR = "features array<int>, values array<float>"
+_FITTED = "feature long, weights array<double>, temperature double"
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _ONE_IN_CALIBRATES = 5
 
@@ -129,16 +129,25 @@ def train_language_model(
     languages = tuple(sorted(counts))
 
     idf = 1 + np.log((1 + sum(counts.values())) / (1 + _document_frequencies(labelled, ngrams)))
-    examples = _examples(_sample(labelled, counts, max_examples), languages, ngrams, idf) if counts else []
-    fitting, calibrating = _split(examples, len(languages))
 
-    weights = trainer.fit(fitting, ngrams.size, len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in calibrating])
-    temperature = fit_temperature(logits, [example.label for example in calibrating])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["text"], batch["label"].to_pylist()))
+        examples = [
+            Example(
+                *ngrams.tf_idf(_decoded(text.as_py()), idf), languages.index(label)
+            ) for text, label in rows
+        ]
+        yield _fitted(examples, ngrams.size, len(languages), trainer)
+
+    # FTRL learns from one example after another, so the bounded sample goes to one task.
+    sample = _sample(labelled, counts, max_examples).select(utf8_bytes("text").alias("text"), "label")
+    fitted = sample.coalesce(1).mapInArrow(fit, _FITTED).toArrow()
 
-    is_used = weights.any(axis=1)
-    used_weights = np.vstack([np.zeros(len(languages)), weights[is_used]])
-    return LanguageModel(languages, ngrams, idf, np.cumsum(is_used) * is_used, used_weights, temperature)
+    weight_rows = np.zeros(ngrams.size, np.int32)
+    weight_rows[fitted["feature"].to_numpy()] = 1 + np.arange(len(fitted))
+    weights = np.vstack([np.zeros(len(languages)), *fitted["weights"].to_numpy()])
+    temperature = fitted["temperature"][0].as_py() if len(fitted) else 1.0
+    return LanguageModel(languages, ngrams, idf, weight_rows, weights, temperature)
 
 
 def _document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams) -> np.ndarray:
@@ -161,22 +170,23 @@ def _document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams) -> np.nd
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts, about as many of each language, with a random ``draw``."""
-    rows_of_language = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("label")]
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), rows_of_language) < limit // len(counts)).distinct()
-    return drawn.withColumn("draw", F.xxhash64("label", "text")).orderBy("draw").limit(limit)
-
-
-def _examples(
-    sample: DataFrame, languages: Sequence[str], ngrams: CharacterNgrams, idf: np.ndarray
-) -> list[Example]:
-    """The sample's sparse vectors, which the number of features bounds in size, in the order drawn."""
-    vector = map_values(utf8_bytes("text"), lambda text: ngrams.tf_idf(_decoded(text), idf), _SPARSE_VECTOR)
-    table = sample.withColumn("vector", vector).select("draw", "label", "vector.*").toArrow().sort_by("draw")
-    return [
-        Example(features.values.to_numpy(), values.values.to_numpy(), languages.index(label.as_py()))
-        for features, values, label in zip(table["features"], table["values"], table["label"])
-    ]
+    """At most ``limit`` distinct texts, about as many of each language, in a random but fixed order."""
+    names, sizes = F.lit(list(counts)).cast("array<string>"), F.lit(list(counts.values())).cast("array<long>")
+    draw = F.pmod(F.xxhash64("text"), F.map_from_arrays(names, sizes)[F.col("label")])
+    drawn = labelled.where(draw < limit // max(len(counts), 1)).distinct()
+    return drawn.orderBy(F.xxhash64("label", "text")).limit(limit)
+
+
+def _fitted(examples: Sequence[Example], features: int, classes: int, trainer: Ftrl) -> pa.RecordBatch:
+    """A row for each feature that keeps a weight, all with the calibrated temperature."""
+    fitting, calibrating = _split(examples, classes)
+    weights = trainer.fit(fitting, features, classes)
+    logits = np.array([values @ weights[active] for active, values, _ in calibrating])
+    temperature = fit_temperature(logits, [example.label for example in calibrating])
+
+    used = np.flatnonzero(weights.any(axis=1))
+    rows = pa.array(list(weights[used]), pa.list_(pa.float64()))
+    return pa.record_batch({"feature": used, "weights": rows, "temperature": np.full(len(used), temperature)})
 
 
 def _split(examples: Sequence[Example], classes: int) -> tuple[list[Example], list[Example]]:
