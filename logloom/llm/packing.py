@@ -6,9 +6,8 @@ Token ids are held as bytes, four to an id and little-endian, as training loader
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Callable, Sequence
-from itertools import accumulate, pairwise, repeat
+from collections.abc import Sequence
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from logloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from logloom.llm.workers import WordMemo, map_values, once_per_worker, utf8_bytes
+from logloom.llm.tokenising import BYTES_PER_ID, id_bytes, text_tokeniser
+from logloom.llm.workers import map_values, once_per_worker, utf8_bytes
 from logloom.operators.rows import columns_of
 from logloom.storage import materialize_with_totals
 
-BYTES_PER_ID = 4
-_ID_TYPE = "<u4"
-
 
 def token_pieces(
     documents: DataFrame,
@@ -47,8 +43,10 @@ def token_pieces(
         A word is then tokenised once and remembered, which is many times faster.
     """
     _check_capacity(capacity)
-    tokenise = once_per_worker(documents.sparkSession, lambda: _tokeniser(tokenizer_json, drops_white_space))
-    end = np.array(end_id, _ID_TYPE).tobytes()
+    tokenise = once_per_worker(
+        documents.sparkSession, lambda: text_tokeniser(tokenizer_json, drops_white_space)
+    )
+    end = id_bytes([end_id])
     ids = map_values(utf8_bytes(text_column), lambda text: tokenise()(text) + end, "binary")
     tokenised = documents.select(F.col(id_column).alias("id"), ids.alias("all_ids"))
 
@@ -123,33 +121,6 @@ def _places(sizes: list[int], capacity: int) -> np.ndarray:
     return np.array(places).T
 
 
-def _tokeniser(tokenizer_json: bytes, by_word: bool) -> Callable[[bytes], bytes]:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def tokenise(text: bytes) -> np.ndarray:
-        [encoding] = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, _ID_TYPE)
-
-    if not by_word:
-        return lambda text: tokenise(text).tobytes()
-
-    # No word holds a space, so as a token of its own it marks where each word's ids end.
-    tokenizer.add_special_tokens([" "])
-    space = tokenizer.token_to_id(" ")
-
-    def tokenise_words(words: list[bytes]) -> list[bytes]:
-        ids = tokenise(b" ".join(words))
-        spaces = [-1, *np.flatnonzero(ids == space).tolist(), len(ids)]
-        return [ids[before + 1 : after].tobytes() for before, after in pairwise(spaces)]
-
-    memo = WordMemo(tokenise_words)
-    return lambda text: memo.encode_all(text.split())
-
-
 def _check_capacity(capacity: int) -> None:
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

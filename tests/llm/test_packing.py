@@ -8,11 +8,12 @@ from itertools import accumulate, combinations, permutations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from logloom.llm import queries
 from logloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from logloom.llm.packing import assemble_sequences, pack, token_pieces
+from logloom.llm.tokenising import text_tokeniser
 from logloom.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, table
 
@@ -70,6 +71,19 @@ def test_assembled_sequences_give_back_every_document(spark, name, drops_white_s
         assert b"".join(part for _, part in sorted(restored[key].items())) == id_bytes([*ids, 7])
 
 
+@pytest.mark.parametrize("change", [None, "keep case", "add a word"])
+def test_tokenising_by_word_gives_the_ids_of_the_whole_text(change):
+    tokenizer, rng = Tokenizer.from_buffer(read_vocabulary("word_bpe_49k.json")), random.Random(0)
+    if change == "keep case":
+        tokenizer.normalizer = normalizers.NFC()
+    if change == "add a word":
+        tokenizer.add_tokens(["eTh"])
+    parts = [*"".join(ODD_TEXTS[3:13]), *["the", "The", "ING", ".", ",", "'s", " ", " ", " "] * 20]
+    tokenise = text_tokeniser(tokenizer.to_str().encode(), by_word=True)
+    for text in ("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)):
+        assert tokenise(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_the_layout_does_not_depend_on_partitioning(spark):
     rng = random.Random(0)
     pieces = table(spark, PIECES, [(key, 0, rng.randint(1, 20)) for key in range(500)])
