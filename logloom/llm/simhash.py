@@ -62,14 +62,23 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their class.
+    """Exactly one row of each class, with all its columns: that with the smallest id.
 
-    Documents are told apart by their ids: rows that share one stay or go together, and rows without
-    one stay.
+    A null id counts as the largest, and ties go by a hash of the text. Rows that share an id are judged
+    each by its own text, and of rows equal in both one stays. No rows give none.
     """
-    classes = near_duplicate_classes(documents, shingle_words, max_distance, id_column, text_column)
-    copies = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(copies, documents[id_column] == copies[id_column], "left_anti")
+    own_id, text = F.col(id_column), F.col(text_column)
+    key = F.struct(own_id.isNull().alias("is_unnamed"), own_id.alias("id"), F.xxhash64(text).alias("hash"))
+    keyed = documents.select(key.alias("key"), text.alias("text"), F.struct("*").alias("row"))
+    classes = near_duplicate_classes(keyed, shingle_words, max_distance, id_column="key")
+
+    verdicts = classes.groupBy("key", (F.col("key") == F.col("component_id")).alias("stays")).count()
+    surplus = materialize(verdicts.where("NOT stays OR count > 1").drop("count"), "surplus")
+    # Only the rows that stay and are repeated need to meet their equals.
+    repeated = materialize(surplus.where("stays"), "repeated")
+    rows = keyed.drop("text")
+    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(surplus, "key", "left_anti").union(once).select("row.*")
 
 
 def fingerprint(text_column: str, shingle_words: int = 4, seed: int = 42) -> Column:

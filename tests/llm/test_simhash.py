@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -66,14 +67,24 @@ def test_a_crowd_of_near_copies_gives_a_forest_and_not_its_pairs(spark):
     assert len(links) < 40 * len(crowd)
 
 
-def test_dropping_keeps_columns_repeats_and_rows_without_an_id(spark):
+def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
     text = "the same few words in every copy"
     rows = [
         (1, text, 7, 8), (1, text, 7, 8), (2, text.upper(), 0, 0), (None, text, 0, 0), (3, None, None, None)
     ]
     documents = table(spark, "doc_id long, text string, fingerprint int, component_id int", rows)
     kept = drop_near_duplicates(documents).collect()
-    assert sorted(kept, key=str) == [rows[0], rows[1], rows[4], rows[3]]
+    assert sorted(kept) == [rows[0], rows[4]]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_dropping_loses_no_class_to_a_shared_or_missing_id(spark, broadcast_limit):
+    staying = [(1, "first text"), (5, "second text"), (None, "third text"), (None, "fourth text")]
+    going = [(5, "First text"), (9, "Second text"), (None, "third text")]
+    documents = table(spark, "doc_id long, text string", staying + going).selectExpr("*", "0 key", "0 row")
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(documents).collect()
+    assert Counter(kept) == Counter((*row, 0, 0) for row in staying)
 
 
 def test_ids_may_be_text_and_columns_have_any_name(spark):
