@@ -2,8 +2,8 @@
 
 A stage takes the documents that the one before it kept. All but the last return the rows that they keep,
 with their columns unchanged. Null, empty and very short texts go at the first stage, no text is too long,
-and no documents give no sequences. Rows that repeat an id stay or go together as near duplicates, and are
-each packed.
+and no documents give no sequences. Of repeated rows one stays. Different texts that share an id, or have
+none, are each judged and packed on their own.
 """
 
 from __future__ import annotations
