@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.rows import group_totals
 from logloom.storage import materialize
 
 # The records that answer a fetch, and those that accompany it.
@@ -25,9 +26,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     that aren't wanted first. ``metadata`` is an array in the order of ids, and ``original`` the capture
     that a revisit refers to, if it is among the records.
 
-    Records with one id are copies, and those without an id or of other types belong to no capture. Of
-    several requests, that with the smallest id is taken. Companions whose response is missing still make
-    a capture, in which ``response`` is null.
+    A request or metadata record belongs to a response if one names the other, or else if it names a third
+    record that this response alone names. Ties go to the smallest id, also among several requests. Those
+    whose response is missing still make a capture, in which ``response`` is null. Records with one id are
+    copies, those without an id or of other types belong to no capture, and no records give no captures.
     """
     is_wanted = F.isnotnull("record_id") & F.col("record_type").isin(*_RESPONSE_TYPES, *_COMPANION_TYPES)
     saved, is_response = materialize(records.where(is_wanted)), F.col("record_type").isin(*_RESPONSE_TYPES)
@@ -43,27 +45,45 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def _companions_by_capture(companions: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``request`` and ``metadata`` of each ``capture_id``.
-
-    A companion belongs to a response if one names the other, or if both name the same third record.
-    """
-    anchors = responses.select(F.col("record_id").alias("anchor"), _own_and_concurrent_ids())
-    linked = companions.select("record_id", _own_and_concurrent_ids()).join(anchors.distinct(), "link")
-    homes = linked.groupBy("record_id").agg(F.min("anchor").alias("home"))
-
+    """The ``request`` and ``metadata`` of each ``capture_id``."""
     records = companions.select("record_id", F.struct("*").alias("record")).dropDuplicates(["record_id"])
-    capture_id = F.coalesce("home", F.array_min("record.concurrent_to"), "record_id")
-
-    def of_type(record_type: str) -> Column:
-        found = F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record")))
-        return F.array_sort(found, lambda a, b: F.when(a["record_id"] < b["record_id"], -1).otherwise(1))
+    is_request = F.col("record.record_type") == "request"
+    request = F.min_by("record", F.when(is_request, F.col("record_id")))
+    metadata = F.array_sort(
+        F.collect_list(F.when(~is_request, F.col("record"))),
+        lambda a, b: F.when(a["record_id"] < b["record_id"], -1).otherwise(1),
+    )
+    placed = records.join(_capture_ids(companions, responses), "record_id")
+    return placed.groupBy("capture_id").agg(request.alias("request"), metadata.alias("metadata"))
 
-    grouped = records.join(homes, "record_id", "left").groupBy(capture_id.alias("capture_id"))
-    return grouped.agg(F.get(of_type("request"), 0).alias("request"), of_type("metadata").alias("metadata"))
 
+def _capture_ids(companions: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each companion's ``record_id``, by the closest of its ties.
 
-def _own_and_concurrent_ids() -> Column:
-    return F.explode(F.array_append(F.coalesce("concurrent_to", F.array()), F.col("record_id"))).alias("link")
+    The responses are summed up per id that they bear or name before the join. So a record that very many
+    name forms no pairs, and Spark can split the companions that name it.
+    """
+    link, own_id = F.col("link"), F.col("record_id")
+    anchors = group_totals(
+        _links(responses),
+        "link",
+        F.bool_or(link == own_id).alias("is_response"),
+        F.min(own_id).alias("first_namer"),
+        (F.min(own_id) == F.max(own_id)).alias("has_one_namer"),
+    )
+    ties = [
+        F.when(F.col("is_response"), link).when(link == own_id, F.col("first_namer")),
+        F.when(F.col("has_one_namer"), F.col("first_namer")),
+        F.when(F.isnull("first_namer") & (link != own_id), link),
+    ]
+    linked = _links(companions).join(anchors, "link", "left")
+    return linked.groupBy("record_id").agg(F.coalesce(*map(F.min, ties), own_id).alias("capture_id"))
+
+
+def _links(records: DataFrame) -> DataFrame:
+    """Each ``record_id`` with itself and each id that it is concurrent to as a ``link``."""
+    named = F.array_compact(F.coalesce("concurrent_to", F.array()))
+    return records.select("record_id", F.explode(F.array_append(named, F.col("record_id"))).alias("link"))
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:

@@ -124,6 +124,24 @@ def test_captures_are_joined_across_archives_whichever_record_names_the_other(sp
     ]
 
 
+def test_a_record_that_all_name_does_not_mix_their_captures(spark):
+    fetches = range(300)
+    rows = [
+        *(("response", f"r{fetch}", ["crawl", f"dns{fetch}"], None) for fetch in fetches),
+        *(("request", f"q{fetch}", ["crawl", f"r{fetch}"], None) for fetch in fetches),
+        *(("metadata", f"m{fetch}", ["crawl", f"dns{fetch}"], None) for fetch in fetches),
+        ("metadata", "stray1", ["crawl", None], None),
+        ("metadata", "stray2", ["crawl"], None),
+    ]
+    schema = "record_type string, record_id string, concurrent_to array<string>, refers_to string"
+    captures = assemble_captures(table(spark, schema, rows * 2))
+    assert sorted(captures.select("capture_id", "request.record_id", "metadata.record_id").collect()) == [
+        *sorted((f"r{fetch}", f"q{fetch}", [f"m{fetch}"]) for fetch in fetches),
+        ("stray1", None, ["stray1"]),
+        ("stray2", None, ["stray2"]),
+    ]
+
+
 def test_plain_archives_are_not_split_and_damage_is_reported(spark, tmp_path):
     blocks = [b"", b"\r\n", b"\xff\r\n\r", b"\r\n\r\n" * 3, record("response", "inner", b"x" * 5000)]
     records = [record("resource", str(place), block) for place, block in enumerate(blocks)]
