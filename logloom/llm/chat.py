@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.storage import materialize
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -79,19 +81,13 @@ def expand_replies(
     :param keep_unanswered: give a conversation that doesn't end in a reply a last example with an empty
         mask, so that no turn is lost
     :param examples_per_lot: the output grows with the square of a conversation's length, so its examples
-        are dealt to the tasks in lots of this many. No row on the way is larger than its last example.
+        are dealt to the tasks in lots of this many. No row on the way is larger than the conversation.
     """
-    conversations = _formatted_conversations(turns, template, trained_role, keep_unanswered)
-
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(examples_per_lot))
-    lot = F.slice("targets", F.col("first"), examples_per_lot)
-    lots = conversations.withColumn("first", F.explode(firsts)).select(
-        "conv_id",
-        "first",
-        lot.alias("targets"),
-        F.left("formatted", F.try_element_at(lot, F.lit(-1))["end"]).alias("formatted"),
-    )
-    examples = lots.repartition("conv_id", "first").select("conv_id", "formatted", F.inline("targets"))
+    if examples_per_lot < 1:
+        raise ValueError("a lot must hold at least one example")
+    dealt = _dealt_to_lots(_rendered(turns, template, trained_role), examples_per_lot)
+    lots = _formatted_lots(dealt, template, keep_unanswered)
+    examples = lots.select("conv_id", "formatted", F.inline("targets"))
     formatted = F.left("formatted", "end").alias("formatted")
     return examples.select("conv_id", "n_turns", "is_complete", formatted, "loss_start", "loss_length")
 
@@ -101,34 +97,53 @@ def masked_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.substring("formatted", F.col("loss_start") + 1, F.col("loss_length")))
 
 
-def _formatted_conversations(
-    turns: DataFrame, template: ChatTemplate, trained_role: str, keep_unanswered: bool
-) -> DataFrame:
-    """Each conversation formatted once, with the ``targets`` at which its examples end."""
+def _rendered(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Each turn as its marked role, the ``head``, and its escaped text, the ``body``."""
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    rendered = turns.select(
+    return turns.select(
         "conv_id",
         "turn",
         F.col("role").eqNullSafe(trained_role).alias("is_reply"),
         F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)).alias("head"),
         text.alias("body"),
-    ).withColumn("whole", F.concat("head", "body", F.lit(template.turn_end)))
+    )
+
+
+def _dealt_to_lots(turns: DataFrame, examples_per_lot: int) -> DataFrame:
+    """A copy of each turn for every ``lot`` of its conversation's ``lots``; most have only one.
+
+    The replies are counted first, without reading any text, so the copies are made where the turns lie.
+    """
+    lots = F.ceil(F.count("*") / examples_per_lot).alias("lots")
+    counted = turns.where("is_reply").groupBy(F.col("conv_id").alias("long_id")).agg(lots)
+    long_ones = materialize(counted.where("lots > 1"), "lots")
+    return (
+        turns.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .withColumn("lots", F.coalesce("lots", F.lit(1)))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        # If the join had to shuffle, Spark would otherwise leave a conversation's lots in one task.
+        .repartition("conv_id", "lot")
+    )
+
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "head", "body")
+def _formatted_lots(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """Per lot, the formatted conversation and the ``targets`` at which the lot's examples end."""
+    in_order = Window.partitionBy("conv_id", "lot").orderBy(F.asc_nulls_last("turn"), "head", "body")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = rendered.withColumns(
+    placed = turns.withColumn("whole", F.concat("head", "body", F.lit(template.turn_end))).withColumns(
         {
             "n_turns": F.row_number().over(in_order),
             "end": F.sum(F.length("whole")).over(so_far).cast("int"),
             "is_complete": F.lead("is_reply").over(in_order).isNull(),
+            "is_in_lot": F.count_if("is_reply").over(so_far) % F.col("lots") == F.col("lot"),
         }
     )
     loss_length = F.when(F.col("is_reply"), F.length("body")).otherwise(0)
     loss_start = F.col("end") - len(template.turn_end) - loss_length
     mask = loss_start.alias("loss_start"), loss_length.alias("loss_length")
     ends_an_example = F.col("is_reply") | (F.col("is_complete") & F.lit(keep_unanswered))
-    target = F.when(ends_an_example, F.struct("n_turns", "is_complete", "end", *mask))
+    target = F.when(ends_an_example & F.col("is_in_lot"), F.struct("n_turns", "is_complete", "end", *mask))
     wholes = F.sort_array(F.collect_list(F.struct("n_turns", "whole")))["whole"]
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy("conv_id", "lot").agg(
         F.array_join(wholes, "").alias("formatted"), F.sort_array(F.collect_list(target)).alias("targets")
     )

@@ -1,7 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -11,7 +11,7 @@ from logloom.llm.chat import ChatTemplate, expand_replies, masked_text
 from logloom.llm.queries import chat_read_back
 from logloom.llm.tables import read_corpus_table
 from logloom.session import temporarily
-from tests.llm.support import runs_python, table
+from tests.llm.support import plan_of, runs_python, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 SHORT = ChatTemplate("<a>", "<b>", "<c>", reserved=())
@@ -77,6 +77,22 @@ def test_the_examples_of_a_long_conversation_are_made_by_several_tasks(spark):
     assert len({row[0] for row in tasks}) > 3
 
 
+def test_the_texts_are_shuffled_once(spark, corpus):
+    examples = expand_replies(read_corpus_table(spark, corpus.path, "conversations"))
+    assert plan_of(examples).count("Exchange hashpartitioning") == 1
+
+
+def test_the_size_of_a_lot_does_not_change_the_examples(spark):
+    rng = random.Random(0)
+    choices = [None, 1, 2], [None, *range(9)], [None, "user", "assistant"], [None, "a", "b"]
+    rows = table(spark, TURNS, [map(rng.choice, choices) for _ in range(90)])
+    whole, *dealt = (
+        Counter(expand_replies(rows, keep_unanswered=True, examples_per_lot=size).collect())
+        for size in (100, 3, 1)
+    )
+    assert dealt == [whole, whole] and set(whole.values()) == {1}
+
+
 @pytest.mark.parametrize("reserved", [("<",), ("<\\>",), ("a<",), ("<|im",), ("<|im_end|>",)])
 def test_ambiguous_templates_are_refused(reserved):
     with pytest.raises(ValueError):
