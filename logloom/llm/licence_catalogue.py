@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+from itertools import product
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_RESERVATION = "All rights reserved."
 
 # SPDX identifiers, each with the other names that notices and titles use for it.
 _NAMES = {
@@ -52,14 +55,26 @@ _NOTICES = (
 def standard_licences() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a text that stands for it.
 
-    The texts are one-sentence notices, and the licences and standard headers in ``licence_texts``, with
-    and without a title.
+    The texts are one-sentence notices, and the licences and standard headers in ``licence_texts``.
     """
-    yield RIGHTS_RESERVED, "All rights reserved."
-    for identifier, other_names in _NAMES.items():
-        titles = [title.format(name) for name in (identifier, *other_names) for title in _TITLES]
-        yield from ((identifier, notice.format(title)) for notice in _NOTICES for title in titles)
-        if (file := files(__package__) / "licence_texts" / f"{identifier}.txt").is_file():
-            text = file.read_text(encoding="utf-8")
-            for reservation in ("", "All rights reserved."):
-                yield from ((identifier, f"{title}\n{reservation}\n{text}") for title in ("", *titles))
+    yield RIGHTS_RESERVED, _RESERVATION
+    for identifier in _NAMES:
+        for notice, title in product(_NOTICES, _titles(identifier)):
+            yield identifier, notice.format(title)
+    yield from licences_in(files(__package__) / "licence_texts")
+
+
+def licences_in(folder: Traversable) -> Iterator[tuple[str, str]]:
+    """The same pairs for a local folder of ``<identifier>.txt`` files, as the SPDX list is published.
+
+    Each text is given with and without a title, and with and without a line that reserves all rights.
+    """
+    for file in folder.iterdir():
+        if file.name.endswith(".txt"):
+            identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            for title, reservation in product(("", *_titles(identifier)), ("", _RESERVATION)):
+                yield identifier, f"{title}\n{reservation}\n{text}"
+
+
+def _titles(identifier: str) -> list[str]:
+    return [title.format(name) for name in (identifier, *_NAMES.get(identifier, ())) for title in _TITLES]

@@ -1,8 +1,8 @@
 """Licence scans by canonical digest.
 
-A text is brought to a form in which case, punctuation, layout, copyright lines and equivalent spellings
-make no difference. The digest of that form is hash-joined to those of known licences. So a match is
-never a guess: one changed word, such as a "not", and there is none.
+A text is brought to a form in which case, punctuation, layout, copyright lines, the holder's name and
+equivalent spellings make no difference. The digest of that form is hash-joined to those of known licences.
+So a match is never a guess: one changed word of the terms, such as a "not", and there is none.
 """
 
 from __future__ import annotations
@@ -48,6 +48,15 @@ _EQUIVALENTS = {
 }
 _ISE_ENDING = r"s(?<=[iy]s)(?=e|ation|ing)"
 
+# The words before and after each place in which common licences name their holder.
+_HOLDER_PLACES = (
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is"),
+    ("provided as is and", "disclaims all"),
+    ("in no event shall", "be liable"),
+)
+_HOLDER_NAME = r"(?:\S++\s++){1,12}?"
+
 # After any comment signs: a whole copyright line, or the number of a list item. The word alone makes no
 # copyright line, since a wrapped licence may have "copyright notice" at the start of a line.
 _COPYRIGHT = r"(?:copyright\W{0,3}(?:\(c\)|©|\d{4}|year|yyyy)|©|\(c\) ?\d{4})"
@@ -73,7 +82,8 @@ def scan_licences(
     share a digest, ``licences`` has all their identifiers and ``text_licence`` the first. Other columns are
     ignored, and only ids and digests are shuffled.
 
-    :param known: pairs of an identifier and a text; by default :func:`standard_licences`
+    :param known: pairs of an identifier and a text; by default :func:`standard_licences`.
+        :func:`~logloom.llm.licence_catalogue.licences_in` reads more from a folder.
     """
     forms = documents.select(F.col(id_column).alias("id"), canonical_lines(F.col(text_column)).alias("form"))
     lines, paragraphs = F.split("form", "\n"), F.split("form", "\n\n")
@@ -103,12 +113,19 @@ def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]]) -> Data
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text's words and numbers in lower case and standard spelling, parted by one space or by LFs."""
+    """A text's words and numbers in lower case and standard spelling, parted by one space or by LFs.
+
+    Copyright lines and the numbers of list items are left out, and so is a name of up to twelve words
+    where a licence has a place for its holder.
+    """
     lowered = F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
     wording = F.replace(F.regexp_replace(lowered, _LINE_OPENING, ""), F.lit("&"), F.lit(" and "))
     form = F.regexp_replace(wording, _GAP, " ")
     for spelling, standard in {" \n": "\n", "\n ": "\n", **_EQUIVALENTS}.items():
         form = F.replace(form, F.lit(spelling), F.lit(standard))
+    for before, after in _HOLDER_PLACES:
+        named = f"{before} {_HOLDER_NAME}{after}".replace(" ", r"\s++")
+        form = F.regexp_replace(form, named, f"{before} {after}")
     return F.regexp_replace(form, _ISE_ENDING, "z")
 
 

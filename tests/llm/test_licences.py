@@ -1,10 +1,11 @@
+import re
 import textwrap
 from importlib.resources import files
 
 import pytest
 
 from logloom.llm import licences, queries
-from logloom.llm.licence_catalogue import RIGHTS_RESERVED, standard_licences
+from logloom.llm.licence_catalogue import RIGHTS_RESERVED, licences_in, standard_licences
 from logloom.llm.licences import known_digests, scan_licences
 from tests.llm.support import plan_of, runs_python, table
 
@@ -50,10 +51,23 @@ def test_layout_case_copyright_lines_and_spellings_make_no_difference(spark):
     assert [found for found, _ in scan(spark, [text for _, text in cases])] == [name for name, _ in cases]
 
 
+def test_the_holder_may_be_named_inside_the_text(spark):
+    def named(text):
+        holder = r"(?i)the (copyright holders?( (and|or) contributors)?|authors?( or copyright holders)?)\b"
+        paragraphs = (re.sub(holder, "Made Up, Inc.", " ".join(part.split())) for part in text.split("\n\n"))
+        return "\n\n".join(textwrap.fill(paragraph, 40) for paragraph in paragraphs)
+
+    names = ["0BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+    texts = [named(TEXTS[name]) for name in names]
+    assert all("Inc." in text for text in texts)
+    assert [found for found, _ in scan(spark, texts)] == names
+
+
 def test_a_changed_or_added_word_is_no_match(spark):
     texts = [
         TEXTS["MIT"].replace("hereby granted", "hereby not granted"),
         TEXTS["MIT"] + "The Software shall not be used on Sundays.",
+        TEXTS["MIT"].replace("AUTHORS", "AUTHORS, UNLESS THE USER HAS PAID THE FEE THAT THEY ASKED FOR,"),
         "Not released under the MIT License.",
         "Licensed under CC BY-NC 5.0.",
     ]
@@ -75,6 +89,13 @@ def test_own_licences_ties_and_texts_without_wording(spark):
     assert scan(spark, ["anything"], known=[]) == [(None, [])]
 
 
+def test_licences_are_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text("Do as you like.")
+    (tmp_path / "README.md").write_text("Other files.")
+    texts = ["The Made-Up 1.0 Licence\n© 2031 Nobody\nAll rights reserved.\nDo as\nyou like", "Other files."]
+    assert [found for found, _ in scan(spark, texts, licences_in(tmp_path))] == ["Made-Up-1.0", None]
+
+
 def test_repeated_rows_give_one_and_other_columns_are_ignored(spark):
     rows = [(None, "License: MIT", "x", "y")] * 2
     [row] = scan_licences(
