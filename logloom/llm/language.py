@@ -117,30 +117,32 @@ def train_language_model(
     """Learn from the rows that have a label and a text with a letter; other columns are ignored.
 
     The weights and the temperature are fitted on at most ``max_examples`` distinct texts, drawn by their
-    hash and evenly over the languages. The document frequencies count every row, repeats included.
-    Without such rows, the model knows no language.
+    hash and evenly over the languages, however many copies each has. The document frequencies count every
+    row, repeats included. Without such rows, the model knows no language.
     """
     label = F.col(label_column).cast("string")
     usable = documents.where(label.isNotNull() & _has_letter(text_column))
     labelled = usable.select(F.col(text_column).alias("text"), label.alias("label"))
-    counts = dict(labelled.groupBy("label").count().limit(max_examples + 1).collect())
+    sizes = F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts")
+    counts = labelled.groupBy("label").agg(*sizes).limit(max_examples + 1).collect()
     if len(counts) > max_examples:
         raise ValueError("there are more languages than max_examples")
-    languages = tuple(sorted(counts))
+    distinct_texts = {count.label: count.texts for count in counts}
+    languages = tuple(sorted(distinct_texts))
 
-    idf = 1 + np.log((1 + sum(counts.values())) / (1 + _document_frequencies(labelled, ngrams)))
+    all_rows = sum(count.rows for count in counts)
+    idf = 1 + np.log((1 + all_rows) / (1 + _document_frequencies(labelled, ngrams)))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["text"], batch["label"].to_pylist()))
         examples = [
-            Example(
-                *ngrams.tf_idf(_decoded(text.as_py()), idf), languages.index(label)
-            ) for text, label in rows
+            Example(*ngrams.tf_idf(_decoded(text.as_py()), idf), languages.index(label))
+            for text, label in rows
         ]
         yield _fitted(examples, ngrams.size, len(languages), trainer)
 
     # FTRL learns from one example after another, so the bounded sample goes to one task.
-    sample = _sample(labelled, counts, max_examples).select(utf8_bytes("text").alias("text"), "label")
+    sample = _sample(labelled, distinct_texts, max_examples).select(utf8_bytes("text").alias("text"), "label")
     fitted = sample.coalesce(1).mapInArrow(fit, _FITTED).toArrow()
 
     weight_rows = np.zeros(ngrams.size, np.int32)
@@ -170,7 +172,10 @@ def _document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams) -> np.nd
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts, about as many of each language, in a random but fixed order."""
+    """At most ``limit`` distinct texts, about as many of each language, in a random but fixed order.
+
+    Copies are drawn together or not at all, so ``counts`` must be those of each language's distinct texts.
+    """
     names, sizes = F.lit(list(counts)).cast("array<string>"), F.lit(list(counts.values())).cast("array<long>")
     draw = F.pmod(F.xxhash64("text"), F.map_from_arrays(names, sizes)[F.col("label")])
     drawn = labelled.where(draw < limit // max(len(counts), 1)).distinct()

@@ -85,6 +85,11 @@ def test_document_frequencies_cover_all_rows_however_small_the_sample(spark):
     assert small.idf[letter_k] == pytest.approx(1 + np.log(41 / 21))
 
 
+def test_a_language_whose_rows_are_mostly_copies_is_learned(spark):
+    rows = table(spark, "text string, lang string", [*LABELLED[:40], *[LABELLED[40]] * 5000])
+    assert train_language_model(rows, max_examples=60).identify("жщя")[0] == "rare"
+
+
 def test_a_model_without_examples_determines_nothing_and_keeps_all_words(spark):
     documents = table(spark, "text string, lang string", [("words", None), ("123", None)])
     blank = train_language_model(documents)
@@ -95,9 +100,8 @@ def test_a_model_without_examples_determines_nothing_and_keeps_all_words(spark):
 def test_the_l1_penalty_zeroes_the_weights_of_noise():
     rng = np.random.default_rng(0)
     examples = [
-        Example(
-            np.array([label, rng.integers(3, 500)]), np.array([1.0, 0.1]), label
-        ) for label in [0, 1, 2] * 100
+        Example(np.array([label, rng.integers(3, 500)]), np.array([1.0, 0.1]), label)
+        for label in [0, 1, 2] * 100
     ]
     dense, sparse = (Ftrl(l1=l1).fit(examples, 500, 3) for l1 in (0, 0.5))
     assert dense[3:].any() and not sparse[3:].any()
