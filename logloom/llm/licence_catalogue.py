@@ -9,6 +9,7 @@ from itertools import product
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _RESERVATION = "All rights reserved."
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # SPDX identifiers, each with the other names that notices and titles use for it.
 _NAMES = {
@@ -67,14 +68,29 @@ def standard_licences() -> Iterator[tuple[str, str]]:
 def licences_in(folder: Traversable) -> Iterator[tuple[str, str]]:
     """The same pairs for a local folder of ``<identifier>.txt`` files, as the SPDX list is published.
 
-    Each text is given with and without a title, and with and without a line that reserves all rights.
+    Each of a text's :func:`editions` is given with and without a title, and with and without a line that
+    reserves all rights.
     """
     for file in folder.iterdir():
         if file.name.endswith(".txt"):
-            identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
-            for title, reservation in product(("", *_titles(identifier)), ("", _RESERVATION)):
+            identifier, texts = file.name.removesuffix(".txt"), editions(file.read_text(encoding="utf-8"))
+            for title, reservation, text in product(("", *_titles(identifier)), ("", _RESERVATION), texts):
                 yield identifier, f"{title}\n{reservation}\n{text}"
 
 
+def long_licence_digests() -> Iterator[tuple[str, str]]:
+    """Pairs of an identifier and a canonical digest, for the licences that run to many pages."""
+    for line in (files(__package__) / "licence_digests.txt").read_text(encoding="utf-8").splitlines():
+        if not line.startswith("#"):
+            digest, identifier = line.split()
+            yield identifier, digest
+
+
+def editions(text: str) -> list[str]:
+    """A licence in full, and without the closing line or the advice after it, which copies often omit."""
+    terms, closing_line, _ = text.partition(_END_OF_TERMS)
+    return [text, terms + closing_line, terms] if closing_line else [text]
+
+
 def _titles(identifier: str) -> list[str]:
     return [title.format(name) for name in (identifier, *_NAMES.get(identifier, ())) for title in _TITLES]

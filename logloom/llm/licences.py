@@ -8,13 +8,13 @@ So a match is never a guess: one changed word of the terms, such as a "not", and
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.licence_catalogue import standard_licences
+from logloom.llm.licence_catalogue import long_licence_digests, standard_licences
 
 # The known digests are broadcast, at about a hundred bytes each.
 MAX_KNOWN_TEXTS = 200_000
@@ -57,11 +57,12 @@ _HOLDER_PLACES = (
 )
 _HOLDER_NAME = r"(?:\S++\s++){1,12}?"
 
-# After any comment signs: a whole copyright line, or the number of a list item. The word alone makes no
-# copyright line, since a wrapped licence may have "copyright notice" at the start of a line.
+# After any comment signs: a whole copyright line, or the number of a list item. The word alone makes a
+# copyright line only if it opens the text, since a wrapped licence may start a line with "copyright notice".
+_FIRST_COPYRIGHT = r"\A[^\p{L}\p{N}]*+copyright\b.*"
 _COPYRIGHT = r"(?:copyright\W{0,3}(?:\(c\)|©|\d{4}|year|yyyy)|©|\(c\) ?\d{4})"
 _LIST_ITEM = r"(?:\d{1,2}|[a-z])[.)](?=[ \t]+\p{L})"
-_LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT}.*|{_LIST_ITEM})"
+_LINE_OPENING = rf"(?md)^(?:{_FIRST_COPYRIGHT}|[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT}.*|{_LIST_ITEM}))"
 # Whatever parts two words on a line, unless it is one space already.
 _GAP = r"[^\p{L}\p{N}\n](?:[^\p{L}\p{N}\n]+|(?<! ))"
 
@@ -69,6 +70,7 @@ _GAP = r"[^\p{L}\p{N}\n](?:[^\p{L}\p{N}\n]+|(?<! ))"
 def scan_licences(
     documents: DataFrame,
     known: Iterable[tuple[str, str]] | None = None,
+    known_by_digest: Iterable[tuple[str, str]] | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -84,6 +86,8 @@ def scan_licences(
 
     :param known: pairs of an identifier and a text; by default :func:`standard_licences`.
         :func:`~logloom.llm.licence_catalogue.licences_in` reads more from a folder.
+    :param known_by_digest: pairs of an identifier and the ``text_digest`` of an earlier scan; by default
+        :func:`long_licence_digests`
     """
     forms = documents.select(F.col(id_column).alias("id"), canonical_lines(F.col(text_column)).alias("form"))
     lines, paragraphs = F.split("form", "\n"), F.split("form", "\n\n")
@@ -91,7 +95,11 @@ def scan_licences(
     digested = forms.select("id", _digest(F.col("form")).alias("text_digest"), parts.alias("parts"))
     units = digested.withColumn("digest", F.explode_outer(F.array_append("parts", F.col("text_digest"))))
 
-    catalogue = known_digests(documents.sparkSession, standard_licences() if known is None else known)
+    catalogue = known_digests(
+        documents.sparkSession,
+        standard_licences() if known is None else known,
+        long_licence_digests() if known_by_digest is None else known_by_digest,
+    )
     is_entire_text = F.col("digest") == F.col("text_digest")
     looked_up = units.join(F.broadcast(catalogue), "digest", "left")
     matches = looked_up.where(is_entire_text | F.isnotnull("licence"))
@@ -101,14 +109,21 @@ def scan_licences(
     )
 
 
-def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]]) -> DataFrame:
-    """The distinct ``licence`` and ``digest`` of at most :data:`MAX_KNOWN_TEXTS` texts."""
-    entries = [{"licence": licence, "text": text} for licence, text in islice(known, MAX_KNOWN_TEXTS + 1)]
+def known_digests(
+    spark: SparkSession, known: Iterable[tuple[str, str]], known_by_digest: Iterable[tuple[str, str]] = ()
+) -> DataFrame:
+    """The distinct ``licence`` and ``digest`` of at most :data:`MAX_KNOWN_TEXTS` texts and digests."""
+    given = chain(
+        ({"licence": licence, "text": text} for licence, text in known),
+        ({"licence": licence, "digest": digest} for licence, digest in known_by_digest),
+    )
+    entries = list(islice(given, MAX_KNOWN_TEXTS + 1))
     if len(entries) > MAX_KNOWN_TEXTS:
         raise ValueError(f"a scan takes at most {MAX_KNOWN_TEXTS} known texts")
-    schema = pa.schema({"licence": pa.string(), "text": pa.string()})
+    schema = pa.schema(dict.fromkeys(("licence", "text", "digest"), pa.string()))
     texts = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
-    digests = texts.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
+    digest = F.coalesce("digest", _digest(canonical_lines(F.col("text"))))
+    digests = texts.select("licence", digest.alias("digest"))
     return digests.where(F.col("digest") != _digest(F.lit(""))).distinct()
 
 

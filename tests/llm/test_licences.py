@@ -1,11 +1,18 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
 from logloom.llm import licences, queries
-from logloom.llm.licence_catalogue import RIGHTS_RESERVED, licences_in, standard_licences
+from logloom.llm.licence_catalogue import (
+    RIGHTS_RESERVED,
+    editions,
+    licences_in,
+    long_licence_digests,
+    standard_licences,
+)
 from logloom.llm.licences import known_digests, scan_licences
 from tests.llm.support import plan_of, runs_python, table
 
@@ -14,9 +21,19 @@ TEXTS = {
     for file in (files("logloom.llm") / "licence_texts").iterdir()
 }
 
+# Where Debian and its relatives keep the published texts, and the identifier of each file there.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+}
+
 
-def scan(spark, texts, known=None):
-    rows = scan_licences(table(spark, "doc_id long, text string", enumerate(texts)), known).collect()
+def scan(spark, texts, known=None, known_by_digest=None):
+    documents = table(spark, "doc_id long, text string", enumerate(texts))
+    rows = scan_licences(documents, known, known_by_digest).collect()
     return [(row.text_licence, row.licences) for row in sorted(rows)]
 
 
@@ -43,6 +60,7 @@ def test_layout_case_copyright_lines_and_spellings_make_no_difference(spark):
         british = text.replace("icense", "icence").replace("HOLDER", "OWNER").replace(" and ", " & ")
         yield f"Copyright (c) 2031 Made Up Ltd.\r\n© Someone Else\n\n{british.upper()}"
         yield text.replace('"', "”").replace("1. ", "* ").replace("2. ", "(b) ").replace("http:", "https:")
+        yield f"/*\n * Copyright Made Up Ltd. and other contributors\n\n{text}"
         for width in (30, 47, 72):
             paragraphs = (textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
             yield textwrap.indent("Copyright 2030-2031 Nobody\n" + "\n".join(paragraphs), " * ")
@@ -63,6 +81,25 @@ def test_the_holder_may_be_named_inside_the_text(spark):
     assert [found for found, _ in scan(spark, texts)] == names
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the published texts are not installed")
+def test_long_licences_are_known_in_every_edition_but_not_with_a_changed_word(spark):
+    cases = [
+        (identifier, edition)
+        for name, identifier in PUBLISHED_FILES.items()
+        for edition in editions((PUBLISHED / name).read_text())
+    ]
+    assert {identifier for identifier, _ in cases} == {identifier for identifier, _ in long_licence_digests()}
+    copies = [textwrap.indent(f"© Nobody\n{text}", "# ").replace("icense", "icence") for _, text in cases]
+    changed = [text.replace(" not ", " ", 1) for _, text in cases]
+    expected = [identifier for identifier, _ in cases] + [None] * len(cases)
+    assert [found for found, _ in scan(spark, copies + changed)] == expected
+
+
+def test_the_digest_of_one_scan_names_a_licence_in_the_next(spark):
+    [row] = scan_licences(table(spark, "doc_id long, text string", [(1, "Do as you like.")])).collect()
+    assert scan(spark, ["DO AS\nYOU LIKE"], known_by_digest=[("A", row.text_digest)]) == [("A", ["A"])]
+
+
 def test_a_changed_or_added_word_is_no_match(spark):
     texts = [
         TEXTS["MIT"].replace("hereby granted", "hereby not granted"),
@@ -105,7 +142,8 @@ def test_repeated_rows_give_one_and_other_columns_are_ignored(spark):
 
 
 def test_no_two_standard_licences_share_a_digest(spark):
-    assert known_digests(spark, standard_licences()).groupBy("digest").count().where("count > 1").isEmpty()
+    digests = known_digests(spark, standard_licences(), long_licence_digests())
+    assert digests.groupBy("digest").count().where("count > 1").isEmpty()
 
 
 def test_a_catalogue_too_large_to_broadcast_is_refused(spark, monkeypatch):
