@@ -9,6 +9,7 @@ none, are each judged and packed on their own.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from logloom.llm.queries import MAX_DISTANCE, SEQUENCE_LENGTH, SHINGLE_WORDS, tr
 from logloom.llm.simhash import drop_near_duplicates
 from logloom.llm.tables import read_corpus_table
 from logloom.session import get_session
-from logloom.storage import passing_scratch, scratch_path
+from logloom.storage import Folder, passing_scratch, scratch_path
 
 # The pieces carry their ids, so that a pool of them is 40 MB at most.
 _PIECES_PER_POOL = 5000
@@ -54,22 +55,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table.
+    """Apply the stages to the ``documents`` table, with their results in shared scratch space."""
+    return resume(spark, sf_dir, scratch_path(spark, "pipeline"))
 
-    Each result is saved as Parquet in shared scratch space, and what the stage saved on its way is freed.
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply the stages that have no result in ``work_dir`` yet, and return that of the last one.
+
+    A result is a Parquet folder with its stage's name, which appears whole or not at all. So a run that
+    was stopped goes on at the stage that it was in, and other documents need another ``work_dir``. What a
+    stage saves on its way is freed when it ends.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, work = read_corpus_table(spark, sf_dir, "documents"), Folder(spark, work_dir)
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with passing_scratch(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = work / name
+        if not result.exists():
+            with passing_scratch(spark), work.draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.move_to(result)
+        docs = spark.read.parquet(result.path)
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
-    parser.add_argument("--out", required=True, help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(get_session(), args.data).write.parquet(args.out)
+    parser.add_argument("--out", required=True, help="folder for the stages' results; repeat it to resume")
+    args, spark = parser.parse_args(argv), get_session()
+    resume(spark, args.data, args.out)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.out}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
