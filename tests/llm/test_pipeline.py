@@ -51,5 +51,28 @@ def test_good_documents_pass_the_filters(kept, good_ids):
     assert len(good_ids & kept["language_id"]) >= 0.99 * len(good_ids)
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_it_was_in(spark, corpus, tmp_path, monkeypatch):
+    started = []
+
+    def resume_with(**conditions):
+        def stage(name):
+            def keep(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, keep
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+        return corpus_pipeline.resume(spark, corpus.path, str(tmp_path))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        resume_with(first="doc_id > 0", second="raise_error('made-up failure') IS NULL")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["first"]
+
+    result = resume_with(first="doc_id > 0", second="doc_id < 9")
+    assert started == ["first", "second", "second"]
+    assert {row.doc_id for row in result.collect()} == {key for key in corpus.texts() if 0 < key < 9}
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus.path).collect() == []
