@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.rows import no_rows
-from logloom.storage import materialize, materialize_with_totals
+from logloom.storage import LoopScratch, materialize, materialize_with_totals
 
 _JUMPS_PER_ITERATION = 3
 
@@ -107,12 +107,12 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # A score is what flows in along links plus a base that is the same for all nodes and makes the
     # scores sum to 1. Dead ends pass nothing on, so the links to them matter in the last step only.
     inflows = no_rows(links.sparkSession, "id long, inflow double")
-    inflow_total, base = 0.0, 1 / counts["all"]
+    inflow_total, base, scratch = 0.0, 1 / counts["all"], LoopScratch("inflows")
     for remaining in reversed(range(iterations)):
         flow = damping * (inflow_total + base * counts["linking"])
         if remaining:
-            inflows, totals = materialize_with_totals(
-                inflows_along(shares.where("flows_on"), inflows, base), "inflows", sum=F.sum("inflow")
+            inflows, totals = scratch.replace(
+                inflows_along(shares.where("flows_on"), inflows, base), sum=F.sum("inflow")
             )
             inflow_total = totals["sum"] or 0.0
         else:

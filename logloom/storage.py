@@ -81,7 +81,10 @@ class Folder:
         try:
             yield draft
         finally:
-            self._file_system.delete(draft._path, True)
+            draft._remove()
+
+    def _remove(self) -> None:
+        self._file_system.delete(self._path, True)
 
     def _remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
@@ -121,18 +124,44 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     That cuts the lineage in a way that survives lost executors, lets several readers share one
     computation, and tells Spark the true size, by which it decides whether to broadcast.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _saved(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_with_totals(
     rows: DataFrame, label: str = "rows", **totals: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, and some aggregates over all rows that are taken during the write."""
+    return _saved_with_totals(rows, scratch_path(rows.sparkSession, label), totals)
+
+
+class LoopScratch:
+    """Scratch space for a loop in which each table replaces the one before it."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: Folder | None = None
+
+    def replace(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_with_totals`, after which the table from the call before is freed."""
+        folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, self._label))
+        saved = _saved_with_totals(rows, folder.path, totals)
+        if self._latest:
+            self._latest._remove()
+        self._latest = folder
+        return saved
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _saved_with_totals(
+    rows: DataFrame, path: str, totals: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     watched = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(watched, label), observation.get
+    return _saved(watched, path), observation.get
 
 
 def _scratch_root(spark: SparkSession) -> str:

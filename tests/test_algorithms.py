@@ -1,4 +1,5 @@
 from itertools import accumulate
+from os.path import dirname
 from random import Random
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from logloom.analytics.traffic import heavy_urls
 from logloom.operators.graphs import connected_components, forest_roots, page_rank
 from logloom.operators.ordered import with_earlier_max, with_even_blocks, with_running_sums
 from logloom.operators.quantiles import exact_quantiles
+from logloom.storage import Folder, passing_scratch, scratch_path
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -32,6 +34,14 @@ def test_one_step_of_page_rank(spark):
     assert_rows(page_rank(links, iterations=1), expected)
 
 
+def test_page_rank_keeps_only_its_latest_iteration_on_disk(spark):
+    links = spark.createDataFrame([("a", "b"), ("b", "a")], "origin string, target string")
+    with passing_scratch(spark):
+        ranks = page_rank(links, iterations=4)
+        assert len(Folder(spark, dirname(scratch_path(spark, "any"))).names("inflows")) == 1
+        assert_rows(ranks, [("a", 1, 1, 0.5), ("b", 1, 1, 0.5)])
+
+
 def test_running_values_carry_across_blocks(spark):
     values = Random(3).choices(range(-50, 50), k=200)
     rows = [("k", place**8, value) for place, value in enumerate(values)]
