@@ -6,6 +6,7 @@ and can simply be run again.
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ LOADED_SCHEMA = f"""
 """
 
 _KEY = list(LINE_KEY)
+_ROWS_PER_MERGE_TASK = 150_000
 
 
 def current_versions(stored: DataFrame) -> DataFrame:
@@ -63,16 +65,21 @@ def merge_requests(store: DailyTable, requests: DataFrame, load_time: datetime)
 
     Only the days that gain or lose a record are rewritten. ``requests`` is read several times, so it
     should be a written table. Returns the ``action`` for each line, ``inserted`` or ``updated``.
+
+    More rows make more tasks, not larger ones. Spark would size tasks and choose broadcasts by compressed
+    bytes, which for requests, and above all for their keys, are a small part of the memory that they take.
     """
     incoming = _with_day(requests.withColumn("stored_at", F.lit(load_time)))
-    keys = incoming.select(*_KEY).distinct()
     stored = store.read()
+    tasks = _merge_tasks(stored, incoming)
+    # Whatever is joined to the keys is dealt out as they are.
+    keys = incoming.select(*_KEY).repartition(tasks, *_KEY).distinct().hint("merge")
 
     touched = incoming.select("day").union(stored.join(keys, _KEY, "semi").select("day"))
     days = [row.day for row in touched.distinct().collect()]
     staying = stored.where(F.col("day").isin(days)).join(keys, _KEY, "anti")
-    merged = staying.unionByName(each_line_once(incoming, "stored_at", *FLAT_COLUMNS, "day"))
-    store.replace_days(merged.hint("rebalance", "day"), days)
+    arriving = each_line_once(incoming.repartition(tasks, *_KEY), "stored_at", *FLAT_COLUMNS, "day")
+    store.replace_days(staying.unionByName(arriving).hint("rebalance", "day"), days)
 
     was_stored = stored.select(*_KEY, F.lit("updated").alias("action"))
     return keys.join(was_stored, _KEY, "left").fillna({"action": "inserted"})
@@ -96,6 +103,11 @@ def backfill(
     table.replace_days(_requests_by_read_day(chosen, handler), days)
 
 
+def _merge_tasks(stored: DataFrame, incoming: DataFrame) -> int:
+    needed = math.ceil((stored.count() + incoming.count()) / _ROWS_PER_MERGE_TASK)
+    return max(needed, stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def _with_day(records: DataFrame) -> DataFrame:
     return records.withColumn("day", day_label(F.coalesce("start_time", "stored_at")))
 

@@ -150,7 +150,7 @@ def merged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _scratch_store(spark)
     store.compact(read_table(spark, data_dir, "stored_requests"), target)
     actions = store.merge_requests(target, access_requests(spark, data_dir), MERGE_TIME)
-    merged = target.read().join(actions, list(LINE_KEY), "left").fillna({"action": "kept"})
+    merged = target.read().join(actions.hint("merge"), list(LINE_KEY), "left").fillna({"action": "kept"})
     return merged.select(*LINE_KEY, "action", "stored_at", *FLAT_COLUMNS)
 
 

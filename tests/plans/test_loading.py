@@ -129,6 +129,12 @@ def test_merged_requests(result, data):
     assert_rows(result(loading.merged_requests), expected)
 
 
+def test_merged_requests_broadcasts_no_keys(spark, data, capsys):
+    loading.merged_requests(spark, data.path).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_backfilled_requests(result, data):
     reloaded = ("2024-02-28", "2024-02-29")
     rows = [row for row in data.accepted if read_day(row) not in reloaded]

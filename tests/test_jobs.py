@@ -22,7 +22,7 @@ from logloom.sinks.output import REQUEST, TRACE, Output
 from logloom.sinks.tables import DailyTable
 from logloom.sources.files import LogFolder
 from logloom.sources.tables import LINE_SCHEMA, SCHEMAS
-from logloom.storage import Folder, scratch_path
+from logloom.storage import Folder, materialize, scratch_path
 from tests.support.compare import access_line, assert_rows, at, column_of, files_below, lines_of, rows_of
 
 CONTEXT = Context("key", "web", "web-1", ["env=test"])
@@ -194,6 +194,23 @@ def test_a_merge_can_be_interrupted_and_repeated(spark, tmp_path):
     assert not any(path.endswith("2024-02-26") for path in target.superseded())
 
 
+def test_a_larger_merge_takes_more_tasks_and_no_task_holds_all_keys(spark, tmp_path, monkeypatch):
+    def requests(first, last):
+        rows = [{"source": "s", "seq": seq, "stored_at": at(0)} for seq in range(first, last)]
+        return spark.createDataFrame(rows, SCHEMAS["stored_requests"])
+
+    monkeypatch.setattr(store, "_ROWS_PER_MERGE_TASK", 100, raising=False)
+    half = 50 * spark.sparkContext.defaultParallelism
+    target = DailyTable(spark, tmp_path, SCHEMAS["stored_requests"])
+    store.compact(requests(0, 2 * half), target)
+    outcome = store.merge_requests(target, materialize(requests(half, 3 * half)), at(1))
+
+    assert column_of(outcome, "action") == ["updated"] * half + ["inserted"] * half
+    assert column_of(target.read(), "stored_at") == [at(0)] * half + [at(1)] * 2 * half
+    by_task = outcome.groupBy(F.spark_partition_id()).agg(F.collect_list("action").alias("actions"))
+    assert max(len(task.actions) for task in by_task.collect()) <= 100
+
+
 def test_compacting_a_store_in_place_expires_its_old_days(spark, tmp_path):
     rows = [{"source": "s", "seq": day, "stored_at": at(day * DAY)} for day in range(3)]
     target = DailyTable(spark, tmp_path, SCHEMAS["stored_requests"])
