@@ -31,6 +31,7 @@ def token_pieces(
     drops_white_space: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
+    memo_bytes: int | None = None,
 ) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id``, and cut those over ``capacity`` into pieces.
 
@@ -41,10 +42,12 @@ def token_pieces(
     :param tokenizer_json: a file of the ``tokenizers`` library; no special tokens are added
     :param drops_white_space: say so if the tokenizer splits at white space and keeps no trace of it.
         A word is then tokenised once and remembered, which is many times faster.
+    :param memo_bytes: about the most memory that each worker spends on remembered words, which otherwise
+        take up to a few hundred MB. Forgotten words are tokenised again, so the ids don't depend on it.
     """
     _check_capacity(capacity)
     tokenise = once_per_worker(
-        documents.sparkSession, lambda: text_tokeniser(tokenizer_json, drops_white_space)
+        documents.sparkSession, lambda: text_tokeniser(tokenizer_json, drops_white_space, memo_bytes)
     )
     end = id_bytes([end_id])
     ids = map_values(utf8_bytes(text_column), lambda text: tokenise()(text) + end, "binary")

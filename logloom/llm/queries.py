@@ -147,8 +147,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
+def training_pieces(documents: DataFrame, memo_bytes: int | None = None) -> DataFrame:
     """The documents' token ids in pieces that fit a sequence, each with its checksum."""
     tokenizer = read_vocabulary("word_bpe_49k.json")
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_ID, drops_white_space=True)
+    pieces = token_pieces(
+        documents, tokenizer, SEQUENCE_LENGTH, END_ID, drops_white_space=True, memo_bytes=memo_bytes
+    )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

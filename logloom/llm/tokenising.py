@@ -20,10 +20,13 @@ _PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 _PRE_TOKENS_KEPT = 100_000
 
 
-def text_tokeniser(tokenizer_json: bytes, by_word: bool) -> Callable[[bytes], bytes]:
+def text_tokeniser(
+    tokenizer_json: bytes, by_word: bool, memo_bytes: int | None = None
+) -> Callable[[bytes], bytes]:
     """A function from a text's UTF-8 to its :func:`id_bytes`, without special tokens or truncation.
 
     :param by_word: the tokenizer drops white space, so each word's ids can be remembered
+    :param memo_bytes: about the most memory that the remembered words may take
     """
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -32,7 +35,7 @@ def text_tokeniser(tokenizer_json: bytes, by_word: bool) -> Callable[[bytes], by
     tokenizer.no_padding()
     if not by_word:
         return lambda text: id_bytes(_ids(tokenizer, text))
-    memo = WordMemo(_word_tokeniser(tokenizer))
+    memo = WordMemo(_word_tokeniser(tokenizer), memo_bytes)
     return lambda text: memo.encode_all(text.split())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
@@ -17,6 +18,8 @@ T = TypeVar("T")
 _ROWS_PER_SLICE = 256
 _MEMO_ENTRIES = 1_000_000
 _LONGEST_MEMO_KEY = 48
+# Two object headers and a share of the dictionary's table.
+_ENTRY_OVERHEAD = 150
 
 
 def utf8_bytes(text: str) -> Column:
@@ -66,11 +69,14 @@ class WordMemo:
     """Remembers the encodings of a bounded number of short words.
 
     :param encode: gives the encodings of a list of words that aren't remembered
+    :param max_bytes: about the most memory that the words and their encodings may take
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], max_bytes: int | None = None) -> None:
         self._encode = encode
         self._known: dict[str | bytes, bytes] = {}
+        self._max_bytes = math.inf if max_bytes is None else max_bytes
+        self._bytes = 0
 
     def encode_all(self, words: list) -> bytes:
         """The words' encodings, one after the other."""
@@ -84,8 +90,14 @@ class WordMemo:
         return b"".join(parts)
 
     def _remember(self, encoded: dict) -> None:
-        self._known.update(entry for entry in encoded.items() if len(entry[0]) <= _LONGEST_MEMO_KEY)
-        if len(self._known) > _MEMO_ENTRIES:
-            # Frequent words turn up early, so the latest arrivals are the ones to forget.
-            while len(self._known) > _MEMO_ENTRIES * 3 // 4:
-                self._known.popitem()
+        short = {word: part for word, part in encoded.items() if len(word) <= _LONGEST_MEMO_KEY}
+        self._known.update(short)
+        self._bytes += sum(map(len, short)) + sum(map(len, short.values())) + _ENTRY_OVERHEAD * len(short)
+        if len(self._known) > _MEMO_ENTRIES or self._bytes > self._max_bytes:
+            self._forget_down_to(_MEMO_ENTRIES * 3 // 4, self._max_bytes * 3 / 4)
+
+    def _forget_down_to(self, entries: int, size: float) -> None:
+        # Frequent words turn up early, so the latest arrivals are the ones to forget.
+        while len(self._known) > entries or self._bytes > size:
+            word, part = self._known.popitem()
+            self._bytes -= len(word) + len(part) + _ENTRY_OVERHEAD

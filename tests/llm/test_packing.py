@@ -1,6 +1,7 @@
 import math
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import accumulate, combinations, permutations
@@ -84,6 +85,22 @@ def test_tokenising_by_word_gives_the_ids_of_the_whole_text(change):
         assert tokenise(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_remembered_words_stay_within_their_memory_and_change_no_ids():
+    vocabulary, rng, budget = read_vocabulary("word_bpe_49k.json"), random.Random(0), 200_000
+    # Made-up words, hardly any of which occurs twice.
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(50)).encode() for _ in range(200)]
+    expected = list(map(text_tokeniser(vocabulary, by_word=False), texts))
+
+    tokenise = text_tokeniser(vocabulary, by_word=True, memo_bytes=budget)
+    tracemalloc.start()
+    try:
+        assert all(tokenise(text) == ids for text, ids in zip(2 * texts, 2 * expected))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert budget / 2 < held < 1.25 * budget
+
+
 def test_the_layout_does_not_depend_on_partitioning(spark):
     rng = random.Random(0)
     pieces = table(spark, PIECES, [(key, 0, rng.randint(1, 20)) for key in range(500)])

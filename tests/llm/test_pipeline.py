@@ -1,6 +1,8 @@
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logloom.llm.tables import SCHEMAS, read_corpus_table
@@ -74,5 +76,22 @@ def test_a_stopped_run_goes_on_at_the_stage_that_it_was_in(spark, corpus, tmp_pa
     assert {row.doc_id for row in result.collect()} == {key for key in corpus.texts() if 0 < key < 9}
 
 
+def test_texts_reach_the_tokeniser_a_few_megabytes_at_a_time(spark, monkeypatch):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    def measured_pieces(docs, *_):
+        pieces = docs.withColumns({"piece": F.lit(0), "length": F.lit(2048), "batch": batch_bytes("text")})
+        return pieces.drop("text")
+
+    monkeypatch.setattr(corpus_pipeline, "training_pieces", measured_pieces)
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "repeat(id || ' ', 30000) AS text")
+    settings = spark.conf.getAll
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(pieces) == 200 and max(piece.batch for piece in pieces) < 4 << 20
+    assert spark.conf.getAll == settings
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus.path).collect() == []
