@@ -15,7 +15,7 @@ from itertools import islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logloom.llm.workers import map_values, utf8_bytes
@@ -26,6 +26,10 @@ from logloom.storage import materialize
 BITS = 64
 _SHINGLES_PER_STEP = 1 << 16
 _EDGES_HELD = 1 << 20
+# Longer runs mean fewer shuffled rows, but each further bit doubles the group that must meet in one task.
+_WILDCARDS_PER_RUN = 8
+_SIGNATURES_PER_TASK = 200_000
+_SEGMENT_VALUE = f"shiftrightunsigned(shiftleft(fingerprint, {BITS} - start - width), {BITS} - width)"
 
 
 def near_duplicate_classes(
@@ -102,17 +106,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     segments = _segments(fingerprints, max_distance // 2 + 1)
-    signatures = _with_signatures(segments).select("signature", "fingerprint")
-    signatures = signatures.join(_crowded_signatures(segments, block_size), "signature", "left")
-
-    crowds = _narrowed(signatures.where("is_crowded"), max_distance).groupBy("signature")
-    crowds = crowds.agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    tiles = _tiled(_narrowed(signatures, max_distance), materialize(crowds, "crowds"))
-    return (
-        tiles.repartition("signature", "tile")
-        .sortWithinPartitions("signature", "tile")
-        .mapInArrow(partial(_verify_tiles, max_distance=max_distance), "a long, b long")
-    )
+    frequent, signature_count = _frequent_segments(segments, block_size)
+    usual = segments.join(frequent, ["start", "width", "value"], "left_anti")
+    # Left to choose, Spark would size the tasks by the shuffled rows, not by the signatures they turn into.
+    tiles = _usual_tiles(usual, partitions=signature_count // _SIGNATURES_PER_TASK + 1)
+    tiles = tiles.union(_crowded_tiles(segments, frequent, max_distance, block_size))
+    return tiles.mapInArrow(partial(_verify_tiles, max_distance=max_distance), "a long, b long")
 
 
 def _simhash(text: bytes, width: int, seed: int) -> int:
@@ -130,31 +129,62 @@ def _segments(fingerprints: DataFrame, count: int) -> DataFrame:
     """One row per segment of each fingerprint: its first bit ``start``, its ``width`` and ``value``."""
 
     def segment(start: int, end: int) -> Column:
-        value = F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - end), BITS - end + start)
-        return F.struct(F.lit(start).alias("start"), F.lit(end - start).alias("width"), value.alias("value"))
+        return F.struct(F.lit(start).alias("start"), F.lit(end - start).alias("width"))
 
     borders = [BITS * place // count for place in range(count + 1)]
     segments = F.array(*(segment(start, end) for start, end in pairwise(borders)))
-    return fingerprints.select("fingerprint", F.inline(segments))
+    return fingerprints.select("fingerprint", F.inline(segments)).withColumn("value", F.expr(_SEGMENT_VALUE))
+
 
+def _with_signatures(segments: DataFrame, first: str = "0", last: str = "width - 1") -> DataFrame:
+    """One row per bit of a segment, from ``first`` to ``last``.
 
-def _with_signatures(segments: DataFrame) -> DataFrame:
-    """One row per bit of a segment. Its ``signature`` holds the other bits and the wildcard's place."""
-    variants = segments.selectExpr("*", "explode(sequence(0, width - 1)) AS wildcard")
+    Its ``signature`` holds the other bits and the wildcard's place.
+    """
+    variants = segments.selectExpr("*", f"explode(sequence({first}, {last})) AS wildcard")
     return variants.selectExpr(
         "*", "shiftleft(value & ~shiftleft(1L, wildcard), 6) | (start + wildcard) AS signature"
     )
 
 
-def _crowded_signatures(segments: DataFrame, block_size: int) -> DataFrame:
-    """A signature stands for two segment values, so counting the far fewer segments finds the crowds."""
-    frequent = segments.groupBy("start", "width", "value").count().where(F.col("count") > block_size // 2)
-    crowded = _with_signatures(frequent).select("signature", F.lit(True).alias("is_crowded"))
-    return materialize(crowded.distinct(), "crowded")
+def _frequent_segments(segments: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """The segment values that may crowd a signature, and the number of signatures of all segments.
+
+    A signature stands for two segment values, so counting the far fewer segments finds the crowds.
+    """
+    totals, signatures = Observation(), F.zeroifnull(F.sum(F.col("count") * F.col("width")))
+    counts = segments.groupBy("start", "width", "value").count().observe(totals, signatures.alias("all"))
+    frequent = materialize(counts.where(F.col("count") > block_size // 2).drop("count"), "frequent")
+    return frequent, totals.get["all"]
+
+
+def _usual_tiles(segments: DataFrame, partitions: int) -> DataFrame:
+    """Each signature's members side by side as its tile 0, for one shuffled row per run of a segment's bits.
+
+    Segments with an equal signature agree outside the run that holds its wildcard. So they are dealt by
+    those other bits, and the run's signatures are made where they arrive. With the frequent segment
+    values left out, what is dealt together has a bounded size.
+    """
+    runs = segments.withColumn("run", F.expr(f"explode(sequence(0, width - 1, {_WILDCARDS_PER_RUN}))"))
+    other_bits = F.expr(f"{_SEGMENT_VALUE} & ~shiftleft({(1 << _WILDCARDS_PER_RUN) - 1}L, run)")
+    dealt = runs.drop("value").repartition(partitions, "start", "run", other_bits)
+    last = f"least(run + {_WILDCARDS_PER_RUN}, width) - 1"
+    signatures = _with_signatures(dealt.withColumn("value", F.expr(_SEGMENT_VALUE)), "run", last)
+    return signatures.sortWithinPartitions("signature").selectExpr("signature", "0L AS tile", "fingerprint")
+
+
+def _crowded_tiles(segments: DataFrame, frequent: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """All members of the signatures that frequent segment values have, dealt out and sorted by tile."""
+    crowded = materialize(_with_signatures(frequent).select("signature"), "crowded")
+    members = _with_signatures(segments).select("signature", "fingerprint")
+    members = _narrowed(members.join(crowded, "signature", "left_semi"), max_distance)
+    crowds = members.groupBy("signature").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    tiles = _tiled(members, materialize(crowds.where("blocks > 1"), "crowds"))
+    return tiles.repartition("signature", "tile").sortWithinPartitions("signature", "tile")
 
 
 def _narrowed(signatures: DataFrame, max_distance: int) -> DataFrame:
-    """Extend each crowded signature by every one of ``max_distance + 1`` combs of bits.
+    """Extend each signature by every one of ``max_distance + 1`` combs of bits.
 
     No bit is in two combs, so close fingerprints agree in one of them and still meet.
     """
@@ -164,8 +194,7 @@ def _narrowed(signatures: DataFrame, max_distance: int) -> DataFrame:
         F.xxhash64("signature", F.lit(comb), F.col("fingerprint").bitwiseAND(comb))
         for comb in np.array(combs, np.uint64).view(np.int64).tolist()
     )
-    chosen = F.when(F.col("is_crowded"), F.array(*longer)).otherwise(F.array("signature"))
-    return signatures.select(F.explode(chosen).alias("signature"), "fingerprint")
+    return signatures.select(F.explode(F.array(*longer)).alias("signature"), "fingerprint")
 
 
 def _tiled(signatures: DataFrame, crowds: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from logloom.llm import queries
 from logloom.llm.simhash import drop_near_duplicates, near_duplicate_classes, spanning_links
 from logloom.session import temporarily
 from tests.llm.support import table, words_of
+from tests.support.compare import shuffles_of
 
 
 def simhash(text):
@@ -67,6 +68,36 @@ def test_a_crowd_of_near_copies_gives_a_forest_and_not_its_pairs(spark):
     assert len(links) < 40 * len(crowd)
 
 
+def test_a_fingerprint_is_shuffled_a_few_times_and_not_once_per_signature(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")
+    assert sum(rows for _, rows in shuffles_of(spanning_links(prints, 4))) == 9 * 1000
+
+
+@pytest.mark.parametrize("company", [0, 8])
+def test_a_pair_that_shares_one_signature_meets_wherever_its_wildcard_is(spark, company):
+    rng, segments = random.Random(0), [range(21), range(21, 42), range(42, 64)]
+    # Strangers spread the signatures over several tasks.
+    prints, pairs = [rng.getrandbits(64) for _ in range(10_000)], []
+    for wildcard in range(64):
+        others = [segment for segment in segments if wildcard not in segment]
+        one = rng.getrandbits(64)
+        two = one ^ 1 << wildcard ^ sum(1 << bit for segment in others for bit in rng.sample(segment, 2))
+        pairs.append(tuple(sorted([signed(one), signed(two)])))
+        # With company, the segment's value is frequent for one of the two only.
+        elsewhere = sum(1 << bit for segment in others for bit in segment)
+        prints += [one, two, *(one ^ rng.getrandbits(64) & elsewhere for _ in range(company))]
+
+    links = spanning_links(table(spark, "fingerprint long", zip(map(signed, prints))), 5, block_size=8)
+    assert set(links.collect()) == set(pairs)
+
+
+def test_null_texts_link_and_repeated_or_missing_ids_keep_their_rows(spark):
+    rows = [(4, None), (3, ""), (None, " "), (2, "a b"), (2, "a b"), (2, "c"), (1, "C"), (None, "d")]
+    classes = near_duplicate_classes(table(spark, "doc_id long, text string", rows))
+    expected = [(4, 3), (3, 3), (None, 3), (2, 2), (2, 2), (2, 1), (1, 1), (None, None)]
+    assert Counter(classes.drop("fingerprint").collect()) == Counter(expected)
+
+
 def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
     text = "the same few words in every copy"
     rows = [

@@ -53,6 +53,21 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted)
 
 
+def shuffles_of(frame: DataFrame) -> list[tuple[list[str], int]]:
+    """Run the frame, and give the columns and the number of rows that each of its shuffles wrote."""
+    frame.collect()
+    shuffles, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((list(node.schema().fieldNames()), written))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return shuffles
+
+
 def files_below(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
