Shuffle the opening lines of multi-line entries only once

Symptom: trace_multiline_entries shuffled 50 MB to put together 8 MB of log lines.
Evidence: Every line's text crossed three exchanges of 16 to 17 MB each: to look up the block of its entry, to drop copies, and to number the entries.
Fix: Opening lines never change their block, so only continuation lines do the lookup, and copies are dropped while each entry is collected; nothing relies on a broadcast.
Effect: at 1 GB of input CPU 227 -> 232 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 420 -> 316 s, shuffle 3.46 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.43 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 478 -> 268 MB; with hot keys, at 1 GB of input CPU 167 -> 187 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import trim_eol
 from logloom.operators.ordered import BLOCK, with_even_blocks
+from logloom.operators.rows import LINE_KEY
 
 # Empty lines, and lines that start with a space or a tab.
 INDENTED = r"\A(?:[ \t]|\z)"
@@ -19,42 +20,42 @@ def join_multiline_entries(
 
     Lines count once and are ordered by ``seq``; a source's first line always opens an entry. Each
     source is cut into blocks of ``seq``, and the continuation lines at the top of a block move to
-    the block in which their entry opened. So no task ever gets a whole source.
+    the block in which their entry opened. So no task ever gets a whole source. Rows without a source
+    or a ``seq`` are left out, and a null line continues an entry without adding text.
     """
     text = trim_eol("line")
-    marked = with_even_blocks(lines, "seq", blocks).select(
-        "source",
-        BLOCK,
-        "seq",
-        "ts",
-        text.alias("text"),
-        F.when(~text.rlike(continuation), F.col("seq")).alias("opens"),
+    opens = F.coalesce(~text.rlike(continuation), F.lit(False))
+    marked = (
+        with_even_blocks(lines, "seq", blocks)
+        .dropna(subset=list(LINE_KEY))
+        .select("source", BLOCK, "seq", "ts", text.alias("text"), opens.alias("opens"))
     )
+    opener_seq = F.when(F.col("opens"), F.col("seq"))
 
     earlier = Window.partitionBy("source").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     last_to_open = F.max(F.when(F.isnotnull("first_opener"), F.col(BLOCK))).over(earlier)
     homes = (
         marked.groupBy("source", BLOCK)
-        .agg(F.min("opens").alias("first_opener"))
+        .agg(F.min(opener_seq).alias("first_opener"))
         .withColumn("home", F.coalesce(last_to_open, F.min(BLOCK).over(earlier), BLOCK))
     )
     home = F.when(F.col("seq") >= F.col("first_opener"), F.col(BLOCK)).otherwise(F.col("home"))
-    rehomed = (
-        marked.join(homes, ["source", BLOCK])
-        .select("source", home.alias("home"), "seq", "ts", "text", "opens")
-        .distinct()
-    )
+    # An opening line never moves, so only the continuation lines need to look up their home.
+    openers = marked.where("opens").withColumnRenamed(BLOCK, "home")
+    followers = marked.where("NOT opens").join(homes, ["source", BLOCK]).withColumn("home", home)
+    rehomed = openers.unionByName(followers.select(*openers.columns))
 
     so_far = Window.partitionBy("source", "home").orderBy("seq")
-    first_seq = F.coalesce(F.max("opens").over(so_far), F.min("seq").over(so_far))
-    texts = F.sort_array(F.collect_list(F.struct("seq", "text")))["text"]
+    first_seq = F.coalesce(F.max(opener_seq).over(so_far), F.min("seq").over(so_far))
+    # Copies of a line land in one entry, so they are dropped there and need no shuffle of their own.
+    members = F.sort_array(F.collect_set(F.struct("seq", "text", "ts")))
     return (
         rehomed.withColumn("first_seq", first_seq)
         .groupBy("source", "home", "first_seq")
         .agg(
             F.min_by("ts", "seq").alias("entry_time"),
-            F.count("*").alias("line_count"),
-            F.array_join(texts, "\n").alias("message"),
+            F.array_size(members).cast("long").alias("line_count"),
+            F.array_join(members["text"], "\n").alias("message"),
         )
         .drop("home")
     )

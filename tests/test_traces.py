@@ -15,7 +15,7 @@ from logloom.operators.traces import LineFilter, filter_lines, severity_level
 from logloom.session import session_with
 from logloom.sources.tables import LINE_SCHEMA
 from tests.support import rules
-from tests.support.compare import assert_rows, at, column_of, lines_of, rows_of
+from tests.support.compare import assert_rows, at, column_of, lines_of, rows_of, shuffles_of
 
 LINES = ["error: disk 7", "error: healthcheck", "info: ok\r", "", "a\rB"]
 
@@ -155,6 +155,46 @@ def test_an_entry_may_span_any_number_of_blocks(spark, blocks):
     assert_rows(joined.drop("source"), expected)
 
 
+def test_copies_count_once_also_among_more_entries_than_spark_aggregates_unsorted(spark):
+    lines = lines_of(spark, ["failure", " at x"] * 300)
+    joined = join_multiline_entries(lines.union(lines), blocks=1)
+    assert_rows(joined.select("line_count", "message"), [(2, "failure\n at x")] * 300)
+
+
+def test_entries_shuffle_opening_lines_once_and_the_others_twice_without_broadcasts(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = join_multiline_entries(lines_of(session, ["ok", "ok", "failure", "\tat x"] * 25), blocks=7)
+    assert sum(rows for columns, rows in shuffles_of(entries) if "text" in columns) == 75 + 2 * 25
+
+
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_entries_with_null_keys_null_texts_and_repeated_keys(spark, blocks):
+    rows = [
+        (None, 0, at(0), "no source"),
+        (None, 1, at(1), " no source"),
+        ("a", None, at(0), "no seq"),
+        ("a", None, at(0), " no seq"),
+        ("a", 0, at(0), None),
+        ("a", 2, None, "failure"),
+        ("a", 3, at(3), None),
+        ("a", 4, at(4), " at x\r\n"),
+        ("a", 4, at(4), " at x"),
+        ("a", 5, at(5), " at y"),
+        ("a", 5, at(6), " at y"),
+        ("b", 1, at(1), "one"),
+        ("b", 1, at(1), " other"),
+        ("b", 2, at(2), ""),
+    ]
+    lines = spark.createDataFrame(rows * 2, LINE_SCHEMA)
+    expected = [
+        ("a", 0, at(0), 1, ""),
+        ("a", 2, None, 5, "failure\n at x\n at y\n at y"),
+        ("b", 1, at(1), 3, " other\none\n"),
+    ]
+    assert_rows(join_multiline_entries(lines, blocks=blocks), expected)
+    assert_rows(join_multiline_entries(lines.limit(0), blocks=blocks), [])
+
+
 def test_context_needs_a_key_and_well_formed_properties():
     with pytest.raises(ValueError, match="destination key"):
         Context("")
